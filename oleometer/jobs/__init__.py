@@ -3,3 +3,20 @@
 A job finds its inputs, calls the plans and does the writing and reporting; the rules themselves are in
 `oleometer.plans`. The `sql` folder restates the results in plain SQL, and the tests hold the jobs to it.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from oleometer.jobs import exports, feeds, ingest, layers, quality, signals, streams, trade
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every job under its function name, as the command line offers them."""
+    return {
+        name: job
+        for module in (ingest, layers, quality, signals, feeds, trade, exports, streams)
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
