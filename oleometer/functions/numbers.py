@@ -52,11 +52,13 @@ def fixed_decimal_sql(column: str, precision: int, places: int) -> str:
     scaled = f"{value} * 1e{places}"
     clear_of_ties = f"abs({scaled} - rint({scaled})) < 0.49d AND abs({scaled}) < {10 ** min(precision, 12) - 1}d"
     complaint = text_literal(f"{column} does not fit {kind}: ")
+    through_text = f"""coalesce(
+        try_cast(format_number(x, '0.00000000000000E0') AS {kind}), raise_error(concat({complaint}, x)))"""
+    # The lambda makes Spark compile each column on its own. Inlined into one stage, a mart's casts give a
+    # method too long for the JVM to compile, which runs several times slower.
     return f"""CASE
         WHEN {clear_of_ties} THEN cast(bigint(rint({scaled})) * 1e-{places}BD AS {kind})
-        WHEN {value} IS NOT NULL THEN coalesce(
-            try_cast(format_number({value}, '0.00000000000000E0') AS {kind}),
-            raise_error(concat({complaint}, {value})))
+        WHEN {value} IS NOT NULL THEN transform(array({value}), x -> {through_text})[0]
     END"""
 
 

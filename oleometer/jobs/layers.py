@@ -2,90 +2,81 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oleometer.plans import clean
-from oleometer.refresh import publish, transform
+from oleometer.refresh.publish import publish_mart, publish_staging, rebuild
 from oleometer.refresh.run import Mode, publish_summary, refresh
-from oleometer.runtime import run_together
+from oleometer.refresh.transform import build_table
+from oleometer.runtime import in_background
 from oleometer.settings import DEFAULTS, Settings
 from oleometer.warehouse import Warehouse
 
 
 def commodity_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the clean price table: each market's oil prices with its venue's month-end crude and soybeans."""
-    return transform.store_commodity_prices(Warehouse(spark, data_dir, settings))
+    return build_table(Warehouse(spark, data_dir, settings), "commodity_prices")
 
 
 def currency_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the clean currency table: monthly local units per USD, and the two producers' currencies as indices."""
-    return transform.store_currency_rates(Warehouse(spark, data_dir, settings))
+    return build_table(Warehouse(spark, data_dir, settings), "currency_rates")
 
 
 def monthly_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the clean supply table: each market year's figures carried forward over the market's price months."""
-    return transform.store_monthly_supply(Warehouse(spark, data_dir, settings))
+    return build_table(Warehouse(spark, data_dir, settings), "monthly_supply")
 
 
 def all_spreads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the master table: all sources by month, with the biodiesel, cycle and substitution signals."""
     warehouse = Warehouse(spark, data_dir, settings)
-    spreads, _ = run_together(
-        spark,
-        lambda: transform.store_all_spreads(warehouse, transform.market_months(warehouse).select(clean.MASTER_COLUMNS)),
-        lambda: transform.store_oil_index(warehouse),
-    )
-    return spreads
+    with in_background(spark) as start:
+        start(build_table, warehouse, "oil_index")
+        return build_table(warehouse, "all_spreads")
 
 
 def stg_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the clean prices and publish the view that gives them fixed decimal types."""
     warehouse = Warehouse(spark, data_dir, settings)
-    transform.store_commodity_prices(warehouse)
-    return publish.publish_staging(warehouse, "stg_prices")
+    build_table(warehouse, "commodity_prices")
+    return publish_staging(warehouse, "stg_prices")
 
 
 def stg_currency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the clean currency rates and publish the view that gives them fixed decimal types."""
     warehouse = Warehouse(spark, data_dir, settings)
-    transform.store_currency_rates(warehouse)
-    return publish.publish_staging(warehouse, "stg_currency")
+    build_table(warehouse, "currency_rates")
+    return publish_staging(warehouse, "stg_currency")
 
 
 def stg_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the clean supply figures and publish the view that gives them fixed decimal types."""
     warehouse = Warehouse(spark, data_dir, settings)
-    transform.store_monthly_supply(warehouse)
-    return publish.publish_staging(warehouse, "stg_supply")
+    build_table(warehouse, "monthly_supply")
+    return publish_staging(warehouse, "stg_supply")
 
 
 def mart_policy_tracker(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the table on whether palm oil goes to biodiesel or to export, with the mandate and its cost."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    return publish.publish_mart(warehouse, "mart_policy_tracker", transform.market_months(warehouse, index=False))
+    return publish_mart(Warehouse(spark, data_dir, settings), "mart_policy_tracker")
 
 
 def mart_demand_signal(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the table on the biodiesel incentive, the price cycle and the producers' currencies."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    return publish.publish_mart(warehouse, "mart_demand_signal", transform.market_months(warehouse, supply=False))
+    return publish_mart(Warehouse(spark, data_dir, settings), "mart_demand_signal")
 
 
 def mart_substitution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the table on palm oil's price edge over soybean, sunflower and rapeseed oil."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    months = transform.market_months(warehouse, supply=False, index=False)
-    return publish.publish_mart(warehouse, "mart_substitution", months)
+    return publish_mart(Warehouse(spark, data_dir, settings), "mart_substitution")
 
 
 def mart_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the headline table: every signal per market and month, and one overall verdict."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    return publish.publish_mart(warehouse, "mart_summary", transform.market_months(warehouse))
+    return publish_mart(Warehouse(spark, data_dir, settings), "mart_summary")
 
 
 def publish_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the clean layer, publish all staging views and marts, and describe each as the catalog serves it."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    return publish_summary(publish.publish_reporting_layer(warehouse, transform.build_clean_layer(warehouse)))
+    return publish_summary(rebuild(Warehouse(spark, data_dir, settings)))
 
 
 def run_extract_only(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,7 +15,8 @@ from oleometer.warehouse import RAW_TABLES, Warehouse, read_inputs
 
 def source_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the key and not-null tests on the clean tables behind the marts, building them first if need be."""
-    return run_checks(transform.clean_layer(Warehouse(spark, data_dir, settings)), audits.SOURCE_CHECKS)
+    tables = transform.built_tables(Warehouse(spark, data_dir, settings), audits.SOURCE_CHECKS)
+    return run_checks(tables, audits.SOURCE_CHECKS)
 
 
 def mart_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

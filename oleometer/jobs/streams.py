@@ -6,9 +6,8 @@ With a `warehouse_dir`, each run goes on where the last one ended or was stopped
 from pyspark.sql import DataFrame, SparkSession
 
 from oleometer.plans.quotes import feed_health
+from oleometer.refresh import publish
 from oleometer.refresh.load import load_prices
-from oleometer.refresh.publish import publish_reporting_layer
-from oleometer.refresh.transform import build_clean_layer
 from oleometer.schemas import SUPPLY_YEAR, VOLUMES
 from oleometer.settings import DEFAULTS, Settings
 from oleometer.streaming import tables
@@ -29,7 +28,7 @@ def stream_incremental_refresh(
         catch_up(warehouse, "raw_prices", read_stream(warehouse, "price_workbooks"), load_prices)
     if not rebuild:
         return warehouse.raw_table("raw_prices").read()
-    return publish_reporting_layer(warehouse, build_clean_layer(warehouse))["mart_summary"]
+    return publish.rebuild(warehouse)["mart_summary"]
 
 
 def stream_quote_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -43,7 +42,7 @@ def stream_monthly_quotes(spark: SparkSession, data_dir: str, settings: Settings
     """Keep each series' monthly mean, range and last close current as daily quotes and their revisions arrive."""
     warehouse = Warehouse(spark, data_dir, settings)
     catch_up(warehouse, "monthly_quotes", read_stream(warehouse, "quote_feed"), tables.update_monthly_quotes)
-    return live_table(warehouse, "monthly_quotes").read()
+    return live_table(warehouse, "monthly_quotes").read().drop("days")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -90,7 +90,9 @@ def check_spot_values(rows: DataFrame, notes: DataFrame, keys: Sequence[str], to
     """
     measures = [column for column, kind in rows.dtypes if kind == "double"]
     cells = ", ".join(f"{text_literal(measure)}, {quoted(measure)}" for measure in measures)
-    found = notes.join(rows.selectExpr(*map(quoted, [*keys, *measures]), "true AS _found"), list(keys), "left")
+    # Notes are few, but an outer join cannot broadcast its outer side, so pick their rows out first.
+    noted_rows = rows.join(notes.select(*keys), list(keys), "left_semi")
+    found = notes.join(noted_rows.selectExpr(*map(quoted, [*keys, *measures]), "true AS _found"), list(keys), "left")
     compared = found.selectExpr("*", f"try_element_at(map({cells}), measure) AS actual")
     return compared.selectExpr(
         *map(quoted, notes.columns),

@@ -44,18 +44,29 @@ def profile(rows: DataFrame, time: str, columns: Sequence[str], by: Sequence[str
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per series and column: count, mean, sample deviation, range and exact, interpolated quartiles."""
-    aggregates = {
-        "value_count": "count({x})",
-        "mean_value": "avg({x})",
+    # Exact quartiles need every value, so aggregating ahead of the shuffle would save nothing.
+    gathered = summarize_columns(
+        rows.repartition(*by) if by else rows,
+        columns,
+        {"value_count": "count({x})", "mean_value": "avg({x})", "deviation": "stddev_samp({x})", "values": "collect_list({x})"},
+        by,
+    ).withColumn("values", F.sort_array("values"))
+
+    def quantile(share: float) -> str:
+        place = f"{share}d * (value_count - 1)"
+        below, above = f"get(values, int(floor({place})))", f"get(values, int(ceil({place})))"
+        return f"{below} + ({above} - {below}) * ({place} % 1)"
+
+    statistics = named(
         # Merging partial results can leave rounding noise in the deviation of equal values.
-        "std_value": "if(count({x}) > 1 AND min({x}) = max({x}), 0d, stddev_samp({x}))",
-        "min_value": "min({x})",
-        "p25": "percentile({x}, array(0.25, 0.5, 0.75))[0]",
-        "p50": "percentile({x}, array(0.25, 0.5, 0.75))[1]",
-        "p75": "percentile({x}, array(0.25, 0.5, 0.75))[2]",
-        "max_value": "max({x})",
-    }
-    return summarize_columns(rows, columns, aggregates, by)
+        std_value="if(value_count > 1 AND array_min(values) = array_max(values), 0d, deviation)",
+        min_value="array_min(values)",
+        p25=quantile(0.25),
+        p50=quantile(0.5),
+        p75=quantile(0.75),
+        max_value="array_max(values)",
+    )
+    return gathered.select(*by, "column_name", "value_count", "mean_value", *statistics)
 
 
 def correlate(rows: DataFrame, target: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Changing the grain of series, filling their gaps and scoring them against their own past."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -90,14 +91,28 @@ def rolling_zscore(
 
     They cover the last `length` rows, the current one included, so a gap in time only stretches the span.
     All three are null unless every one of those rows has a value, and the score also if the values are equal.
+
+    Spark recomputes a sliding frame for every row. The frame is therefore put together from shorter blocks of
+    rows, whose moments are each computed once, so that the cost grows only with the square root of `length`.
     """
-    recent = along(time, by).rowsBetween(1 - length, Window.currentRow)
-    full = F.count(column).over(recent) == length
-    mean, deviation = f"{prefix}rolling_mean", f"{prefix}rolling_std"
-    moments = rows.withColumns(
-        {mean: F.when(full, F.avg(column).over(recent)), deviation: F.when(full, F.stddev_samp(column).over(recent))}
+    if length < 2:
+        raise ValueError("a rolling deviation needs at least two rows")
+    series = along(time, by)
+    block_rows = next(size for size in range(math.isqrt(length - 1) + 1, length + 1) if length % size == 0)
+    block = series.rowsBetween(1 - block_rows, Window.currentRow)
+    block_mean = F.when(F.count(column).over(block) == block_rows, F.avg(column).over(block))
+    blocked = rows.withColumn("_0", F.struct(block_mean.alias("mean"), F.var_pop(column).over(block).alias("variance")))
+    blocks = [f"_{back}" for back in range(0, length, block_rows)]
+    gathered = blocked.withColumns({name: F.lag("_0", int(name[1:])).over(series) for name in blocks[1:]})
+
+    # Measuring from the newest block keeps the deviation of equal values at exactly zero.
+    mean, deviation = quoted(f"{prefix}rolling_mean"), quoted(f"{prefix}rolling_std")
+    offsets = " + ".join(f"({name}.mean - _0.mean)" for name in blocks)
+    squares = " + ".join(f"{name}.variance + pow({name}.mean - {mean}, 2)" for name in blocks)
+    moments = gathered.selectExpr("*", f"_0.mean + ({offsets}) / {len(blocks)} AS {mean}").selectExpr(
+        *map(quoted, rows.columns), mean, f"sqrt(({squares}) * {block_rows} / {length - 1}) AS {deviation}"
     )
-    score = F.try_divide(as_column(column) - as_column(mean), deviation)
+    score = F.expr(f"try_divide({quoted(column)} - {mean}, {deviation})")
     return moments.withColumn(f"{prefix}zscore", round_half_even(score, places))
 
 

@@ -56,7 +56,8 @@ def with_currency_indices(months: DataFrame, settings: Settings = DEFAULTS) -> D
 
 
 def with_venue(months: DataFrame, markets: DataFrame) -> DataFrame:
-    return join_spine(months, [markets.select("market_id", "venue_id")], ["market_id"])
+    """Add each market's venue. The rows come out partitioned by market, which later windows and joins reuse."""
+    return join_spine(months.repartition("market_id"), [markets.select("market_id", "venue_id")], ["market_id"])
 
 
 def with_quotes(months: DataFrame, closes: DataFrame, markets: DataFrame) -> DataFrame:

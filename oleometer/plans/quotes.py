@@ -19,7 +19,7 @@ from oleometer.operators.reshape import pivot_latest, version_column
 from oleometer.operators.selection import in_period, select_renamed
 from oleometer.operators.sequences import plan_cuts, with_neighbours
 from oleometer.operators.timeseries import add_empty_months, forward_fill, resample_monthly, rolling_zscore
-from oleometer.schemas import CURRENCIES, FUTURES, QUOTED_DAY, QUOTED_SERIES, VENUE_DAY
+from oleometer.schemas import CURRENCIES, FUTURES, QUOTED_DAY, QUOTED_MONTH, QUOTED_SERIES, VENUE_DAY
 from oleometer.settings import DEFAULTS, Settings
 
 # Quartiles are within 1 / this in rank.
@@ -97,17 +97,33 @@ def monthly_mixed(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def monthly_statistics(closes: DataFrame) -> DataFrame:
-    """Per series and month of `current_closes`: the number, mean and range of its closes, and the last one."""
-    return closes.groupBy(*QUOTED_SERIES, month_start("quote_date").alias("month_date")).agg(
+def days_by_month(quotes: DataFrame) -> DataFrame:
+    """Per series and month, its `current_closes` as a map `days` from the date to the download and its close."""
+    days = "map_from_entries(collect_list(struct(quote_date, struct(fetch_id, close_price))))"
+    months = current_closes(quotes).groupBy(*QUOTED_SERIES, month_start("quote_date").alias("month_date"))
+    return months.agg(*named(days=days))
+
+
+def with_revised_months(months: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Merge two results of `days_by_month`, the later download winning each day, and add each month's statistics."""
+    both = months.select(arrived.columns).join(arrived.withColumnRenamed("days", "arrived"), QUOTED_MONTH, "full")
+    latest = "map_zip_with(days, arrived, (day, stored, new) -> greatest(stored, new))"
+    merged = both.selectExpr(*QUOTED_MONTH, f"coalesce({latest}, days, arrived) AS days")
+    # Summing in sorted order makes the mean independent of the order of arrival, down to the last bit.
+    listed = merged.selectExpr(
+        "*", "sort_array(map_values(days).close_price) AS closes", "array_max(map_keys(days)) AS last_date"
+    )
+    return listed.select(
+        *QUOTED_MONTH,
         *named(
-            day_count="count(*)",
-            mean_close="avg(close_price)",
-            low_close="min(close_price)",
-            high_close="max(close_price)",
-            last_date="max(quote_date)",
-            last_close="max_by(close_price, quote_date)",
-        )
+            day_count="bigint(size(closes))",
+            mean_close="aggregate(closes, 0d, (total, close) -> total + close) / size(closes)",
+            low_close="array_min(closes)",
+            high_close="array_max(closes)",
+            last_date="last_date",
+            last_close="days[last_date].close_price",
+        ),
+        "days",
     )
 
 

@@ -2,24 +2,35 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from oleometer.plans import marts
 from oleometer.plans.staging import STAGING_VIEWS, staging_expressions
-from oleometer.runtime import run_together
+from oleometer.refresh.transform import build_clean_layer, market_months
+from oleometer.runtime import in_background
 from oleometer.settings import Settings
 from oleometer.sinks.catalog import publish_view
 from oleometer.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MARTS: dict[str, Callable[[DataFrame, Settings], DataFrame]] = {
-    "mart_policy_tracker": marts.policy_tracker,
-    "mart_demand_signal": marts.demand_signal,
-    "mart_substitution": lambda months, _: marts.substitution(months),
-    "mart_summary": marts.summary,
+
+@dataclass(frozen=True)
+class Mart:
+    """How a mart is made from the wide monthly table, and which of that table's optional sources it shows."""
+
+    build: Callable[[DataFrame, Settings], DataFrame]
+    supply: bool = False
+    index: bool = False
+
+
+MARTS = {
+    "mart_policy_tracker": Mart(marts.policy_tracker, supply=True),
+    "mart_demand_signal": Mart(marts.demand_signal, index=True),
+    "mart_substitution": Mart(lambda months, _: marts.substitution(months)),
+    "mart_summary": Mart(marts.summary, supply=True, index=True),
 }
 
 
@@ -31,21 +42,30 @@ def publish_staging(warehouse: Warehouse, view: str) -> DataFrame:
     return warehouse.spark.table(name)
 
 
-def publish_mart(warehouse: Warehouse, name: str, months: DataFrame) -> DataFrame:
-    """Rebuild a mart in full from the wide monthly table, publish it and read it back by its name."""
-    written = warehouse.table("mart", name).replace(MARTS[name](months, warehouse.settings))
+def publish_mart(warehouse: Warehouse, name: str, months: DataFrame | None = None) -> DataFrame:
+    """Rebuild a mart in full from `months`, or straight from the raw layer, and read it back by its name."""
+    mart = MARTS[name]
+    if months is None:
+        months = market_months(warehouse, supply=mart.supply, index=mart.index)
+    written = warehouse.table("mart", name).replace(mart.build(months, warehouse.settings))
     log.info("rebuilt %s with %d rows", name, written["row_count"])
     return warehouse.publish("mart", name)
 
 
 def publish_reporting_layer(warehouse: Warehouse, clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Publish the written clean tables, then all staging views and marts; returns views and marts by name."""
-    for name in clean.keys() - STAGING_VIEWS.values():
-        warehouse.publish("clean", name)
-    months = marts.mart_input(clean["all_spreads"], clean["monthly_supply"])
-    published = run_together(
-        warehouse.spark,
-        *(partial(publish_staging, warehouse, view) for view in STAGING_VIEWS),
-        *(partial(publish_mart, warehouse, mart, months) for mart in MARTS),
-    )
-    return dict(zip([*STAGING_VIEWS, *MARTS], published))
+    spreads = clean["all_spreads"]
+    with_supply = marts.mart_input(spreads, clean["monthly_supply"])
+    with in_background(warehouse.spark) as start:
+        published = {view: start(publish_staging, warehouse, view) for view in STAGING_VIEWS}
+        for name, mart in MARTS.items():
+            published[name] = start(publish_mart, warehouse, name, with_supply if mart.supply else spreads)
+        for name in clean.keys() - STAGING_VIEWS.values():
+            start(warehouse.publish, "clean", name)
+    return {name: result.result() for name, result in published.items()}
+
+
+def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Rebuild and publish everything that derives from the raw layer; returns views and marts by name."""
+    with in_background(warehouse.spark) as start:
+        return publish_reporting_layer(warehouse, build_clean_layer(warehouse, start))

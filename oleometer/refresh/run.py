@@ -1,10 +1,9 @@
 """The monthly run, whole or either half."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from oleometer.plans.audits import SOURCE_CHECKS, mart_checks
 from oleometer.refresh.load import Load, load_all
 from oleometer.refresh.publish import MARTS, publish_reporting_layer
 from oleometer.refresh.transform import CLEAN_KEYS, build_clean_layer
-from oleometer.runtime import run_together
+from oleometer.runtime import in_background
 from oleometer.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,18 +50,23 @@ class RunResult:
 def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL) -> RunResult:
     """Bring the warehouse up to date. Failed sources and tests are reported; only an empty transform fails the run."""
     summaries = {}
-    if mode != Mode.TRANSFORM_ONLY:
-        summaries["load_summary"] = load_summary(warehouse, load_all(warehouse))
-    if mode != Mode.EXTRACT_ONLY:
-        clean = build_clean_layer(warehouse)
-        summaries["transform_summary"] = transform_summary(clean)
-        if mode == Mode.FULL:
-            published = publish_reporting_layer(warehouse, clean)
-            summaries["publish_summary"] = publish_summary(published)
-            summaries["test_results"] = run_checks(clean | published, SOURCE_CHECKS | mart_checks(warehouse.settings))
-
-    lines = run_together(warehouse.spark, *(partial(warehouse.summarize, *summary) for summary in summaries.items()))
-    result = RunResult(dict(zip(summaries, lines)))
+    with in_background(warehouse.spark) as start:
+
+        def summarize(name: str, summary: Callable[..., DataFrame], *arguments: Any) -> None:
+            summaries[name] = start(lambda: warehouse.summarize(name, summary(*arguments)))
+
+        if mode != Mode.TRANSFORM_ONLY:
+            summarize("load_summary", load_summary, warehouse, load_all(warehouse))
+        if mode != Mode.EXTRACT_ONLY:
+            clean = build_clean_layer(warehouse, start)
+            summarize("transform_summary", transform_summary, clean)
+            if mode == Mode.FULL:
+                summarize("source_tests", run_checks, clean, SOURCE_CHECKS)
+                published = publish_reporting_layer(warehouse, clean)
+                summarize("publish_summary", publish_summary, published)
+                summarize("mart_tests", run_checks, published, mart_checks(warehouse.settings))
+
+    result = RunResult({name: lines.result() for name, lines in summaries.items()})
     if result.failed:
         log.error("the run failed, because these tables are empty: %s", ", ".join(result.empty_transforms))
     return result

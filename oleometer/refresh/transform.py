@@ -5,14 +5,14 @@ base month moves a venue's whole index. The checks made here only warn.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from oleometer.plans import audits, clean
-from oleometer.runtime import run_together
-from oleometer.schemas import FUTURES, MARKET_MONTH, VENUE_MONTH
+from oleometer.runtime import Start, in_background, run_together
+from oleometer.schemas import MARKET_MONTH, VENUE_MONTH
 from oleometer.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,68 +36,76 @@ def market_months(warehouse: Warehouse, *, supply: bool = True, index: bool = Tr
     )
 
 
-def _upsert(warehouse: Warehouse, name: str, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> DataFrame:
-    table = warehouse.table("clean", name, CLEAN_KEYS[name])
-    upserted = table.upsert_unique(rows, metrics=metrics)
-    log.info("upserted %d rows into %s %s", upserted.rows, name, upserted.metrics or "")
-    return table.read()
+def _from_raw(warehouse: Warehouse, name: str) -> DataFrame:
+    read, settings = warehouse.read_all, warehouse.settings
+    plans = {
+        "commodity_prices": lambda: clean.commodity_prices(*read("raw_prices", "raw_closes", "markets")),
+        "currency_rates": lambda: clean.currency_rates(*read("raw_closes"), settings),
+        "monthly_supply": lambda: clean.monthly_supply(*read("raw_supply", "raw_prices"), settings),
+        "oil_index": lambda: clean.oil_index(*read("raw_index")),
+        "all_spreads": lambda: market_months(warehouse).select(clean.MASTER_COLUMNS),
+    }
+    return plans[name]()
 
 
-def store_commodity_prices(warehouse: Warehouse) -> DataFrame:
-    rows = clean.commodity_prices(*warehouse.read_all("raw_prices", "raw_closes", "markets"))
-    nulls = {f"{column}_nulls": f"count_if({column} IS NULL)" for column in FUTURES}
-    return _upsert(warehouse, "commodity_prices", rows, nulls)
+def _upsert(warehouse: Warehouse, name: str, rows: DataFrame | None = None) -> DataFrame:
+    """Upsert rows, by default those from the raw layer, and log the nulls that each measure is left with."""
+    rows = _from_raw(warehouse, name) if rows is None else rows
+    nulls = {column: f"count_if({column} IS NULL)" for column, kind in rows.dtypes if kind == "double"}
+    table = warehouse.table("clean", name, CLEAN_KEYS[name])
+    upserted = table.upsert_unique(rows, metrics=nulls)
+    log.info("upserted %d rows into %s; nulls: %s", upserted.rows, name, upserted.metrics)
+    return table.read()
 
 
-def store_currency_rates(warehouse: Warehouse) -> DataFrame:
-    rates = _upsert(warehouse, "currency_rates", clean.currency_rates(warehouse.read("raw_closes"), warehouse.settings))
-    warehouse.report("venues_without_base", audits.venues_without_base(rates), "venues without a rate in the base month")
-    return rates
+def _start_checks(warehouse: Warehouse, name: str, rows: DataFrame, start: Start) -> None:
+    def report_bases() -> None:
+        warehouse.report("venues_without_base", audits.venues_without_base(rows), "indices without a base month")
 
+    def report_nulls() -> None:
+        failed = audits.unexpected_nulls(rows, name, warehouse.settings)
+        warehouse.report(f"{name}_null_counts", failed, f"series of {name} with an unexpected number of nulls")
 
-def store_monthly_supply(warehouse: Warehouse) -> DataFrame:
-    rows = clean.monthly_supply(*warehouse.read_all("raw_supply", "raw_prices"), warehouse.settings)
-    supply = _upsert(warehouse, "monthly_supply", rows)
-    failed = audits.unexpected_nulls(supply, "monthly_supply", warehouse.settings)
-    warehouse.report("supply_null_counts", failed, "supply columns with an unexpected number of nulls")
-    return supply
+    def report_spot_checks() -> None:
+        failed = audits.spot_checks(rows, warehouse.read("markets"), warehouse.settings).where("status != 'ok'")
+        warehouse.report("spot_checks", failed, "noted figures that the master table does not confirm")
 
+    checks = {
+        "currency_rates": [report_bases],
+        "monthly_supply": [report_nulls],
+        "all_spreads": [report_spot_checks, report_nulls],
+    }
+    for check in checks.get(name, []):
+        start(check)
 
-def store_oil_index(warehouse: Warehouse) -> DataFrame:
-    return _upsert(warehouse, "oil_index", clean.oil_index(warehouse.read("raw_index")))
 
+def build_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """Upsert one clean table straight from the raw layer, check it and read it back."""
+    written = _upsert(warehouse, name)
+    with in_background(warehouse.spark) as start:
+        _start_checks(warehouse, name, written, start)
+    return written
 
-def store_all_spreads(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    spreads = _upsert(warehouse, "all_spreads", rows)
-    spots = audits.spot_checks(spreads, warehouse.read("markets"), warehouse.settings).where("status != 'ok'")
-    nulls = audits.unexpected_nulls(spreads, "all_spreads", warehouse.settings)
-    run_together(
-        warehouse.spark,
-        partial(warehouse.report, "spot_checks", spots, "noted figures that the master table does not confirm"),
-        partial(warehouse.report, "master_null_counts", nulls, "master columns with an unexpected number of nulls"),
-    )
-    return spreads
 
+def build_clean_layer(warehouse: Warehouse, start: Start) -> dict[str, DataFrame]:
+    """Upsert all five clean tables, the master table from the other four as written, and return them by name.
 
-# The clean tables that come straight from the raw layer, in the order that `clean.all_spreads` takes them.
-FIRST_STEPS = {
-    "commodity_prices": store_commodity_prices,
-    "currency_rates": store_currency_rates,
-    "monthly_supply": store_monthly_supply,
-    "oil_index": store_oil_index,
-}
+    Their checks are left running through `start`, so that the caller can go on to the next stage.
+    """
+    sources = ["commodity_prices", "currency_rates", "monthly_supply", "oil_index"]
+    written = run_together(warehouse.spark, *(partial(_upsert, warehouse, name) for name in sources))
+    for name, rows in zip(sources, written):
+        _start_checks(warehouse, name, rows, start)
+    master = _upsert(warehouse, "all_spreads", clean.all_spreads(*written, warehouse.read("markets"), warehouse.settings))
+    _start_checks(warehouse, "all_spreads", master, start)
+    return {**dict(zip(sources, written)), "all_spreads": master}
 
 
-def build_clean_layer(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Upsert all five clean tables, the master table from the other four as written, and return them by name."""
-    written = run_together(warehouse.spark, *(partial(store, warehouse) for store in FIRST_STEPS.values()))
-    master = clean.all_spreads(*written, warehouse.read("markets"), warehouse.settings)
-    return {**dict(zip(FIRST_STEPS, written)), "all_spreads": store_all_spreads(warehouse, master)}
+def built_tables(warehouse: Warehouse, names: Collection[str]) -> dict[str, DataFrame]:
+    """Clean tables by name, as they are stored. Those that the warehouse lacks are written first."""
 
+    def built(name: str) -> DataFrame:
+        table = warehouse.table("clean", name)
+        return table.read() if table.exists() else _upsert(warehouse, name)
 
-def clean_layer(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The clean tables by name, built first if the warehouse lacks any."""
-    tables = {name: warehouse.table("clean", name) for name in CLEAN_KEYS}
-    if all(table.exists() for table in tables.values()):
-        return {name: table.read() for name, table in tables.items()}
-    return build_clean_layer(warehouse)
+    return dict(zip(names, run_together(warehouse.spark, *(partial(built, name) for name in names))))

@@ -4,8 +4,9 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,9 +18,16 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Monthly rows compress so well that the default of 1 MB would leave most cores idle on a small table.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One refresh generates several hundred classes, and the default of 100 would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "4096",
     # Recording the Python call site of every column expression takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MOST_CONCURRENT_ACTIONS = 16
+
+Start = Callable[..., Future]
 
 _checkpoint_dir_lock = threading.Lock()
 
@@ -88,13 +96,28 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Start]:
+    """Gives a function `start(action, *arguments)` that runs Spark actions beside the caller's own.
 
-    All of them run to their end; then the first failure, if any, is raised.
+    Leaving the block waits until all have ended, and then raises the first failure, if any.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    started: list[Future] = []
+
+    def start(action: Callable, *arguments: Any) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor(MOST_CONCURRENT_ACTIONS) as pool:
+        yield start
+    for action in started:
+        action.result()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order."""
+    with in_background(spark) as start:
+        started = [start(action) for action in actions]
     return [action.result() for action in started]
 
 

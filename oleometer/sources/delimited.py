@@ -22,23 +22,13 @@ def read_csv_lines(files: DataFrame, skip_lines: int, columns: Sequence[str]) ->
     carried = [quoted(column) for column in files.columns if column != "file_text"]
     every_line = F.split("file_text", r"\r?\n|\r\z")
     later_lines = F.slice(every_line, skip_lines + 1, F.octet_length("file_text"))
-    lines = files.select(*carried, F.posexplode_outer(later_lines).alias("offset", "line"))
-
-    # Most lines have no quotes and are split far faster without the CSV parser.
     schema = ", ".join(f"{quoted(column)} string" for column in columns)
-    split = lines.withColumns(
-        {
-            "plain": F.split("line", ",", len(columns) + 1),
-            "parsed": F.when(F.contains("line", F.lit('"')), F.from_csv("line", schema, CSV_DIALECT)),
-        }
-    )
-    return split.selectExpr(
+    # Parsing ahead of the explode keeps filters on the fields from being pushed down and parsing a second time.
+    records = F.transform(later_lines, lambda line: F.from_csv(line, schema, CSV_DIALECT))
+    return files.select(*carried, F.posexplode_outer(records).alias("offset", "record")).selectExpr(
         *carried,
         f"offset + {skip_lines + 1} AS line_no",
-        *(
-            f"nullif(if(parsed IS NULL, get(plain, {place}), parsed.{quoted(column)}), '') AS {quoted(column)}"
-            for place, column in enumerate(columns)
-        ),
+        *(f"nullif(record.{quoted(column)}, '') AS {quoted(column)}" for column in columns),
     )
 
 

@@ -25,7 +25,8 @@ def read_stream(warehouse: Warehouse, name: str) -> DataFrame:
     path, schema = table_path(warehouse.data_dir, name), schemas.ddl(name)
     if not FileSystem(spark, path).is_folder(path):
         path = _split_once(spark.read.schema(schema).parquet(path), f"{warehouse.root}/streams/backfill/{name}", batches)
-    files_per_batch = max(len(spark.read.schema(schema).parquet(path).inputFiles()) // batches, 1)
+    file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
+    files_per_batch = math.ceil(file_count / batches) if file_count >= 2 * batches else 1
     return null_non_finite(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
 

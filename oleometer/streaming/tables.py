@@ -5,25 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oleometer.functions.dates import month_start
 from oleometer.operators.deduplicate import keep_latest
 from oleometer.operators.reshape import combine_pivots, version_column
 from oleometer.operators.selection import in_period
 from oleometer.plans import analysis, quotes, supply, trade
 from oleometer.refresh import extract
 from oleometer.runtime import run_together
-from oleometer.schemas import MARKET_MONTH, QUOTED_DAY, QUOTED_SERIES, SUPPLY_YEAR, VOLUMES
+from oleometer.schemas import MARKET_MONTH, QUOTED_DAY, QUOTED_MONTH, SUPPLY_YEAR, VOLUMES
 from oleometer.sinks.table import Table
 from oleometer.warehouse import Warehouse
 
-QUOTED_MONTH = [*QUOTED_SERIES, "month_date"]
 COMMODITY_FLOW = ["reporter_code", "partner_code", "cmd_code", "trade_year"]
 
 # The keys of each live table, and SQL for the year of a row. A market's history is read whole, so it has no year.
 LIVE_TABLES = {
     "current_closes": (QUOTED_DAY, "year(quote_date)"),
     "monthly_quotes": (QUOTED_MONTH, "year(month_date)"),
-    "monthly_quotes_days": (QUOTED_DAY, "year(quote_date)"),
     "feed_health": (["delivery_date", "ticker"], "year(delivery_date)"),
     "annual_supply": (SUPPLY_YEAR, "market_year"),
     "annual_exports": (COMMODITY_FLOW, "trade_year"),
@@ -52,17 +49,9 @@ def update_current_closes(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def update_monthly_quotes(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Recompute the months that the batch touches from their current closes.
-
-    A revised close cannot be taken back out of a mean or a maximum, so the days are stored beside the months.
-    """
-    arrived = _usable_closes(warehouse, batch).select(*QUOTED_DAY, "close_price", "fetch_id")
-    days = live_table(warehouse, "monthly_quotes_days")
-    days.fold(arrived, _latest_closes)
-    month = month_start("quote_date").alias("month_date")
-    touched = arrived.select(*QUOTED_SERIES, month).distinct()
-    months = quotes.monthly_statistics(days.read_near(arrived)).join(touched, QUOTED_MONTH)
-    live_table(warehouse, "monthly_quotes").upsert_unique(months)
+    """Keep each month's statistics. A revised close cannot be taken out of a maximum, so a month holds its days."""
+    arrived = quotes.days_by_month(_usable_closes(warehouse, batch))
+    live_table(warehouse, "monthly_quotes").fold(arrived, quotes.with_revised_months)
 
 
 def update_feed_health(warehouse: Warehouse, totals: DataFrame) -> None:
