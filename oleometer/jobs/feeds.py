@@ -32,6 +32,11 @@ def bad_tick_clipping(spark: SparkSession, data_dir: str, settings: Settings = D
     return quotes.bad_ticks(*read_inputs(spark, data_dir, settings, "quote_feed"), settings)
 
 
+def frozen_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The spells in which a series repeats one close day after day, the mark of a stalled feed."""
+    return quotes.frozen_spells(*read_inputs(spark, data_dir, settings, "quote_feed"), settings)
+
+
 def approx_close_quartiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distribution of all delivered closes per ticker and year, with approximate quartiles."""
     return quotes.approximate_quartiles(*read_inputs(spark, data_dir, settings, "quote_feed"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from oleometer.operators.merge import merge
 from oleometer.operators.statistics import describe
-from oleometer.plans import analysis, clean, indices, mandates, marts, models
+from oleometer.plans import analysis, clean, indices, mandates, marts, models, outlook
 from oleometer.refresh import extract
 from oleometer.refresh.load import accepted_batch
 from oleometer.refresh.transform import market_months
@@ -101,6 +101,21 @@ def revision_impact(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return analysis.changed_labels(before, after)
 
 
+def label_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long signals last: the share of months in which each label stayed, or gave way to each other one."""
+    return outlook.label_transitions(_signals(spark, data_dir, settings))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether the signals foretell anything: how the palm oil price moved in the months after each label."""
+    return outlook.backtest(_signals(spark, data_dir, settings), settings)
+
+
+def subsidy_burden(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each market's yearly bill for blending palm oil that is dearer than gas oil, now and under the next mandate."""
+    return outlook.subsidy_burden(market_months(Warehouse(spark, data_dir, settings), index=False), settings)
+
+
 def price_driver_regression(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each market's palm oil price follows gas oil and soybean oil, by least squares."""
     return models.price_regression(_priced(spark, data_dir, settings), settings)

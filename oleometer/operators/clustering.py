@@ -25,16 +25,16 @@ def fit_centres(points: DataFrame, columns: Sequence[str], clusters: int, tolera
 
     There are fewer than `clusters` only if there are fewer distinct points. Coordinates must not be null.
     """
-    centres = _seed_from_grid(points, columns, clusters)
+    centres, reseeded = _seed_from_grid(points, columns, clusters), False
     while centres:
         means = [mean for _, mean in _group_means(points, columns, nearest_centre(columns, centres))]
-        if len(means) < clusters:
+        if len(means) == clusters and not reseeded and max(map(math.dist, centres, means)) <= tolerance:
+            break
+        if reseeded := len(means) < clusters:
             outcast = _furthest_point(points, columns, means)
             if outcast is None:
                 return sorted(means)
             means.append(outcast)
-        elif max(map(math.dist, centres, means)) <= tolerance:
-            break
         centres = sorted(means)
     return centres
 

@@ -49,6 +49,7 @@ def join_annual_to_spine(
     columns = [column for column in annual.columns if column not in by]
     placed = F.struct(market_year_start(year, start_month), F.struct(*columns))
     years = annual.groupBy(*by).agg(F.map_from_entries(F.collect_list(placed)).alias("_years"))
-    starting = spine.join(years, list(by), "left").withColumn("_starting", F.try_element_at("_years", time))
+    joined = spine.join(years, list(by), "left") if by else spine.withColumn("_years", years.scalar())
+    starting = joined.withColumn("_starting", F.try_element_at("_years", time))
     flat = starting.selectExpr(*map(quoted, spine.columns), "_starting.*")
     return forward_fill(flat, time, columns, by)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from oleometer.functions.columns import named, quoted
 
-OUTCOME = "outcome"
+OUTCOME = "_outcome"
 
 
 class RejectedBatchError(ValueError):
@@ -23,14 +23,16 @@ def require_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
 
 
 def merge(stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | None = None) -> DataFrame:
-    """The stored rows after upserting a batch with unique keys, with an `outcome` column.
+    """The stored rows after upserting a batch with unique keys, with an `OUTCOME` column.
 
     A new key is `inserted`, with null in the columns the batch lacks. A stored key is `updated` in the columns
     the batch supplies, nulls included. Every other row is `kept`; so is one whose `version` is greater than
     the batch's, which makes the result independent of the order in which batches arrive.
     """
     supplied = {column: f"_new_{column}" for column in batch.columns if column not in keys}
-    incoming = batch.withColumnsRenamed(supplied).selectExpr("*", "true AS _in_batch")
+    types = dict(stored.dtypes)
+    typed = {supplied.get(column, column): f"cast({quoted(column)} AS {types[column]})" for column in batch.columns}
+    incoming = batch.select(*named(**typed, _in_batch="true"))
     both = stored.selectExpr("*", "true AS _stored").join(incoming, list(keys), "full")
 
     applies = "_in_batch"

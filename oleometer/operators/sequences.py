@@ -5,8 +5,8 @@ or for a whole table. Here a large group is cut into ranges of its order. Each r
 and one summary row per range carries counts and neighbours across the cuts.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,66 +16,54 @@ from oleometer.functions.columns import ColumnLike, named, quoted
 from oleometer.runtime import checkpoint
 
 HASH_BUCKETS = 1 << 16
-MOST_RANGES = 1024
+MOST_RANGES = 4096
 # A group of this size is never worth cutting.
-SMALL_GROUP_ROWS = 50_000
+SMALL_GROUP_ROWS = 20_000
 # `monotonically_increasing_id` keeps the row's place in its partition in this many low bits.
 ROW_ID_BITS = 33
 
 
-@dataclass(frozen=True)
-class GroupCuts:
-    """Which groups to cut, as a condition on their keys, and the order values at which a new range starts."""
-
-    is_large: Column
-    starts: Sequence[int]
-
-
-def plan_cuts(
-    rows: DataFrame, keys: Sequence[str], order: str, small_group_rows: int = SMALL_GROUP_ROWS
-) -> GroupCuts | None:
-    """Find groups too large for one task and where to cut their integer `order`; None if there are none.
+def in_ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    plan: Callable[[DataFrame, Sequence[int]], DataFrame],
+    small_group_rows: int = SMALL_GROUP_ROWS,
+) -> DataFrame:
+    """Apply `plan(rows, cuts)` to the small groups without cuts, and to any large ones with cuts of their `order`.
 
-    Rows are counted per hash bucket of their key, so only bounded results are shuffled and fetched. Small
-    groups that share a bucket with a large one are cut too, which does no harm.
+    To find large groups, rows are counted per hash bucket of their key, so only bounded results are shuffled
+    and fetched. Small groups that share a bucket with a large one are cut too, which does no harm.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(HASH_BUCKETS))
-    fullest = F.slice(F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False), 1, MOST_RANGES)
-    total, sizes = rows.groupBy(bucket.alias("bucket")).count().agg(F.sum("count"), fullest).first()
+    candidates = F.expr(f"collect_list(if(count > {small_group_rows:d}, struct(bucket, count), NULL))")
+    total, sizes = rows.groupBy(bucket.alias("bucket")).count().agg(F.sum("count"), candidates).first()
     task_rows = max(small_group_rows, (total or 0) // MOST_RANGES)
-    large = {number: size for size, number in sizes if size > task_rows}
+    large = {number: size for number, size in sizes if size > task_rows}
     if not large:
-        return None
-    is_large = bucket.isin(list(large))
-    ranges = min(2 * sum(large.values()) // task_rows, MOST_RANGES)
-    shares = [step / ranges for step in range(1, ranges)]
-    (starts,) = rows.where(is_large).agg(F.percentile_approx(order, shares)).first()
-    return GroupCuts(is_large, sorted(set(starts)))
-
+        return plan(rows, [])
 
-def _range_number(order: str, starts: Sequence[int], first: int = 0) -> str:
-    """SQL for how many of the sorted `starts` are at or below the order value, by binary search."""
-    if not starts:
-        return str(first)
-    middle = len(starts) // 2
-    below = _range_number(order, starts[:middle], first)
-    above = _range_number(order, starts[middle + 1 :], first + middle + 1)
-    return f"if({quoted(order)} < {starts[middle]}L, {below}, {above})"
+    is_large = bucket.isin(list(large))
+    ranges = math.ceil(sum(large.values()) / task_rows)
+    shares = F.expr(f"array({', '.join(f'{step / ranges}d' for step in range(1, ranges))})")
+    (cuts,) = rows.where(is_large).agg(F.percentile_approx(order, shares, 10 * ranges)).first()
+    return plan(rows.where(~is_large), []).unionByName(plan(rows.where(is_large), sorted(set(cuts))))
 
 
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    cuts: GroupCuts | None,
+    cuts: Sequence[int],
     *,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1, and values of the rows just before and after it.
 
-    `previous` and `following` map columns to the names of their neighbouring values. Keys must be non-null,
-    and `order` unique within a group. `cuts` only spreads the work and never changes the result.
+    `previous` and `following` map columns to the names of their neighbouring values. Keys must be non-null.
+    `cuts` are the ascending values of the integer `order` at which a new range starts. They only spread the
+    work, and never change the result as long as `order` is unique within a group.
     """
     previous, following = previous or {}, following or {}
 
@@ -87,22 +75,17 @@ def with_neighbours(
             **{name: F.lead(column).over(window) for column, name in following.items()},
         }
 
-    if cuts is None:
+    if not cuts:
         return rows.withColumns(within(keys))
 
     piece = [*keys, "_range"]
-    pieces = rows.withColumn("_range", F.when(cuts.is_large, F.expr(_range_number(order, cuts.starts))).otherwise(0))
+    pieces = rows.withColumn("_range", _range_number(order, cuts))
     ranges = Window.partitionBy(*keys).orderBy("_range")
-    earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    borders = (
-        pieces.where(cuts.is_large)
-        .groupBy(*piece)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.sum(F.count("*")).over(earlier_ranges).alias("_rows_before"),
-            *(F.lag(F.max_by(column, order)).over(ranges).alias(f"_{name}") for column, name in previous.items()),
-            *(F.lead(F.min_by(column, order)).over(ranges).alias(f"_{name}") for column, name in following.items()),
-        )
+    borders = pieces.groupBy(*piece).agg(
+        F.count("*").alias("_rows"),
+        F.sum(F.count("*")).over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_rows_before"),
+        *(F.lag(F.max_by(column, order)).over(ranges).alias(f"_{name}") for column, name in previous.items()),
+        *(F.lead(F.min_by(column, order)).over(ranges).alias(f"_{name}") for column, name in following.items()),
     )
     across_cuts = named(
         position="position + coalesce(_rows_before, 0)",
@@ -112,6 +95,14 @@ def with_neighbours(
     return pieces.withColumns(within(piece)).join(borders, piece, "left").select(*rows.columns, *across_cuts)
 
 
+def _range_number(order: str, cuts: Sequence[int]) -> Column:
+    """How many of the cuts are at or below the order value, by binary search."""
+    listed = ", ".join(f"{cut}L" for cut in cuts)
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    advance = f"if(get(array({listed}), passed + step - 1) <= {quoted(order)}, passed + step, passed)"
+    return F.expr(f"aggregate(array({steps}), 0, (passed, step) -> {advance})")
+
+
 def sort_with_position(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
     """The table in total order, across and within partitions, led by each row's place from 1.
 

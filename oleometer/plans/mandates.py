@@ -8,7 +8,7 @@ All markets get each mandate on the same date. Anything else that hit them all a
 counted as its effect, and the standard errors show only how much the markets disagree.
 """
 
-import re
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def mandate_effects(months: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     `effect_pct` is the mean change over the markets, between `low_pct` and `high_pct` at 95% confidence.
     The rows with the `basis` "projected" scale the effects per point of blend up to the next mandate.
     """
-    rises = _blend_rises(settings)
+    rises = {name: blend - earlier for (_, earlier), (name, blend) in pairwise(settings.blends.items())}
     steps = ", ".join(
         f"struct({text_literal(name)}, DATE '{start}', {rises[name]})" for name, start in settings.mandates.items()
     )
@@ -64,13 +64,6 @@ def mandate_effects(months: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
-def _blend_rises(settings: Settings) -> dict[str, int]:
-    """By how many percentage points each mandate, the next one included, raises the blend."""
-    names = [*sorted(settings.mandates, key=settings.mandates.get), settings.next_mandate]
-    blends = [settings.blend_before_mandates, *(int(re.sub(r"\D", "", name)) for name in names)]
-    return {name: later - earlier for name, earlier, later in zip(names, blends, blends[1:])}
-
-
 def _log_outcomes(months: DataFrame, settings: Settings) -> DataFrame:
     """Per market and month, the logarithms of exports per tonne produced and of the unexplained palm oil price."""
     is_priced = "cpo_price > 0 AND soyoil_price > 0 AND brent_crude_usd > 0"

@@ -4,6 +4,8 @@ One venue may be downloaded over and over. Every plan therefore aggregates the f
 shrinks the repeats before they are shuffled, and only then looks at whole series.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from oleometer.operators.deduplicate import keep_latest
 from oleometer.operators.outliers import clip_outliers
 from oleometer.operators.reshape import pivot_latest, version_column
 from oleometer.operators.selection import in_period, select_renamed
-from oleometer.operators.sequences import plan_cuts, with_neighbours
-from oleometer.operators.timeseries import add_empty_months, forward_fill, resample_monthly, rolling_zscore
+from oleometer.operators.sequences import in_ordered_groups, with_neighbours
+from oleometer.operators.timeseries import add_empty_months, along, forward_fill, resample_monthly, rolling_zscore
 from oleometer.schemas import CURRENCIES, FUTURES, QUOTED_DAY, QUOTED_MONTH, QUOTED_SERIES, VENUE_DAY
 from oleometer.settings import DEFAULTS, Settings
 
@@ -148,10 +150,35 @@ def bad_ticks(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return clipped.drop("quote_year")
 
 
+def frozen_spells(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each run of at least `frozen_days` successive current closes of a series that are all the same."""
+    series = along("quote_date", QUOTED_SERIES)
+    days = current_closes(quotes).select(
+        *QUOTED_DAY,
+        "close_price",
+        F.row_number().over(series).alias("day_no"),
+        (~F.lag("close_price").over(series).eqNullSafe(F.col("close_price"))).alias("starts"),
+        (~F.lead("close_price").over(series).eqNullSafe(F.col("close_price"))).alias("ends"),
+    )
+    # Only the first and the last day of each run of two or more are left, so they are now neighbours.
+    edges = days.where("starts != ends").select(
+        *QUOTED_SERIES,
+        F.col("quote_date").alias("first_date"),
+        F.lead("quote_date").over(series).alias("last_date"),
+        (F.lead("day_no").over(series) - F.col("day_no") + 1).alias("day_count"),
+        "close_price",
+        "starts",
+    )
+    return edges.where(f"starts AND day_count >= {settings.frozen_days:d}").drop("starts")
+
+
 def revision_history(quotes: DataFrame) -> DataFrame:
     """Every version of each close that was revised, with the download that brought it and its time of validity."""
     delivered = _priced(quotes).select(*QUOTED_DAY, "fetch_id", "close_price", "fetched_at")
-    cuts = plan_cuts(delivered, QUOTED_DAY, "fetch_id")
+    return in_ordered_groups(delivered, QUOTED_DAY, "fetch_id", _versions)
+
+
+def _versions(delivered: DataFrame, cuts: Sequence[int]) -> DataFrame:
     if cuts:
         # Copies of a row never start a version, but no cut can part them, so a heap of them must go first.
         delivered = delivered.distinct()

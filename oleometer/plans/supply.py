@@ -1,5 +1,7 @@
 """Annual supply and demand: the long feed of estimates, its revisions, and the table made from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from oleometer.functions.text import contains_any
 from oleometer.operators.deduplicate import keep_first
 from oleometer.operators.reshape import pivot_latest, stack
 from oleometer.operators.selection import in_period
-from oleometer.operators.sequences import plan_cuts, with_neighbours
+from oleometer.operators.sequences import in_ordered_groups, with_neighbours
 from oleometer.operators.timeseries import along, upsample_monthly
 from oleometer.schemas import SUPPLY_CELL, SUPPLY_SERIES, SUPPLY_YEAR, VOLUMES
 from oleometer.settings import DEFAULTS, Settings
@@ -92,9 +94,13 @@ def export_dips(annual: DataFrame) -> DataFrame:
 def revisions(estimates: DataFrame) -> DataFrame:
     """Per figure: how often it was estimated and changed, and how far it moved from first to last estimate."""
     usable = usable_estimates(estimates).select(*SUPPLY_CELL, "line_id", "amount")
-    cuts = plan_cuts(usable, SUPPLY_CELL, "line_id")
-    in_order = with_neighbours(usable, SUPPLY_CELL, "line_id", cuts, previous={"amount": "amount_before"})
-    figures = in_order.groupBy(SUPPLY_CELL).agg(
+    figures = in_ordered_groups(usable, SUPPLY_CELL, "line_id", _count_changes)
+    return figures.withColumn("revision_pct", percent_of(F.expr("last_amount - first_amount"), F.abs("first_amount")))
+
+
+def _count_changes(estimates: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    in_order = with_neighbours(estimates, SUPPLY_CELL, "line_id", cuts, previous={"amount": "amount_before"})
+    return in_order.groupBy(SUPPLY_CELL).agg(
         *named(
             estimate_count="count(*)",
             change_count="count_if(amount != amount_before)",
@@ -102,7 +108,6 @@ def revisions(estimates: DataFrame) -> DataFrame:
             last_amount="max_by(amount, line_id)",
         )
     )
-    return figures.withColumn("revision_pct", percent_of(F.expr("last_amount - first_amount"), F.abs("first_amount")))
 
 
 def balance_check(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The steps that keep a warehouse current: `extract`, `load`, `transform` and `publish`, tied together by `run`.
+"""The steps that keep a warehouse current: `land`, then `extract`, `load`, `transform` and `publish` in a `run`.
 
 Every step reads what the one before has written and can be repeated, so a stopped run is simply run again.
 """

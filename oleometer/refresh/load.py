@@ -95,6 +95,10 @@ def load_all(warehouse: Warehouse) -> list[Load]:
             return load_table(warehouse, name)
         except Exception as error:
             log.exception("loading %s failed, and the table is unchanged", name)
+            table = warehouse.raw_table(name)
+            if not table.exists() and not warehouse.has_input(name):
+                # The transforms need every raw table, if only as an empty one.
+                table.replace(table.read())
             return Load(name, error=f"{type(error).__name__}: {error}".splitlines()[0])
 
     return run_together(warehouse.spark, *(partial(load_isolated, name) for name in SOURCES))

@@ -80,10 +80,18 @@ class Settings:
     redundant_correlation: float = 0.90
     bad_tick_deviations: float = 4.0
     backfill_days: int = 35
+    frozen_days: int = 10
 
     minimum_observations: int = 36
     holdout_start: date = date(2023, 1, 1)
     regime_count: int = 4
+    backtest_months: Sequence[int] = (1, 3, 6, 12)
+
+    @property
+    def blends(self) -> dict[str, int]:
+        """The blend in percent before the mandates, under each of them in turn, and under the next."""
+        names = [*sorted(self.mandates, key=self.mandates.get), self.next_mandate]
+        return {self.before_mandates: self.blend_before_mandates, **{name: int(name.lstrip("B")) for name in names}}
 
     @classmethod
     def from_toml(cls, path: str) -> "Settings":

@@ -12,6 +12,8 @@ from oleometer.operators.merge import OUTCOME, RejectedBatchError, merge, requir
 from oleometer.runtime import materialize, watch
 from oleometer.sinks.versions import VersionedFolder
 
+PARTITION = "partition_no"
+
 
 @dataclass(frozen=True)
 class Upserted:
@@ -74,7 +76,7 @@ class Table:
         note = self._folder.current()
         rows = self._scan(StructType.fromJson(note["schema"]).add(OUTCOME, "string"), note["folders"].values())
         is_fresh = F.col("_metadata.file_path").contains(f"/{note['written']}/")
-        return rows.withColumn(OUTCOME, F.coalesce(F.when(is_fresh, F.col(OUTCOME)), F.lit("kept")))
+        return rows.withColumn("outcome", F.coalesce(F.when(is_fresh, F.col(OUTCOME)), F.lit("kept"))).drop(OUTCOME)
 
     def data_folders(self) -> list[str]:
         """The folders that hold the current rows. Other subfolders are old versions or stopped writes."""
@@ -177,18 +179,19 @@ class Table:
         metrics: Mapping[str, str] | None = None,
     ) -> dict[str, Any]:
         """Write `rows` in place of the `replaced` partitions, or of everything, and commit."""
-        rows, observation = watch(rows, {"row_count": "count(*)", **(metrics or {})})
         written = self._folder.new_subfolder(note)
         partition_by = self._partition_by if self._is_large(note) else None
         if partition_by:
             # Rebalancing gives each partition few files and splits an oversized one over several tasks.
-            parts = rows.withColumn("part", F.expr(partition_by)).hint("rebalance", "part")
-            parts.write.partitionBy("part").parquet(f"{self.path}/{written}")
-            names = [name for name in self._folder.files.names_in(f"{self.path}/{written}") if name.startswith("part=")]
-            folders = {name.removeprefix("part="): f"{written}/{name}" for name in names}
-        else:
-            rows.write.parquet(f"{self.path}/{written}")
-            folders = {"all": written}
+            rows = rows.withColumn(PARTITION, F.expr(partition_by)).hint("rebalance", PARTITION)
+        # Metrics are taken in the writing stage, where Spark counts a retried task only once.
+        rows, observation = watch(rows, {"row_count": "count(*)", **(metrics or {})})
+        rows.write.parquet(f"{self.path}/{written}", partitionBy=PARTITION if partition_by else None)
+
+        folders = {"all": written}
+        if partition_by:
+            names = self._folder.files.names_in(f"{self.path}/{written}")
+            folders = {name.partition("=")[2]: f"{written}/{name}" for name in names if name.startswith(PARTITION)}
         if replaced is not None:
             folders = {name: folder for name, folder in note["folders"].items() if name not in replaced} | folders
         seen = observation.get

@@ -27,6 +27,11 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self.exists(path) and self._hadoop.getFileStatus(self._path(path)).isDirectory()
 
+    def fingerprint(self, path: str) -> list[int]:
+        """A file's length and modification time."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return [status.getLen(), status.getModificationTime()]
+
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []

@@ -43,5 +43,6 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType, *, multi
     header = spark.read.csv(path, **options).columns
     require_columns(header, schema.names, f"the header of {path}")
     layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
-    rows = spark.read.csv(path, schema=layout, enforceSchema=False, mode="FAILFAST", **options)
+    # With a null marker that no text equals, an empty field is still null but a quoted empty text stays text.
+    rows = spark.read.csv(path, schema=layout, enforceSchema=False, mode="FAILFAST", nullValue="\0", **options)
     return rows.selectExpr(*map(quoted, schema.names))

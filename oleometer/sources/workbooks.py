@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import re
 import zipfile
 from functools import partial
 from xml.etree import ElementTree
@@ -19,6 +20,8 @@ SHEET_COLUMNS = """
 """
 # The last column that a sheet can have, XFD.
 LAST_COLUMN = 16_384
+# How a workbook writes control characters, and an underscore that could be mistaken for this notation.
+ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
 
 def read_sheets(files: DataFrame, sheet: str | None = None) -> DataFrame:
@@ -87,7 +90,8 @@ def _table_of_contents(package: zipfile.ZipFile) -> tuple[list[tuple[str, str]],
 def _visible_text(item: ElementTree.Element) -> str:
     """Plain text, or formatted runs joined, without phonetic hints."""
     runs = [item, *(child for child in item if child.tag.endswith("}r"))]
-    return "".join(child.text or "" for run in runs for child in run if child.tag.endswith("}t"))
+    text = "".join(child.text or "" for run in runs for child in run if child.tag.endswith("}t"))
+    return ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
 
 
 def _sheet_rows(sheet: ElementTree.Element, shared_texts: list[str]) -> list[tuple]:

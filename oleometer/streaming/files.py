@@ -24,20 +24,27 @@ def read_stream(warehouse: Warehouse, name: str) -> DataFrame:
     spark, batches = warehouse.spark, warehouse.settings.stream_batches
     path, schema = table_path(warehouse.data_dir, name), schemas.ddl(name)
     if not FileSystem(spark, path).is_folder(path):
-        path = _split_once(spark.read.schema(schema).parquet(path), f"{warehouse.root}/streams/backfill/{name}", batches)
+        path = _split_once(warehouse, name)
     file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
     files_per_batch = math.ceil(file_count / batches) if file_count >= 2 * batches else 1
     return null_non_finite(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
 
-def _split_once(rows: DataFrame, path: str, batches: int) -> str:
-    folder = VersionedFolder(rows.sparkSession, path)
+def _split_once(warehouse: Warehouse, name: str) -> str:
+    """The folder that holds a single-file table as several files, written on first use."""
+    spark, path = warehouse.spark, table_path(warehouse.data_dir, name)
+    folder = VersionedFolder(spark, f"{warehouse.root}/streams/backfill/{name}")
+    source = FileSystem(spark, path).fingerprint(path)
     if folder.current() is None:
-        written, rows_per_batch = folder.new_subfolder(None), rows.count() / batches
-        files_per_batch = min(max(rows_per_batch // ROWS_PER_FILE, 1), rows.sparkSession.sparkContext.defaultParallelism)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(f"{folder.path}/{written}")
-        folder.commit(None, written=written)
-    return f"{folder.path}/{folder.current()['written']}"
+        rows, written = spark.read.schema(schemas.ddl(name)).parquet(path), folder.new_subfolder(None)
+        batch_rows = rows.count() / warehouse.settings.stream_batches
+        batch_files = min(max(batch_rows // ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(f"{folder.path}/{written}")
+        folder.commit(None, written=written, source=source)
+    note = folder.current()
+    if note["source"] != source:
+        raise ValueError(f"{path} has changed since it was streamed; keep a growing table as a folder of files")
+    return f"{folder.path}/{note['written']}"
 
 
 def catch_up(

@@ -68,6 +68,7 @@ class Warehouse:
         self.data_dir = data_dir
         self.settings = settings
         self._throwaway_name = None if settings.warehouse_dir else f"warehouse_{uuid.uuid4().hex[:16]}"
+        # A throwaway warehouse is empty until it is used, so a job that only reads needs no shared folder.
         self._may_hold_loads = settings.warehouse_dir is not None
         self._reports = "reports"
 
@@ -86,6 +87,11 @@ class Warehouse:
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
+    def has_input(self, name: str) -> bool:
+        """Whether the data folder holds a table."""
+        path = table_path(self.data_dir, name)
+        return FileSystem(self.spark, path).exists(path)
+
     def table(
         self,
         layer: str,
@@ -112,8 +118,8 @@ class Warehouse:
 
     def raw_table(self, name: str) -> Table:
         """The writable copy of a stored table. It starts from the data folder's rows, or empty without them."""
-        layout, path = RAW_TABLES[name], table_path(self.data_dir, name)
-        if FileSystem(self.spark, path).exists(path):
+        layout = RAW_TABLES[name]
+        if self.has_input(name):
             stored = read_table(self.spark, self.data_dir, name)
         else:
             nulls = {column: f"cast(NULL AS {kind})" for column, kind in schemas.TABLES[name].items()}
