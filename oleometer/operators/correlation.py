@@ -47,9 +47,7 @@ def correlate_members(
             other_tile="explode(sequence(0, coalesce(tiles, 1) - 1))",
         )
     )
-    paired = placed.selectExpr(
-        "group", "member", "day", "value", "tile", "least(tile, other_tile) AS low", "greatest(tile, other_tile) AS high"
-    )
+    paired = placed.selectExpr("*", "least(tile, other_tile) AS low", "greatest(tile, other_tile) AS high")
 
     def correlate_tiles(table: pa.Table) -> pa.Table:
         return _correlate_tiles(table, min_days)
@@ -57,7 +55,7 @@ def correlate_members(
     ship_with_tasks()
     types = dict(rows.dtypes)
     schema = f"group {types[group]}, a {types[member]}, b {types[member]}, day_count bigint, correlation double"
-    pairs = paired.groupBy("group", "low", "high").applyInArrow(correlate_tiles, schema)
+    pairs = paired.drop("other_tile").groupBy("group", "low", "high").applyInArrow(correlate_tiles, schema)
     return pairs.toDF(group, f"{member}_a", f"{member}_b", "day_count", "correlation")
 
 

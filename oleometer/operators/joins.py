@@ -24,7 +24,8 @@ def join_shared(users: DataFrame, shared: DataFrame, on: Sequence[str], how: str
     and an aggregate by the join keys would be joined in place. The extra key rules that out.
     """
     route = F.xxhash64(*on)
-    return users.withColumn("_route", route).join(shared.withColumn("_route", route), [*on, "_route"], how).drop("_route")
+    users, shared = users.withColumn("_route", route), shared.withColumn("_route", route)
+    return users.join(shared, [*on, "_route"], how).drop("_route")
 
 
 def fan_out(users: DataFrame, shared: DataFrame, on: Sequence[str], user_id: str, salts: int = 1024) -> DataFrame:

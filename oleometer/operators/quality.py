@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oleometer.functions.columns import named, quoted, text_literal
 from oleometer.functions.text import map_codes
@@ -72,7 +71,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Ch
     # Offences that name the same value are one failure; the others count singly.
     per_value = offences.groupBy(*check, "value").agg(*named(failures="if(value IS NULL, sum(weight), 1)"))
     totals = per_value.groupBy(*check).agg(*named(failures="sum(failures)"))
-    return totals.selectExpr("table_name", "column_name", "check_name", "failures", "severity", "failures = 0 AS passed")
+    return totals.selectExpr(*check[:-1], "failures", "severity", "failures = 0 AS passed")
 
 
 def check_null_counts(rows: DataFrame, expected: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:

@@ -73,7 +73,8 @@ def _walk_with_joins(legs: DataFrame) -> DataFrame:
 def _walk_from_origins(table: pa.Table, shares: int) -> pa.Table:
     """The same walk over one whole small network, for one share of its origins."""
     table = table.sort_by("destination")
-    nodes, (starts, ends) = np.unique([table["origin"].to_numpy(), table["destination"].to_numpy()], return_inverse=True)
+    endpoints = [table["origin"].to_numpy(), table["destination"].to_numpy()]
+    nodes, (starts, ends) = np.unique(endpoints, return_inverse=True)
     leg_widths = table["width"].to_numpy()
     reached, first_leg = np.unique(ends, return_index=True)
     origins = np.unique(starts)[table["share"][0].as_py() :: shares]

@@ -44,13 +44,14 @@ def profile(rows: DataFrame, time: str, columns: Sequence[str], by: Sequence[str
 
 def describe(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per series and column: count, mean, sample deviation, range and exact, interpolated quartiles."""
+    aggregates = {
+        "value_count": "count({x})",
+        "mean_value": "avg({x})",
+        "deviation": "stddev_samp({x})",
+        "values": "sort_array(collect_list({x}))",
+    }
     # Exact quartiles need every value, so aggregating ahead of the shuffle would save nothing.
-    gathered = summarize_columns(
-        rows.repartition(*by) if by else rows,
-        columns,
-        {"value_count": "count({x})", "mean_value": "avg({x})", "deviation": "stddev_samp({x})", "values": "collect_list({x})"},
-        by,
-    ).withColumn("values", F.sort_array("values"))
+    gathered = summarize_columns(rows.repartition(*by) if by else rows, columns, aggregates, by)
 
     def quantile(share: float) -> str:
         place = f"{share}d * (value_count - 1)"

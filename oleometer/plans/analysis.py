@@ -123,7 +123,8 @@ def months_with_gas_oil(
 
 def spread_moves(priced: DataFrame) -> DataFrame:
     """From `months_with_gas_oil`: each month-on-month move of the biodiesel spread, split into its two sides."""
-    paired = with_previous_month(priced, "month_date", {"cpo_price": "cpo_before", "gasoil": "gasoil_before"}, ["market_id"])
+    before = {"cpo_price": "cpo_before", "gasoil": "gasoil_before"}
+    paired = with_previous_month(priced, "month_date", before, by=["market_id"])
     changes = paired.where("cpo_before IS NOT NULL").selectExpr(
         *MARKET_MONTH, "cpo_price - cpo_before AS cpo_change", "gasoil - gasoil_before AS gasoil_change"
     )
@@ -142,10 +143,9 @@ def barrel_factor_sensitivity(priced: DataFrame, settings: Settings = DEFAULTS)
     """From `months_with_gas_oil`: the months per zone under the usual and under the alternative barrel factor."""
     base = signals.pogo_spread("cpo_price", "brent_crude_usd", settings.barrels_per_tonne)
     other = signals.pogo_spread("cpo_price", "brent_crude_usd", settings.alternative_barrels_per_tonne)
-    zones = [signals.pogo_zone(base, settings).alias("base_zone"), signals.pogo_zone(other, settings).alias("other_zone")]
-    return priced.groupBy("market_id", *zones).agg(
-        F.count("*").alias("month_count"), F.max(F.abs(base - other)).alias("max_difference")
-    )
+    zones = {"base_zone": signals.pogo_zone(base, settings), "other_zone": signals.pogo_zone(other, settings)}
+    per_zones = priced.withColumns(zones).groupBy("market_id", *zones)
+    return per_zones.agg(F.count("*").alias("month_count"), F.max(F.abs(base - other)).alias("max_difference"))
 
 
 def signal_extremes(months: DataFrame) -> DataFrame:
@@ -161,7 +161,8 @@ def signal_extremes(months: DataFrame) -> DataFrame:
     }
     watched = ["pogo_spread", "cpo_zscore", "cpo_vs_soy_spread", "currency_gap"]
     extremes = summarize_columns(with_gap, watched, aggregates, by=["market_id"], label="signal_name")
-    return extremes.where("latest_month IS NOT NULL").selectExpr("*", "latest_value IN (low_value, high_value) AS at_record")
+    observed = extremes.where("latest_month IS NOT NULL")
+    return observed.selectExpr("*", "latest_value IN (low_value, high_value) AS at_record")
 
 
 def local_currency_prices(
@@ -192,7 +193,9 @@ def zone_days(prices: DataFrame, closes: DataFrame, markets: DataFrame, settings
     gas_oil = per_barrel_to_per_tonne("brent_crude_usd", settings.barrels_per_tonne)
     daily = closes.where("brent_crude_usd IS NOT NULL").withColumn("gasoil", gas_oil)
     venue_months = daily.groupBy("venue_id", month_start("quote_date").alias("month_date")).agg(
-        *named(days="collect_list(gasoil)", low="min(gasoil)", high="max(gasoil)", month_end="max_by(gasoil, quote_date)")
+        *named(
+            days="collect_list(gasoil)", low="min(gasoil)", high="max(gasoil)", month_end="max_by(gasoil, quote_date)"
+        )
     )
     priced = clean.with_venue(prices.where("cpo_price IS NOT NULL"), markets)
     days_below = "bigint(size(filter(days, gasoil -> cpo_price - gasoil < {}d)))".format

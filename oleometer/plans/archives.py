@@ -55,7 +55,10 @@ def unpack_volumes(archives: DataFrame) -> DataFrame:
 
 
 def records(unpacked: DataFrame) -> DataFrame:
-    return unpacked.where("record_no IS NOT NULL").select("file_id", "record_no", "member_name", *SUPPLY_HEADERS.values())
+    """The records of `unpack`, without the rows that describe the archives."""
+    return unpacked.where("record_no IS NOT NULL").select(
+        "file_id", "record_no", "member_name", *SUPPLY_HEADERS.values()
+    )
 
 
 def irregular_archives(unpacked: DataFrame) -> DataFrame:

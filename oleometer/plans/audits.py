@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oleometer.functions import signals
-from oleometer.functions.columns import named
 from oleometer.functions.dates import format_period, market_year_start, month_start, months_from_to
 from oleometer.functions.numbers import finite, invert_rate
 from oleometer.functions.text import map_codes
@@ -42,8 +41,9 @@ def mart_checks(settings: Settings = DEFAULTS) -> dict[str, list[Check]]:
     zone = label("pogo_zone", signals.POGO_ZONES)
     cycle = label("price_cycle_position", signals.CYCLE_POSITIONS)
     risk = label("substitution_risk", signals.SUBSTITUTION_RISKS)
+    mandate = label("active_mandate", (settings.before_mandates, *settings.mandates))
     return {
-        "mart_policy_tracker": [*keyed, *zone, *label("active_mandate", (settings.before_mandates, *settings.mandates))],
+        "mart_policy_tracker": [*keyed, *zone, *mandate],
         "mart_demand_signal": [*priced, *cycle, *zone],
         "mart_substitution": [*priced, *risk],
         "mart_summary": [*priced, *label("overall_signal", signals.OVERALL_SIGNALS), *zone, *risk, *cycle],
@@ -85,7 +85,8 @@ def start_up_nulls(prices: DataFrame, supply: DataFrame, settings: Settings = DE
     months = with_price_cycle(with_supply(prices, supply, settings), settings)
     checked = quality.check_null_counts(months, expected, by=["market_id"])
     tables_of = {column: [table for table in tables if column in tables[table]] for column in expected}
-    return checked.select("market_id", F.explode(map_codes("column_name", tables_of)).alias("table_name"), *checked.columns[1:])
+    table_name = F.explode(map_codes("column_name", tables_of)).alias("table_name")
+    return checked.select("market_id", table_name, "column_name", "null_count", "expected_nulls", "passed")
 
 
 def join_coverage(
@@ -111,7 +112,8 @@ def join_coverage(
         month_sets(supplied, "market_id", "month_date", "supply"),
     ]
     spines = join_spine(month_sets(prices, "market_id", "month_date", "spine"), own_sources, ["market_id"])
-    covered = join_shared(with_venue(spines, markets), month_sets(closes, "venue_id", "quote_date", "closes"), ["venue_id"])
+    venues = month_sets(closes, "venue_id", "quote_date", "closes")
+    covered = join_shared(with_venue(spines, markets), venues, ["venue_id"])
     variants = {
         source: {
             "spine_months": "bigint(array_size(spine))",

@@ -75,7 +75,8 @@ def with_supply(months: DataFrame, supply: DataFrame, settings: Settings = DEFAU
 
 def with_pogo(months: DataFrame, settings: Settings = DEFAULTS, *, missing: str = "UNKNOWN") -> DataFrame:
     spread = signals.pogo_spread("cpo_price", "brent_crude_usd", settings.barrels_per_tonne)
-    return months.withColumns({"pogo_spread": spread, "pogo_zone": signals.pogo_zone(spread, settings, missing=missing)})
+    zone = signals.pogo_zone("pogo_spread", settings, missing=missing)
+    return months.withColumn("pogo_spread", spread).withColumn("pogo_zone", zone)
 
 
 def with_price_cycle(months: DataFrame, settings: Settings = DEFAULTS, places: int | None = SIGNAL_PLACES) -> DataFrame:

@@ -33,7 +33,8 @@ def mandate_effects(months: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     steps = ", ".join(
         f"struct({text_literal(name)}, DATE '{start}', {rises[name]})" for name, start in settings.mandates.items()
     )
-    around = _log_outcomes(months, settings).selectExpr("*", f"inline(array({steps})) AS (mandate, start_month, blend_rise)")
+    outcomes = _log_outcomes(months, settings)
+    around = outcomes.selectExpr("*", f"inline(array({steps})) AS (mandate, start_month, blend_rise)")
     near = around.where(f"months_between(month_date, start_month) BETWEEN {-WINDOW_MONTHS} AND {WINDOW_MONTHS - 1}")
 
     step = ["mandate", "start_month", "blend_rise"]

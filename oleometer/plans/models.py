@@ -99,7 +99,7 @@ def fit_risk_model(training: DataFrame) -> Column:
     highs, total = training.selectExpr("count_if(next_high)", "count(*)").first()
     if highs in (0, total):
         return F.lit((highs + 1) / (total + 2))
-    labelled = training.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(next_high) AS label"))
+    labelled = training.withColumns({"features": array_to_vector("features"), "label": F.expr("double(next_high)")})
     # The slight penalty keeps the coefficients finite when the training months are perfectly separable.
     model = LogisticRegression(regParam=1e-5, tol=1e-5).fit(labelled)
     terms = (F.get("features", place) * weight for place, weight in enumerate(model.coefficients.tolist()))

@@ -36,19 +36,14 @@ def backtest(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     priced = _with_overall_signal(months).where("cpo_price > 0")
     calendar = Window.partitionBy("market_id").orderBy(F.expr("year(month_date) * 12 + month(month_date)"))
     changes = {
-        f"after_{horizon}": percent_of(F.first("cpo_price").over(calendar.rangeBetween(horizon, horizon)), "cpo_price") - 100
+        str(horizon): percent_of(F.first("cpo_price").over(calendar.rangeBetween(horizon, horizon)), "cpo_price") - 100
         for horizon in settings.backtest_months
     }
     # Few combinations of labels occur, so totalling per combination first leaves little to turn into long form.
-    totals = summarize_columns(
-        priced.withColumns(changes),
-        list(changes),
-        {"months": "count({x})", "total": "sum({x})", "rises": "count_if({x} > 0)"},
-        by=ALL_LABELS,
-        label="horizon",
-    )
-    labelled = totals.where("months > 0").unpivot(["horizon", "months", "total", "rises"], ALL_LABELS, "column_name", "label_text")
-    horizon = F.expr("int(substring_index(horizon, '_', -1)) AS horizon_months")
+    sums = {"months": "count({x})", "total": "sum({x})", "rises": "count_if({x} > 0)"}
+    totals = summarize_columns(priced.withColumns(changes), list(changes), sums, by=ALL_LABELS, label="horizon")
+    labelled = totals.where("months > 0").unpivot(["horizon", *sums], ALL_LABELS, "column_name", "label_text")
+    horizon = F.expr("int(horizon) AS horizon_months")
     return labelled.groupBy("column_name", "label_text", horizon).agg(
         *named(
             month_count="sum(months)",

@@ -132,7 +132,9 @@ def with_revised_months(months: DataFrame, arrived: DataFrame) -> DataFrame:
 def rolling_scores(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every current close with the mean and deviation of its series' recent closes, its score and position."""
     closes = current_closes(quotes).select(*QUOTED_DAY, "close_price")
-    scored = rolling_zscore(closes, "quote_date", "close_price", settings.cycle_rows, QUOTED_SERIES, places=SIGNAL_PLACES)
+    scored = rolling_zscore(
+        closes, "quote_date", "close_price", settings.cycle_rows, by=QUOTED_SERIES, places=SIGNAL_PLACES
+    )
     return scored.withColumn("cycle_position", cycle_position("zscore", settings))
 
 

@@ -29,10 +29,8 @@ DECIMAL_TYPES = {
 
 def staging_expressions(columns: Sequence[str], measures: Collection[str] = DECIMAL_TYPES.keys()) -> list[str]:
     """SQL for each column: cast to its decimal type if it is among `measures`, else unchanged."""
-    return [
-        f"{fixed_decimal_sql(column, *DECIMAL_TYPES[column])} AS {quoted(column)}" if column in measures else quoted(column)
-        for column in columns
-    ]
+    casts = {measure: fixed_decimal_sql(measure, *DECIMAL_TYPES[measure]) for measure in measures}
+    return [f"{casts.get(column, quoted(column))} AS {quoted(column)}" for column in columns]
 
 
 def staged(rows: DataFrame, measures: Collection[str] = DECIMAL_TYPES.keys()) -> DataFrame:

@@ -35,7 +35,8 @@ BALANCES = {
 
 
 def with_biodiesel_share(years: DataFrame) -> DataFrame:
-    return years.withColumn("biodiesel_share_pct", biodiesel_share("industrial_consumption_1000mt", "production_1000mt"))
+    share = biodiesel_share("industrial_consumption_1000mt", "production_1000mt")
+    return years.withColumn("biodiesel_share_pct", share)
 
 
 def usable_estimates(estimates: DataFrame) -> DataFrame:

@@ -91,7 +91,8 @@ def export_volumes(largest: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def annual_exports(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """From the `export_records` of one commodity: one row per exporter, destination and year."""
     largest = largest_records(with_trade_year(records), EXPORT_FLOW)
-    return export_volumes(largest, settings).select(*EXPORT_FLOW, "export_qty_tonnes", "export_value_usd", "is_reliable")
+    volumes = export_volumes(largest, settings)
+    return volumes.select(*EXPORT_FLOW, "export_qty_tonnes", "export_value_usd", "is_reliable")
 
 
 def palm_oil_exports(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -94,10 +94,9 @@ def load_summary(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
 def transform_summary(clean: Mapping[str, DataFrame]) -> DataFrame:
     """Per clean table: its rows, series and span, and whether it is empty."""
     keys = {name: rows.select(CLEAN_KEYS[name]).toDF("series_id", "month_date") for name, rows in clean.items()}
-    counts = row_counts(
-        keys, {"series_count": "count(DISTINCT series_id)", "first_month": "min(month_date)", "last_month": "max(month_date)"}
-    )
-    as_text = counts.withColumns({month: format_period(month) for month in ("first_month", "last_month")})
+    span = {"first_month": "min(month_date)", "last_month": "max(month_date)"}
+    counts = row_counts(keys, {"series_count": "count(DISTINCT series_id)", **span})
+    as_text = counts.withColumns({month: format_period(month) for month in span})
     return as_text.selectExpr("*", "if(row_count = 0, 'empty', 'ok') AS status")
 
 

@@ -96,7 +96,8 @@ def build_clean_layer(warehouse: Warehouse, start: Start) -> dict[str, DataFrame
     written = run_together(warehouse.spark, *(partial(_upsert, warehouse, name) for name in sources))
     for name, rows in zip(sources, written):
         _start_checks(warehouse, name, rows, start)
-    master = _upsert(warehouse, "all_spreads", clean.all_spreads(*written, warehouse.read("markets"), warehouse.settings))
+    aligned = clean.all_spreads(*written, warehouse.read("markets"), warehouse.settings)
+    master = _upsert(warehouse, "all_spreads", aligned)
     _start_checks(warehouse, "all_spreads", master, start)
     return {**dict(zip(sources, written)), "all_spreads": master}
 

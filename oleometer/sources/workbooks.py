@@ -35,12 +35,13 @@ def read_sheets(files: DataFrame, sheet: str | None = None) -> DataFrame:
 
 def row_texts(row_no: int) -> Column:
     """On a result of `read_sheets`: the texts of one sheet row by column, empty if the row is omitted."""
-    return F.expr(f"coalesce(try_element_at(rows, int(nullif(array_position(rows.row_no, {row_no}), 0))).texts, array())")
+    return F.expr(f"coalesce(get(rows, int(array_position(rows.row_no, {row_no:d})) - 1).texts, array())")
 
 
 def cell_number(column_no: ColumnLike) -> Column:
     """On one sheet row: the cell's number, also if it is stored as text; null for anything else."""
-    return F.coalesce(finite(F.try_element_at("numbers", column_no)), parse_number(F.try_element_at("texts", column_no)))
+    number, text = F.try_element_at("numbers", column_no), F.try_element_at("texts", column_no)
+    return F.coalesce(finite(number), parse_number(text))
 
 
 def cells(sheets: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def _latest_closes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def update_current_closes(warehouse: Warehouse, batch: DataFrame) -> None:
     """Keep, per venue, ticker and day, the row of the latest download."""
-    arrived = _usable_closes(warehouse, batch).select(*QUOTED_DAY, "close_price", "traded_lots", "fetch_id", "fetched_at")
+    closes = _usable_closes(warehouse, batch)
+    arrived = closes.select(*QUOTED_DAY, "close_price", "traded_lots", "fetch_id", "fetched_at")
     live_table(warehouse, "current_closes").fold(arrived, _latest_closes)
 
 

@@ -151,7 +151,8 @@ def _estimates(draw: random.Random) -> list[tuple]:
 
 
 def _workbooks() -> list[tuple]:
-    shuffled = [None, "Canola seed", "Rapeseed oil", "Palm oil", "Palm oil", *[None] * 22, "Soybean oil", "Sunflower oil"]
+    shuffled = [None, "Canola seed", "Rapeseed oil", "Palm oil", "Palm oil"]
+    shuffled += [*[None] * 22, "Soybean oil", "Sunflower oil"]
     dirty = [
         ["2014M12", 1, 2, 3, 4],
         ["2018M01", " 1200.5 ", "1e3", "…", "NaN"],
@@ -247,7 +248,8 @@ def _index_files() -> list[tuple]:
 def _responses(draw: random.Random) -> list[tuple]:
     whole = trade_text({"period": "2020", "qty": 9e12, "fobvalue": 1})
     texts = [None, "", "null", "[]", "{}", '{"data": null}', trade_text(), trade_text(None), whole[:-1], whole[:-14]]
-    texts += [whole + " trailing", whole.replace('"', "'"), whole.replace("data", "Data"), trade_text(None, {}, {"QTY": 1})]
+    texts += [whole + " trailing", whole.replace('"', "'"), whole.replace("data", "Data")]
+    texts += [trade_text(None, {}, {"QTY": 1})]
     texts += [trade_text(*({"period": "2019", "qty": qty} for qty in (8500, 1722560000, 1722568000)))]
     texts += [json.dumps({"data": [{"period": "2019", "qty": 5e8, "extra": {"data": [1]}}] * 2}, indent=2)]
     rows = [(no, 1, 2, "X", "1511", NOON, text) for no, text in enumerate(texts)]
@@ -263,15 +265,16 @@ def _responses(draw: random.Random) -> list[tuple]:
             }
             for _ in range(draw.randrange(4))
         ]
-        request = draw.randrange(1, 9), draw.randrange(1, 9), draw.choice("XXXMMx"), draw.choice(["1511", "1511", "1507"])
+        parties = draw.randrange(1, 9), draw.randrange(1, 9)
+        request = *parties, draw.choice("XXXMMx"), draw.choice(["1511", "1511", "1507"])
         rows.append((response_id, *request, NOON, trade_text(*records)))
     draw.shuffle(rows)
     return rows
 
 
 def _area_lists() -> list[tuple]:
-    names = [(1, "VELMORA"), (1, "VELMORA"), (2, "tessany (former)"), (2, "Zed"), (2, None), (3, None), (None, "Quorin")]
-    names += [(4, "Ørquorin"), (99, "Quorin")]
+    names = [(1, "VELMORA"), (1, "VELMORA"), (2, "tessany (former)"), (2, "Zed"), (2, None), (3, None)]
+    names += [(None, "Quorin"), (4, "Ørquorin"), (99, "Quorin")]
     return [
         ("reporters", json.dumps({"results": [{"reporterCode": code, "reporterDesc": name} for code, name in names]})),
         ("partners", json.dumps({"results": [{"PartnerCode": code, "PartnerDesc": name} for code, name in names]})),

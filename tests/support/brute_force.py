@@ -77,7 +77,8 @@ def _sheets(content: bytes | None) -> dict[str, dict[tuple[int, int], float | st
 
 
 def _workbooks(folder: Path) -> list[tuple]:
-    return [(file_id, market, _sheets(content)) for file_id, market, *_, content in read_rows(folder, "price_workbooks")]
+    files = read_rows(folder, "price_workbooks")
+    return [(file_id, market, _sheets(content)) for file_id, market, *_, content in files]
 
 
 def _header(cells: dict) -> dict[int, float | str]:
@@ -85,7 +86,8 @@ def _header(cells: dict) -> dict[int, float | str]:
 
 
 def _dated_rows(cells: dict) -> list[tuple[int, date]]:
-    return [(row, _period(value)) for (row, column), value in cells.items() if row > 6 and column == 1 and _period(value)]
+    periods = ((row, _period(value)) for (row, column), value in cells.items() if row > 6 and column == 1)
+    return [(row, month) for row, month in periods if month]
 
 
 def scan_workbook_cells(folder: Path) -> list[tuple]:
@@ -117,7 +119,8 @@ def workbook_keyword_prices(folder: Path) -> list[tuple]:
         for column_no, name in _header(cells).items():
             if column_no > 1 and re.search("palm|soybean|rapeseed|sunflower|canola", str(name).lower()):
                 for row_no, month in _dated_rows(cells):
-                    rows.append((file_id, row_no, column_no, market, month, name, _number(cells.get((row_no, column_no)))))
+                    price = _number(cells.get((row_no, column_no)))
+                    rows.append((file_id, row_no, column_no, market, month, name, price))
     return rows
 
 
@@ -191,7 +194,8 @@ def run_extract_only(folder: Path) -> list[tuple]:
         before, written = len(read_rows(folder, name)), sum(row[-1] is not None for row in loaded)
         rejected = sum(len({row[2] for row in batch}) < len(batch) for batch in grouped(extracted, 1).values())
         inserted = len(loaded) - before
-        rows.append((name, before, inserted, written - inserted, len(loaded), rejected, "loaded" if written else "skipped"))
+        status = "loaded" if written else "skipped"
+        rows.append((name, before, inserted, written - inserted, len(loaded), rejected, status))
     return rows
 
 
@@ -230,7 +234,8 @@ def price_forecast(folder: Path) -> list[tuple]:
 
 
 def bad_tick_clipping(folder: Path) -> list[tuple]:
-    closes = ((venue, ticker, day.year, day, close) for venue, ticker, day, close, *_ in _stated("current_closes", folder))
+    current = _stated("current_closes", folder)
+    closes = ((venue, ticker, day.year, day, close) for venue, ticker, day, close, *_ in current)
     rows = []
     for (venue, ticker, _), left in grouped(closes, 3).items():
         for pass_no in range(1, len(left)):

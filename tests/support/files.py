@@ -112,7 +112,9 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]]) -> bytes:
     def row(values: Sequence, row_no: int) -> str:
         return f'<row r="{row_no}">{"".join(cell(value, row_no, no) for no, value in enumerate(values))}</row>'
 
-    texts = {name: "".join(row(cells, no) for no, cells in enumerate(rows, 1) if cells) for name, rows in sheets.items()}
+    texts = {
+        name: "".join(row(cells, no) for no, cells in enumerate(rows, 1) if cells) for name, rows in sheets.items()
+    }
     return workbook_from_xml(texts, "".join(shared))
 
 

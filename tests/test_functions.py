@@ -58,7 +58,11 @@ CASES = {
             date(2024, 10, 1): "B40",
         },
     ),
-    "finite": (lambda: numbers.finite("x"), "double", {math.nan: None, math.inf: None, -math.inf: None, -1e308: -1e308}),
+    "finite": (
+        lambda: numbers.finite("x"),
+        "double",
+        {math.nan: None, math.inf: None, -math.inf: None, -1e308: -1e308},
+    ),
     "number": (
         lambda: numbers.parse_number("x"),
         "string",
@@ -134,7 +138,8 @@ def test_decimals_take_fifteen_digits_and_then_go_half_away_from_zero(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("value", [9999.995, -1e4, 1e300])
 def test_decimal_that_does_not_fit_fails(spark, ansi, value):
-    with session_options(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="x does not fit"):
+    mode = session_options(spark, {"spark.sql.ansi.enabled": ansi})
+    with mode, pytest.raises(PySparkException, match="x does not fit"):
         evaluate(spark, numbers.fixed_decimal("x", 6, 2), "double", [value])
 
 

@@ -29,7 +29,8 @@ def test_mandate_effects_are_recovered_beneath_harvests_and_other_prices(spark,
     folder = write_tables(tmp_path, markets=markets, raw_prices=prices, raw_closes=closes, raw_supply=supply)
 
     settings = Settings(mandates={"B25": month(rise)}, next_mandate="B45")
-    effects = {(row.mandate, row.outcome): row for row in signals.mandate_effect_estimate(spark, folder, settings).collect()}
+    estimates = signals.mandate_effect_estimate(spark, folder, settings)
+    effects = {(row.mandate, row.outcome): row for row in estimates.collect()}
     price, exports, projected = effects["B25", "cpo_price"], effects["B25", "exports"], effects["B45", "exports"]
     assert (price.market_count, price.blend_rise, price.effect_pct) == (20, 10, pytest.approx(8, abs=0.3))
     assert price.low_pct < price.effect_pct < price.high_pct

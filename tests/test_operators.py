@@ -2,7 +2,7 @@
 
 import math
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -52,7 +52,8 @@ def test_pivot_takes_the_last_value_that_is_not_null_however_the_rows_are_split(
     cells = [(1, "it's", 10, 1), (1, "it's", 12, 2), (1, "it's", None, 3), (1, "other", 9, 4)]
     rows = frame(spark, "k int, code string, x int, line int", cells)
     halves = pivot(rows.where("line > 1")), pivot(rows.where("line = 1"))
-    assert rows_of(pivot(rows)) == rows_of(reshape.combine_pivots(*halves, ["k"], ["a", "b"])) == [(1, 12, 2, None, None)]
+    combined = reshape.combine_pivots(*halves, ["k"], ["a", "b"])
+    assert rows_of(pivot(rows)) == rows_of(combined) == [(1, 12, 2, None, None)]
 
 
 def test_fan_out_equals_a_plain_join(spark):
@@ -107,7 +108,8 @@ def test_cutting_a_large_group_changes_no_neighbour_or_position(spark):
 
 def test_positions_run_through_all_partitions_in_order(spark):
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ordered = sort_with_position(spark.range(1000).selectExpr("id < 700 AS hot", "id"), ["hot", F.desc("id")], "place")
+        rows = spark.range(1000).selectExpr("id < 700 AS hot", "id")
+        ordered = sort_with_position(rows, ["hot", F.desc("id")], "place")
     assert ordered.rdd.getNumPartitions() > 1
     assert [(row.place, row.id) for row in ordered.collect()] == list(enumerate(range(999, -1, -1), 1))
 
@@ -136,7 +138,7 @@ def test_clipping_uncovers_an_error_hidden_by_a_larger_one(spark):
 @pytest.mark.parametrize("small_network_legs", [0, 1000], ids=["with joins", "within tasks"])
 def test_routes_agree_with_floyd_warshall(spark, small_network_legs):
     draw = np.random.default_rng(5)
-    legs = [(1, a, b, float(draw.integers(1, 9))) for a in range(12) for b in range(12) if a != b and draw.random() < 0.2]
+    legs = [(1, a, b, float(draw.integers(1, 9))) for a, b in permutations(range(12), 2) if draw.random() < 0.2]
     legs += [(2, 1, 2, 9.0), (2, 2, 3, 8.0), (2, 1, 3, 1.0), (2, 3, 1, 5.0), (3, -7, 7, 1.0)]
     expected = brute_force.routes(legs)
     assert (2, 1, 3, 1, 8.0, 1.0) in expected
@@ -152,4 +154,5 @@ def test_few_distinct_points_each_become_a_centre(spark, distinct):
 
 def test_centres_do_not_depend_on_the_partitioning(spark):
     points = frame(spark, "x double, y double", np.random.default_rng(2).normal(0, 100, (2000, 2)).round(4).tolist())
-    assert fit_centres(points.repartition(7), ["x", "y"], 4, 0.25) == fit_centres(points.coalesce(1), ["x", "y"], 4, 0.25)
+    first, second = (fit_centres(rows, ["x", "y"], 4, 0.25) for rows in (points.repartition(7), points.coalesce(1)))
+    assert first == second

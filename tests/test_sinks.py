@@ -34,7 +34,8 @@ def test_upsert_overwrites_supplied_columns_with_nulls_and_keeps_the_rest(spark,
     before, batch = table.read(), frame(spark, "name string, k bigint", [(None, 2), ("c", 4)])
     upserted = table.upsert(batch)
     assert (upserted.inserted, upserted.updated, upserted.rows) == (1, 1, 2)
-    assert rows_of(table.read_outcomes()) == [(1, "a", 10, "kept"), (2, None, 20, "updated"), (4, "c", None, "inserted")]
+    outcomes = [(1, "a", 10, "kept"), (2, None, 20, "updated"), (4, "c", None, "inserted")]
+    assert rows_of(table.read_outcomes()) == outcomes
     assert table.read().dtypes == before.dtypes
     assert rows_of(before) == STORED
 
@@ -44,7 +45,8 @@ def test_upsert_overwrites_supplied_columns_with_nulls_and_keeps_the_rest(spark,
 
 
 def test_an_older_version_never_replaces_a_newer_one(spark, table):
-    table.upsert_unique(frame(spark, "k int, name string, version int", [(1, "x", 15), (2, "y", 15)]), version="version")
+    batch = frame(spark, "k int, name string, version int", [(1, "x", 15), (2, "y", 15)])
+    table.upsert_unique(batch, version="version")
     assert rows_of(table.read()) == [(1, "x", 15), (2, "b", 20)]
 
 
@@ -63,8 +65,9 @@ def test_bad_batches_are_rejected_and_one_of_keys_only_does_nothing(spark, table
 
 
 def test_a_stopped_write_leaves_the_table_readable_and_can_be_repeated(spark, table):
+    keys = spark.range(0, 8, 1, 8).selectExpr("int(id) AS k")
     with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
-        table.replace(spark.range(0, 8, 1, 8).selectExpr("int(id) AS k", "if(id = 7, raise_error('stopped'), 'x') AS name"))
+        table.replace(keys.selectExpr("k", "if(k = 7, raise_error('stopped'), 'x') AS name"))
     assert rows_of(table.read()) == STORED
     table.replace(frame(spark, "k int, name string", [(7, "x")]))
     assert rows_of(table.read()) == [(7, "x")]
@@ -123,7 +126,8 @@ def test_csv_round_trip_is_exact_and_a_second_export_replaces_the_first(spark, t
     folder = export_csv(rows, str(tmp_path))
     assert current_export(spark, str(tmp_path)) == folder
     assert rows_of(read_csv_folder(spark, folder, rows.schema)) == rows_of(rows)
-    files = [list(csv.reader(file.read_text().splitlines())) for file in Path(folder.removeprefix("file:")).glob("*.csv")]
+    texts = (file.read_text() for file in Path(folder.removeprefix("file:")).glob("*.csv"))
+    files = [list(csv.reader(text.splitlines())) for text in texts]
     assert all(lines[0] == rows.columns for lines in files)
     assert any(["", "", ""] in lines for lines in files)
 

@@ -80,7 +80,8 @@ def test_plain_downloads_reach_the_summary_mart(spark, tmp_path):
         download(tmp_path / table, name, content)
         assert cli.main(["land", table, str(tmp_path / table), "--data", str(data)]) == 0
     summary = layers.run_full_refresh(spark, str(data))
-    assert rows_of(summary, "month_date", "pogo_spread", "exports_mmt", "fao_veg_oil_index") == [(month(9), 335, 2.5, 90)]
+    shown = ["month_date", "pogo_spread", "exports_mmt", "fao_veg_oil_index"]
+    assert rows_of(summary, *shown) == [(month(9), 335, 2.5, 90)]
 
 
 def test_landing_again_adds_only_new_files(spark, tmp_path):

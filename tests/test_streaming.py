@@ -81,7 +81,8 @@ def test_later_workbook_wins_even_if_it_lands_first_and_a_run_without_news_write
 
 
 def test_a_late_month_withdraws_an_alert(spark, tmp_path, settings):
-    land(tmp_path, "raw_prices", [(1, month(no), 700.0 + no % 3) for no in range(38) if no != 4] + [(1, month(38), 900.0)])
+    calm = [(1, month(no), 700.0 + no % 3) for no in range(38) if no != 4]
+    land(tmp_path, "raw_prices", [*calm, (1, month(38), 900.0)])
     alerts = streams.stream_price_cycle_alerts(spark, str(tmp_path), settings)
     assert (month(38), "FAIR", "EXPENSIVE") in rows_of(alerts, "month_date", "old_position", "new_position")
     land(tmp_path, "raw_prices", [(1, month(4), None)])

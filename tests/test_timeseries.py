@@ -71,7 +71,8 @@ def test_first_score_comes_with_the_36th_row_whatever_the_gaps(spark):
 
 def test_equal_values_have_no_deviation_and_no_score(spark):
     rows = frame(spark, "t int, x double", enumerate([1e9, *[0.1] * 36]))
-    assert rows_of(timeseries.rolling_zscore(rows, "t", "x", 36).where("t = 36"), "rolling_std", "zscore") == [(0, None)]
+    scored = timeseries.rolling_zscore(rows, "t", "x", 36)
+    assert rows_of(scored.where("t = 36"), "rolling_std", "zscore") == [(0, None)]
 
 
 def test_unknown_resampling_rule_is_named(spark):
