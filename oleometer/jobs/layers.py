@@ -89,7 +89,7 @@ def run_extract_only(spark: SparkSession, data_dir: str, settings: Settings = DE
 def run_transform_only(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the clean layer from the raw layer, extract nothing, and summarise each table written."""
     warehouse = Warehouse(spark, data_dir, settings)
-    refresh(warehouse, Mode.TRANSFORM_ONLY)
+    refresh(warehouse, Mode.TRANSFORM_ONLY, marts=False)
     return warehouse.read_report("transform_summary")
 
 

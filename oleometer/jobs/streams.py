@@ -5,7 +5,6 @@ With a `warehouse_dir`, each run goes on where the last one ended or was stopped
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oleometer.plans.quotes import feed_health
 from oleometer.refresh import publish
 from oleometer.refresh.load import load_prices
 from oleometer.schemas import SUPPLY_YEAR, VOLUMES
@@ -48,9 +47,8 @@ def stream_monthly_quotes(spark: SparkSession, data_dir: str, settings: Settings
 def stream_feed_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monitor arriving quotes per delivery day and ticker: rows, missing closes, date range and back-fill."""
     warehouse = Warehouse(spark, data_dir, settings)
-    totals = feed_health(read_stream(warehouse, "quote_feed"), settings)
-    catch_up(warehouse, "feed_health", totals, tables.update_feed_health, output_mode="update")
-    return live_table(warehouse, "feed_health").read()
+    catch_up(warehouse, "feed_health", read_stream(warehouse, "quote_feed"), tables.update_feed_health)
+    return live_table(warehouse, "feed_health").read().drop("batch_no")
 
 
 def stream_supply_latest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -24,6 +24,7 @@ from oleometer.operators.timeseries import add_empty_months, along, forward_fill
 from oleometer.schemas import CURRENCIES, FUTURES, QUOTED_DAY, QUOTED_MONTH, QUOTED_SERIES, VENUE_DAY
 from oleometer.settings import DEFAULTS, Settings
 
+DELIVERY = ["delivery_date", "ticker"]
 # Quartiles are within 1 / this in rank.
 QUARTILE_ACCURACY = 1000
 # A distinct-count sketch has 2 ** this registers, for a standard error of 0.8%.
@@ -192,10 +193,10 @@ def _versions(delivered: DataFrame, cuts: Sequence[int]) -> DataFrame:
     )
 
 
-def feed_health(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per delivery day and ticker: rows, doubtful closes, back-filled history and date range. Works on a stream."""
+def batch_health(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per delivery day, ticker and `batch_no`: rows, doubtful closes, back-filled history and date range."""
     delivered = quotes.withColumn("delivery_date", F.to_date("fetched_at"))
-    return delivered.groupBy("delivery_date", "ticker").agg(
+    return delivered.groupBy(*DELIVERY, "batch_no").agg(
         *named(
             row_count="count(*)",
             missing_count="count_if(close_price IS NULL)",
@@ -207,6 +208,13 @@ def feed_health(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def total_health(batches: DataFrame) -> DataFrame:
+    """Results of `batch_health` added up per delivery day and ticker, under their latest `batch_no`."""
+    counts = {column: f"sum({column})" for column in batches.columns if column.endswith("_count")}
+    span = {"first_quote_date": "min(first_quote_date)", "last_quote_date": "max(last_quote_date)"}
+    return batches.groupBy(DELIVERY).agg(*named(batch_no="max(batch_no)", **counts, **span))
+
+
 def approximate_quartiles(quotes: DataFrame) -> DataFrame:
     """Per ticker and year: the exact count and range of all delivered closes, and their quartiles from a sketch."""
     quartiles = f"percentile_approx(close_price, array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY})"

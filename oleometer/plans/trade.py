@@ -134,20 +134,20 @@ def top_destinations(exports: DataFrame, area_lists: DataFrame, settings: Settin
 def total_reconciliation(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per response and period with several records: whether they are copies, a total with its parts, or neither."""
     records = read_records(responses, ["period", "qty"]).dropna(subset=["period_text", "qty_kg"])
-    periods = records.groupBy("response_id", "period_text").agg(
-        *named(
-            record_count="count(*)",
-            largest_kg="max(qty_kg)",
-            others_kg="sum(qty_kg) - max(qty_kg)",
-            all_equal="min(qty_kg) = max(qty_kg)",
-        )
+    # A group is part of one response text, so it fits in memory. Subtracting the largest from a sum would lose digits.
+    periods = records.groupBy("response_id", "period_text").agg(*named(sizes="sort_array(collect_list(qty_kg))"))
+    compared = periods.where("size(sizes) > 1").selectExpr(
+        "*",
+        "bigint(size(sizes)) AS record_count",
+        "array_max(sizes) AS largest_kg",
+        "aggregate(slice(sizes, 1, size(sizes) - 1), 0d, (total, size) -> total + size) AS others_kg",
     )
     pattern = f"""CASE
-        WHEN all_equal THEN 'duplicates'
+        WHEN array_min(sizes) = largest_kg THEN 'duplicates'
         WHEN abs(largest_kg - others_kg) <= {settings.subtotal_tolerance_kg}d THEN 'total_with_subrecords'
         ELSE 'unexplained'
     END"""
-    return periods.where("record_count > 1").withColumn("pattern_name", F.expr(pattern)).drop("all_equal")
+    return compared.withColumn("pattern_name", F.expr(pattern)).drop("sizes")
 
 
 def mirror_gaps(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

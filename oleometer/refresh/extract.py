@@ -46,8 +46,9 @@ def supply_volumes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def report_archives(warehouse: Warehouse, unpacked: DataFrame) -> None:
-    irregular = archives.irregular_archives(unpacked)
-    warehouse.report("irregular_archives", irregular, "archives refused, incomplete or read from a fallback member")
+    statuses = ["refused", "missing_columns", "fallback_member"]
+    counts = {status: f"count_if(status = '{status}')" for status in statuses}
+    warehouse.report("irregular_archives", archives.irregular_archives(unpacked), "irregular archives", counts)
 
 
 def report_responses(warehouse: Warehouse, records: DataFrame) -> None:

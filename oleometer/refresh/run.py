@@ -24,11 +24,11 @@ log = logging.getLogger(__name__)
 
 
 class Mode(StrEnum):
-    # Load the raw layer, rebuild the clean layer, then publish and test the reporting layer.
+    # Both halves.
     FULL = "full"
-    # Load the raw layer and stop.
+    # Load the landed downloads into the raw layer, and stop.
     EXTRACT_ONLY = "extract-only"
-    # Rebuild the clean layer from the raw layer as it is, without reading any landed download.
+    # Rebuild everything from the raw layer as it is, without reading any landed download.
     TRANSFORM_ONLY = "transform-only"
 
 
@@ -47,8 +47,11 @@ class RunResult:
         return bool(self.empty_transforms)
 
 
-def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL) -> RunResult:
-    """Bring the warehouse up to date. Failed sources and tests are reported; only an empty transform fails the run."""
+def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL, *, marts: bool = True) -> RunResult:
+    """Bring the warehouse up to date. Without `marts`, the transform half ends with the clean layer.
+
+    Failed sources and tests are reported; only an empty transform fails the run.
+    """
     summaries = {}
     with in_background(warehouse.spark) as start:
 
@@ -60,7 +63,7 @@ def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL) -> RunResult:
         if mode != Mode.EXTRACT_ONLY:
             clean = build_clean_layer(warehouse, start)
             summarize("transform_summary", transform_summary, clean)
-            if mode == Mode.FULL:
+            if marts:
                 summarize("source_tests", run_checks, clean, SOURCE_CHECKS)
                 published = publish_reporting_layer(warehouse, clean)
                 summarize("publish_summary", publish_summary, published)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -47,25 +48,18 @@ def _split_once(warehouse: Warehouse, name: str) -> str:
     return f"{folder.path}/{note['written']}"
 
 
-def catch_up(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[Warehouse, DataFrame], object],
-    output_mode: str = "append",
-) -> None:
-    """Call `apply` on each batch that the stream `name` has not finished yet, and return when none is left."""
+def catch_up(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Warehouse, DataFrame], Any]) -> None:
+    """Call `apply` on each batch that the stream `name` has not finished yet, and return when none is left.
+
+    Rows come with their `batch_no`. After a stop, the unfinished batch is delivered again under the same number.
+    """
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        apply(warehouse.reporting_under(f"{name}/batch-{batch_no:06d}"), batch)
+        numbered = batch.selectExpr("*", f"{batch_no}L AS batch_no")
+        apply(warehouse.reporting_under(f"{name}/batch-{batch_no:06d}"), numbered)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .trigger(availableNow=True)
-        .foreachBatch(apply_batch)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+    query = writer.trigger(availableNow=True).foreachBatch(apply_batch).start()
     try:
         query.awaitTermination()
     finally:

@@ -9,6 +9,7 @@ from oleometer.operators.deduplicate import keep_latest
 from oleometer.operators.reshape import combine_pivots, version_column
 from oleometer.operators.selection import in_period
 from oleometer.plans import analysis, quotes, supply, trade
+from oleometer.plans.quotes import DELIVERY
 from oleometer.refresh import extract
 from oleometer.runtime import run_together
 from oleometer.schemas import MARKET_MONTH, QUOTED_DAY, QUOTED_MONTH, SUPPLY_YEAR, VOLUMES
@@ -21,7 +22,7 @@ COMMODITY_FLOW = ["reporter_code", "partner_code", "cmd_code", "trade_year"]
 LIVE_TABLES = {
     "current_closes": (QUOTED_DAY, "year(quote_date)"),
     "monthly_quotes": (QUOTED_MONTH, "year(month_date)"),
-    "feed_health": (["delivery_date", "ticker"], "year(delivery_date)"),
+    "feed_health": (DELIVERY, "year(delivery_date)"),
     "annual_supply": (SUPPLY_YEAR, "market_year"),
     "annual_exports": (COMMODITY_FLOW, "trade_year"),
     "cycle_alerts": (MARKET_MONTH, "0"),
@@ -55,9 +56,13 @@ def update_monthly_quotes(warehouse: Warehouse, batch: DataFrame) -> None:
     live_table(warehouse, "monthly_quotes").fold(arrived, quotes.with_revised_months)
 
 
-def update_feed_health(warehouse: Warehouse, totals: DataFrame) -> None:
-    """Store the running totals that a batch has changed. Spark's state store does the counting."""
-    live_table(warehouse, "feed_health").upsert_unique(totals)
+def update_feed_health(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Add the batch to the running totals. Each total notes its latest batch, so a repeated one is not added twice."""
+
+    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return quotes.total_health(stored.unionByName(arrived.join(stored, [*DELIVERY, "batch_no"], "left_anti")))
+
+    live_table(warehouse, "feed_health").fold(quotes.batch_health(batch, warehouse.settings), combine)
 
 
 def update_annual_supply(warehouse: Warehouse, batch: DataFrame) -> None:

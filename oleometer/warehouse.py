@@ -155,7 +155,8 @@ class Warehouse:
         example = f"to_json(first(struct({', '.join(map(quoted, findings.columns))})))"
         seen = table.replace(findings, {"example": example, **(metrics or {})})
         if seen["row_count"]:
-            log.warning("%s: %d, such as %s; all are in %s", what, seen["row_count"], seen["example"], table.path)
+            counts = ", ".join([str(seen["row_count"]), *(f"{metric} {seen[metric]}" for metric in metrics or {})])
+            log.warning("%s: %s, such as %s; all are in %s", what, counts, seen["example"], table.path)
         return Report(table.read(), seen)
 
     def summarize(self, name: str, summary: DataFrame) -> list[dict[str, Any]]:

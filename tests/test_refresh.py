@@ -80,7 +80,8 @@ def in_halves(spark, tmp_path_factory):
 
 def test_a_full_run_after_the_two_halves_changes_no_table_and_no_input(in_halves):
     warehouse, inputs = in_halves
-    tables = [*map(warehouse.raw_table, RAW_TABLES), warehouse.table("clean", "all_spreads")]
+    derived = [warehouse.table("clean", "all_spreads"), warehouse.table("mart", "mart_summary")]
+    tables = [*map(warehouse.raw_table, RAW_TABLES), *derived]
     before = [rows_of(table.read()) for table in tables]
     result = refresh(warehouse)
     for table, rows in zip(tables, before):
@@ -137,7 +138,7 @@ def test_a_failing_source_blocks_no_other_and_an_absent_raw_table_is_created(spa
 
 def test_command_line_fails_a_run_with_an_empty_transform(spark, tmp_path):
     without_index = write_tables(tmp_path, **WORKED_MONTH | {"raw_index": []})
-    assert cli.main(["refresh", "--transform-only", "--data", without_index]) == 1
+    assert cli.main(["refresh", "--transform-only", "--no-marts", "--data", without_index]) == 1
 
 
 def test_command_line_runs_a_job_with_settings_from_a_file(spark, tmp_path, capsys):

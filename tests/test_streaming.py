@@ -37,14 +37,14 @@ def settings(tmp_path):
     return Settings(warehouse_dir=str(tmp_path / "warehouse"), partition_from_rows=0, series_buckets=2)
 
 
-def stopping_after_the_writes(warehouse, name, stream, apply, **options):
+def stopping_after_the_writes(warehouse, name, stream, apply):
     """`catch_up`, stopped at the worst moment: a batch is stored, but the stream has not noted it."""
 
     def apply_and_stop(*arguments):
         apply(*arguments)
         raise RuntimeError("stopped by the test")
 
-    catch_up(warehouse, name, stream, apply_and_stop, **options)
+    catch_up(warehouse, name, stream, apply_and_stop)
 
 
 @pytest.mark.parametrize("name", SOURCES)
