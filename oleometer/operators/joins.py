@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oleometer.functions.columns import quoted
+from oleometer.functions.columns import as_column, quoted
 from oleometer.functions.dates import market_year_start
 from oleometer.operators.timeseries import forward_fill
 
@@ -23,7 +23,7 @@ def join_shared(users: DataFrame, shared: DataFrame, on: Sequence[str], how: str
     Adaptive execution splits the hot partitions of a join only if both sides come straight from a shuffle,
     and an aggregate by the join keys would be joined in place. The extra key rules that out.
     """
-    route = F.xxhash64(*on)
+    route = F.xxhash64(*(as_column(key).try_cast(users.schema[key].dataType) for key in on))
     users, shared = users.withColumn("_route", route), shared.withColumn("_route", route)
     return users.join(shared, [*on, "_route"], how).drop("_route")
 

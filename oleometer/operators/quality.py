@@ -131,3 +131,9 @@ def row_counts(tables: Mapping[str, DataFrame], aggregates: Mapping[str, str] |
     """One row per table with its `row_count` and any further SQL aggregates, also for an empty table."""
     measured = named(row_count="count(*)", **(aggregates or {}))
     return union_labelled({name: rows.agg(*measured) for name, rows in tables.items()}, "table_name")
+
+
+def check_row_counts(tables: Mapping[str, DataFrame], spine: DataFrame) -> DataFrame:
+    """Per table, whether it has as many rows as the spine it was joined onto: none lost and none repeated."""
+    compared = row_counts(tables).withColumn("spine_rows", spine.selectExpr("count(*)").scalar())
+    return compared.selectExpr("*", "row_count = spine_rows AS passed")

@@ -39,6 +39,13 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_codes(rows: DataFrame, **codes: Iterable) -> DataFrame:
+    """The rows that have, in each named column, one of the codes given for it."""
+    for column, wanted in codes.items():
+        rows = rows.where(as_column(column).isin(list(wanted)))
+    return rows
+
+
 def in_period(rows: DataFrame, time: str, start: date | int, end: date | int | None = None) -> DataFrame:
     """The rows whose date or year lies from `start` on, and up to `end` if given. Both ends are included."""
     return rows.where(as_column(time) >= start if end is None else as_column(time).between(start, end))

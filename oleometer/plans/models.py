@@ -12,14 +12,14 @@ from oleometer.operators.smoothing import smooth
 from oleometer.operators.statistics import fit_plane
 from oleometer.operators.timeseries import along, with_previous_month
 from oleometer.plans.clean import SUBSTITUTION_SPREADS, with_substitution
+from oleometer.runtime import materialize
 from oleometer.schemas import MARKET_MONTH, OIL_PRICES
 from oleometer.settings import DEFAULTS, Settings
 
 # A regime's centre is final once it is this close, in USD per tonne, to the mean of its months.
 REGIME_TOLERANCE = 0.25
-# The risk model sees distances from the risk limit in these steps of USD per tonne, and looks back so many rows.
+# Beyond about this many USD per tonne from the risk limit, the risk model discounts further distance.
 RISK_SCALE = 50
-RISK_MEMORY_ROWS = 24
 
 
 def price_regression(priced: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,46 +75,51 @@ def regimes(prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def risk_examples(prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The months whose soy spread is known, as is the next month's: `features` up to then, and `next_high`.
+    """The months whose soy spread is known, as is the next month's: its `margin` to the limit, and `next_high`.
 
-    The features are how far the spread, and its recent mean that it tends to return to, lie from the risk
-    limit. `asinh` keeps a wrongly keyed price from outweighing all other months.
+    The margin is compressed with `asinh`, so that a wrongly keyed price cannot outweigh all other months.
     """
     series = along("month_date", ["market_id"])
-    levels = [F.col("spread"), F.avg("spread").over(series.rowsBetween(1 - RISK_MEMORY_ROWS, 0))]
     has_next = F.lead("month_date").over(series) == F.add_months("month_date", 1)
     examples = _soy_spreads(prices).select(
         *MARKET_MONTH,
         F.when(has_next, F.lead("spread").over(series) > settings.high_risk_spread).alias("next_high"),
-        F.array(*(F.asinh((level - settings.high_risk_spread) / RISK_SCALE) for level in levels)).alias("features"),
+        F.asinh((F.col("spread") - settings.high_risk_spread) / RISK_SCALE).alias("margin"),
     )
     return examples.where("next_high IS NOT NULL")
 
 
+def _histogram(examples: DataFrame, value: str) -> DataFrame:
+    """Examples as one weighted row per outcome and thousandth of `value`, however many there are."""
+    bins = named(value=f"rint({value} * 1000) / 1000", label="double(next_high)")
+    return materialize(examples.groupBy(*bins).agg(*named(weight="double(count(*))")), "histogram")
+
+
 def fit_risk_model(training: DataFrame) -> Column:
-    """Fit a logistic regression on `risk_examples`, and return its probability as an expression of `features`.
+    """Fit a logistic regression on `risk_examples`, and return its probability as an expression of `margin`.
 
-    With only one outcome to learn from, or none, every month gets the smoothed share of high months.
+    The optimiser iterates over a histogram, so the examples are read only once. With only one outcome to
+    learn from, or none, every month gets the smoothed share of high months.
     """
-    highs, total = training.selectExpr("count_if(next_high)", "count(*)").first()
+    bins = _histogram(training, "margin")
+    highs, total = bins.selectExpr("coalesce(sum(weight * label), 0)", "coalesce(sum(weight), 0)").first()
     if highs in (0, total):
         return F.lit((highs + 1) / (total + 2))
-    labelled = training.withColumns({"features": array_to_vector("features"), "label": F.expr("double(next_high)")})
-    # The slight penalty keeps the coefficients finite when the training months are perfectly separable.
-    model = LogisticRegression(regParam=1e-5, tol=1e-5).fit(labelled)
-    terms = (F.get("features", place) * weight for place, weight in enumerate(model.coefficients.tolist()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The slight penalty keeps the slope finite when the training months are perfectly separable.
+    learner = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5)
+    model = learner.fit(bins.withColumn("features", array_to_vector(F.array("value"))))
+    return 1 / (1 + F.exp(-(F.col("margin") * float(model.coefficients[0]) + model.intercept)))
 
 
 def risk_model_quality(scored: DataFrame) -> DataFrame:
     """One row on how well `probability` foretells `next_high`: area under the ROC curve and mean squared error."""
-    labelled = scored.selectExpr("double(next_high) AS label", "probability")
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
-    return labelled.agg(
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="value", weightCol="weight")
+    area = evaluator.evaluate(_histogram(scored, "probability"))
+    return scored.agg(
         *named(
             example_count="count(*)",
-            high_share="avg(label)",
-            mean_squared_error="avg(pow(probability - label, 2))",
-            area_under_roc=f"if(min(label) < max(label), double('{area}'), NULL)",
+            high_share="avg(int(next_high))",
+            mean_squared_error="avg(pow(probability - int(next_high), 2))",
+            area_under_roc=f"if(min(next_high) < max(next_high), double('{area}'), NULL)",
         )
     )

@@ -18,7 +18,7 @@ from oleometer.operators.correlation import correlate_members
 from oleometer.operators.deduplicate import keep_latest
 from oleometer.operators.outliers import clip_outliers
 from oleometer.operators.reshape import pivot_latest, version_column
-from oleometer.operators.selection import in_period, select_renamed
+from oleometer.operators.selection import in_period, select_renamed, with_codes
 from oleometer.operators.sequences import in_ordered_groups, with_neighbours
 from oleometer.operators.timeseries import add_empty_months, along, forward_fill, resample_monthly, rolling_zscore
 from oleometer.schemas import CURRENCIES, FUTURES, QUOTED_DAY, QUOTED_MONTH, QUOTED_SERIES, VENUE_DAY
@@ -42,7 +42,7 @@ def current_closes(quotes: DataFrame) -> DataFrame:
 
 def _tracked_closes(quotes: DataFrame, index: list[str], settings: Settings) -> DataFrame:
     """The configured tickers as columns, in dollars, each beside the download that it comes from."""
-    tracked = _priced(quotes).where(F.col("ticker").isin(list(settings.tickers.values())))
+    tracked = with_codes(_priced(quotes), ticker=settings.tickers.values())
     recent = in_period(tracked, "quote_date", settings.start_date)
     wide = pivot_latest(recent, index, "ticker", "close_price", "fetch_id", settings.tickers)
     in_cents = [column for column, ticker in settings.tickers.items() if ticker in settings.tickers_in_cents]
@@ -65,7 +65,7 @@ def daily_batch(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def restated_crude(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per venue and day, what the latest download says about crude, even if it has withdrawn the close."""
-    crude = quotes.where(F.col("ticker") == settings.tickers["brent_crude_usd"])
+    crude = with_codes(quotes, ticker=[settings.tickers["brent_crude_usd"]])
     latest = keep_latest(in_period(crude, "quote_date", settings.start_date), VENUE_DAY, "fetch_id")
     return select_renamed(latest, {"close_price": "brent_crude_usd"}, keep=VENUE_DAY)
 

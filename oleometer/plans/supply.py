@@ -12,7 +12,7 @@ from oleometer.functions.signals import biodiesel_share
 from oleometer.functions.text import contains_any
 from oleometer.operators.deduplicate import keep_first
 from oleometer.operators.reshape import pivot_latest, stack
-from oleometer.operators.selection import in_period
+from oleometer.operators.selection import in_period, with_codes
 from oleometer.operators.sequences import in_ordered_groups, with_neighbours
 from oleometer.operators.timeseries import along, upsample_monthly
 from oleometer.schemas import SUPPLY_CELL, SUPPLY_SERIES, SUPPLY_YEAR, VOLUMES
@@ -46,7 +46,7 @@ def usable_estimates(estimates: DataFrame) -> DataFrame:
 
 def volume_estimates(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The usable estimates of the four volumes, from the start year on."""
-    wanted = usable_estimates(estimates).where(F.col("attribute_id").isin(list(VOLUME_ATTRIBUTES.values())))
+    wanted = with_codes(usable_estimates(estimates), attribute_id=VOLUME_ATTRIBUTES.values())
     return in_period(wanted, "market_year", settings.start_date.year)
 
 

@@ -19,7 +19,7 @@ from oleometer.operators.deduplicate import keep_first, top_rows
 from oleometer.operators.joins import join_shared
 from oleometer.operators.reshape import stack, union_labelled
 from oleometer.operators.routes import widest_routes
-from oleometer.operators.selection import null_non_finite, select_renamed
+from oleometer.operators.selection import null_non_finite, select_renamed, with_codes
 from oleometer.runtime import spread_over_cores
 from oleometer.settings import DEFAULTS, Settings
 from oleometer.sources.responses import read_json_records
@@ -62,7 +62,7 @@ def responses_without_data(records: DataFrame) -> DataFrame:
 def export_records(responses: DataFrame, commodity: str | None = None) -> DataFrame:
     """`read_records` for the exports of one commodity code, or of all."""
     exports = responses.where("flow_code = 'X'")
-    chosen = exports if commodity is None else exports.where(F.col("cmd_code") == commodity)
+    chosen = exports if commodity is None else with_codes(exports, cmd_code=[commodity])
     return read_records(chosen, ["period", "qty", "fobvalue"])
 
 
@@ -152,7 +152,7 @@ def total_reconciliation(responses: DataFrame, settings: Settings = DEFAULTS) ->
 
 def mirror_gaps(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per exporter, importer and year: the palm oil shipment as each of the two reports it."""
-    wanted = responses.where(F.col("cmd_code") == settings.palm_oil_trade_code).where("flow_code IN ('X', 'M')")
+    wanted = with_codes(responses, cmd_code=[settings.palm_oil_trade_code], flow_code=["X", "M"])
     records = with_trade_year(read_records(wanted, ["period", "qty", "fobvalue", "cifvalue"]))
     parties = named(
         exporter_code="if(flow_code = 'X', reporter_code, partner_code)",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oleometer.functions.columns import named
 from oleometer.functions.dates import format_period
-from oleometer.operators.quality import row_counts, run_checks
+from oleometer.operators.quality import check_row_counts, row_counts, run_checks
 from oleometer.operators.reshape import union_labelled
 from oleometer.plans.audits import SOURCE_CHECKS, mart_checks
 from oleometer.refresh.load import Load, load_all
@@ -63,6 +63,8 @@ def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL, *, marts: bool = True)
         if mode != Mode.EXTRACT_ONLY:
             clean = build_clean_layer(warehouse, start)
             summarize("transform_summary", transform_summary, clean)
+            on_spine = {name: clean[name] for name in ("commodity_prices", "monthly_supply", "all_spreads")}
+            summarize("row_counts", check_row_counts, on_spine, warehouse.read("raw_prices"))
             if marts:
                 summarize("source_tests", run_checks, clean, SOURCE_CHECKS)
                 published = publish_reporting_layer(warehouse, clean)

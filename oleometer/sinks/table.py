@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,19 @@ from oleometer.sinks.versions import VersionedFolder
 PARTITION = "partition_no"
 
 
+class Commit(TypedDict):
+    """What a table's commit note holds."""
+
+    version: int
+    schema: dict
+    # The expression that the rows are stored by, and the subfolder with the current rows of each of its values.
+    partition_by: str | None
+    folders: dict[str, str]
+    # The subfolder that this version wrote, and the metrics of the rows in it.
+    written: str
+    metrics: dict[str, Any]
+
+
 @dataclass(frozen=True)
 class Upserted:
     """What an upsert did, and the values of the metrics it was asked to take on the rewritten rows."""
@@ -33,7 +46,7 @@ class Table:
 
     `initial` holds the rows the table has until its first write; that source itself is never changed.
     `partition_by` is an integer SQL expression over the keys with few distinct values, such as the year.
-    Tiny partitions cost more than they save, so it applies only once a write has reached `partition_from_rows`.
+    Tiny partitions cost more than they save, so it applies only once the table has reached `partition_from_rows`.
     From then on, a change rewrites only the partitions that its batch touches.
     """
 
@@ -132,10 +145,10 @@ class Table:
         else:
             self.replace(rows)
 
-    def _has_schema(self, note: dict | None) -> bool:
+    def _has_schema(self, note: Commit | None) -> bool:
         return note is not None or self._initial is not None
 
-    def _check_columns(self, note: dict | None, batch: DataFrame) -> None:
+    def _check_columns(self, note: Commit | None, batch: DataFrame) -> None:
         missing = [key for key in self.keys if key not in batch.columns]
         if missing:
             raise RejectedBatchError(f"the batch lacks the key columns {missing}")
@@ -145,16 +158,16 @@ class Table:
             if unknown:
                 raise RejectedBatchError(f"the batch has the unknown columns {unknown}")
 
-    def _is_partitioned(self, note: dict | None) -> bool:
+    def _is_partitioned(self, note: Commit | None) -> bool:
         return bool(note and self._partition_by and note["partition_by"] == self._partition_by)
 
-    def _touched(self, note: dict | None, batch: DataFrame) -> set[str] | None:
+    def _touched(self, note: Commit | None, batch: DataFrame) -> set[str] | None:
         """The partitions that the batch falls in, or None if the table is not stored by `partition_by`."""
         if not self._is_partitioned(note):
             return None
         return {str(value) for (value,) in batch.selectExpr(self._partition_by).distinct().collect()}
 
-    def _read(self, note: dict | None, partitions: set[str] | None = None) -> DataFrame:
+    def _read(self, note: Commit | None, partitions: set[str] | None = None) -> DataFrame:
         if not self._has_schema(note):
             raise FileNotFoundError(f"no table has been written to {self.path}")
         if note is None:
@@ -165,14 +178,14 @@ class Table:
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _is_large(self, note: dict | None) -> bool:
+    def _is_large(self, note: Commit | None) -> bool:
         if note is None:
-            return self._partition_from_rows == 0
+            return (0 if self._initial is None else self._initial.count()) >= self._partition_from_rows
         return note["partition_by"] is not None or note["metrics"]["row_count"] >= self._partition_from_rows
 
     def _write(
         self,
-        note: dict | None,
+        note: Commit | None,
         rows: DataFrame,
         schema: StructType,
         replaced: set[str] | None,
@@ -180,7 +193,7 @@ class Table:
     ) -> dict[str, Any]:
         """Write `rows` in place of the `replaced` partitions, or of everything, and commit."""
         written = self._folder.new_subfolder(note)
-        partition_by = self._partition_by if self._is_large(note) else None
+        partition_by = self._partition_by if self._partition_by and self._is_large(note) else None
         if partition_by:
             # Rebalancing gives each partition few files and splits an oversized one over several tasks.
             rows = rows.withColumn(PARTITION, F.expr(partition_by)).hint("rebalance", PARTITION)

@@ -5,14 +5,19 @@ import io
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 
 from oleometer.functions.columns import quoted
-from oleometer.sources.decoding import ZIP_ERRORS, decode_files
+from oleometer.sources.decoding import BATCH_BYTES, ZIP_ERRORS, Block, decode_files
 
 ARCHIVE_COLUMNS = "problem string, member_names array<string>, missing_columns array<string>, member_name string"
 LONGEST_FIELD = 2**31 - 1
+RECORDS_PER_RUN = 10_000
 
 
 def read_zipped_csv(files: DataFrame, member: str, headers: Mapping[str, str]) -> DataFrame:
@@ -25,12 +30,11 @@ def read_zipped_csv(files: DataFrame, member: str, headers: Mapping[str, str]) -
     of an archive that cannot be used.
     """
     fields = ", ".join(f"{quoted(column)} string" for column in headers.values())
-    decoder = partial(_decode_archive, preferred=member, headers=list(headers))
-    return decode_files(files, decoder, f"{ARCHIVE_COLUMNS}, record_no bigint, {fields}", rows_per_batch=10_000)
+    decoder = partial(_decode_archive, preferred=member, headers=headers)
+    return decode_files(files, decoder, f"{ARCHIVE_COLUMNS}, record_no bigint, {fields}")
 
 
-def _decode_archive(content: bytes | None, preferred: str, headers: Sequence[str]) -> Iterator[tuple]:
-    no_record = (None,) * (len(headers) + 1)
+def _decode_archive(content: bytes | None, preferred: str, headers: Mapping[str, str]) -> Iterator[Block]:
     names = None
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
@@ -40,23 +44,52 @@ def _decode_archive(content: bytes | None, preferred: str, headers: Sequence[str
             raise ValueError("the archive has no CSV member")
         # Damage may show only at the end, when records could no longer be taken back, so read through once first.
         with _open_text(archive, member) as text:
-            while text.read(1 << 20):
+            header = next(_split_records(text), [])
+            while text.read(BATCH_BYTES):
                 pass
     except ZIP_ERRORS as error:
-        yield (f"{type(error).__name__}: {error}", names, None, None, *no_record)
+        yield {"problem": [f"{type(error).__name__}: {error}"], "member_names": [names]}
         return
 
-    csv.field_size_limit(LONGEST_FIELD)
-    with archive, _open_text(archive, member) as text:
-        records = filter(None, csv.reader(text))
-        header = next(records, [])
-        missing = [name for name in headers if name not in header] or None
-        yield (None, names, missing, member, *no_record)
-        places = [header.index(name) if name in header else LONGEST_FIELD for name in headers]
-        for record_no, record in enumerate(records, 1):
-            width = len(record)
-            yield (None, None, None, member, record_no, *[record[i] or None if i < width else None for i in places])
+    missing = [name for name in headers if name not in header]
+    yield {"member_names": [names], "missing_columns": [missing or None], "member_name": [member]}
+    places = {column: header.index(name) for name, column in headers.items() if name in header}
+    for first, fields in _read_fields(archive, member, len(header)):
+        numbers = np.arange(first, first + len(fields[0]))
+        yield {
+            "record_no": numbers,
+            "member_name": pa.repeat(member, len(numbers)),
+            **{column: fields[place] for column, place in places.items()},
+        }
+
+
+def _read_fields(archive: zipfile.ZipFile, member: str, width: int) -> Iterator[tuple[int, Sequence]]:
+    """Runs of records after the header, each as the number of its first record and its fields by position."""
+    types = {str(place): pa.string() for place in range(width)}
+    options = (
+        arrow_csv.ReadOptions(column_names=list(types), use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True),
+    )
+    seen = 0
+    try:
+        for batch in arrow_csv.open_csv(archive.open(member), *options):
+            yield max(seen, 1), batch.slice(0 if seen else 1).columns
+            seen += len(batch)
+    except pa.ArrowInvalid:
+        # Arrow is many times faster, but gives up at a record that is very long or has another number of fields.
+        with _open_text(archive, member) as text:
+            first = max(seen, 1)
+            records = islice(_split_records(text), first, None)
+            while run := [record + [""] * (width - len(record)) for record in islice(records, RECORDS_PER_RUN)]:
+                yield first, [[field or None for field in column] for column in zip(*run)]
+                first += len(run)
 
 
 def _open_text(archive: zipfile.ZipFile, member: str) -> io.TextIOWrapper:
     return io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="")
+
+
+def _split_records(text: io.TextIOWrapper) -> Iterator[list[str]]:
+    csv.field_size_limit(LONGEST_FIELD)
+    return filter(None, csv.reader(text))

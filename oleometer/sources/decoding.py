@@ -3,8 +3,7 @@
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,31 +14,44 @@ from oleometer.runtime import ship_with_tasks, spread_over_cores
 
 # What opening a damaged, encrypted or foreign zip file from memory can raise.
 ZIP_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+BATCH_BYTES = 1 << 20
 
+# Some rows of a file, as columns of equal length by name. The columns left out are null.
+Block = Mapping[str, Sequence | pa.Array]
 
-def decode_files(
-    files: DataFrame, decoder: Callable[[bytes | None], Iterable[tuple]], columns: str, rows_per_batch: int
-) -> DataFrame:
+
+def decode_files(files: DataFrame, decoder: Callable[[bytes | None], Iterable[Block]], columns: str) -> DataFrame:
     """Replace each row's `file_bytes` by the rows that `decoder` makes of it, declared by the DDL `columns`.
 
-    The file's other columns are repeated on its rows. A task holds one file and one output batch at a time.
+    The file's other columns are repeated on its rows. A task decodes one file at a time and passes its blocks
+    on as they come.
     """
     carried = [field for field in files.schema if field.name != "file_bytes"]
     schema = StructType([*carried, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
-    def decoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for cells in zip(*batch.columns):
-                *identity, content = (cell.as_py() for cell in cells)
-                for row in decoder(content):
-                    yield (*identity, *row)
+    def decode_one(batch: pa.RecordBatch, row: int) -> Iterator[pa.RecordBatch]:
+        for block in decoder(batch["file_bytes"][row].as_py()):
+            size = len(next(iter(block.values())))
+            given = {**block, **{field.name: pa.repeat(batch[field.name][row], size) for field in carried}}
+            absent = {field.name: pa.nulls(size, field.type) for field in arrow_schema if field.name not in given}
+            yield pa.record_batch(given | absent, schema=arrow_schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = decoded_rows(batches)
-        while chunk := list(islice(rows, rows_per_batch)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        return _merge_small(block for batch in batches for row in range(len(batch)) for block in decode_one(batch, row))
 
     ship_with_tasks()
-    ordered = files.select(*(field.name for field in carried), "file_bytes")
-    return spread_over_cores(ordered).mapInArrow(decode, schema)
+    return spread_over_cores(files).mapInArrow(decode, schema)
+
+
+def _merge_small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of many small files, because each one handed to Spark has a fixed cost."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.get_total_buffer_size()
+        if size >= BATCH_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)

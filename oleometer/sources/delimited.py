@@ -11,6 +11,7 @@ from oleometer.operators.selection import require_columns
 
 # A quote inside a quoted field is doubled, as spreadsheets write it; Spark's default is a backslash.
 CSV_DIALECT = {"escape": '"', "dateFormat": "yyyy-MM-dd"}
+CSV_FIELD = '(?:"[^"]*+"?)*+[^,]*+'
 
 
 def read_csv_lines(files: DataFrame, skip_lines: int, columns: Sequence[str]) -> DataFrame:
@@ -23,8 +24,10 @@ def read_csv_lines(files: DataFrame, skip_lines: int, columns: Sequence[str]) ->
     every_line = F.split("file_text", r"\r?\n|\r\z")
     later_lines = F.slice(every_line, skip_lines + 1, F.octet_length("file_text"))
     schema = ", ".join(f"{quoted(column)} string" for column in columns)
+    # The parser fails on a line with very many fields, so it is shown only the wanted ones.
+    wanted = F.lit(f"^(?:{CSV_FIELD},?){{{len(columns)}}}")
     # Parsing ahead of the explode keeps filters on the fields from being pushed down and parsing a second time.
-    records = F.transform(later_lines, lambda line: F.from_csv(line, schema, CSV_DIALECT))
+    records = F.transform(later_lines, lambda line: F.from_csv(F.regexp_substr(line, wanted), schema, CSV_DIALECT))
     return files.select(*carried, F.posexplode_outer(records).alias("offset", "record")).selectExpr(
         *carried,
         f"offset + {skip_lines + 1} AS line_no",

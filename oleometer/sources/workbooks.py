@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oleometer.functions.columns import ColumnLike
 from oleometer.functions.numbers import finite, parse_number
-from oleometer.sources.decoding import ZIP_ERRORS, decode_files
+from oleometer.sources.decoding import ZIP_ERRORS, Block, decode_files
 
 SHEET_COLUMNS = """
     problem string, sheet_names array<string>, sheet_no int,
@@ -30,7 +30,7 @@ def read_sheets(files: DataFrame, sheet: str | None = None) -> DataFrame:
     Each element of `rows` has a sheet row's `numbers` and `texts` by column, A first. A file that gives no
     sheet has one row without `sheet_no`, which names the `problem` if the file is unreadable.
     """
-    return decode_files(files, partial(_decode_workbook, wanted=sheet), SHEET_COLUMNS, rows_per_batch=64)
+    return decode_files(files, partial(_decode_workbook, wanted=sheet), SHEET_COLUMNS)
 
 
 def row_texts(row_no: int) -> Column:
@@ -59,19 +59,20 @@ def cells(sheets: DataFrame) -> DataFrame:
     ).where("number_value IS NOT NULL OR text_value IS NOT NULL")
 
 
-def _decode_workbook(content: bytes | None, wanted: str | None) -> list[tuple]:
+def _decode_workbook(content: bytes | None, wanted: str | None) -> list[Block]:
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as package:
             parts, shared_texts = _table_of_contents(package)
-            names = [name for name, _ in parts]
-            sheets = [
-                (None, names, sheet_no, _sheet_rows(ElementTree.fromstring(package.read(part)), shared_texts))
+            sheets = {
+                sheet_no: _sheet_rows(ElementTree.fromstring(package.read(part)), shared_texts)
                 for sheet_no, (name, part) in enumerate(parts, 1)
                 if wanted in (None, name)
-            ]
+            }
     except (*ZIP_ERRORS, ElementTree.ParseError, LookupError, OverflowError) as error:
-        return [(f"{type(error).__name__}: {error}", None, None, None)]
-    return (sheets[:1] if wanted else sheets) or [(None, names, None, None)]
+        return [{"problem": [f"{type(error).__name__}: {error}"]}]
+    workbook = {"sheet_names": [[name for name, _ in parts]]}
+    blocks = [{**workbook, "sheet_no": [sheet_no], "rows": [rows]} for sheet_no, rows in sheets.items()]
+    return (blocks[:1] if wanted else blocks) or [workbook]
 
 
 def _table_of_contents(package: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[str]]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oleometer.operators import deduplicate, quality, reshape, selection, statistics
 from oleometer.operators.clustering import fit_centres
 from oleometer.operators.correlation import correlate_members
-from oleometer.operators.joins import fan_out
+from oleometer.operators.joins import fan_out, join_shared
 from oleometer.operators.outliers import clip_outliers
 from oleometer.operators.routes import widest_routes
 from oleometer.operators.sequences import in_ordered_groups, sort_with_position, with_neighbours
@@ -56,6 +56,11 @@ def test_pivot_takes_the_last_value_that_is_not_null_however_the_rows_are_split(
     assert rows_of(pivot(rows)) == rows_of(combined) == [(1, 12, 2, None, None)]
 
 
+def test_shared_rows_are_found_by_keys_of_another_integer_type(spark):
+    users, shared = frame(spark, "k int", [(1,), (None,)]), frame(spark, "k bigint, x int", [(1, 5), (2**40, 6)])
+    assert rows_of(join_shared(users, shared, ["k"])) == [(None, None), (1, 5)]
+
+
 def test_fan_out_equals_a_plain_join(spark):
     users = spark.range(300).selectExpr("id", "nullif(if(id < 200, 0, id % 7), 3) AS k")
     shared = spark.range(15).selectExpr("nullif(id % 5, 4) AS k", "id AS x")
@@ -94,6 +99,12 @@ def test_each_check_catches_its_planted_fault(spark):
     ]
 
 
+def test_a_join_that_loses_or_repeats_rows_is_caught(spark):
+    tables = {"lost": spark.range(0), "whole": spark.range(2), "repeated": spark.range(3)}
+    expected = [("lost", 0, 2, False), ("repeated", 3, 2, False), ("whole", 2, 2, True)]
+    assert rows_of(quality.check_row_counts(tables, spark.range(2))) == expected
+
+
 def test_cutting_a_large_group_changes_no_neighbour_or_position(spark):
     rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id % 50) AS k", "xxhash64(id) AS t", "nullif(id % 4, 0) AS x")
     cuts_used = []

@@ -1,5 +1,7 @@
 """File formats in the detail that the sample tables do not reach, and landing files from folders."""
 
+import csv
+import io
 import os
 from datetime import UTC, date
 
@@ -9,6 +11,7 @@ from pyspark.errors import PySparkException
 from oleometer import cli
 from oleometer.jobs import layers
 from oleometer.refresh.land import land
+from oleometer.sources.archives import read_zipped_csv
 from oleometer.sources.delimited import read_csv_lines
 from oleometer.sources.responses import read_json_records
 from oleometer.sources.workbooks import cells, read_sheets
@@ -52,6 +55,11 @@ def test_an_unclosed_quote_ends_with_its_line(spark):
     assert rows_of(read_csv_lines(texts, 1, ["a", "b"])) == [(2, "open,1", None), (3, "next", "2")]
 
 
+def test_a_line_with_very_many_fields_stops_nothing(spark):
+    texts = frame(spark, "file_text string", [('"a,""1""",b' + ",x" * 50_000 + "\nc,d",)])
+    assert rows_of(read_csv_lines(texts, 0, ["a", "b"])) == [(1, 'a,"1"', "b"), (2, "c", "d")]
+
+
 def test_elements_that_are_no_objects_keep_their_place_but_give_no_record(spark):
     texts = frame(spark, "id int, text string", enumerate(['{"data": [1, {"x": 2}, [{"x": 3}], {}]}', '{"data": [1]}']))
     assert rows_of(read_json_records(texts, "text", "data", "x: int")) == [(0, 2, 2), (0, 4, None), (1, None, None)]
@@ -104,3 +112,14 @@ def test_quote_files_become_typed_rows_and_a_path_must_name_its_venue(spark, tmp
     download(tmp_path / "in", "stray.csv", "date,ticker,close\n2015-01-02,ZS=F,1\n")
     with pytest.raises(PySparkException, match="stray.csv names no venue_id"):
         land(spark, str(tmp_path / "in"), str(tmp_path), "quote_feed")
+
+
+@pytest.mark.parametrize("odd_record", ["1", "1,2,3,4", '1,"' + "long\n" * 600_000 + '",3'], ids=len)
+def test_no_record_is_lost_or_doubled_around_an_odd_one_deep_in_a_large_member(spark, odd_record):
+    regular = "".join(f'{no},"two\r\nlines",5" pipe\n\n' for no in range(60_000))
+    text = f"\na,b,c\n{regular}{odd_record}\n{regular}"
+    archives = frame(spark, "file_bytes binary", [(files.zipped({"x.csv": text}),)])
+    records = read_zipped_csv(archives, "x.csv", {"a": "a", "c": "c"}).where("record_no IS NOT NULL")
+    csv.field_size_limit(len(text))
+    expected = csv.DictReader(io.StringIO(text.lstrip(), newline=""))
+    assert rows_of(records, "record_no", "a", "c") == [(no, row["a"], row["c"]) for no, row in enumerate(expected, 1)]
