@@ -40,12 +40,13 @@ def resample_monthly(rows: DataFrame, time: str, rules: Mapping[str, str], by: S
 
 def _repeat_until_next(rows: DataFrame, time: str, by: Sequence[str]) -> DataFrame:
     """Each row once per `_month` from its own up to the series' next row; the last row only for its own."""
-    until = F.coalesce(F.add_months(F.lead(time).over(along(time, by)), -1), time)
-    return rows.withColumn("_until", until).withColumn("_month", F.explode(months_from_to(time, "_until")))
+    span = F.coalesce(F.months_between(F.lead(time).over(along(time, by)), time).cast("int"), F.lit(1))
+    repeated = rows.withColumn("_span", span).selectExpr("*", "explode(sequence(0, _span - 1)) AS _step")
+    return repeated.withColumn("_month", F.add_months(time, "_step"))
 
 
 def upsample_monthly(rows: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
-    """Repeat each whole row, nulls included, for every month until the series' next row."""
+    """Repeat each whole row, dated on the first of a month, for every month until the series' next row."""
     columns = [f"_month AS {quoted(time)}" if column == time else quoted(column) for column in rows.columns]
     return _repeat_until_next(rows, time, by).selectExpr(*columns)
 
@@ -59,9 +60,9 @@ def add_empty_months(rows: DataFrame, time: str, by: Sequence[str] = ()) -> Data
 
 def missing_months(rows: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
     """Each `month_date` between a series' first and last row in which it has no row."""
-    months = rows.select(*by, month_start(time).alias("month_date")).distinct()
-    skipped = _repeat_until_next(months, "month_date", by).where("_month > month_date")
-    return skipped.selectExpr(*map(quoted, by), "_month AS month_date")
+    present = rows.groupBy(*by).agg(F.collect_set(month_start(time)).alias("_months"))
+    calendar = months_from_to(F.array_min("_months"), F.array_max("_months"))
+    return present.select(*by, F.explode(F.array_except(calendar, "_months")).alias("month_date"))
 
 
 def forward_fill(rows: DataFrame, time: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -54,7 +54,7 @@ def mandate_effects(months: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         )
     )
     margin = "1.96d * stddev_samp(change) / sqrt(count(*))"
-    return observed.unionByName(projected).groupBy("mandate", "outcome", "basis", "start_month", "blend_rise").agg(
+    effects = observed.unionByName(projected).groupBy("mandate", "outcome", "basis", "start_month", "blend_rise").agg(
         *named(
             market_count="count(*)",
             effect_pct="expm1(avg(change)) * 100",
@@ -63,6 +63,7 @@ def mandate_effects(months: DataFrame, settings: Settings = DEFAULTS) -> DataFra
             pct_per_blend_point="expm1(try_divide(avg(change), blend_rise)) * 100",
         )
     )
+    return effects.orderBy("outcome", F.asc_nulls_last("start_month"))
 
 
 def _log_outcomes(months: DataFrame, settings: Settings) -> DataFrame:

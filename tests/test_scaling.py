@@ -22,6 +22,7 @@ SHUFFLES = {
     "closes_forward_fill": 1,
     "describe_prices": 1,
     "fx_direction_check": 1,
+    "missing_months": 1,
     "quote_revision_history": 1,
     "risk_episodes": 1,
     "spread_mean_reversion": 1,
@@ -29,7 +30,6 @@ SHUFFLES = {
     "supply_revisions": 1,
     "export_dips": 2,
     "frozen_quotes": 2,
-    "missing_months": 2,
     "ticker_rolling_zscore": 2,
     "trade_mirror_gaps": 2,
     "pogo_zone_days": 5,
