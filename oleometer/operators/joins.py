@@ -17,6 +17,20 @@ def join_spine(spine: DataFrame, others: Sequence[DataFrame], on: Sequence[str])
     return spine
 
 
+def join_within_series(spine: DataFrame, other: DataFrame, time: str, by: Sequence[str]) -> DataFrame:
+    """`join_spine` on series and time, for a spine that is also needed series by series, as windows need it.
+
+    Each series of `other` travels as one map from time to row. The join is then on the series alone, and
+    shares its shuffle with the windows instead of adding one.
+    """
+    columns = [column for column in other.columns if column not in (*by, time)]
+    dated = F.struct(time, F.struct(*columns))
+    series = other.groupBy(*by).agg(F.map_from_entries(F.collect_list(dated)).alias("_series"))
+    joined = spine.join(series, list(by), "left") if by else spine.withColumn("_series", series.scalar())
+    matched = joined.withColumn("_row", F.try_element_at("_series", time))
+    return matched.selectExpr(*map(quoted, spine.columns), "_row.*")
+
+
 def join_shared(users: DataFrame, shared: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Look up the one `shared` row of each `users` row, where a single key may serve a large part of them.
 
@@ -45,12 +59,7 @@ def join_annual_to_spine(
     """Put each year's row on the month it starts in, then carry every column forward over the spine.
 
     This is not an as-of join: a year whose first month is not on the spine is lost, and a null inherits the
-    value of an earlier year. A series' years travel as one map, so the join and the fill share one shuffle.
+    value of an earlier year.
     """
-    columns = [column for column in annual.columns if column not in by]
-    placed = F.struct(market_year_start(year, start_month), F.struct(*columns))
-    years = annual.groupBy(*by).agg(F.map_from_entries(F.collect_list(placed)).alias("_years"))
-    joined = spine.join(years, list(by), "left") if by else spine.withColumn("_years", years.scalar())
-    starting = joined.withColumn("_starting", F.try_element_at("_years", time))
-    flat = starting.selectExpr(*map(quoted, spine.columns), "_starting.*")
-    return forward_fill(flat, time, columns, by)
+    placed = join_within_series(spine, annual.withColumn(time, market_year_start(year, start_month)), time, by)
+    return forward_fill(placed, time, [column for column in annual.columns if column not in by], by)

@@ -8,7 +8,7 @@ from oleometer.functions.dates import month_start
 from oleometer.functions.numbers import invert_rate
 from oleometer.functions.signals import SIGNAL_PLACES
 from oleometer.functions.units import per_barrel_to_per_tonne
-from oleometer.operators.joins import join_annual_to_spine, join_shared, join_spine
+from oleometer.operators.joins import join_annual_to_spine, join_shared, join_spine, join_within_series
 from oleometer.operators.timeseries import add_empty_months, rebase, resample_monthly, rolling_zscore
 from oleometer.plans.supply import with_biodiesel_share
 from oleometer.schemas import CURRENCIES, FUTURES, MARKET_MONTH, OIL_PRICES, VENUE_MONTH
@@ -52,6 +52,7 @@ def venue_months(closes: DataFrame) -> DataFrame:
 
 
 def with_currency_indices(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """On `venue_months`: add the producers' currencies as indices on the venue's base month."""
     return rebase(months, "month_date", CURRENCY_INDICES, settings.base_month, ["venue_id"], places=SIGNAL_PLACES)
 
 
@@ -74,12 +75,14 @@ def with_supply(months: DataFrame, supply: DataFrame, settings: Settings = DEFAU
 
 
 def with_pogo(months: DataFrame, settings: Settings = DEFAULTS, *, missing: str = "UNKNOWN") -> DataFrame:
+    """Add the biodiesel spread and its zone, which is `missing` where there is no spread."""
     spread = signals.pogo_spread("cpo_price", "brent_crude_usd", settings.barrels_per_tonne)
     zone = signals.pogo_zone("pogo_spread", settings, missing=missing)
     return months.withColumn("pogo_spread", spread).withColumn("pogo_zone", zone)
 
 
 def with_price_cycle(months: DataFrame, settings: Settings = DEFAULTS, places: int | None = SIGNAL_PLACES) -> DataFrame:
+    """Add the palm oil price's rolling mean, deviation and score within its market, and its cycle position."""
     scored = rolling_zscore(
         months, "month_date", "cpo_price", settings.cycle_rows, by=["market_id"], prefix="cpo_", places=places
     )
@@ -87,6 +90,7 @@ def with_price_cycle(months: DataFrame, settings: Settings = DEFAULTS, places: i
 
 
 def with_substitution(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add palm oil's spread to each competing oil, and the risk that the one to soybean oil implies."""
     spreads = {name: signals.substitution_spread("cpo_price", oil) for name, oil in SUBSTITUTION_SPREADS.items()}
     risk = signals.substitution_risk("cpo_vs_soy_spread", settings)
     return months.withColumns(spreads).withColumn("substitution_risk", risk)
@@ -140,8 +144,9 @@ def market_months(
     It gives the values of `all_spreads` with fewer shuffles: all work per market shares one, and the venue's
     columns are added last. Supply and index may be left out when their columns are not needed.
     """
-    months = prices if index is None else join_spine(prices, [oil_index(index)], MARKET_MONTH)
-    months = with_venue(months, markets)
+    months = with_venue(prices, markets)
+    if index is not None:
+        months = join_within_series(months, oil_index(index), "month_date", by=["market_id"])
     if supply is not None:
         months = with_supply(months, supply, settings)
     quotes = with_currency_indices(venue_months(closes), settings)

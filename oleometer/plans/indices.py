@@ -50,7 +50,8 @@ def oil_index_rows(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 def matched_months(index: DataFrame, prices: DataFrame) -> DataFrame:
     """Index and prices side by side, for the months that have both."""
-    return index.join(prices, MARKET_MONTH)
+    # The two are about the same size, so broadcasting either would be slower than shuffling both.
+    return index.join(prices.hint("merge"), MARKET_MONTH)
 
 
 def price_correlation(matched: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -56,6 +56,7 @@ def read_records(responses: DataFrame, fields: Collection[str] = RECORD_FIELDS.k
 
 
 def responses_without_data(records: DataFrame) -> DataFrame:
+    """From `read_records`: the requests that were answered with no record."""
     return records.where("record_no IS NULL").select(REQUEST)
 
 
@@ -96,6 +97,7 @@ def annual_exports(records: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def palm_oil_exports(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`annual_exports` of palm oil, straight from the responses."""
     return annual_exports(export_records(responses, settings.palm_oil_trade_code), settings)
 
 

@@ -22,6 +22,7 @@ def store(warehouse: Warehouse, name: str, rows: DataFrame, metrics: Mapping[str
 
 
 def price_rows(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Decode price workbooks, counting the rows kept, those with a bad period and the files refused."""
     metrics = {
         "kept_rows": "count_if(kept)",
         "rows_with_bad_periods": "count_if(row_no IS NOT NULL AND month_date IS NULL)",
@@ -31,21 +32,25 @@ def price_rows(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 
 def index_rows(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Parse index files, counting the rows kept."""
     rows = indices.oil_index_rows(files, warehouse.settings)
     return store(warehouse, "index_rows", rows, {"kept_rows": "count_if(kept)"})
 
 
 def daily_quotes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Reshape quote downloads into daily rows, noting their date range and the nulls of each column."""
     nulls = {f"{column}_nulls": f"count_if({column} IS NULL)" for column in warehouse.settings.tickers}
     metrics = {"first_date": "min(quote_date)", "last_date": "max(quote_date)", **nulls}
     return store(warehouse, "daily_quotes", quotes.daily_rows(feed, warehouse.settings), metrics)
 
 
 def supply_volumes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Unzip supply archives, keeping the records of the four volumes."""
     return store(warehouse, "supply_volumes", archives.unpack_volumes(files))
 
 
 def report_archives(warehouse: Warehouse, unpacked: DataFrame) -> None:
+    """Warn of archives that were refused, lack columns or were read from a fallback member."""
     statuses = ["refused", "missing_columns", "fallback_member"]
     counts = {status: f"count_if(status = '{status}')" for status in statuses}
     warehouse.report("irregular_archives", archives.irregular_archives(unpacked), "irregular archives", counts)

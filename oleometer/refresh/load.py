@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oleometer.plans import archives, batches, quotes
 from oleometer.refresh import extract
-from oleometer.runtime import run_together
+from oleometer.runtime import materialize, run_together
 from oleometer.warehouse import RAW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,18 +49,22 @@ def _upsert(warehouse: Warehouse, name: str, batch: DataFrame, rejected: int = 0
 
 
 def load_prices(warehouse: Warehouse, files: DataFrame) -> Load:
+    """Upsert price workbooks, each as one batch."""
     return _upsert(warehouse, "raw_prices", *accepted_batch(warehouse, extract.price_rows(warehouse, files), "price"))
 
 
 def load_index(warehouse: Warehouse, files: DataFrame) -> Load:
+    """Upsert index files, each as one batch."""
     return _upsert(warehouse, "raw_index", *accepted_batch(warehouse, extract.index_rows(warehouse, files), "index"))
 
 
 def load_closes(warehouse: Warehouse, feed: DataFrame) -> Load:
+    """Upsert quote downloads. A day's latest download replaces its whole row, nulls included."""
     return _upsert(warehouse, "raw_closes", quotes.daily_batch(feed, warehouse.settings))
 
 
 def load_supply(warehouse: Warehouse, files: DataFrame) -> Load:
+    """Upsert supply archives for every market of their countries and commodities, and report markets left out."""
     unpacked, markets = extract.supply_volumes(warehouse, files), warehouse.read("markets")
     annual = archives.annual_rows(unpacked, warehouse.settings)
     unserved = archives.unserved_markets(annual, markets)
@@ -82,9 +87,23 @@ SOURCES: dict[str, tuple[str, Callable[[Warehouse, DataFrame], Load]]] = {
 
 
 def load_table(warehouse: Warehouse, name: str) -> Load:
-    """Apply everything that has landed for one raw table."""
-    landed, load = SOURCES[name]
-    return load(warehouse, warehouse.read(landed))
+    """Apply what has landed for one raw table: everything, or with `only_new_downloads` what is new since last time."""
+    source, load = SOURCES[name]
+    landed = warehouse.read(source)
+    if not warehouse.settings.only_new_downloads:
+        return load(warehouse, landed)
+
+    # Loading a download again is harmless, so one lower bound on the id will do, and the scan can skip by it.
+    download_id, seen = RAW_TABLES[name].version, warehouse.table("raw", f"{name}_downloads")
+    downloads = materialize(landed.groupBy(download_id).count(), "downloads")
+    if seen.exists():
+        (first_new,) = downloads.join(seen.read(), downloads.columns, "left_anti").agg(F.min(download_id)).first()
+        if first_new is None:
+            return Load(name)
+        landed = landed.where(F.col(download_id) >= first_new)
+    loaded = load(warehouse, landed)
+    seen.replace(downloads)
+    return loaded
 
 
 def load_all(warehouse: Warehouse) -> list[Load]:

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 
 class Mode(StrEnum):
+    """Which halves of the run to do."""
+
     # Both halves.
     FULL = "full"
     # Load the landed downloads into the raw layer, and stop.

@@ -74,6 +74,7 @@ class Warehouse:
 
     @cached_property
     def root(self) -> str:
+        """The configured warehouse folder, or a throwaway one in the shared folder."""
         root = self.settings.warehouse_dir or f"{shared_folder(self.spark)}/{self._throwaway_name}"
         self._may_hold_loads = True
         return FileSystem(self.spark, root).absolute(root)
@@ -168,6 +169,7 @@ class Warehouse:
         return lines
 
     def read_report(self, name: str) -> DataFrame:
+        """The latest findings or summary stored under a name."""
         return self.table(self._reports, name).read()
 
     def reporting_under(self, subfolder: str) -> "Warehouse":

@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from oleometer import cli
+from oleometer import cli, schemas
 from oleometer.jobs import ingest, layers
+from oleometer.refresh.load import load_all
 from oleometer.refresh.run import Mode, refresh
 from oleometer.settings import Settings
 from oleometer.warehouse import RAW_TABLES, Warehouse
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_rows, rows_of
-from tests.support.files import NOON, month, price_workbook, write_tables
+from tests.support.files import NOON, month, price_workbook, read_rows, write_tables
 
 MAY = date(2026, 5, 1)
 WORKED_MONTH = {
@@ -119,6 +120,26 @@ def test_extraction_counts_bad_periods_and_warns_of_refused_files(spark, in_halv
     assert "refused workbooks: 7" in caplog.text
 
 
+def test_loading_only_new_downloads_ends_with_the_same_tables(spark, in_halves, tmp_path):
+    whole = in_halves[0]
+    tables = {name: read_rows(Path(whole.data_dir), name) for name in schemas.TABLES}
+    settings = Settings(warehouse_dir=str(tmp_path / "out"), only_new_downloads=True)
+    warehouse = Warehouse(spark, str(tmp_path), settings)
+
+    def load(**landed_so_far):
+        write_tables(tmp_path, **tables | landed_so_far)
+        return [load.table_name for load in load_all(warehouse) if load.rows_inserted or load.rows_replaced]
+
+    # One workbook is late, and the quote downloads have landed only in part.
+    early_workbooks = [row for row in tables["price_workbooks"] if row[0] != 12]
+    assert load(price_workbooks=early_workbooks, quote_feed=tables["quote_feed"][::2]) == list(RAW_TABLES)
+    assert load() == ["raw_prices", "raw_closes"]
+    assert min(rows_of(warehouse.table("extracted", "price_rows").read(), "file_id")) == (12,)
+    assert load() == []
+    for name in RAW_TABLES:
+        assert_rows(warehouse.raw_table(name).read(), rows_of(whole.raw_table(name).read()))
+
+
 def test_a_failing_source_blocks_no_other_and_an_absent_raw_table_is_created(spark, tmp_path):
     write_tables(tmp_path / "all", price_workbooks=[(1, 1, NOON, "a.xlsx", price_workbook([["2015M01", 700]]))])
     folder = tmp_path / "data"

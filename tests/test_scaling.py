@@ -54,7 +54,7 @@ def test_job_has_no_needless_shuffle_forced_broadcast_or_single_task(warehouse,
 
 def test_summary_mart_scans_each_table_once(warehouse):
     plan = plan_of(marts.summary(market_months(warehouse)))
-    assert_scales(plan, 9)
+    assert_scales(plan, 8)
     assert plan.count("FileScan") == 5
 
 
