@@ -14,7 +14,7 @@ ROUTE = ["network", "origin", "destination"]
 ROUTE_SCHEMA = "network int, origin int, destination int, fewest_legs int, width double, direct_width double"
 # The largest network that is copied to tasks, and how many origin-by-leg cells a task holds at a time.
 SMALL_NETWORK_LEGS = 100_000
-CELLS_PER_TASK = 4_000_000
+CELLS_PER_TASK = 500_000
 
 
 def widest_routes(legs: DataFrame, small_network_legs: int = SMALL_NETWORK_LEGS) -> DataFrame:
