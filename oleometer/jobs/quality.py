@@ -12,6 +12,8 @@ from oleometer.runtime import materialize, run_together
 from oleometer.settings import DEFAULTS, Settings
 from oleometer.warehouse import RAW_TABLES, Warehouse, read_inputs
 
+STORED_INPUTS = ("raw_prices", "raw_closes", "raw_supply", "raw_index", "markets")
+
 
 def source_tests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the key and not-null tests on the clean tables behind the marts, building them first if need be."""
@@ -44,8 +46,12 @@ def expected_null_checks(spark: SparkSession, data_dir: str, settings: Settings
 
 def join_coverage_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How well each source covers each market's price months, and how many of its months the master table loses."""
-    names = ["raw_prices", "raw_closes", "raw_supply", "raw_index", "markets"]
-    return audits.join_coverage(*read_inputs(spark, data_dir, settings, *names), settings)
+    return audits.join_coverage(*read_inputs(spark, data_dir, settings, *STORED_INPUTS), settings)
+
+
+def source_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which markets' sources have stopped or never started, which a search for gaps within a series cannot see."""
+    return audits.freshness(*read_inputs(spark, data_dir, settings, *STORED_INPUTS), settings)
 
 
 def missing_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

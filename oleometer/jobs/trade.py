@@ -50,6 +50,11 @@ def trade_top_destinations(spark: SparkSession, data_dir: str, settings: Setting
     return trade.top_destinations(_exports(spark, data_dir, settings), area_lists, settings)
 
 
+def trade_supplier_concentration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which exporter leads in each destination per year, and how much that buyer depends on few suppliers."""
+    return trade.supplier_concentration(_exports(spark, data_dir, settings))
+
+
 def trade_total_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test the rule that the largest record is the total, on every response that has several for a period."""
     return trade.total_reconciliation(*read_inputs(spark, data_dir, settings, "trade_responses"), settings)

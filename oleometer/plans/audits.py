@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oleometer.functions import signals
@@ -127,6 +127,35 @@ def join_coverage(
     )
 
 
+def freshness(
+    prices: DataFrame,
+    closes: DataFrame,
+    supply: DataFrame,
+    index: DataFrame,
+    markets: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Per market and source: the last month with a value, and how far that lies behind the source's newest.
+
+    Each source is measured against itself, because they are published with different delays.
+    """
+
+    def last_months(table: DataFrame, source: str) -> tuple[DataFrame, Column]:
+        valued = _as_series(table, settings).dropna(how="all", subset=table.columns[2:])
+        last = month_start(F.max("day")).alias(source)
+        return valued.groupBy(F.col("series_id").alias(table.columns[0])).agg(last), valued.agg(last).scalar()
+
+    known, newest = markets.select("market_id", "venue_id"), {}
+    for source, table in {"prices": prices, "index": index, "supply": supply, "closes": closes}.items():
+        own, newest[source] = last_months(table, source)
+        known = join_shared(known, own, ["venue_id"]) if table is closes else join_spine(known, [own], ["market_id"])
+    listed = known.unpivot("market_id", list(newest), "source_name", "last_month")
+    behind = F.months_between(map_codes("source_name", newest), "last_month").cast("int")
+    return listed.withColumn("months_behind", behind).selectExpr(
+        "*", f"coalesce(months_behind >= {settings.stale_months:d}, true) AS is_stale"
+    )
+
+
 def _as_series(table: DataFrame, settings: Settings) -> DataFrame:
     """A raw table, whose first two columns are its series and its time, with these as `series_id` and `day`."""
     series, time, *measures = table.columns

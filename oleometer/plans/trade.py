@@ -133,6 +133,26 @@ def top_destinations(exports: DataFrame, area_lists: DataFrame, settings: Settin
     )
 
 
+def supplier_concentration(exports: DataFrame) -> DataFrame:
+    """Per destination and year: its largest supplier, and how concentrated its supply is.
+
+    `concentration` is the sum of the squared shares: 1 for a single supplier, and 1 / n for n equal ones.
+    """
+    return (
+        exports.where("export_qty_tonnes > 0")
+        .groupBy("partner_code", "trade_year")
+        .agg(
+            *named(
+                supplier_count="count(*)",
+                total_tonnes="sum(export_qty_tonnes)",
+                top_supplier_code="min(struct(-export_qty_tonnes, reporter_code)).reporter_code",
+                top_share_pct="max(export_qty_tonnes) / sum(export_qty_tonnes) * 100",
+                concentration="sum(pow(export_qty_tonnes, 2)) / pow(sum(export_qty_tonnes), 2)",
+            )
+        )
+    )
+
+
 def total_reconciliation(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per response and period with several records: whether they are copies, a total with its parts, or neither."""
     records = read_records(responses, ["period", "qty"]).dropna(subset=["period_text", "qty_kg"])

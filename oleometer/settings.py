@@ -47,34 +47,43 @@ class Settings:
     database_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     database_connections: int = 8
 
+    # The first day loaded, the month in which indices are 100, and the month in which a market year starts.
     start_date: date = date(2015, 1, 1)
     base_month: date = date(2015, 1, 1)
     market_year_start_month: int = 10
 
+    # Which quotes and workbook columns are of interest, and how to tell their units.
     tickers: Mapping[str, str] = field(default_factory=TICKERS.copy)
     tickers_in_cents: Sequence[str] = ("ZS=F",)
     currency_suffix: str = "=X"
     oil_keywords: Sequence[str] = ("palm", "soybean", "rapeseed", "sunflower", "canola")
 
+    # Crude to gas oil, and the biodiesel spreads from which the zone is MARGINAL and COSTLY.
     barrels_per_tonne: float = 7.3
     alternative_barrels_per_tonne: float = 7.33
     marginal_spread: float = 0.0
     costly_spread: float = 150.0
+    # The rows behind a z-score, and the score beyond which a price is EXPENSIVE or CHEAP.
     cycle_rows: int = 36
     cycle_limit: float = 1.0
+    # The spreads to soybean oil above which substitution risk is HIGH and MODERATE.
     high_risk_spread: float = -50.0
     moderate_risk_spread: float = -100.0
+    # The blending mandates, the label and blend in percent of the time before them, and the one expected next.
     mandates: Mapping[str, date] = field(default_factory=MANDATES.copy)
     before_mandates: str = "Pre-B20"
     blend_before_mandates: int = 15
     next_mandate: str = "B50"
 
+    # The trade feed's code for all palm oil, and the yearly volume below which a flow is taken to be incomplete.
     palm_oil_trade_code: str = "1511"
     reliable_tonnes: float = 500_000.0
+    # The area names to look up, and the lengths of the two top lists.
     area_search: Sequence[str] = ("Velmora", "Tessany", "Quorin")
     top_buyers: int = 3
     latest_months: int = 12
 
+    # The limits of the data checks.
     spot_tolerance: float = 1.0
     balance_tolerance: float = 1.0
     subtotal_tolerance_kg: float = 1000.0
@@ -83,7 +92,9 @@ class Settings:
     bad_tick_deviations: float = 4.0
     backfill_days: int = 35
     frozen_days: int = 10
+    stale_months: int = 2
 
+    # The fewest values to fit a series on, the first month held out of training, and the models' own sizes.
     minimum_observations: int = 36
     holdout_start: date = date(2023, 1, 1)
     regime_count: int = 4

@@ -1,7 +1,8 @@
 """Keyed Parquet tables with upserts that a stopped job cannot leave half done."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from oleometer.sinks.versions import VersionedFolder
 
 PARTITION = "partition_no"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# The names of some partitions, or None for the whole table.
+Partitions = Collection[str] | None
+
 
 class Commit(TypedDict):
     """What a table's commit note holds."""
@@ -47,7 +52,8 @@ class Table:
     `initial` holds the rows the table has until its first write; that source itself is never changed.
     `partition_by` is an integer SQL expression over the keys with few distinct values, such as the year.
     Tiny partitions cost more than they save, so it applies only once the table has reached `partition_from_rows`.
-    From then on, a change rewrites only the partitions that its batch touches.
+    From then on, a change rewrites only the partitions that its batch touches, and the keys of a batch of
+    up to `small_batch_rows` are broadcast.
     """
 
     def __init__(
@@ -59,6 +65,7 @@ class Table:
         initial: DataFrame | None = None,
         partition_by: str | None = None,
         partition_from_rows: int = 0,
+        small_batch_rows: int = 500_000,
     ):
         self.spark = spark
         self.keys = list(keys)
@@ -66,6 +73,7 @@ class Table:
         self._initial = initial
         self._partition_by = partition_by
         self._partition_from_rows = partition_from_rows
+        self._small_batch_rows = small_batch_rows
 
     @property
     def path(self) -> str:
@@ -122,20 +130,24 @@ class Table:
             return Upserted()
         if self._is_partitioned(note):
             batch = materialize(batch, "batch")
-        touched = self._touched(note, batch)
         if self._has_schema(note):
-            merged = merge(self._read(note, touched), batch, self.keys, version)
+            merged, touched = self._combine(note, batch, partial(merge, keys=self.keys, version=version))
         else:
-            merged = batch.withColumn(OUTCOME, F.lit("inserted"))
+            merged, touched = batch.withColumn(OUTCOME, F.lit("inserted")), None
         outcomes = {outcome: f"count_if({OUTCOME} = '{outcome}')" for outcome in ("inserted", "updated")}
         seen = self._write(note, merged, merged.schema[:-1], touched, {**outcomes, **(metrics or {})})
         return Upserted(seen["inserted"], seen["updated"], {name: seen[name] for name in metrics or {}})
 
-    def fold(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the rows near a batch by `combine(those rows, batch)`, for rules that an upsert cannot state."""
+    def fold(self, batch: DataFrame, combine: Combine) -> None:
+        """Apply a rule that an upsert cannot state: `combine(stored rows, batch)` gives the new rows.
+
+        It must leave the rows of keys outside the batch as they are, and may or may not be shown them.
+        """
         note = self._folder.current()
-        touched = self._touched(note, batch)
-        rows = combine(self._read(note, touched) if self._has_schema(note) else batch.limit(0), batch)
+        if self._has_schema(note):
+            rows, touched = self._combine(note, batch, combine)
+        else:
+            rows, touched = combine(batch.limit(0), batch), None
         self._write(note, rows, rows.schema, touched)
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
@@ -161,13 +173,24 @@ class Table:
     def _is_partitioned(self, note: Commit | None) -> bool:
         return bool(note and self._partition_by and note["partition_by"] == self._partition_by)
 
-    def _touched(self, note: Commit | None, batch: DataFrame) -> set[str] | None:
-        """The partitions that the batch falls in, or None if the table is not stored by `partition_by`."""
+    def _touched(self, note: Commit | None, batch: DataFrame) -> dict[str, int] | None:
+        """The number of the batch's rows in each partition, or None if the table is not stored by `partition_by`."""
         if not self._is_partitioned(note):
             return None
-        return {str(value) for (value,) in batch.selectExpr(self._partition_by).distinct().collect()}
+        return {str(value): rows for value, rows in batch.groupBy(F.expr(self._partition_by)).count().collect()}
 
-    def _read(self, note: Commit | None, partitions: set[str] | None = None) -> DataFrame:
+    def _combine(self, note: Commit | None, batch: DataFrame, combine: Combine) -> tuple[DataFrame, Partitions]:
+        """The new content of the partitions that the batch touches, and which these are."""
+        touched = self._touched(note, batch)
+        stored = self._read(note, touched)
+        if touched is None or sum(touched.values()) > self._small_batch_rows:
+            return combine(stored, batch), touched
+        # The batch is counted and small, so the stored rows that it does not name can bypass the merge's shuffle.
+        keys = F.broadcast(batch.select(*(key for key in self.keys if key in batch.columns)))
+        changed = combine(stored.join(keys, keys.columns, "left_semi"), batch)
+        return changed.unionByName(stored.join(keys, keys.columns, "left_anti"), allowMissingColumns=True), touched
+
+    def _read(self, note: Commit | None, partitions: Partitions = None) -> DataFrame:
         if not self._has_schema(note):
             raise FileNotFoundError(f"no table has been written to {self.path}")
         if note is None:
@@ -188,7 +211,7 @@ class Table:
         note: Commit | None,
         rows: DataFrame,
         schema: StructType,
-        replaced: set[str] | None,
+        replaced: Partitions,
         metrics: Mapping[str, str] | None = None,
     ) -> dict[str, Any]:
         """Write `rows` in place of the `replaced` partitions, or of everything, and commit."""

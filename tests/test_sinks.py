@@ -21,11 +21,16 @@ from tests.support.compare import rows_of
 from tests.support.frames import frame, plan_of
 
 STORED = [(1, "a", 10), (2, "b", 20)]
+LAYOUTS = {
+    "in one piece": {},
+    "partitioned, small batches": {"partition_by": "k % 2"},
+    "partitioned, large batches": {"partition_by": "k % 2", "small_batch_rows": 0},
+}
 
 
-@pytest.fixture(params=[None, "k % 2"], ids=["in one piece", "partitioned"])
+@pytest.fixture(params=LAYOUTS)
 def table(request, spark, tmp_path):
-    created = Table(spark, str(tmp_path / "table"), ["k"], partition_by=request.param)
+    created = Table(spark, str(tmp_path / "table"), ["k"], **LAYOUTS[request.param])
     assert created.upsert_unique(frame(spark, "k int, name string, version int", STORED)).inserted == 2
     return created
 
