@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,7 @@ def _read_fields(archive: zipfile.ZipFile, member: str, width: int) -> Iterator[
     )
     seen = 0
     try:
-        for batch in arrow_csv.open_csv(archive.open(member), *options):
+        for batch in arrow_csv.open_csv(_WholeLineEnds(archive.open(member)), *options):
             yield max(seen, 1), batch.slice(0 if seen else 1).columns
             seen += len(batch)
     except pa.ArrowInvalid:
@@ -86,6 +87,21 @@ def _read_fields(archive: zipfile.ZipFile, member: str, width: int) -> Iterator[
                 first += len(run)
 
 
+class _WholeLineEnds(io.RawIOBase):
+    """Never ends a read between CR and LF. Arrow would drop that LF, even inside a quoted field."""
+
+    def __init__(self, stream: IO[bytes]):
+        self._stream, self._held_back = stream, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int) -> bytes:
+        data = self._held_back + self._stream.read(size - len(self._held_back))
+        self._held_back = b"\r" if len(data) == size and data.endswith(b"\r") else b""
+        return data.removesuffix(self._held_back)
+
+
 def _open_text(archive: zipfile.ZipFile, member: str) -> io.TextIOWrapper:
     return io.TextIOWrapper(archive.open(member), encoding="utf-8-sig", newline="")
 

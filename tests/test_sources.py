@@ -123,3 +123,10 @@ def test_no_record_is_lost_or_doubled_around_an_odd_one_deep_in_a_large_member(s
     csv.field_size_limit(len(text))
     expected = csv.DictReader(io.StringIO(text.lstrip(), newline=""))
     assert rows_of(records, "record_no", "a", "c") == [(no, row["a"], row["c"]) for no, row in enumerate(expected, 1)]
+
+
+def test_a_quoted_line_break_survives_wherever_a_large_member_is_cut_into_blocks(spark):
+    record = '"x\r\ny"\n'
+    shifted = [(files.zipped({"x.csv": "\n" * shift + "a\n" + record * 160_000}),) for shift in range(len(record))]
+    records = read_zipped_csv(frame(spark, "file_bytes binary", shifted), "x.csv", {"a": "a"})
+    assert rows_of(records.where("record_no IS NOT NULL").groupBy("a").count()) == [("x\r\ny", 160_000 * len(record))]
