@@ -6,12 +6,15 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from oleometer.operators import deduplicate, quality, reshape, selection, statistics
 from oleometer.operators.clustering import fit_centres
 from oleometer.operators.correlation import correlate_members
 from oleometer.operators.joins import fan_out, join_shared
+from oleometer.operators.merge import OUTCOME, merge
 from oleometer.operators.outliers import clip_outliers
 from oleometer.operators.routes import widest_routes
 from oleometer.operators.sequences import in_ordered_groups, sort_with_position, with_neighbours
@@ -20,6 +23,8 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.files import month
 from tests.support.frames import frame, session_options
 
+BATCHES = st.dictionaries(st.integers(0, 5), st.none() | st.integers(0, 9))
+
 
 def test_renaming_names_every_missing_column(spark):
     rows = frame(spark, "`Palm oil` int, other int", [(1, 2)])
@@ -45,6 +50,18 @@ def test_first_rows_are_picked_per_group_and_null_is_a_group(spark):
     assert rows_of(deduplicate.top_rows(rows, [], [F.desc("x")], 2, "place")) == [(1, 4, 2), (1, 5, 1)]
 
 
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(st.lists(BATCHES, min_size=2, max_size=4), st.randoms())
+def test_versioned_batches_give_the_same_table_in_any_order_and_when_repeated(spark, batches, random):
+    ddl = "k int, x int, version int"
+    numbered = [[(key, value, version) for key, value in batch.items()] for version, batch in enumerate(batches)]
+    in_order = {row[0]: row for batch in numbered for row in batch}
+    table = frame(spark, ddl, [])
+    for batch in [*random.sample(numbered, len(numbered)), random.choice(numbered)]:
+        table = merge(table, frame(spark, ddl, batch), ["k"], version="version").drop(OUTCOME)
+    assert_rows(table, in_order.values())
+
+
 def test_pivot_takes_the_last_value_that_is_not_null_however_the_rows_are_split(spark):
     def pivot(part):
         return reshape.pivot_latest(part, ["k"], "code", "x", "line", {"a": "it's", "b": "b"})
