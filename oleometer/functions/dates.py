@@ -37,4 +37,6 @@ def market_year_start(year: ColumnLike, start_month: int) -> Column:
 
 def months_from_to(first: ColumnLike, last: ColumnLike) -> Column:
     """The array of months from `first` to `last`, both included. `last` must not be the earlier one."""
-    return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    # A sequence of dates goes through timestamps, and loses its last month where the clocks skip the first midnight.
+    steps = F.sequence(F.lit(0), F.months_between(last, first).cast("int"))
+    return F.transform(steps, lambda step: F.add_months(first, step))

@@ -50,8 +50,7 @@ def label_distribution(spark: SparkSession, data_dir: str, settings: Settings =
 
 def latest_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures for a dashboard: each market's most recent months of signals, newest first."""
-    prices, closes, markets = read_inputs(spark, data_dir, settings, *PRICE_INPUTS)
-    return analysis.latest_signals(clean.market_months(prices, closes, markets, settings=settings), markets, settings)
+    return analysis.latest_signals(*read_inputs(spark, data_dir, settings, *PRICE_INPUTS), settings)
 
 
 def risk_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

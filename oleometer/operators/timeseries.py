@@ -60,9 +60,10 @@ def add_empty_months(rows: DataFrame, time: str, by: Sequence[str] = ()) -> Data
 
 def missing_months(rows: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
     """Each `month_date` between a series' first and last row in which it has no row."""
-    present = rows.groupBy(*by).agg(F.collect_set(month_start(time)).alias("_months"))
-    calendar = months_from_to(F.array_min("_months"), F.array_max("_months"))
-    return present.select(*by, F.explode(F.array_except(calendar, "_months")).alias("month_date"))
+    month = month_start(time)
+    calendar = months_from_to(F.min(month), F.max(month))
+    gaps = rows.groupBy(*by).agg(F.array_except(calendar, F.collect_set(month)).alias("_gaps"))
+    return gaps.select(*by, F.explode("_gaps").alias("month_date"))
 
 
 def forward_fill(rows: DataFrame, time: str, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -45,10 +45,18 @@ def label_distribution(months: DataFrame) -> DataFrame:
     return value_counts(months, LABELS, by=["market_id"]).withColumnRenamed("row_count", "month_count")
 
 
-def latest_signals(months: DataFrame, markets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each market's most recent rows, numbered from the newest, with the headline columns of the summary mart."""
-    recent = top_rows(months, ["market_id"], [F.desc("month_date")], settings.latest_months, "recency")
-    return join_spine(recent, [markets.select("market_id", "market_name")], ["market_id"]).select(
+def latest_signals(
+    prices: DataFrame, closes: DataFrame, markets: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each market's most recent rows, numbered from the newest, with the headline columns of the summary mart.
+
+    Only the score needs the whole history, so the rows are picked before anything is joined to them.
+    """
+    scored = clean.with_price_cycle(prices, settings)
+    recent = top_rows(scored, ["market_id"], [F.desc("month_date")], settings.latest_months, "recency")
+    described = join_spine(recent, [markets.select("market_id", "market_name", "venue_id")], ["market_id"])
+    months = join_shared(described, clean.venue_months(closes), VENUE_MONTH)
+    return clean.with_substitution(clean.with_pogo(months, settings), settings).select(
         "market_id",
         "recency",
         "market_name",

@@ -8,6 +8,7 @@ All markets get each mandate on the same date. Anything else that hit them all a
 counted as its effect, and the standard errors show only how much the markets disagree.
 """
 
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -30,31 +31,26 @@ def mandate_effects(months: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     The rows with the `basis` "projected" scale the effects per point of blend up to the next mandate.
     """
     rises = {name: blend - earlier for (_, earlier), (name, blend) in pairwise(settings.blends.items())}
-    steps = ", ".join(
-        f"struct({text_literal(name)}, DATE '{start}', {rises[name]})" for name, start in settings.mandates.items()
-    )
-    outcomes = _log_outcomes(months, settings)
-    around = outcomes.selectExpr("*", f"inline(array({steps})) AS (mandate, start_month, blend_rise)")
-    near = around.where(f"months_between(month_date, start_month) BETWEEN {-WINDOW_MONTHS} AND {WINDOW_MONTHS - 1}")
-
-    step = ["mandate", "start_month", "blend_rise"]
-    before, after = "if(month_date < start_month, {x}, NULL)", "if(month_date >= start_month, {x}, NULL)"
-    change = f"if(least(count({before}), count({after})) >= {FEWEST_MONTHS}, avg({after}) - avg({before}), NULL)"
-    per_market = summarize_columns(near, ["exports", "cpo_price"], {"change": change}, ["market_id", *step], "outcome")
-    observed = per_market.where("change IS NOT NULL").withColumn("basis", F.lit("observed"))
+    changes = _market_changes(_log_outcomes(months, settings), rises, settings)
 
+    # The set without the mandate totals a market's rises, from which the next one is projected.
+    market, step = ["market_id", "outcome"], ["mandate", "start_month"]
+    totals = changes.groupingSets([[*market, *step], market], *market, *step).agg(
+        *named(change="sum(change)", rise="sum(rise)")
+    )
     next_rise = rises[settings.next_mandate]
-    projected = observed.groupBy("market_id", "outcome").agg(
+    estimates = totals.select(
         *named(
-            mandate=text_literal(settings.next_mandate),
-            start_month="date(NULL)",
-            blend_rise=str(next_rise),
-            change=f"try_divide(sum(change), sum(blend_rise)) * {next_rise}",
-            basis="'projected'",
+            mandate=f"coalesce(mandate, {text_literal(settings.next_mandate)})",
+            outcome="outcome",
+            basis="if(mandate IS NULL, 'projected', 'observed')",
+            start_month="start_month",
+            blend_rise=f"int(if(mandate IS NULL, {next_rise}, rise))",
+            change=f"if(mandate IS NULL, try_divide(change, rise) * {next_rise}, change)",
         )
     )
     margin = "1.96d * stddev_samp(change) / sqrt(count(*))"
-    effects = observed.unionByName(projected).groupBy("mandate", "outcome", "basis", "start_month", "blend_rise").agg(
+    effects = estimates.groupBy("mandate", "outcome", "basis", "start_month", "blend_rise").agg(
         *named(
             market_count="count(*)",
             effect_pct="expm1(avg(change)) * 100",
@@ -66,6 +62,20 @@ def mandate_effects(months: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return effects.orderBy("outcome", F.asc_nulls_last("start_month"))
 
 
+def _market_changes(outcomes: DataFrame, rises: Mapping[str, int], settings: Settings) -> DataFrame:
+    """Per market, mandate and outcome: the mean of the months after the mandate's start minus that of those before."""
+    steps = ", ".join(
+        f"struct({text_literal(name)}, DATE '{start}', {rises[name]})" for name, start in settings.mandates.items()
+    )
+    around = outcomes.selectExpr("*", f"inline(array({steps})) AS (mandate, start_month, rise)")
+    near = around.where(f"months_between(month_date, start_month) BETWEEN {-WINDOW_MONTHS} AND {WINDOW_MONTHS - 1}")
+    before, after = "if(month_date < start_month, {x}, NULL)", "if(month_date >= start_month, {x}, NULL)"
+    change = f"if(least(count({before}), count({after})) >= {FEWEST_MONTHS}, avg({after}) - avg({before}), NULL)"
+    by = ["market_id", "mandate", "start_month", "rise"]
+    changes = summarize_columns(near, ["exports", "cpo_price"], {"change": change}, by, label="outcome")
+    return changes.where("change IS NOT NULL")
+
+
 def _log_outcomes(months: DataFrame, settings: Settings) -> DataFrame:
     """Per market and month, the logarithms of exports per tonne produced and of the unexplained palm oil price."""
     is_priced = "cpo_price > 0 AND soyoil_price > 0 AND brent_crude_usd > 0"

@@ -114,6 +114,12 @@ def test_overall_signal_prefers_the_favourable_side(spark):
     assert rows.withColumn("signal", signals.overall_signal("zone", "risk")).collect() == expected
 
 
+def test_no_month_is_lost_where_the_clocks_skip_midnight(spark):
+    months = dates.months_from_to("x", F.add_months("x", 2))
+    with session_options(spark, {"spark.sql.session.timeZone": "America/Asuncion"}):
+        assert evaluate(spark, months, "date", [date(2017, 10, 1)]) == [[date(2017, no, 1) for no in (10, 11, 12)]]
+
+
 def around_ties(count):
     """Doubles on, and a few steps to either side of, ties at two places."""
     draw = random.Random(1)
