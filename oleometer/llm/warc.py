@@ -7,6 +7,7 @@ folder has a manifest, committed by Spark, that lists the files of the task atte
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ CAPTURES = (
 )
 
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_ID_FIELDS = {"warc-record-id", "warc-refers-to", "warc-concurrent-to"}
 _URL_MARKS = "%/:?#[]@!$&'()*+,;="
 
 
@@ -94,8 +96,8 @@ def deduplicate(
     Of the responses with one payload of at least `least_bytes`, that with the largest page id stays, and the
     others become revisits of it. A null id is the smallest, and ties go to the last by file and position. Revisits
     in the source are pointed at the response that stays, if the source has one. Records of other types are copied.
-    Every file gets a fresh warcinfo record, and every capture a fresh length and block digest. Record ids are
-    kept, since request and metadata records refer to them.
+    Every file gets a fresh warcinfo record, and every record a fresh id, length and block digest. References
+    between records follow the new ids.
     """
     headers = materialize(read_captures(spark, source), "warc_headers")
     preference = F.struct("page_id", "archive", "position", "record_id", "url", "date")
@@ -110,7 +112,7 @@ def deduplicate(
     revisit = F.struct("position", "payload_digest", "original.record_id", "original.url", "original.date")
     changes = repeats.groupBy("archive").agg(F.collect_list(revisit).alias("revisits"))
     files, count = _archives(spark, source)
-    _write(files.join(changes, "archive", "left").repartition(count), _rewritten, target, file_bytes)
+    _write(files.join(changes, "archive", "left").repartition(count), partial(_rewritten, target), target, file_bytes)
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -183,25 +185,29 @@ def _captures(archive: str) -> Iterator[dict]:
         }
 
 
-def _rewritten(files: Iterable[dict]) -> Iterator[Record]:
+def _rewritten(target: str, files: Iterable[dict]) -> Iterator[Record]:
+    new_id = partial(record_id, target)
     for file in files:
         originals = {revisit["position"]: revisit for revisit in file["revisits"] or ()}
         for position, record in enumerate(warc_files.read_file(file["archive"])):
+            kind, block, changes = record.get("WARC-Type"), record.block, {}
+            if kind == "warcinfo":
+                continue
             if position in originals:
-                yield _as_revisit(record, originals[position])
-            elif record.get("WARC-Type") != "warcinfo":
-                yield record.renewed({"WARC-Warcinfo-ID": None}, record.block)
+                block, changes = record.split()[0], _revisit_fields(originals[position], new_id)
+            elif kind == "revisit":
+                # Its response lies in other archives, whose ids stay.
+                changes = {"WARC-Refers-To": record.get("WARC-Refers-To")}
+            fields = [(name, new_id(value) if name.lower() in _ID_FIELDS else value) for name, value in record.fields]
+            yield Record(fields, block).renewed({"WARC-Warcinfo-ID": None, **changes})
 
 
-def _as_revisit(record: Record, original: dict) -> Record:
-    http_header, _ = record.split()
-    fields = {
+def _revisit_fields(original: dict, new_id: Callable[[str], str]) -> dict[str, str | None]:
+    return {
         "WARC-Type": "revisit",
-        "WARC-Warcinfo-ID": None,
         "WARC-Profile": warc_files.REVISIT_PROFILE,
         "WARC-Payload-Digest": warc_files.label(bytes.fromhex(original["payload_digest"])),
-        "WARC-Refers-To": original["record_id"],
+        "WARC-Refers-To": new_id(original["record_id"]),
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": original["date"],
     }
-    return record.renewed(fields, http_header)

@@ -6,7 +6,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from urllib.parse import quote
@@ -26,14 +26,13 @@ _INFO = b"software: oleometer\r\nformat: WARC File Format 1.1\r\n"
 class Record:
     """A record's named fields and its content block."""
 
-    fields: dict[str, str]
+    fields: Sequence[tuple[str, str]]
     block: bytes
 
     def get(self, name: str) -> str | None:
-        """The value of a field, in whatever case its name is written."""
-        if name in self.fields:
-            return self.fields[name]
-        return next((value for field, value in self.fields.items() if field.lower() == name.lower()), None)
+        """The first value of a field, in whatever case its name is written."""
+        name = name.lower()
+        return next((value for field, value in self.fields if field.lower() == name), None)
 
     def split(self) -> tuple[bytes, bytes]:
         """The HTTP header, if the block has one, and the payload."""
@@ -42,21 +41,21 @@ class Record:
         end = blank_line.end() if blank_line else 0
         return self.block[:end], self.block[end:]
 
-    def renewed(self, fields: dict[str, str | None], block: bytes) -> "Record":
-        """A record of `block`, with its length and digest, in which `fields` are set or, if None, removed."""
-        fields = {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": str(len(block))}
+    def renewed(self, fields: dict[str, str | None]) -> "Record":
+        """The record with its block's length and digest, and with `fields` set or, if None, removed."""
+        fields = {**fields, "WARC-Block-Digest": labelled_digest(self.block), "Content-Length": str(len(self.block))}
         replaced = {name.lower() for name in fields}
-        kept = {name: value for name, value in self.fields.items() if name.lower() not in replaced}
-        return Record(kept | {name: value for name, value in fields.items() if value is not None}, block)
+        kept = [field for field in self.fields if field[0].lower() not in replaced]
+        return Record(kept + [field for field in fields.items() if field[1] is not None], self.block)
 
 
 def new_record(fields: dict[str, str | None], block: bytes) -> Record:
     """A record with the fields that are not None, and with the block's length and digest."""
-    return Record({}, b"").renewed(fields, block)
+    return Record([], block).renewed(fields)
 
 
 def record_id(*place: object) -> str:
-    """An id that depends only on the record's place, so that a retried task gives it again."""
+    """An id that depends only on the record's place, so that a retried task, or any other, can work it out."""
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(place)).urn}>"
 
 
@@ -115,14 +114,13 @@ def write_files(records: Iterable[Record], folder: str, prefix: str, file_bytes:
         yield name
 
 
-def _read_fields(stream: io.BufferedReader) -> dict[str, str]:
-    fields, name = {}, ""
+def _read_fields(stream: io.BufferedReader) -> list[tuple[str, str]]:
+    fields = []
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
-        if line[0] in " \t" and name:
-            fields[name] += " " + line.strip()
-        else:
-            name, _, value = line.partition(":")
-            fields[name] = value.strip()
+        if line[0] in " \t" and fields:
+            line = f"{':'.join(fields.pop())} {line.strip()}"
+        name, _, value = line.partition(":")
+        fields.append((name, value.strip()))
     return fields
 
 
@@ -137,7 +135,7 @@ def _info_record(first: Record) -> Record:
 
 
 def _gzip_member(record: Record) -> bytes:
-    header = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in record.fields.items()) + "\r\n"
+    header = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in record.fields) + "\r\n"
     return zlib.compress(header.encode() + record.block + b"\r\n\r\n", GZIP_LEVEL, wbits=16 + zlib.MAX_WBITS)
 
 
