@@ -14,6 +14,9 @@ from oleometer.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, to_byt
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # A byte that UTF-8 never uses, so no piece can be matched across it.
 _FENCE = 0xFF
+# A recursion takes one step per character of a segment. Where pieces overlap without a break for longer than this,
+# as in a run of one letter, none is let across each such stretch's end.
+LONGEST_SEGMENT = 4096
 
 
 class _Trie:
@@ -102,10 +105,13 @@ class Lattice:
         reach = chars.copy()
         for first, last, _ in matches[1:]:
             reach[first] = last
-        last_chars = np.flatnonzero(np.maximum.accumulate(reach) == chars)
-        depth = ranges(0, np.diff(last_chars, prepend=-1))
+        depth = ranges(0, np.diff(np.flatnonzero(np.maximum.accumulate(reach) == chars), prepend=-1))
+        if depth.max(initial=0) >= LONGEST_SEGMENT:
+            depth %= LONGEST_SEGMENT
+            matches = [np.stack(match)[:, depth[match[0]] <= depth[match[1]]] for match in matches]
+        last_chars = np.flatnonzero(np.roll(depth == 0, -1))
         node = np.empty_like(chars)
-        node[np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")] = chars
+        node[np.argsort(depth.astype(np.uint16), kind="stable")] = chars
         self._start = len(chars)
         self._layers = offsets_of(np.bincount(depth)).tolist()
         self._store_edges(matches, node, np.where(depth == 0, np.int32(self._start), np.roll(node, 1)))
