@@ -45,26 +45,27 @@ def fit(
     """Learn the languages from the columns `text` and `lang`. Rows without a language or a letter are ignored.
 
     The languages' shares are counted over all rows. Their pieces are learned from distinct texts sampled by hash,
-    `texts_per_language` of them on average at most. Word counts stay in Spark, and each iteration brings back
+    about `texts_per_language` of them at most. Word counts stay in Spark, and each iteration brings back
     one number per language and piece.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(sorted(rows.groupBy("lang").count().take(MOST_LANGUAGES + 1)))
+    counted = rows.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    sizes = sorted(counted.take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    n_pieces = len(vocabulary.log_probs)
-    log_probs = np.full((len(sizes), n_pieces), -np.log(n_pieces))
-    if sizes:
-        number = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-        share = F.get(F.lit([texts_per_language / size for size in sizes.values()]), number)
+    languages, n_pieces = [size.lang for size in sizes], len(vocabulary.log_probs)
+    log_probs = np.full((len(languages), n_pieces), -np.log(n_pieces))
+    if languages:
+        number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+        share = F.get(F.lit([texts_per_language / size.texts for size in sizes]), number)
         sample = rows.where(in_sample(F.col("text"), share)).select(number.alias("language"), "text").distinct()
-        counted = map_slices(sample, _count_words, "language int, word string, n bigint")
-        words = materialize(counted.groupBy("language", "word").agg(F.sum("n").alias("n")), "language_words")
+        words = map_slices(sample, _count_words, "language int, word string, n bigint")
+        words = materialize(words.groupBy("language", "word").agg(F.sum("n").alias("n")), "language_words")
         for _ in range(iterations):
             log_probs = _maximise(_expect(words, vocabulary, log_probs))
-    log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageProfiles(vocabulary, list(sizes), log_priors, log_probs)
+    documents = np.array([size.rows for size in sizes])
+    return LanguageProfiles(vocabulary, languages, np.log(documents / documents.sum()), log_probs)
 
 
 def identify(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:

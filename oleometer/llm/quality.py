@@ -172,7 +172,8 @@ def _sample_features(docs: DataFrame, most: int) -> np.ndarray:
         return {"features": to_lists(text_features(texts).ravel(), np.arange(len(texts) + 1) * N_FEATURES)}
 
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    sample = texts.where(in_sample(F.col("text"), most / max(docs.count(), 1))).distinct()
+    (distinct,) = texts.agg(F.approx_count_distinct("text")).first()
+    sample = texts.where(in_sample(F.col("text"), most / max(distinct, 1))).distinct()
     rows = add_columns(sample, featured, "features array<float>", F.col("text"))
     table = rows.select(F.xxhash64("text").alias("draw"), "features").orderBy("draw").limit(most).toArrow()
     return table["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
