@@ -70,12 +70,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> Measured
     texts = docs.select("text", text_key(F.col("text")).alias("text_key"))
     items = benchmark.select("item_id", "text").distinct().withColumn("item_key", text_key(F.col("text")))
     candidates = _candidates(texts, items, rule).groupBy("text_key").agg(F.collect_set("item_key").alias("keys"))
-    candidates = measure(candidates, "leak_candidates", "64 + 24 * size(keys)")
+    # Copies are merged by this number. Merging by the join's own key would keep Spark from splitting a hot text.
+    numbered = candidates.withColumn("suspect_no", F.monotonically_increasing_id())
+    candidates = measure(numbered, "leak_candidates", "64 + 24 * size(keys)")
 
     shingles = _shingles(rule, partial(F.concat_ws, " "))
     item_bytes = "aggregate(wanted, 64L, (total, shingle) -> total + octet_length(shingle) + 16)"
     wanted = measure(items.select("item_id", "item_key", shingles.alias("wanted")), "benchmark_items", item_bytes)
-    suspects = texts.join(candidates.join_side(), "text_key").dropDuplicates(["text_key"])
+    suspects = texts.join(candidates.join_side(), "text_key").dropDuplicates(["suspect_no"])
     pairs = suspects.select("text_key", "keys", shingles.alias("held")).withColumn("item_key", F.explode("keys"))
     shared, size = F.size(F.array_intersect("held", "wanted")), F.size("wanted")
     verified = pairs.join(wanted.join_side(), "item_key").where(shared >= rule.shared_needed(size))
