@@ -15,6 +15,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oleometer.llm.frames import let
+
 PART = "struct<type string, text string, uri string, width int, height int, seconds double, pages int>"
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -146,12 +148,12 @@ def parse_turns(formatted: Column) -> Column:
 def masked_text(formatted: Column, loss_mask: Column) -> Column:
     """All text under a loss mask, unescaped and joined."""
 
-    def text_of(span: Column) -> Column:
+    def texts_in(encoded: Column) -> Column:
         # Bytes can be cut in constant time, while code points must be counted from the start.
-        cut = F.substring(formatted.cast("binary"), (span["byte_start"] + 1).cast("int"), span["byte_length"])
-        return unescape(cut.cast("string"))
+        cuts = F.transform(loss_mask, lambda span: F.substring(encoded, span["byte_start"] + 1, span["byte_length"]))
+        return F.transform(cuts, lambda cut: unescape(cut.cast("string")))
 
-    return F.array_join(F.transform(loss_mask, text_of), "")
+    return F.array_join(let(formatted.cast("binary"), texts_in), "")
 
 
 def _fragments(turns: DataFrame, flattener: Flattener) -> DataFrame:

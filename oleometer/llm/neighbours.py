@@ -23,6 +23,8 @@ from oleometer.runtime import materialize, ship_with_tasks
 HALF_WINDOW = 1.36
 # Distances lie between 0 and 2, and the radius doubles from this value.
 FIRST_RADIUS = 1 / 8
+# Beyond this, a task searches several pairs of a shard and a block, one after another.
+MOST_TASKS = 100_000
 
 _CELL = "length", "shard", "block"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -40,7 +42,7 @@ class Search:
     projections: int = 96
     miss_rate: float = 0.05
     shard_rows: int = 16_384
-    block_queries: int = 512
+    block_queries: int = 8192
     seed: int = 0
 
     @property
@@ -67,7 +69,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
         placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int"))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         # The work per byte is high, so the number of tasks must not be left to the shuffle's size.
-        return copied.repartition(4 * shards * blocks, *_CELL).groupBy(*_CELL)
+        return copied.repartition(min(4 * shards * blocks, MOST_TASKS), *_CELL).groupBy(*_CELL)
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [_FOUND.empty_table()]
