@@ -17,24 +17,25 @@ WINDOW copies AS (PARTITION BY payload_digest ORDER BY page_id DESC NULLS LAST)
 """
 
 LICENCE_FAMILY_NAMES = rf"""
-WITH split AS (
-    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
-), placed AS (
-    SELECT doc_id, len(words) AS n_words, list_filter([{{
-        'start': i - 1,
-        'label': CASE WHEN words[i:i + 3] = ['gnu', 'general', 'public', 'license'] THEN 'gpl'
-                      WHEN words[i:i + 1] = ['apache', 'license'] THEN 'apache'
-                      WHEN words[i:i + 1] = ['cc', 'by'] THEN 'cc-by'
-                      WHEN words[i:i + 1] = ['mit', 'license'] THEN 'mit' END
-    }} FOR i IN range(1, len(words) + 1)], lambda place: place.label IS NOT NULL) AS places
-    FROM split
+), places AS (
+    SELECT row_no, start,
+           CASE word || ' ' || lead(word) OVER onward
+               WHEN 'apache license' THEN 'apache' WHEN 'cc by' THEN 'cc-by' WHEN 'mit license' THEN 'mit'
+               WHEN 'gnu general' THEN
+                   if(lead(word, 2) OVER onward = 'public' AND lead(word, 3) OVER onward = 'license', 'gpl', NULL)
+           END AS label
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)
+    WINDOW onward AS (PARTITION BY row_no ORDER BY start)
+    QUALIFY label IS NOT NULL
 )
-SELECT doc_id, n_words, len(places) AS n_base,
-       list_min([place.start FOR place IN places]) AS first_word,
-       list_max([place.start FOR place IN places]) AS last_word,
-       coalesce(array_to_string(list_sort(list_distinct([place.label FOR place IN places])), ','), '') AS base_labels
-FROM placed
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(start) AS first_word, max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (row_no)
+GROUP BY row_no, doc_id, n_words
 """
 
 NEAR_DUPLICATE_GROUPS = f"""
