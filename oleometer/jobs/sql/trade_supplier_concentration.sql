@@ -5,6 +5,6 @@ SELECT partner_code, trade_year, count(*) AS supplier_count, sum(export_qty_tonn
 FROM (
     SELECT *, export_qty_tonnes / sum(export_qty_tonnes) OVER (PARTITION BY partner_code, trade_year) AS part
     FROM trade_exports
-    WHERE export_qty_tonnes > 0
+    WHERE export_qty_tonnes > 0 AND reporter_code != partner_code
 )
 GROUP BY partner_code, trade_year

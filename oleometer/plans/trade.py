@@ -137,9 +137,10 @@ def supplier_concentration(exports: DataFrame) -> DataFrame:
     """Per destination and year: its largest supplier, and how concentrated its supply is.
 
     `concentration` is the sum of the squared shares: 1 for a single supplier, and 1 / n for n equal ones.
+    What an area reports as trade with itself is no supply.
     """
     return (
-        exports.where("export_qty_tonnes > 0")
+        exports.where("export_qty_tonnes > 0 AND reporter_code != partner_code")
         .groupBy("partner_code", "trade_year")
         .agg(
             *named(
