@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from oleometer.functions.columns import quoted
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_json_records(responses: DataFrame, text: str, array: str, fields: str) -> DataFrame:
     """Replace each row's JSON `text` by the objects in its member `array`, declared by the DDL `fields`.
@@ -14,15 +16,18 @@ def read_json_records(responses: DataFrame, text: str, array: str, fields: str)
     """
     carried = [quoted(column) for column in responses.columns if column != text]
     records_type = f"array<struct<{fields}>>"
-    # `from_json` keeps what it read of a cut-off text and ignores what follows a whole one. A closing member
-    # around the text is reached only if neither happened.
-    wrapped = F.concat(F.lit('{"body": '), text, F.lit(', "whole": true}'))
-    schema = f"body struct<{quoted(array)}: {records_type}>, whole boolean"
-    parsed = responses.withColumn("_parsed", F.from_json(wrapped, schema, {"allowSingleQuotes": "false"}))
+    # `from_json` keeps what it read of a cut-off text and ignores what follows a whole one. So the text is put in
+    # an array, before an end mark that it cannot imitate. The mark is the second element only if neither happened.
+    body = F.ltrim(text, F.lit(BYTE_ORDER_MARK))
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"parts": ['), body, F.lit(', {"end_mark": '), mark.cast("string"), F.lit("}]}"))
+    schema = f"parts array<struct<{quoted(array)}: {records_type}, end_mark: bigint>>"
+    parsed = responses.withColumn("_parts", F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})["parts"])
 
     # One element that is no object makes `from_json` give up the array; a variant reads it as a null element.
-    lenient = F.try_variant_get(F.try_parse_json(text), f"$.{array}", records_type)
-    records = F.when(F.expr("_parsed.whole"), F.coalesce(F.expr(f"_parsed.body.{quoted(array)}"), lenient))
+    lenient = F.try_variant_get(F.try_parse_json(body), f"$.{array}", records_type)
+    strict = F.expr(f"get(_parts, 0).{quoted(array)}")
+    records = F.when(F.expr("get(_parts, 1).end_mark") == mark, F.coalesce(strict, lenient))
     has_objects = "get(_records, 0) IS NOT NULL OR size(array_compact(_records)) > 0"
     listed = parsed.select(*carried, records.alias("_records")).selectExpr(
         *carried, f"posexplode_outer(if({has_objects}, _records, NULL)) AS (_offset, _record)"

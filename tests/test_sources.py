@@ -65,6 +65,14 @@ def test_elements_that_are_no_objects_keep_their_place_but_give_no_record(spark)
     assert rows_of(read_json_records(texts, "text", "data", "x: int")) == [(0, 2, 2), (0, 4, None), (1, None, None)]
 
 
+def test_text_after_a_whole_response_makes_it_invalid(spark):
+    # Damaged responses, made up for the test.
+    endings = [', "x": 1', ', {"data": []}', ', {"end_mark": 0}]}', "}", "]", ",", " x", ', "whole": true}']
+    texts = [*('{"data": [{"x": 1}]}' + ending for ending in endings), '\ufeff{"data": [{"x": 2}]} \n']
+    records = read_json_records(frame(spark, "no int, text string", enumerate(texts)), "text", "data", "x: int")
+    assert rows_of(records.where("record_no IS NOT NULL")) == [(len(endings), 1, 2)]
+
+
 def download(folder, name, content, seconds=0):
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
