@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oleometer.functions.columns import named, quoted
-from oleometer.operators.joins import join_shared
-from oleometer.runtime import ship_with_tasks
+from oleometer.runtime import materialize, ship_with_tasks
 
 SERIES_PER_TILE = 256
 # Where a variance is this small a part of the sum of squares it comes from, too many digits have cancelled.
@@ -34,10 +33,11 @@ def correlate_members(
     `rows` has one non-null value per group, member and date. The lesser member is `<member>_a` and the other
     `<member>_b`. The correlation is null if either is constant over their common days.
     """
+    rows = materialize(rows.select(group, member, time, value), "series")
     members = rows.select(group, member).distinct().groupBy(group)
     crowded = members.agg(*named(tiles=f"int(ceil(count(*) / {series_per_tile:d}))")).where("tiles > 1")
-    sized = rows.withColumn("tiles", F.lit(1)) if crowded.isEmpty() else join_shared(rows, crowded, [group])
-    placed = sized.select(
+    # Once the few crowded groups are stored, Spark knows their size and can join them without a shuffle.
+    placed = rows.join(materialize(crowded, "crowded_groups"), group, "left").select(
         *named(
             group=quoted(group),
             member=quoted(member),

@@ -1,52 +1,24 @@
 """Shortest and widest routes between all nodes of many directed networks."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from oleometer.functions.columns import named
 from oleometer.operators.joins import fan_out
-from oleometer.runtime import materialize, ship_with_tasks
+from oleometer.runtime import materialize
 
 ROUTE = ["network", "origin", "destination"]
-ROUTE_SCHEMA = "network int, origin int, destination int, fewest_legs int, width double, direct_width double"
-# The largest network that is copied to tasks, and how many origin-by-leg cells a task holds at a time.
-SMALL_NETWORK_LEGS = 100_000
-CELLS_PER_TASK = 500_000
 
 
-def widest_routes(legs: DataFrame, small_network_legs: int = SMALL_NETWORK_LEGS) -> DataFrame:
+def widest_routes(legs: DataFrame) -> DataFrame:
     """One row per network and two different nodes that a chain of legs joins, however long the chain.
 
-    `legs` has one positive `width` per integer `network`, `origin` and `destination`. A route is as wide as
-    its narrowest leg. The result has the `fewest_legs` of any route, the `width` of the widest, which may be
-    a longer one, and the `direct_width` of the single leg if there is one.
+    `legs` has one positive `width` per `network`, `origin` and `destination`. A route is as wide as its narrowest
+    leg. The result has the `fewest_legs` of any route, the `width` of the widest, which may be a longer one, and
+    the `direct_width` of the single leg if there is one.
 
-    The work is split by origin. Networks of checked, small size are copied to the tasks, which spares one
-    shuffle per leg of the longest route; larger ones are walked with joins.
+    The routes that have just improved are extended by one more leg, in a salted join, until none improves.
     """
     legs = materialize(legs, "legs")
-    sizes = legs.groupBy("network").agg(*named(legs="count(*)", origins="count(DISTINCT origin)"))
-    most_legs, most_cells = sizes.selectExpr("coalesce(max(legs), 0)", "coalesce(max(legs * origins), 0)").first()
-    if most_legs > small_network_legs:
-        return _walk_with_joins(legs)
-
-    shares = max(math.ceil(most_cells / CELLS_PER_TASK), 4)
-    copies = legs.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS share")
-    # The output is far larger than the input, so the tasks must not be merged on account of their input size.
-    spread = copies.repartition(legs.sparkSession.sparkContext.defaultParallelism, "network", "share")
-
-    def walk_share(table: pa.Table) -> pa.Table:
-        return _walk_from_origins(table, shares)
-
-    ship_with_tasks()
-    return spread.groupBy("network", "share").applyInArrow(walk_share, ROUTE_SCHEMA)
-
-
-def _walk_with_joins(legs: DataFrame) -> DataFrame:
-    """Extend the routes that have just improved by one more leg, until none improves."""
     onward = legs.selectExpr("network", "origin AS destination", "destination AS next_stop", "width AS next_width")
     routes = legs.selectExpr(*ROUTE, "1 AS fewest_legs", "width", "width AS direct_width", "true AS improved")
     while not (frontier := routes.where("improved")).isEmpty():
@@ -68,37 +40,3 @@ def _walk_with_joins(legs: DataFrame) -> DataFrame:
         )
         routes = materialize(best.agg(*aggregates), "routes")
     return routes.drop("improved")
-
-
-def _walk_from_origins(table: pa.Table, shares: int) -> pa.Table:
-    """The same walk over one whole small network, for one share of its origins."""
-    table = table.sort_by("destination")
-    endpoints = [table["origin"].to_numpy(), table["destination"].to_numpy()]
-    nodes, (starts, ends) = np.unique(endpoints, return_inverse=True)
-    leg_widths = table["width"].to_numpy()
-    reached, first_leg = np.unique(ends, return_index=True)
-    origins = np.unique(starts)[table["share"][0].as_py() :: shares]
-
-    widths = np.where(origins[:, None] == np.arange(len(nodes)), np.inf, 0.0)
-    fewest_legs, direct = np.zeros(widths.shape, dtype=np.int32), widths
-    for length in range(1, len(nodes)):
-        arriving = np.maximum.reduceat(np.minimum(widths[:, starts], leg_widths), first_leg, axis=1)
-        if not (arriving > widths[:, reached]).any():
-            break
-        unreached = widths == 0
-        widths[:, reached] = np.maximum(widths[:, reached], arriving)
-        fewest_legs[unreached & (widths > 0)] = length
-        if length == 1:
-            direct = widths.copy()
-
-    found = np.nonzero(fewest_legs)
-    return pa.table(
-        {
-            "network": pa.repeat(table["network"][0], len(found[0])),
-            "origin": nodes[origins[found[0]]],
-            "destination": nodes[found[1]],
-            "fewest_legs": fewest_legs[found],
-            "width": widths[found],
-            "direct_width": pa.array(direct[found], mask=fewest_legs[found] > 1),
-        }
-    )
