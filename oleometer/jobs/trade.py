@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oleometer.plans import trade
 from oleometer.refresh import extract
-from oleometer.runtime import run_together
+from oleometer.runtime import materialize, run_together
 from oleometer.settings import DEFAULTS, Settings
 from oleometer.warehouse import Warehouse, read_inputs
 
@@ -28,7 +28,7 @@ def trade_exports(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     warehouse = Warehouse(spark, data_dir, settings)
     responses, area_lists = warehouse.read_all("trade_responses", "area_lists")
     records = extract.store(warehouse, "export_records", trade.export_records(responses, settings.palm_oil_trade_code))
-    exports = trade.annual_exports(records, settings)
+    exports = materialize(trade.annual_exports(records, settings), "annual_exports")
     run_together(
         spark,
         partial(extract.report_responses, warehouse, records),

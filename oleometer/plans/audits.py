@@ -14,6 +14,7 @@ from oleometer.operators.joins import join_shared, join_spine
 from oleometer.operators.quality import Check, accepted_values, not_null, unique
 from oleometer.operators.reshape import stack, union_labelled
 from oleometer.plans.clean import CURRENCY_INDICES, MASTER_SUPPLY, with_price_cycle, with_supply, with_venue
+from oleometer.runtime import materialize
 from oleometer.schemas import MARKET_MONTH, QUOTED_DAY, SUPPLY_CELL, VOLUMES
 from oleometer.settings import DEFAULTS, Settings
 
@@ -143,7 +144,8 @@ def freshness(
     def last_months(table: DataFrame, source: str) -> tuple[DataFrame, Column]:
         valued = _as_series(table, settings).dropna(how="all", subset=table.columns[2:])
         last = month_start(F.max("day")).alias(source)
-        return valued.groupBy(F.col("series_id").alias(table.columns[0])).agg(last), valued.agg(last).scalar()
+        own = materialize(valued.groupBy(F.col("series_id").alias(table.columns[0])).agg(last), "last_months")
+        return own, own.agg(F.max(source)).scalar()
 
     known, newest = markets.select("market_id", "venue_id"), {}
     for source, table in {"prices": prices, "index": index, "supply": supply, "closes": closes}.items():

@@ -90,18 +90,17 @@ def risk_examples(prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
 
 
 def _histogram(examples: DataFrame, value: str) -> DataFrame:
-    """Examples as one weighted row per outcome and thousandth of `value`, however many there are."""
-    bins = named(value=f"rint({value} * 1000) / 1000", label="double(next_high)")
-    return materialize(examples.groupBy(*bins).agg(*named(weight="double(count(*))")), "histogram")
+    """Examples as one weighted row per outcome and distinct result of the SQL expression `value`."""
+    return examples.groupBy(*named(value=value, label="double(next_high)")).agg(*named(weight="double(count(*))"))
 
 
 def fit_risk_model(training: DataFrame) -> Column:
     """Fit a logistic regression on `risk_examples`, and return its probability as an expression of `margin`.
 
-    The optimiser iterates over a histogram, so the examples are read only once. With only one outcome to
-    learn from, or none, every month gets the smoothed share of high months.
+    The optimiser iterates over thousandths of the margin, so the examples are read only once. With only one
+    outcome to learn from, or none, every month gets the smoothed share of high months.
     """
-    bins = _histogram(training, "margin")
+    bins = materialize(_histogram(training, "rint(margin * 1000) / 1000"), "histogram")
     highs, total = bins.selectExpr("coalesce(sum(weight * label), 0)", "coalesce(sum(weight), 0)").first()
     if highs in (0, total):
         return F.lit((highs + 1) / (total + 2))
@@ -113,7 +112,7 @@ def fit_risk_model(training: DataFrame) -> Column:
 
 def risk_model_quality(scored: DataFrame) -> DataFrame:
     """One row on how well `probability` foretells `next_high`: area under the ROC curve and mean squared error."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="value", weightCol="weight")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="value", weightCol="weight", numBins=0)
     area = evaluator.evaluate(_histogram(scored, "probability"))
     return scored.agg(
         *named(
