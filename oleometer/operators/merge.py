@@ -13,6 +13,14 @@ class RejectedBatchError(ValueError):
     """A batch cannot be applied; nothing of it was written."""
 
 
+def require_columns(batch: DataFrame, keys: Sequence[str], known: Sequence[str]) -> None:
+    """Reject a batch that lacks a key column or has a column that the table does not."""
+    if missing := [key for key in keys if key not in batch.columns]:
+        raise RejectedBatchError(f"the batch lacks the key columns {missing}")
+    if unknown := [column for column in batch.columns if column not in known]:
+        raise RejectedBatchError(f"the batch has the unknown columns {unknown}")
+
+
 def require_unique_keys(batch: DataFrame, keys: Sequence[str]) -> None:
     """Reject a batch with a null or repeated key. Runs a Spark job."""
     has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)

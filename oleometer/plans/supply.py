@@ -11,11 +11,12 @@ from oleometer.functions.numbers import percent_of
 from oleometer.functions.signals import biodiesel_share
 from oleometer.functions.text import contains_any
 from oleometer.operators.deduplicate import keep_first
+from oleometer.operators.joins import fan_out
 from oleometer.operators.reshape import pivot_latest, stack
 from oleometer.operators.selection import in_period, with_codes
 from oleometer.operators.sequences import in_ordered_groups, with_neighbours
 from oleometer.operators.timeseries import along, upsample_monthly
-from oleometer.schemas import SUPPLY_CELL, SUPPLY_SERIES, SUPPLY_YEAR, VOLUMES
+from oleometer.schemas import MARKET_YEAR, SUPPLY_CELL, SUPPLY_SERIES, SUPPLY_YEAR, VOLUMES
 from oleometer.settings import DEFAULTS, Settings
 
 # The feed's attribute id of each volume.
@@ -61,6 +62,13 @@ def annual_table(estimates: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return with_biodiesel_share(latest_volumes(estimates, settings).select(*SUPPLY_YEAR, *VOLUMES))
 
 
+def revised_uses(estimates: DataFrame, markets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per market and year, the latest estimates of industrial use and exports for its country and commodity."""
+    series = markets.select("market_id", *SUPPLY_SERIES)
+    years = fan_out(series, annual_table(estimates, settings), SUPPLY_SERIES, "market_id")
+    return years.select(*MARKET_YEAR, "industrial_consumption_1000mt", "exports_1000mt")
+
+
 def _dated_years(supply: DataFrame, settings: Settings) -> DataFrame:
     start = market_year_start("market_year", settings.market_year_start_month)
     return with_biodiesel_share(supply.select("market_id", start.alias("month_date"), *VOLUMES))
