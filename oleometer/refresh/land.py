@@ -1,7 +1,8 @@
 """Adding downloaded files to the data folder. This is the only step that writes there."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from oleometer.functions.columns import named
 from oleometer.runtime import watch
 from oleometer.sinks.table import Table
 from oleometer.sinks.versions import FileSystem
@@ -18,7 +19,7 @@ def land(spark: SparkSession, folder: str, data_dir: str, table: str) -> int:
 
     # Ids are fixed before any row is appended, so a repeated or resumed run gives each file the same one.
     unnumbered = files.limit(0).selectExpr(*DOWNLOAD, "0L AS download_id")
-    register = Table(spark, f"{data_dir}/download_ids/{table}", DOWNLOAD, initial=unnumbered)
+    register = Table(spark, _register_path(data_dir, table), DOWNLOAD, initial=unnumbered)
     register.upsert_unique(number_downloads(files, register.read()))
 
     waiting = register.read()
@@ -28,3 +29,26 @@ def land(spark: SparkSession, folder: str, data_dir: str, table: str) -> int:
     rows, observation = watch(read_downloads(files, waiting, table), {"row_count": "count(*)"})
     rows.write.mode("append").parquet(path)
     return observation.get["row_count"]
+
+
+def landed_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The name, market, size and SHA-256 of each file that `land` has stored whole, to check them against their source.
+
+    `market_id` is null in a table that has no markets.
+    """
+    rows = read_table(spark, data_dir, table)
+    paths = Table(spark, _register_path(data_dir, table)).read().withColumnRenamed("download_id", id_column(table))
+    described = rows.select(
+        id_column(table),
+        *named(
+            market_id="market_id" if "market_id" in rows.columns else "bigint(NULL)",
+            byte_count=f"bigint(octet_length({rows.columns[-1]}))",
+            content_sha256=f"sha2({rows.columns[-1]}, 256)",
+        ),
+    )
+    listed = described.join(paths, id_column(table))
+    return listed.selectExpr("substring_index(path, '/', -1) AS file_name", *described.columns[1:])
+
+
+def _register_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/download_ids/{table}"

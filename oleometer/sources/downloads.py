@@ -25,6 +25,8 @@ QUOTE_FIELDS = ["quote_date", "ticker", "close_price", "traded_lots"]
 # What tells one download from another.
 DOWNLOAD = ["path", "modified_ms"]
 IDS_PER_MILLISECOND = 1_000_000
+# The files of one millisecond are numbered in so many lanes side by side, since a copied folder may have only one.
+ID_LANES = 64
 
 
 def id_column(table: str) -> str:
@@ -40,17 +42,20 @@ def list_downloads(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def number_downloads(files: DataFrame, numbered: DataFrame) -> DataFrame:
     """A `download_id` for each file, or new version of one, that is not `numbered` yet; greater for later ones."""
-    taken = numbered.groupBy("modified_ms").agg(*named(taken="count(*)"))
+    used = f"(max(download_id) - modified_ms * {IDS_PER_MILLISECOND}) div {ID_LANES}"
+    taken = numbered.groupBy("modified_ms").agg(*named(taken=used))
     new = files.select(DOWNLOAD).join(numbered, DOWNLOAD, "left_anti").join(taken, "modified_ms", "left")
-    place = F.row_number().over(Window.partitionBy("modified_ms").orderBy("path"))
-    first_free = F.expr(f"modified_ms * {IDS_PER_MILLISECOND} + coalesce(taken, 0)")
-    return new.select(*DOWNLOAD, (first_free + place).alias("download_id"))
+    lane = F.pmod(F.xxhash64("path"), F.lit(ID_LANES))
+    place = F.row_number().over(Window.partitionBy("modified_ms", lane).orderBy("path")) + F.expr("coalesce(taken, 0)")
+    crowded = F.raise_error(F.format_string("too many files share the modification time of %s", "path"))
+    offset = F.when(place < IDS_PER_MILLISECOND // ID_LANES, place * ID_LANES + lane).otherwise(crowded)
+    return new.select(*DOWNLOAD, (F.col("modified_ms") * IDS_PER_MILLISECOND + offset).alias("download_id"))
 
 
 def read_downloads(files: DataFrame, numbered: DataFrame, table: str) -> DataFrame:
     """The `numbered` files as rows of a landed table. A path that lacks a needed `name=value` fails the job."""
     types = schemas.TABLES[table]
-    text = "regexp_replace(make_valid_utf8(string(content)), '^\\uFEFF', '')"
+    text = "make_valid_utf8(string(content))"
     rows = files.join(numbered, DOWNLOAD).select(
         "path",
         F.col("download_id").alias(id_column(table)),
