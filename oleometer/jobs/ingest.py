@@ -75,7 +75,7 @@ def extract_oil_index(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def _loaded(warehouse: Warehouse, name: str) -> DataFrame:
     load_table(warehouse, name)
-    return warehouse.table("raw", name).read()
+    return warehouse.raw_table(name).read()
 
 
 def load_oil_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

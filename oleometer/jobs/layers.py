@@ -1,9 +1,12 @@
-"""Jobs that build the clean and reporting layers: one table each, or a whole run."""
+"""Jobs that build the clean and reporting layers: one table each, or a whole run.
+
+The result of a run carries its verdict, which `refresh.run.run_status` reads.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oleometer.refresh.publish import publish_mart, publish_staging, rebuild
-from oleometer.refresh.run import Mode, publish_summary, refresh
+from oleometer.refresh.publish import publish_mart, publish_staging
+from oleometer.refresh.run import Mode, refresh
 from oleometer.refresh.transform import build_table
 from oleometer.runtime import in_background
 from oleometer.settings import DEFAULTS, Settings
@@ -76,25 +79,25 @@ def mart_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def publish_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the clean layer, publish all staging views and marts, and describe each as the catalog serves it."""
-    return publish_summary(rebuild(Warehouse(spark, data_dir, settings)))
+    warehouse = Warehouse(spark, data_dir, settings)
+    run = refresh(warehouse, Mode.TRANSFORM_ONLY, tests=False)
+    return run.hand_over(lambda: warehouse.read_report("publish_summary"))
 
 
 def run_extract_only(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load all four sources into the raw layer, transform nothing, and summarise what changed in each table."""
     warehouse = Warehouse(spark, data_dir, settings)
-    refresh(warehouse, Mode.EXTRACT_ONLY)
-    return warehouse.read_report("load_summary").drop("error")
+    return refresh(warehouse, Mode.EXTRACT_ONLY).hand_over(lambda: warehouse.read_report("load_summary").drop("error"))
 
 
 def run_transform_only(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild the clean layer from the raw layer, extract nothing, and summarise each table written."""
     warehouse = Warehouse(spark, data_dir, settings)
-    refresh(warehouse, Mode.TRANSFORM_ONLY, marts=False)
-    return warehouse.read_report("transform_summary")
+    run = refresh(warehouse, Mode.TRANSFORM_ONLY, marts=False)
+    return run.hand_over(lambda: warehouse.read_report("transform_summary"))
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole monthly run, from landed downloads to tested marts. Returns the published summary mart."""
     warehouse = Warehouse(spark, data_dir, settings)
-    refresh(warehouse, Mode.FULL)
-    return spark.table(warehouse.catalog_name("mart", "mart_summary"))
+    return refresh(warehouse).hand_over(lambda: spark.table(warehouse.catalog_name("mart", "mart_summary")))

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from oleometer.operators.merge import merge
 from oleometer.operators.statistics import describe
-from oleometer.plans import analysis, clean, indices, mandates, marts, models, outlook
+from oleometer.plans import analysis, batches, clean, indices, mandates, marts, models, outlook, replay
 from oleometer.refresh import extract
-from oleometer.refresh.load import accepted_batch
+from oleometer.refresh.load import price_batch
 from oleometer.refresh.transform import market_months
 from oleometer.runtime import materialize
 from oleometer.schemas import MARKET_MONTH, OIL_PRICES
 from oleometer.settings import DEFAULTS, Settings
+from oleometer.sources.tables import read_table
 from oleometer.warehouse import Warehouse, read_inputs
 
 PRICE_INPUTS = ("raw_prices", "raw_closes", "markets")
@@ -33,7 +34,7 @@ def describe_prices(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def index_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each market's oil index says anything its four prices do not. Exports the index months it used."""
     warehouse = Warehouse(spark, data_dir, settings)
-    matched = indices.matched_months(*warehouse.read_all("raw_index", "raw_prices"))
+    matched = materialize(indices.matched_months(*warehouse.read_all("raw_index", "raw_prices")), "matched_months")
     warehouse.export("matched_oil_index", matched.select(*MARKET_MONTH, "fao_veg_oil_index"))
     return indices.price_correlation(matched, settings)
 
@@ -92,7 +93,7 @@ def barrel_factor_sensitivity(spark: SparkSession, data_dir: str, settings: Sett
 def revision_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Preview a load: the published labels that the landed workbooks would change. The raw layer stays as it is."""
     warehouse = Warehouse(spark, data_dir, settings)
-    batch, _ = accepted_batch(warehouse, extract.price_rows(warehouse, warehouse.read("price_workbooks")), "price")
+    batch = price_batch(warehouse, warehouse.read("price_workbooks"))
     stored = warehouse.raw_table("raw_prices").read().join(batch.select("market_id").distinct(), "market_id")
     revised = merge(stored, batch, MARKET_MONTH, version="file_id")
     closes, markets = warehouse.read_all("raw_closes", "markets")
@@ -100,6 +101,19 @@ def revision_impact(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return analysis.changed_labels(before, after)
 
 
+def replay_monthly_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The headline signals that each past monthly run would have shown, and whether later data overturned them.
+
+    The replay starts from the data folder's raw tables, since a warehouse's already hold the later downloads.
+    """
+    warehouse = Warehouse(spark, data_dir, settings)
+    workbooks, feed = warehouse.read_all("price_workbooks", "quote_feed")
+    extracted = extract.price_rows(warehouse, workbooks)
+    accepted = batches.accepted_rows(extracted, batches.unloadable_files(extracted))
+    stored = (read_table(spark, data_dir, name) for name in PRICE_INPUTS)
+    return replay.monthly_runs(workbooks, accepted, feed, *stored, settings)
+
+
 def label_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long signals last: the share of months in which each label stayed, or gave way to each other one."""
     return outlook.label_transitions(_signals(spark, data_dir, settings))
@@ -148,4 +162,5 @@ def substitution_risk_model(spark: SparkSession, data_dir: str, settings: Settin
 
 def mandate_effect_estimate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each rise of the blending mandate moved exports and palm oil prices, and what the next would do."""
-    return mandates.mandate_effects(market_months(Warehouse(spark, data_dir, settings), index=False), settings)
+    supply, *priced = read_inputs(spark, data_dir, settings, "raw_supply", *PRICE_INPUTS)
+    return mandates.mandate_effects(supply, clean.with_quotes(*priced), settings)

@@ -4,14 +4,16 @@ With a `warehouse_dir`, each run goes on where the last one ended or was stopped
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oleometer.refresh import publish
-from oleometer.refresh.load import load_prices
+from oleometer.operators.reshape import version_column
+from oleometer.plans.supply import with_biodiesel_share
+from oleometer.refresh.load import price_batch
+from oleometer.refresh.run import Mode, refresh
 from oleometer.schemas import SUPPLY_YEAR, VOLUMES
 from oleometer.settings import DEFAULTS, Settings
-from oleometer.streaming import tables
 from oleometer.streaming.files import catch_up, read_stream
-from oleometer.streaming.tables import COMMODITY_FLOW, live_table
+from oleometer.streaming.tables import COMMODITY_FLOW, alerted_prices, follow
 from oleometer.warehouse import Warehouse
 
 
@@ -23,52 +25,46 @@ def stream_incremental_refresh(
     Either half can run alone. Returns the summary mart, or the raw prices if nothing is rebuilt.
     """
     warehouse = Warehouse(spark, data_dir, settings)
+    prices = warehouse.raw_table("raw_prices")
     if load:
-        catch_up(warehouse, "raw_prices", read_stream(warehouse, "price_workbooks"), load_prices)
+        catch_up(warehouse, "raw_prices", read_stream(warehouse, "price_workbooks"), prices, price_batch)
     if not rebuild:
-        return warehouse.raw_table("raw_prices").read()
-    return publish.rebuild(warehouse)["mart_summary"]
+        return prices.read()
+    run = refresh(warehouse, Mode.TRANSFORM_ONLY, tests=False)
+    return run.hand_over(warehouse.table("mart", "mart_summary").read)
 
 
 def stream_quote_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the current close of every venue, ticker and day as overlapping, late and revised downloads arrive."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    catch_up(warehouse, "current_closes", read_stream(warehouse, "quote_feed"), tables.update_current_closes)
-    return live_table(warehouse, "current_closes").read()
+    return follow(Warehouse(spark, data_dir, settings), "current_closes")
 
 
 def stream_monthly_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each series' monthly mean, range and last close current as daily quotes and their revisions arrive."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    catch_up(warehouse, "monthly_quotes", read_stream(warehouse, "quote_feed"), tables.update_monthly_quotes)
-    return live_table(warehouse, "monthly_quotes").read().drop("days")
+    return follow(Warehouse(spark, data_dir, settings), "monthly_quotes").drop("days")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monitor arriving quotes per delivery day and ticker: rows, missing closes, date range and back-fill."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    catch_up(warehouse, "feed_health", read_stream(warehouse, "quote_feed"), tables.update_feed_health)
-    return live_table(warehouse, "feed_health").read().drop("batch_no")
+    return follow(Warehouse(spark, data_dir, settings), "feed_health").drop("batch_no")
 
 
 def stream_supply_latest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the annual supply table current as single revised estimates arrive."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    catch_up(warehouse, "annual_supply", read_stream(warehouse, "supply_estimates"), tables.update_annual_supply)
-    years = live_table(warehouse, "annual_supply").read()
-    return years.select(*SUPPLY_YEAR, *VOLUMES, "biodiesel_share_pct", "last_line_id")
+    years = with_biodiesel_share(follow(Warehouse(spark, data_dir, settings), "annual_supply"))
+    last_line = F.greatest(*map(version_column, VOLUMES)).alias("last_line_id")
+    return years.select(*SUPPLY_YEAR, *VOLUMES, "biodiesel_share_pct", last_line)
 
 
 def stream_trade_exports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the annual exports of every commodity current as late and repeated trade responses arrive."""
-    warehouse = Warehouse(spark, data_dir, settings)
-    catch_up(warehouse, "annual_exports", read_stream(warehouse, "trade_responses"), tables.update_annual_exports)
-    flows = live_table(warehouse, "annual_exports").read()
+    flows = follow(Warehouse(spark, data_dir, settings), "annual_exports")
     return flows.select(*COMMODITY_FLOW, "export_qty_tonnes", "export_value_usd", "is_reliable", "response_id")
 
 
 def stream_price_cycle_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alert when a market moves between cheap, fair and expensive. A late month corrects or withdraws alerts."""
     warehouse = Warehouse(spark, data_dir, settings)
-    catch_up(warehouse, "cycle_alerts", read_stream(warehouse, "raw_prices"), tables.update_cycle_alerts)
-    return live_table(warehouse, "cycle_alerts").read()
+    markets = follow(warehouse, "cycle_alerts")
+    alerted_prices(warehouse).compact()
+    return markets.select("market_id", F.inline("alerts"))

@@ -9,12 +9,13 @@ from oleometer.functions.columns import ColumnLike, named, quoted
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Per key, the whole row with the greatest `version`, nulls included.
+    """Per key, the whole row with the greatest integer `version`, nulls included. A null version is the least.
 
     Rows equal in key and version must be copies. Picking column by column then yields one whole row, and
     unlike picking a struct it lets Spark aggregate by hashing instead of sorting.
     """
-    picks = {column: f"max_by({quoted(column)}, {quoted(version)})" for column in rows.columns if column not in keys}
+    order = f"coalesce({quoted(version)}, {-(2**63)}L)"
+    picks = {column: f"max_by({quoted(column)}, {order})" for column in rows.columns if column not in keys}
     picks[version] = f"max({quoted(version)})"
     return rows.groupBy(*keys).agg(*named(**picks)).select(rows.columns)
 

@@ -31,14 +31,14 @@ def pivot_latest(
     return rows.groupBy(*index).agg(*named(**picks))
 
 
-def combine_pivots(first: DataFrame, second: DataFrame, index: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Two results of `pivot_latest` as the one that all their long rows together would have given."""
+def combine_pivots(pivots: DataFrame, index: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """A union of results of `pivot_latest` as the one that all their long rows together would have given."""
     picks = {}
     for column in columns:
         version = version_column(column)
         picks[column] = f"max_by({quoted(column)}, {quoted(version)})"
         picks[version] = f"max({quoted(version)})"
-    return first.unionByName(second).groupBy(*index).agg(*named(**picks))
+    return pivots.groupBy(*index).agg(*named(**picks))
 
 
 def stack(rows: DataFrame, keep: Sequence[str], label: str, variants: Mapping[str, Mapping[str, str]]) -> DataFrame:

@@ -11,7 +11,7 @@ from oleometer.functions.units import per_barrel_to_per_tonne
 from oleometer.operators.joins import join_annual_to_spine, join_shared, join_spine, join_within_series
 from oleometer.operators.timeseries import add_empty_months, rebase, resample_monthly, rolling_zscore
 from oleometer.plans.supply import with_biodiesel_share
-from oleometer.schemas import CURRENCIES, FUTURES, MARKET_MONTH, OIL_PRICES, VENUE_MONTH
+from oleometer.schemas import CURRENCIES, FUTURES, MARKET_MONTH, OIL_PRICES, VENUE_MONTH, VOLUMES
 from oleometer.settings import DEFAULTS, Settings
 
 # The producers' currencies and their indices. Above 100, a currency is weaker than in the base month.
@@ -23,6 +23,7 @@ SUBSTITUTION_SPREADS = {
     "cpo_vs_rapeseed_spread": "rapeseed_price",
 }
 MASTER_SUPPLY = ["industrial_consumption_1000mt", "exports_1000mt", "biodiesel_share_pct"]
+SUPPLY_DETAIL = "_supply"
 # The published columns of the master table.
 MASTER_COLUMNS = [
     *MARKET_MONTH,
@@ -96,15 +97,14 @@ def with_substitution(months: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return months.withColumns(spreads).withColumn("substitution_risk", risk)
 
 
-def commodity_prices(prices: DataFrame, closes: DataFrame, markets: DataFrame) -> DataFrame:
-    """Each market's oil prices with the month-end futures of its venue."""
-    return with_quotes(prices, closes, markets).select(*MARKET_MONTH, *OIL_PRICES, *FUTURES)
+def commodity_prices(prices: DataFrame, quotes: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each market's oil prices with the month-end futures of its venue, from `venue_months`."""
+    return join_shared(with_venue(prices, markets), quotes, VENUE_MONTH).select(*MARKET_MONTH, *OIL_PRICES, *FUTURES)
 
 
-def currency_rates(closes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each venue's monthly rates and indices from its first month to its last, empty months included."""
-    rates = with_currency_indices(venue_months(closes).drop(*FUTURES), settings)
-    return add_empty_months(rates, "month_date", by=["venue_id"])
+def currency_rates(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """From `venue_months`: each venue's rates and indices from its first month to its last, empty months included."""
+    return add_empty_months(with_currency_indices(quotes.drop(*FUTURES), settings), "month_date", by=["venue_id"])
 
 
 def monthly_supply(supply: DataFrame, prices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -125,10 +125,21 @@ def all_spreads(
     markets: DataFrame,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The master table, from the four clean tables above."""
-    aligned = with_venue(join_spine(prices, [supply, index], MARKET_MONTH), markets)
+    """The master table, from the four clean tables above. All work per market shares one shuffle.
+
+    The other supply columns ride along in the struct `SUPPLY_DETAIL`, which spares the marts a join.
+    """
+    aligned = with_venue(prices, markets)
+    for other in (supply, index):
+        aligned = join_within_series(aligned, other, "month_date", by=["market_id"])
     months = join_shared(with_price_cycle(aligned, settings), rates, VENUE_MONTH)
-    return with_substitution(with_pogo(months, settings), settings).select(MASTER_COLUMNS)
+    return master_table(with_substitution(with_pogo(months, settings), settings))
+
+
+def master_table(months: DataFrame) -> DataFrame:
+    """The stored columns of the master table, from a wide table such as `market_months`."""
+    detail = F.struct("market_year", *(volume for volume in VOLUMES if volume not in MASTER_SUPPLY))
+    return months.select(*MASTER_COLUMNS, detail.alias(SUPPLY_DETAIL))
 
 
 def market_months(

@@ -1,98 +1,144 @@
 """An event study of the blending mandates: what changed in the year after each rise, against the year before.
 
 Other causes are taken out first. Exports are measured per tonne produced, which removes the size of the
-harvest. The palm oil price is measured net of what soybean oil and gas oil explain, with sensitivities that
+harvest. They are totals of market years, so the last year wholly before a rise is compared with the first wholly
+after it. The palm oil price is measured net of what soybean oil and gas oil explain, with sensitivities that
 are fitted per market within mandate periods, so that the steps themselves cannot leak into them.
 
 All markets get each mandate on the same date. Anything else that hit them all at that time is therefore
 counted as its effect, and the standard errors show only how much the markets disagree.
 """
 
-from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oleometer.functions.columns import named, text_literal
+from oleometer.functions.columns import named
 from oleometer.functions.signals import active_mandate
-from oleometer.operators.statistics import fit_plane, summarize_columns
+from oleometer.operators.reshape import union_labelled
+from oleometer.operators.statistics import fit_plane
 from oleometer.settings import DEFAULTS, Settings
 
-# The months compared on either side of a rise, and how many of them a market needs to count.
+# The months whose prices are compared on either side of a rise, and how many of them a market needs to count.
 WINDOW_MONTHS = 12
 FEWEST_MONTHS = 6
 
+# Why an outcome may have no estimate.
+NO_ESTIMATE = {
+    "exports": "no market has a whole market year just before and just after this rise, free of other rises",
+    "cpo_price": f"no market has {FEWEST_MONTHS} months of explained prices on both sides of this rise",
+}
+NO_PROJECTION = "no earlier rise has an estimate"
 
-def mandate_effects(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """From `clean.market_months` with supply: one row per mandate and outcome, `exports` or `cpo_price`.
+
+@dataclass(frozen=True)
+class Rise:
+    """A mandate, the one before it, its start and its rise in points of blend."""
+
+    mandate: str
+    previous: str
+    start: date
+    points: int
+
+
+def mandate_effects(supply: DataFrame, months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """From annual `supply` and monthly prices with crude: one row per mandate and outcome, `exports` or `cpo_price`.
 
     `effect_pct` is the mean change over the markets, between `low_pct` and `high_pct` at 95% confidence.
     The rows with the `basis` "projected" scale the effects per point of blend up to the next mandate.
+    Where nothing can be estimated, the figures are null and `reason` says why.
     """
-    rises = {name: blend - earlier for (_, earlier), (name, blend) in pairwise(settings.blends.items())}
-    changes = _market_changes(_log_outcomes(months, settings), rises, settings)
+    *earlier, ((_, last_blend), (_, next_blend)) = pairwise(settings.blends.items())
+    rises = [Rise(name, before, settings.mandates[name], blend - old) for (before, old), (name, blend) in earlier]
+    outcomes = {
+        "exports": _export_changes(supply, rises, settings),
+        "cpo_price": _price_changes(_unexplained_prices(months, settings), rises),
+    }
 
     # The set without the mandate totals a market's rises, from which the next one is projected.
-    market, step = ["market_id", "outcome"], ["mandate", "start_month"]
-    totals = changes.groupingSets([[*market, *step], market], *market, *step).agg(
-        *named(change="sum(change)", rise="sum(rise)")
-    )
-    next_rise = rises[settings.next_mandate]
-    estimates = totals.select(
-        *named(
-            mandate=f"coalesce(mandate, {text_literal(settings.next_mandate)})",
-            outcome="outcome",
-            basis="if(mandate IS NULL, 'projected', 'observed')",
-            start_month="start_month",
-            blend_rise=f"int(if(mandate IS NULL, {next_rise}, rise))",
-            change=f"if(mandate IS NULL, try_divide(change, rise) * {next_rise}, change)",
-        )
+    market = ["market_id", "outcome"]
+    totals = union_labelled(outcomes, "outcome").groupingSets([[*market, "mandate"], market], *market, "mandate")
+    per_point = totals.agg(*named(change="try_divide(sum(change), sum(points))"))
+    measured = per_point.fillna({"mandate": settings.next_mandate}).groupBy("mandate", "outcome").agg(
+        *named(markets="count(change)", mean="avg(change)", margin="1.96d * stddev_samp(change) / sqrt(count(change))")
     )
-    margin = "1.96d * stddev_samp(change) / sqrt(count(*))"
-    effects = estimates.groupBy("mandate", "outcome", "basis", "start_month", "blend_rise").agg(
+
+    listed = [(rise.mandate, "observed", rise.start, rise.points) for rise in rises]
+    listed.append((settings.next_mandate, "projected", None, next_blend - last_blend))
+    lines = [
+        (mandate, outcome, basis, start, points, reason if start else NO_PROJECTION)
+        for mandate, basis, start, points in listed
+        for outcome, reason in NO_ESTIMATE.items()
+    ]
+    fields = "mandate string, outcome string, basis string, start_month date, blend_rise int, reason string"
+    wanted = supply.sparkSession.range(1, numPartitions=1).select(_each(lines, fields))
+    effects = wanted.join(measured, ["mandate", "outcome"], "left").select(
+        *wanted.columns[:-1],
         *named(
-            market_count="count(*)",
-            effect_pct="expm1(avg(change)) * 100",
-            low_pct=f"expm1(avg(change) - {margin}) * 100",
-            high_pct=f"expm1(avg(change) + {margin}) * 100",
-            pct_per_blend_point="expm1(try_divide(avg(change), blend_rise)) * 100",
-        )
+            market_count="coalesce(markets, 0)",
+            effect_pct="expm1(mean * blend_rise) * 100",
+            low_pct="expm1(mean * blend_rise - margin * abs(blend_rise)) * 100",
+            high_pct="expm1(mean * blend_rise + margin * abs(blend_rise)) * 100",
+            pct_per_blend_point="expm1(mean) * 100",
+            reason="if(mean IS NULL, reason, NULL)",
+        ),
     )
     return effects.orderBy("outcome", F.asc_nulls_last("start_month"))
 
 
-def _market_changes(outcomes: DataFrame, rises: Mapping[str, int], settings: Settings) -> DataFrame:
-    """Per market, mandate and outcome: the mean of the months after the mandate's start minus that of those before."""
-    steps = ", ".join(
-        f"struct({text_literal(name)}, DATE '{start}', {rises[name]})" for name, start in settings.mandates.items()
-    )
-    around = outcomes.selectExpr("*", f"inline(array({steps})) AS (mandate, start_month, rise)")
-    near = around.where(f"months_between(month_date, start_month) BETWEEN {-WINDOW_MONTHS} AND {WINDOW_MONTHS - 1}")
-    before, after = "if(month_date < start_month, {x}, NULL)", "if(month_date >= start_month, {x}, NULL)"
-    change = f"if(least(count({before}), count({after})) >= {FEWEST_MONTHS}, avg({after}) - avg({before}), NULL)"
-    by = ["market_id", "mandate", "start_month", "rise"]
-    changes = summarize_columns(near, ["exports", "cpo_price"], {"change": change}, by, label="outcome")
-    return changes.where("change IS NOT NULL")
-
-
-def _log_outcomes(months: DataFrame, settings: Settings) -> DataFrame:
-    """Per market and month, the logarithms of exports per tonne produced and of the unexplained palm oil price."""
-    is_priced = "cpo_price > 0 AND soyoil_price > 0 AND brent_crude_usd > 0"
-    logs = months.select(
+def _each(lines: list[tuple], fields: str) -> Column:
+    """A generator of constant rows."""
+    return F.inline(F.array(*(F.struct(*map(F.lit, line)) for line in lines)).cast(f"array<struct<{fields}>>"))
+
+
+def _export_changes(supply: DataFrame, rises: list[Rise], settings: Settings) -> DataFrame:
+    """Per market and rise, the change in log exports per tonne produced between two whole market years."""
+
+    def first_day(year: int) -> date:
+        return date(year, settings.market_year_start_month, 1)
+
+    def year_of(day: date) -> int:
+        return day.year - (day < first_day(day.year))
+
+    lines = []
+    for rise in rises:
+        before, after = year_of(rise.start) - 1, year_of(rise.start - timedelta(days=1)) + 1
+        if not any(first_day(before) < other.start < first_day(after + 1) for other in rises if other != rise):
+            lines.append((rise.mandate, rise.points, before, after))
+    years = supply.select("*", _each(lines, "mandate string, points int, before int, after int"))
+    share = "ln(try_divide(exports_1000mt, production_1000mt))"
+    return _changes(years, share, "market_year = before", "market_year = after", 1)
+
+
+def _price_changes(prices: DataFrame, rises: list[Rise]) -> DataFrame:
+    """Per market and rise, the change in the mean log price between the months on its two sides."""
+    lines = [(rise.mandate, rise.points, rise.previous, rise.start) for rise in rises]
+    months = prices.select("*", _each(lines, "mandate string, points int, previous string, start date"))
+    near = months.where(f"months_between(month_date, start) BETWEEN {-WINDOW_MONTHS} AND {WINDOW_MONTHS - 1}")
+    return _changes(near, "log_price", "period = previous", "period = mandate", FEWEST_MONTHS)
+
+
+def _changes(rows: DataFrame, value: str, is_before: str, is_after: str, fewest: int) -> DataFrame:
+    before, after = (f"if({side}, {value}, NULL)" for side in (is_before, is_after))
+    change = f"if(least(count({before}), count({after})) >= {fewest}, avg({after}) - avg({before}), NULL)"
+    compared = rows.where(f"{is_before} OR {is_after}").groupBy("market_id", "mandate", "points")
+    return compared.agg(*named(change=change)).where("change IS NOT NULL")
+
+
+def _unexplained_prices(months: DataFrame, settings: Settings) -> DataFrame:
+    """Per market and month: the mandate `period`, and the log palm oil price less what the other two explain."""
+    logs = months.where("cpo_price > 0 AND soyoil_price > 0 AND brent_crude_usd > 0").select(
         "market_id",
         "month_date",
         active_mandate("month_date", settings).alias("period"),
-        *named(
-            exports="ln(try_divide(exports_1000mt, production_1000mt))",
-            palm=f"if({is_priced}, ln(cpo_price), NULL)",
-            soy=f"if({is_priced}, ln(soyoil_price), NULL)",
-            crude=f"if({is_priced}, ln(brent_crude_usd), NULL)",
-        ),
+        *named(palm="ln(cpo_price)", soy="ln(soyoil_price)", crude="ln(brent_crude_usd)"),
     )
     period = Window.partitionBy("market_id", "period")
     within = logs.withColumns({price: F.col(price) - F.avg(price).over(period) for price in ("palm", "soy", "crude")})
     slopes = fit_plane(within, "palm", {"soy": "soy_slope", "crude": "crude_slope"}, by=["market_id"])
-    return logs.join(slopes, "market_id", "left").selectExpr(
-        "market_id", "month_date", "exports", "palm - soy_slope * soy - crude_slope * crude AS cpo_price"
+    return logs.join(slopes, "market_id").selectExpr(
+        "market_id", "month_date", "period", "palm - soy_slope * soy - crude_slope * crude AS log_price"
     )

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from oleometer.functions import signals
 from oleometer.functions.numbers import fixed_decimal, mean_of_columns
 from oleometer.functions.units import per_barrel_to_per_tonne, thousands_to_millions
-from oleometer.operators.joins import join_spine
-from oleometer.plans.clean import CURRENCY_INDICES, MASTER_SUPPLY, SUBSTITUTION_SPREADS
+from oleometer.plans.clean import CURRENCY_INDICES, MASTER_COLUMNS, MASTER_SUPPLY, SUBSTITUTION_SPREADS, SUPPLY_DETAIL
 from oleometer.plans.staging import staged
 from oleometer.schemas import MARKET_MONTH, OIL_PRICES, VOLUMES
 from oleometer.settings import DEFAULTS, Settings
@@ -22,9 +21,9 @@ DEMAND_SIGNALS = ["pogo_spread", "pogo_zone", "cpo_zscore", "price_cycle_positio
 PRODUCER_CURRENCIES = [*CURRENCY_INDICES, *CURRENCY_INDICES.values()]
 
 
-def mart_input(spreads: DataFrame, supply: DataFrame) -> DataFrame:
-    """The wide table that the marts project, from the stored `all_spreads` and `monthly_supply`."""
-    return join_spine(spreads, [supply.drop(*MASTER_SUPPLY)], MARKET_MONTH)
+def mart_input(spreads: DataFrame) -> DataFrame:
+    """The wide table that the marts project, from `all_spreads` as it is stored."""
+    return spreads.select(*MASTER_COLUMNS, f"{SUPPLY_DETAIL}.*")
 
 
 def policy_tracker(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

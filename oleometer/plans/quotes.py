@@ -55,12 +55,12 @@ def daily_rows(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return _tracked_closes(quotes, index, settings).select(*index, *settings.tickers)
 
 
-def daily_batch(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per venue and day, the whole row of `daily_rows` from the latest download, found in a single aggregation."""
-    wide = _tracked_closes(quotes, VENUE_DAY, settings)
+def daily_batch(quotes: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ()) -> DataFrame:
+    """Per venue, day and `by`, the whole row of `daily_rows` from the latest download, in a single aggregation."""
+    wide = _tracked_closes(quotes, [*VENUE_DAY, *by], settings)
     latest = wide.withColumn("fetch_id", F.array_max(F.array(*map(version_column, settings.tickers))))
     from_latest = {column: f"if({version_column(column)} = fetch_id, {column}, NULL)" for column in settings.tickers}
-    return latest.select(*VENUE_DAY, *named(**from_latest), "fetch_id")
+    return latest.select(*VENUE_DAY, *by, *named(**from_latest), "fetch_id")
 
 
 def restated_crude(quotes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,13 +107,16 @@ def days_by_month(quotes: DataFrame) -> DataFrame:
     return months.agg(*named(days=days))
 
 
-def with_revised_months(months: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Merge two results of `days_by_month`, the later download winning each day, and add each month's statistics."""
-    both = months.select(arrived.columns).join(arrived.withColumnRenamed("days", "arrived"), QUOTED_MONTH, "full")
-    latest = "map_zip_with(days, arrived, (day, stored, new) -> greatest(stored, new))"
-    merged = both.selectExpr(*QUOTED_MONTH, f"coalesce({latest}, days, arrived) AS days")
+def merge_months(months: DataFrame) -> DataFrame:
+    """A union of results of `month_statistics` as one, the later download winning each day."""
+    days = months.selectExpr(*QUOTED_SERIES, "explode(days) AS (quote_date, close)")
+    return month_statistics(days_by_month(days.select(*QUOTED_DAY, "close.*")))
+
+
+def month_statistics(months: DataFrame) -> DataFrame:
+    """On `days_by_month`: add the count, mean, range and last of each month's closes."""
     # Summing in sorted order makes the mean independent of the order of arrival, down to the last bit.
-    listed = merged.selectExpr(
+    listed = months.selectExpr(
         "*", "sort_array(map_values(days).close_price) AS closes", "array_max(map_keys(days)) AS last_date"
     )
     return listed.select(

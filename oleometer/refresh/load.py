@@ -6,7 +6,7 @@ loading twice, in another order or in several parts ends with the same tables.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,21 +14,27 @@ from pyspark.sql import functions as F
 
 from oleometer.plans import archives, batches, quotes
 from oleometer.refresh import extract
+from oleometer.refresh.steps import LastBuild, Step, run_step
 from oleometer.runtime import materialize, run_together
+from oleometer.settings import Settings
 from oleometer.warehouse import RAW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Load:
-    """What a load did to one raw table."""
+    """What a load has done to one raw table, and the steps that did it."""
 
     table_name: str
     rows_inserted: int = 0
     rows_replaced: int = 0
     batches_rejected: int = 0
-    error: str | None = None
+    steps: list[Step] = field(default_factory=list)
+
+    @property
+    def error(self) -> str | None:
+        return next((step.message for step in self.steps if step.error), None)
 
 
 def accepted_batch(warehouse: Warehouse, extracted: DataFrame, kind: str) -> tuple[DataFrame, int]:
@@ -42,82 +48,129 @@ def accepted_batch(warehouse: Warehouse, extracted: DataFrame, kind: str) -> tup
     return batches.combined_batch(extracted, report.findings), report.metrics["rejected"]
 
 
-def _upsert(warehouse: Warehouse, name: str, batch: DataFrame, rejected: int = 0) -> Load:
-    upserted = warehouse.raw_table(name).upsert_unique(batch, version=RAW_TABLES[name].version)
-    log.info("upserted %d rows into %s, %d of them new", upserted.rows, name, upserted.inserted)
-    return Load(name, upserted.inserted, upserted.updated, rejected)
+def price_batch(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """What some workbooks add to the raw prices. Those that cannot be used are reported."""
+    return accepted_batch(warehouse, extract.price_rows(warehouse, files), "price")[0]
 
 
-def load_prices(warehouse: Warehouse, files: DataFrame) -> Load:
-    """Upsert price workbooks, each as one batch."""
-    return _upsert(warehouse, "raw_prices", *accepted_batch(warehouse, extract.price_rows(warehouse, files), "price"))
+def _upsert(warehouse: Warehouse, load: Load, batch: DataFrame) -> None:
+    upserted = warehouse.raw_table(load.table_name).upsert_unique(batch, version=RAW_TABLES[load.table_name].version)
+    log.info("upserted %d rows into %s, %d of them new", upserted.rows, load.table_name, upserted.inserted)
+    load.rows_inserted, load.rows_replaced = upserted.inserted, upserted.updated
 
 
-def load_index(warehouse: Warehouse, files: DataFrame) -> Load:
-    """Upsert index files, each as one batch."""
-    return _upsert(warehouse, "raw_index", *accepted_batch(warehouse, extract.index_rows(warehouse, files), "index"))
+def _upsert_files(kind: str, warehouse: Warehouse, load: Load, extracted: DataFrame) -> None:
+    """Upsert price workbooks or index files, each as one batch."""
+    batch, load.batches_rejected = accepted_batch(warehouse, extracted, kind)
+    _upsert(warehouse, load, batch)
 
 
-def load_closes(warehouse: Warehouse, feed: DataFrame) -> Load:
+def _upsert_closes(warehouse: Warehouse, load: Load, feed: DataFrame) -> None:
     """Upsert quote downloads. A day's latest download replaces its whole row, nulls included."""
-    return _upsert(warehouse, "raw_closes", quotes.daily_batch(feed, warehouse.settings))
+    _upsert(warehouse, load, quotes.daily_batch(feed, warehouse.settings))
 
 
-def load_supply(warehouse: Warehouse, files: DataFrame) -> Load:
+def _upsert_supply(warehouse: Warehouse, load: Load, unpacked: DataFrame) -> None:
     """Upsert supply archives for every market of their countries and commodities, and report markets left out."""
-    unpacked, markets = extract.supply_volumes(warehouse, files), warehouse.read("markets")
-    annual = archives.annual_rows(unpacked, warehouse.settings)
+    annual, markets = archives.annual_rows(unpacked, warehouse.settings), warehouse.read("markets")
     unserved = archives.unserved_markets(annual, markets)
-    loaded, *_ = run_together(
+    run_together(
         warehouse.spark,
-        partial(_upsert, warehouse, "raw_supply", archives.market_batch(annual, markets)),
+        partial(_upsert, warehouse, load, archives.market_batch(annual, markets)),
         partial(warehouse.report, "unserved_markets", unserved, "markets for which no archive has rows"),
         partial(extract.report_archives, warehouse, unpacked),
     )
-    return loaded
 
 
-# The landed table behind each raw table, and its load.
-SOURCES: dict[str, tuple[str, Callable[[Warehouse, DataFrame], Load]]] = {
-    "raw_prices": ("price_workbooks", load_prices),
-    "raw_closes": ("quote_feed", load_closes),
-    "raw_supply": ("supply_archives", load_supply),
-    "raw_index": ("index_files", load_index),
+@dataclass(frozen=True)
+class Source:
+    """A source's name in reports and its landed table; how that is decoded, shaped into extracted rows and loaded."""
+
+    name: str
+    landed: str
+    decode: Callable[[Warehouse, DataFrame], DataFrame]
+    extracted_rows: Callable[[DataFrame, Settings], DataFrame]
+    upsert: Callable[[Warehouse, Load, DataFrame], None]
+
+
+def _kept(decoded: DataFrame, _: Settings) -> DataFrame:
+    return batches.kept_rows(decoded)
+
+
+SOURCES = {
+    "raw_prices": Source("oil_prices", "price_workbooks", extract.price_rows, _kept, partial(_upsert_files, "price")),
+    "raw_closes": Source("daily_quotes", "quote_feed", lambda _, feed: feed, quotes.daily_rows, _upsert_closes),
+    "raw_supply": Source(
+        "annual_supply", "supply_archives", extract.supply_volumes, archives.annual_rows, _upsert_supply
+    ),
+    "raw_index": Source("oil_index", "index_files", extract.index_rows, _kept, partial(_upsert_files, "index")),
 }
 
 
+class _Loader:
+    """Takes the downloads that a raw table has not seen through their two steps."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.load = Load(name)
+        self._warehouse, self._source, self._download_id = warehouse, SOURCES[name], RAW_TABLES[name].version
+        self._seen = warehouse.table("raw", f"{name}_downloads")
+        self._basis = LastBuild(warehouse, name, ["markets"] if name == "raw_supply" else [], [self._seen])
+        self._downloads = self._decoded = None
+
+    def decode(self) -> None:
+        landed, settings = self._warehouse.read(self._source.landed), self._warehouse.settings
+        if settings.warehouse_dir and settings.only_new_downloads:
+            # With its row count, a download that had landed only in part counts as new again.
+            self._downloads = materialize(landed.groupBy(self._download_id).count(), "downloads")
+            if self._basis.is_current():
+                landed = self._unseen(landed)
+        if landed is not None:
+            self._decoded = self._source.decode(self._warehouse, landed)
+
+    def _unseen(self, landed: DataFrame) -> DataFrame | None:
+        new = self._downloads.join(self._seen.read(), self._downloads.columns, "left_anti")
+        new = materialize(new.select(self._download_id), "new_downloads")
+        (first,) = new.agg(F.min(self._download_id)).first()
+        if first is None:
+            return None
+        # The lower bound lets the scan skip old files.
+        return landed.where(F.col(self._download_id) >= first).join(new, self._download_id, "left_semi")
+
+    def decode_and_count(self) -> int:
+        self.decode()
+        if self._decoded is None:
+            return 0
+        return self._source.extracted_rows(self._decoded, self._warehouse.settings).count()
+
+    def upsert(self) -> int:
+        if self._decoded is not None:
+            self._source.upsert(self._warehouse, self.load, self._decoded)
+            if self._downloads is not None:
+                self._seen.replace(self._downloads)
+                self._basis.record()
+        return self.load.rows_inserted + self.load.rows_replaced
+
+
 def load_table(warehouse: Warehouse, name: str) -> Load:
-    """Apply what has landed for one raw table: everything, or with `only_new_downloads` what is new since last time."""
-    source, load = SOURCES[name]
-    landed = warehouse.read(source)
-    if not warehouse.settings.only_new_downloads:
-        return load(warehouse, landed)
-
-    # Loading a download again is harmless, so one lower bound on the id will do, and the scan can skip by it.
-    download_id, seen = RAW_TABLES[name].version, warehouse.table("raw", f"{name}_downloads")
-    downloads = materialize(landed.groupBy(download_id).count(), "downloads")
-    if seen.exists():
-        (first_new,) = downloads.join(seen.read(), downloads.columns, "left_anti").agg(F.min(download_id)).first()
-        if first_new is None:
-            return Load(name)
-        landed = landed.where(F.col(download_id) >= first_new)
-    loaded = load(warehouse, landed)
-    seen.replace(downloads)
-    return loaded
+    """Apply what has landed for one raw table, or with `only_new_downloads` what is new since last time."""
+    loader = _Loader(warehouse, name)
+    loader.decode()
+    loader.upsert()
+    return loader.load
 
 
 def load_all(warehouse: Warehouse) -> list[Load]:
-    """Load all raw tables at the same time. A source that fails is reported and blocks no other."""
+    """Extract and load all sources at the same time. One that fails is reported and blocks no other."""
 
     def load_isolated(name: str) -> Load:
-        try:
-            return load_table(warehouse, name)
-        except Exception as error:
-            log.exception("loading %s failed, and the table is unchanged", name)
+        loader, step_name = _Loader(warehouse, name), SOURCES[name].name
+        extracted = run_step("extract", step_name, loader.decode_and_count)
+        loaded = Step("load", step_name) if extracted.error else run_step("load", step_name, loader.upsert)
+        loader.load.steps = [extracted, loaded]
+        if loader.load.error and not warehouse.has_input(name) and not warehouse.raw_table(name).exists():
+            # The transforms need every raw table, if only as an empty one.
             table = warehouse.raw_table(name)
-            if not table.exists() and not warehouse.has_input(name):
-                # The transforms need every raw table, if only as an empty one.
-                table.replace(table.read())
-            return Load(name, error=f"{type(error).__name__}: {error}".splitlines()[0])
+            table.replace(table.read())
+        return loader.load
 
     return run_together(warehouse.spark, *(partial(load_isolated, name) for name in SOURCES))

@@ -1,14 +1,16 @@
 """Publishing the reporting layer in the catalog: staging views over the clean tables, and the mart tables."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from oleometer.plans import marts
 from oleometer.plans.staging import STAGING_VIEWS, staging_expressions
-from oleometer.refresh.transform import build_clean_layer, market_months
+from oleometer.refresh.steps import LastBuild
+from oleometer.refresh.transform import CLEAN_KEYS, market_months
 from oleometer.runtime import in_background
 from oleometer.settings import Settings
 from oleometer.sinks.catalog import publish_view
@@ -52,20 +54,22 @@ def publish_mart(warehouse: Warehouse, name: str, months: DataFrame | None = Non
     return warehouse.publish("mart", name)
 
 
-def publish_reporting_layer(warehouse: Warehouse, clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Publish the written clean tables, then all staging views and marts; returns views and marts by name."""
-    spreads = clean["all_spreads"]
-    with_supply = marts.mart_input(spreads, clean["monthly_supply"])
+def publish_reporting_layer(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish the written clean tables, then all staging views and marts; returns views and marts by name.
+
+    Marts that were built from the same master table and settings are published as they are.
+    """
+    master = warehouse.table("clean", "all_spreads")
+    last_build = LastBuild(warehouse, "mart", [], [master, *(warehouse.table("mart", name) for name in MARTS)])
+    if is_current := last_build.is_current():
+        mart = partial(warehouse.publish, "mart")
+    else:
+        mart = partial(publish_mart, warehouse, months=marts.mart_input(master.read(hidden=True)))
     with in_background(warehouse.spark) as start:
         published = {view: start(publish_staging, warehouse, view) for view in STAGING_VIEWS}
-        for name, mart in MARTS.items():
-            published[name] = start(publish_mart, warehouse, name, with_supply if mart.supply else spreads)
-        for name in clean.keys() - STAGING_VIEWS.values():
+        published |= {name: start(mart, name) for name in MARTS}
+        for name in CLEAN_KEYS.keys() - STAGING_VIEWS.values():
             start(warehouse.publish, "clean", name)
+    if not is_current:
+        last_build.record()
     return {name: result.result() for name, result in published.items()}
-
-
-def rebuild(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Rebuild and publish everything that derives from the raw layer; returns views and marts by name."""
-    with in_background(warehouse.spark) as start:
-        return publish_reporting_layer(warehouse, build_clean_layer(warehouse, start))

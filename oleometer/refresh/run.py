@@ -1,27 +1,38 @@
 """The monthly run, whole or either half."""
 
 import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from oleometer.functions.columns import named
+from oleometer.functions.columns import named, quoted
 from oleometer.functions.dates import format_period
 from oleometer.operators.quality import check_row_counts, row_counts, run_checks
 from oleometer.operators.reshape import union_labelled
 from oleometer.plans.audits import SOURCE_CHECKS, mart_checks
 from oleometer.refresh.load import Load, load_all
 from oleometer.refresh.publish import MARTS, publish_reporting_layer
-from oleometer.refresh.transform import CLEAN_KEYS, build_clean_layer
+from oleometer.refresh.steps import Step, run_step
+from oleometer.refresh.transform import CLEAN_KEYS, build_clean_layer, clean_table
 from oleometer.runtime import in_background
 from oleometer.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+FAILED = "failed"
+RUN_REPORT = (
+    "run_no int, stage string, step_name string, row_count bigint, status string, run_status string,"
+    " step_seconds double, run_seconds double, error string"
+)
+
 
 class Mode(StrEnum):
     """Which halves of the run to do."""
@@ -36,49 +47,101 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class RunResult:
-    """The lines of each stage's summary, by the name of the report that also holds them."""
+    """A run's steps and time, and the lines of each summary by the name of the report that also holds them."""
 
+    steps: Sequence[Step]
+    seconds: float
     summaries: Mapping[str, list[dict[str, Any]]]
 
     @property
-    def empty_transforms(self) -> list[str]:
-        return [line["table_name"] for line in self.summaries.get("transform_summary", []) if line["status"] == "empty"]
+    def failures(self) -> list[Step]:
+        """The steps that fail the run. Extracts and loads never do, since the raw layer stays usable without them."""
+        return [step for step in self.steps if step.stage in ("transform", "publish") and step.status != "ok"]
 
     @property
     def failed(self) -> bool:
-        return bool(self.empty_transforms)
+        return bool(self.failures)
+
+    @property
+    def status(self) -> str:
+        return FAILED if self.failed else "succeeded"
+
+    def hand_over(self, read: Callable[[], DataFrame]) -> DataFrame:
+        """A table that the run wrote, carrying the verdict for `run_status`. If a step broke, raise its error."""
+        for step in self.failures:
+            if step.error:
+                raise step.error
+        rows = read()
+        return rows.withMetadata(rows.columns[0], {"run_status": self.status})
+
 
+def run_status(result: DataFrame) -> str | None:
+    """The verdict, `succeeded` or `failed`, that a job's result carries; None if the job is no refresh."""
+    return result.schema[0].metadata.get("run_status")
 
-def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL, *, marts: bool = True) -> RunResult:
-    """Bring the warehouse up to date. Without `marts`, the transform half ends with the clean layer.
 
-    Failed sources and tests are reported; only an empty transform fails the run.
+def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL, *, marts: bool = True, tests: bool = True) -> RunResult:
+    """Bring the warehouse up to date, and add the run to the report `runs`, also if it fails.
+
+    Without `marts`, the transform half ends with the clean layer. Failed sources and `tests` are only reported;
+    an empty or broken transform fails the run, and so does a reporting layer that cannot be published.
     """
-    summaries = {}
-    with in_background(warehouse.spark) as start:
+    started, steps, summaries = time.perf_counter(), [], {}
+    with in_background(warehouse.spark, raising=False) as start:
 
         def summarize(name: str, summary: Callable[..., DataFrame], *arguments: Any) -> None:
             summaries[name] = start(lambda: warehouse.summarize(name, summary(*arguments)))
 
+        def publish() -> int:
+            published = publish_reporting_layer(warehouse)
+            summarize("publish_summary", publish_summary, published)
+            if tests:
+                summarize("mart_tests", run_checks, published, mart_checks(warehouse.settings))
+            return sum(line["row_count"] for line in summaries["publish_summary"].result() if line["layer"] == "mart")
+
         if mode != Mode.TRANSFORM_ONLY:
-            summarize("load_summary", load_summary, warehouse, load_all(warehouse))
-        if mode != Mode.EXTRACT_ONLY:
-            clean = build_clean_layer(warehouse, start)
+            loads = load_all(warehouse)
+            steps += [step for load in loads for step in load.steps]
+            summarize("load_summary", load_summary, warehouse, loads)
+        transforms = [] if mode == Mode.EXTRACT_ONLY else build_clean_layer(warehouse, start)
+        steps += transforms
+        if transforms and not any(step.error for step in transforms):
+            clean = {name: clean_table(warehouse, name).read() for name in CLEAN_KEYS}
             summarize("transform_summary", transform_summary, clean)
-            on_spine = {name: clean[name] for name in ("commodity_prices", "monthly_supply", "all_spreads")}
-            summarize("row_counts", check_row_counts, on_spine, warehouse.read("raw_prices"))
-            if marts:
+            if tests:
+                on_spine = {name: clean[name] for name in ("commodity_prices", "monthly_supply", "all_spreads")}
+                summarize("row_counts", check_row_counts, on_spine, warehouse.read("raw_prices"))
+            if tests and marts:
                 summarize("source_tests", run_checks, clean, SOURCE_CHECKS)
-                published = publish_reporting_layer(warehouse, clean)
-                summarize("publish_summary", publish_summary, published)
-                summarize("mart_tests", run_checks, published, mart_checks(warehouse.settings))
+            if marts:
+                steps.append(run_step("publish", "marts", publish))
 
-    result = RunResult({name: lines.result() for name, lines in summaries.items()})
-    if result.failed:
-        log.error("the run failed, because these tables are empty: %s", ", ".join(result.empty_transforms))
+    finished = {name: lines.result() for name, lines in summaries.items() if not lines.exception()}
+    result = RunResult(steps, time.perf_counter() - started, finished)
+    _record(warehouse, result)
     return result
 
 
+def _record(warehouse: Warehouse, result: RunResult) -> None:
+    """Log a run's steps and verdict, and store them under the next run number."""
+    for step in result.steps:
+        log.info("%s %s: %s, %d rows in %.1f s", step.stage, step.name, step.status, step.row_count, step.seconds)
+    causes = "".join(f"; {step.name} is {step.status}" for step in result.failures)
+    level = logging.ERROR if result.failed else logging.INFO
+    log.log(level, "the run %s after %.1f s%s", result.status, result.seconds, causes)
+
+    runs = warehouse.table("reports", "runs")
+    run_no = runs.metrics().get("last_run", 0) + 1
+    lines = [
+        (run_no, step.stage, step.name, step.row_count, step.status, result.status)
+        + (step.seconds, result.seconds, step.message)
+        for step in result.steps
+    ]
+    schema = StructType.fromDDL(RUN_REPORT)
+    report = warehouse.spark.createDataFrame(pa.table(list(zip(*lines)), schema=to_arrow_schema(schema)), schema)
+    runs.replace((runs.read().union(report) if runs.exists() else report).coalesce(1), {"last_run": "max(run_no)"})
+
+
 def load_summary(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     """Per raw table: its rows before and after the load, what the load did, and its error if it failed."""
     lines = {
@@ -108,13 +171,22 @@ def transform_summary(clean: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def publish_summary(published: Mapping[str, DataFrame]) -> DataFrame:
-    """Per published view and mart: where it is, its size and its span."""
+    """Per published view and mart: where it is, its size and its span.
+
+    A view casts only what is read from it. Its values are counted too, so that one which does not fit fails here
+    and not in a dashboard.
+    """
+
+    def row_count(name: str, rows: DataFrame) -> str:
+        counted = ["*"] if name in MARTS else ["*", *map(quoted, rows.columns)]
+        return "array_max(array({}))".format(", ".join(f"count({column})" for column in counted))
+
     lines = {
         name: rows.agg(
             *named(
                 layer="'mart'" if name in MARTS else "'clean'",
                 kind="'table'" if name in MARTS else "'view'",
-                row_count="count(*)",
+                row_count=row_count(name, rows),
                 column_count=str(len(rows.columns)),
                 first_month="min(month_date)",
                 last_month="max(month_date)",

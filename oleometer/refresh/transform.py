@@ -5,15 +5,17 @@ base month moves a venue's whole index. The checks made here only warn.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from oleometer.plans import audits, clean
-from oleometer.runtime import Start, in_background, run_together
+from oleometer.refresh.steps import LastBuild, Step, run_step
+from oleometer.runtime import Start, in_background, materialize, run_together
 from oleometer.schemas import MARKET_MONTH, VENUE_MONTH
-from oleometer.warehouse import Warehouse
+from oleometer.sinks.table import Table
+from oleometer.warehouse import RAW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,6 +26,8 @@ CLEAN_KEYS = {
     "oil_index": MARKET_MONTH,
     "all_spreads": MARKET_MONTH,
 }
+# The steps that decide whether a run has succeeded.
+TRANSFORMS = ["commodity_prices", "currency_rates", "monthly_supply", "all_spreads"]
 
 
 def market_months(warehouse: Warehouse, *, supply: bool = True, index: bool = True) -> DataFrame:
@@ -36,25 +40,29 @@ def market_months(warehouse: Warehouse, *, supply: bool = True, index: bool = Tr
     )
 
 
-def _from_raw(warehouse: Warehouse, name: str) -> DataFrame:
-    read, settings = warehouse.read_all, warehouse.settings
+def _from_raw(warehouse: Warehouse, name: str, venue_months: Callable[[], DataFrame] | None = None) -> DataFrame:
+    read, settings = warehouse.read, warehouse.settings
+    quotes = venue_months or (lambda: clean.venue_months(read("raw_closes")))
     plans = {
-        "commodity_prices": lambda: clean.commodity_prices(*read("raw_prices", "raw_closes", "markets")),
-        "currency_rates": lambda: clean.currency_rates(*read("raw_closes"), settings),
-        "monthly_supply": lambda: clean.monthly_supply(*read("raw_supply", "raw_prices"), settings),
-        "oil_index": lambda: clean.oil_index(*read("raw_index")),
-        "all_spreads": lambda: market_months(warehouse).select(clean.MASTER_COLUMNS),
+        "commodity_prices": lambda: clean.commodity_prices(read("raw_prices"), quotes(), read("markets")),
+        "currency_rates": lambda: clean.currency_rates(quotes(), settings),
+        "monthly_supply": lambda: clean.monthly_supply(read("raw_supply"), read("raw_prices"), settings),
+        "oil_index": lambda: clean.oil_index(read("raw_index")),
+        "all_spreads": lambda: clean.master_table(market_months(warehouse)),
     }
     return plans[name]()
 
 
+def clean_table(warehouse: Warehouse, name: str) -> Table:
+    return warehouse.table("clean", name, CLEAN_KEYS[name])
+
+
 def _upsert(warehouse: Warehouse, name: str, rows: DataFrame | None = None) -> DataFrame:
-    """Upsert rows, by default those from the raw layer, and log the nulls that each measure is left with."""
+    """Upsert rows, by default those from the raw layer, and log the nulls of each measure."""
     rows = _from_raw(warehouse, name) if rows is None else rows
-    nulls = {column: f"count_if({column} IS NULL)" for column, kind in rows.dtypes if kind == "double"}
-    table = warehouse.table("clean", name, CLEAN_KEYS[name])
-    upserted = table.upsert_unique(rows, metrics=nulls)
-    log.info("upserted %d rows into %s; nulls: %s", upserted.rows, name, upserted.metrics)
+    nulls = {f"{column}_nulls": f"count_if({column} IS NULL)" for column, kind in rows.dtypes if kind == "double"}
+    table = clean_table(warehouse, name)
+    log.info("upserted into %s: %s", name, table.upsert_recomputed(rows, nulls))
     return table.read()
 
 
@@ -87,19 +95,38 @@ def build_table(warehouse: Warehouse, name: str) -> DataFrame:
     return written
 
 
-def build_clean_layer(warehouse: Warehouse, start: Start) -> dict[str, DataFrame]:
-    """Upsert all five clean tables, the master table from the other four as written, and return them by name.
+def build_clean_layer(warehouse: Warehouse, start: Start) -> list[Step]:
+    """Upsert all five clean tables, the master table from the other four as written, and say how each step went.
 
-    Their checks are left running through `start`, so that the caller can go on to the next stage.
+    The index table only feeds the master table, and counts as part of its step. Nothing is written if the raw
+    layer and the settings are as they were last time. Checks are left running through `start`.
     """
-    sources = ["commodity_prices", "currency_rates", "monthly_supply", "oil_index"]
-    written = run_together(warehouse.spark, *(partial(_upsert, warehouse, name) for name in sources))
-    for name, rows in zip(sources, written):
-        _start_checks(warehouse, name, rows, start)
-    aligned = clean.all_spreads(*written, warehouse.read("markets"), warehouse.settings)
-    master = _upsert(warehouse, "all_spreads", aligned)
-    _start_checks(warehouse, "all_spreads", master, start)
-    return {**dict(zip(sources, written)), "all_spreads": master}
+    tables = {name: clean_table(warehouse, name) for name in CLEAN_KEYS}
+    last_build = LastBuild(warehouse, "clean", [*RAW_TABLES, "markets"], list(tables.values()))
+    if last_build.is_current():
+        log.info("the clean layer is up to date")
+        return [Step("transform", name, tables[name].metrics()["row_count"]) for name in TRANSFORMS]
+
+    def transform(name: str, rows: Callable[[], DataFrame]) -> Step:
+        def work() -> int:
+            _start_checks(warehouse, name, _upsert(warehouse, name, rows()), start)
+            return tables[name].metrics()["row_count"]
+
+        return run_step("transform", name, work)
+
+    def master() -> DataFrame:
+        written = [tables[name].read() for name in TRANSFORMS[:-1]]
+        return clean.all_spreads(*written, index.result(), warehouse.read("markets"), warehouse.settings)
+
+    # A failure of the shared work is raised within the steps that wait for it.
+    with in_background(warehouse.spark, raising=False) as begin:
+        quotes = begin(lambda: materialize(clean.venue_months(warehouse.read("raw_closes")), "venue_months"))
+        index = begin(_upsert, warehouse, "oil_index")
+        begun = [begin(transform, name, partial(_from_raw, warehouse, name, quotes.result)) for name in TRANSFORMS[:-1]]
+    steps = [*(step.result() for step in begun), transform("all_spreads", master)]
+    if not any(step.error for step in steps):
+        last_build.record()
+    return steps
 
 
 def built_tables(warehouse: Warehouse, names: Collection[str]) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 """The Spark session and what jobs need from it: shared scratch space, cut lineage and concurrent actions."""
 
+import logging
 import sys
 import tempfile
 import threading
@@ -13,6 +14,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -97,10 +100,11 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def in_background(spark: SparkSession) -> Iterator[Start]:
+def in_background(spark: SparkSession, *, raising: bool = True) -> Iterator[Start]:
     """Gives a function `start(action, *arguments)` that runs Spark actions beside the caller's own.
 
-    Leaving the block waits until all have ended, and then raises the first failure, if any.
+    Leaving the block waits until all have ended, and then raises the first failure. Without `raising`, failures
+    are only logged.
     """
     started: list[Future] = []
 
@@ -110,8 +114,10 @@ def in_background(spark: SparkSession) -> Iterator[Start]:
 
     with ThreadPoolExecutor(MOST_CONCURRENT_ACTIONS) as pool:
         yield start
-    for action in started:
-        action.result()
+    for error in filter(None, (action.exception() for action in started)):
+        if raising:
+            raise error
+        log.error("an action in the background failed", exc_info=error)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

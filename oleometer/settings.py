@@ -38,9 +38,10 @@ class Settings:
     # From this size on, an upserted table is stored by year and by this many hash buckets of its series.
     partition_from_rows: int = 50_000_000
     series_buckets: int = 16
-    # Start each load at the earliest download it has not seen. Leave this off after changing settings or markets.
-    only_new_downloads: bool = False
-    # A stream works off the files it finds in about this many batches.
+    # Load only the downloads that a warehouse has not seen. After a change of settings or markets, all are loaded.
+    only_new_downloads: bool = True
+    # A stream's batch holds whole files of up to this size in all, and less if a table then takes too few batches.
+    stream_batch_bytes: int = 4 << 30
     stream_batches: int = 3
     # JDBC location and options of the SQL database. Unset, local runs use an embedded one.
     database_url: str | None = None

@@ -1,30 +1,32 @@
 """CSV exports for analysts."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from oleometer.sinks.versions import VersionedFolder
+from pyspark.sql import DataFrame
+
+from oleometer.sinks.versions import FileSystem
 from oleometer.sources.delimited import CSV_DIALECT
 
+# Marks a folder as an export. Readers skip names that start with an underscore.
+MARKER = "_EXPORT"
+
 
-def export_csv(rows: DataFrame, path: str) -> str:
-    """Replace the export at `path` by `rows`, and return the folder that holds its files and no others.
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Make `rows` the whole content of `folder`, which any CSV reader can then open.
 
     Each partition becomes a UTF-8 file with a header, named in partition order, so a sorted table gives sorted
     files. Nulls are empty fields and doubles keep every digit.
+
+    The files are written in `<folder>.history` and take the folder's place once they are whole, so a failed write
+    leaves the previous export standing. That one is then kept in the history. A folder that is no export is refused.
     """
-    export = VersionedFolder(rows.sparkSession, path)
-    previous = export.current()
-    written = export.new_subfolder(previous)
+    files = FileSystem(rows.sparkSession, folder)
+    if files.exists(folder) and not files.exists(f"{folder}/{MARKER}"):
+        raise FileExistsError(f"{folder} exists and is not an export")
+    entry = f"{folder.rstrip('/')}.history/{uuid.uuid4().hex[:16]}"
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.csv(f"{export.path}/{written}", header=True, **CSV_DIALECT, **keep_spaces)
-    export.commit(previous, written=written)
-    return f"{export.path}/{written}"
-
-
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder with the files of the latest complete export to `path`."""
-    export = VersionedFolder(spark, path)
-    note = export.current()
-    if note is None:
-        raise FileNotFoundError(f"nothing has been exported to {path}")
-    return f"{export.path}/{note['written']}"
+    rows.write.csv(f"{entry}-draft", header=True, **CSV_DIALECT, **keep_spaces)
+    files.create_text(f"{entry}-draft/{MARKER}", "")
+    if files.exists(folder):
+        files.rename(folder, f"{entry}-replaced")
+    files.rename(f"{entry}-draft", folder)

@@ -1,7 +1,7 @@
 """Keyed Parquet tables with upserts that a stopped job cannot leave half done."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 from typing import Any, TypedDict
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oleometer.operators.merge import OUTCOME, RejectedBatchError, merge, require_unique_keys
+from oleometer.functions.columns import as_column
+from oleometer.operators.merge import OUTCOME, RejectedBatchError, merge, require_columns, require_unique_keys
 from oleometer.runtime import materialize, watch
 from oleometer.sinks.versions import VersionedFolder
 
@@ -28,6 +29,8 @@ class Commit(TypedDict):
     # The expression that the rows are stored by, and the subfolder with the current rows of each of its values.
     partition_by: str | None
     folders: dict[str, str]
+    # The subfolder of each appended batch that has not been compacted yet, by the batch's name.
+    appended: dict[str, str]
     # The subfolder that this version wrote, and the metrics of the rows in it.
     written: str
     metrics: dict[str, Any]
@@ -35,11 +38,10 @@ class Commit(TypedDict):
 
 @dataclass(frozen=True)
 class Upserted:
-    """What an upsert did, and the values of the metrics it was asked to take on the rewritten rows."""
+    """What an upsert did."""
 
     inserted: int = 0
     updated: int = 0
-    metrics: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def rows(self) -> int:
@@ -54,6 +56,9 @@ class Table:
     Tiny partitions cost more than they save, so it applies only once the table has reached `partition_from_rows`.
     From then on, a change rewrites only the partitions that its batch touches, and the keys of a batch of
     up to `small_batch_rows` are broadcast.
+
+    `resolve` reduces several rows of a key to the one that counts. A table that has it can be appended to.
+    Columns whose names start with an underscore are stored, but read only on request.
     """
 
     def __init__(
@@ -63,6 +68,7 @@ class Table:
         keys: Sequence[str] = (),
         *,
         initial: DataFrame | None = None,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: str | None = None,
         partition_from_rows: int = 0,
         small_batch_rows: int = 500_000,
@@ -71,6 +77,7 @@ class Table:
         self.keys = list(keys)
         self._folder = VersionedFolder(spark, path)
         self._initial = initial
+        self._resolve = resolve
         self._partition_by = partition_by
         self._partition_from_rows = partition_from_rows
         self._small_batch_rows = small_batch_rows
@@ -83,19 +90,26 @@ class Table:
         """Whether a write has been committed."""
         return self._folder.current() is not None
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays valid, and unchanged, across later writes."""
-        return self._read(self._folder.current())
+    def revision(self) -> str | None:
+        """A name that changes with every write; None before the first."""
+        return (self._folder.current() or {}).get("written")
+
+    def metrics(self) -> dict[str, Any]:
+        """What was measured on the rows of the latest write."""
+        return (self._folder.current() or {}).get("metrics", {})
 
-    def read_near(self, batch: DataFrame) -> DataFrame:
-        """The current rows of those partitions that the batch's keys fall in."""
+    def read(self, *, hidden: bool = False) -> DataFrame:
+        """The current rows. The DataFrame stays valid, and unchanged, across later writes."""
         note = self._folder.current()
-        return self._read(note, self._touched(note, batch))
+        rows = self._read(note)
+        if _appended(note):
+            rows = self._resolved(rows, self._scan(rows.schema, _appended(note).values()))
+        return rows if hidden else rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def read_outcomes(self) -> DataFrame:
         """The current rows with the `outcome` that the latest write had for each: inserted, updated or kept."""
         note = self._folder.current()
-        rows = self._scan(StructType.fromJson(note["schema"]).add(OUTCOME, "string"), note["folders"].values())
+        rows = self._scan(self._schema(note).add(OUTCOME, "string"), note["folders"].values())
         is_fresh = F.col("_metadata.file_path").contains(f"/{note['written']}/")
         return rows.withColumn("outcome", F.coalesce(F.when(is_fresh, F.col(OUTCOME)), F.lit("kept"))).drop(OUTCOME)
 
@@ -112,20 +126,18 @@ class Table:
 
         A batch with a null key, a repeated key or an unknown column is rejected whole.
         """
-        batch = materialize(batch, "batch")
-        self._check_columns(self._folder.current(), batch)
+        batch = materialize(self._conform(self._folder.current(), batch), "batch")
         require_unique_keys(batch, self.keys)
         return self.upsert_unique(batch)
 
-    def upsert_unique(
-        self, batch: DataFrame, *, version: str | None = None, metrics: Mapping[str, str] | None = None
-    ) -> Upserted:
+    def upsert_unique(self, batch: DataFrame, *, version: str | None = None) -> Upserted:
         """Upsert a batch whose keys are unique by construction, such as the result of grouping by them.
 
         With `version`, a stored row that is newer by that column stays. A batch of keys only does nothing.
         """
+        self.compact()
         note = self._folder.current()
-        self._check_columns(note, batch)
+        batch = self._conform(note, batch)
         if len(batch.columns) == len(self.keys):
             return Upserted()
         if self._is_partitioned(note):
@@ -135,40 +147,63 @@ class Table:
         else:
             merged, touched = batch.withColumn(OUTCOME, F.lit("inserted")), None
         outcomes = {outcome: f"count_if({OUTCOME} = '{outcome}')" for outcome in ("inserted", "updated")}
-        seen = self._write(note, merged, merged.schema[:-1], touched, {**outcomes, **(metrics or {})})
-        return Upserted(seen["inserted"], seen["updated"], {name: seen[name] for name in metrics or {}})
+        seen = self._write(note, merged, merged.schema[:-1], touched, outcomes)
+        return Upserted(seen["inserted"], seen["updated"])
 
-    def fold(self, batch: DataFrame, combine: Combine) -> None:
-        """Apply a rule that an upsert cannot state: `combine(stored rows, batch)` gives the new rows.
+    def upsert_recomputed(self, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> dict[str, Any]:
+        """Upsert whole rows that cover nearly all of an unpartitioned table. Returns their count and `metrics`.
 
-        It must leave the rows of keys outside the batch as they are, and may or may not be shown them.
+        They are written as they come. The stored rows that they lack are then found from the key columns alone.
         """
         note = self._folder.current()
+        written = self._folder.new_subfolder(note)
+        seen = self._store(rows, written, metrics)
         if self._has_schema(note):
-            rows, touched = self._combine(note, batch, combine)
-        else:
-            rows, touched = combine(batch.limit(0), batch), None
-        self._write(note, rows, rows.schema, touched)
+            stored, fresh = self._read(note), self._scan(rows.schema, [written])
+            lacking = materialize(stored.select(self.keys).join(fresh, self.keys, "left_anti"), "lacking_keys")
+            if not lacking.isEmpty():
+                stored.join(lacking, self.keys, "left_semi").write.parquet(f"{self.path}/{written}", mode="append")
+        self._commit(note, rows.schema, None, {"all": written}, {}, written, seen)
+        return seen
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the groups, given by their leading keys; a group may end up empty."""
-        if self.exists():
-            self.fold(groups, lambda stored, _: stored.join(groups, groups.columns, "left_anti").unionByName(rows))
-        else:
-            self.replace(rows)
+    def append(self, name: str, batch: DataFrame) -> None:
+        """Add whole rows beside the stored ones, which are neither read nor rewritten. Readers resolve them at once.
+
+        A batch replaces an earlier one of the same name, so one that is delivered again counts once.
+        """
+        if self._initial is not None and not self.exists():
+            self.replace(self._initial)
+        note = self._folder.current()
+        batch, written = self._conform(note, batch), self._folder.new_subfolder(note)
+        added = self._store(batch, written)["row_count"]
+        layout = (self._schema(note), note["partition_by"], note["folders"]) if note else (batch.schema, None, {})
+        counts = {"appended_rows": added, "row_count": added + self.metrics().get("row_count", 0)}
+        self._commit(note, *layout, _appended(note) | {name: written}, written, counts)
+
+    def compact(self) -> None:
+        """Merge the appended batches into the stored rows, so that readers need not. Without any, do nothing."""
+        note = self._folder.current()
+        if _appended(note):
+            batches = self._scan(self._schema(note), _appended(note).values())
+            rows, touched = self._combine(note, batches, self._resolved)
+            self._write(note, rows, rows.schema, touched)
+
+    def _resolved(self, stored: DataFrame, batches: DataFrame) -> DataFrame:
+        return self._resolve(stored.unionByName(batches)).select(stored.columns)
 
     def _has_schema(self, note: Commit | None) -> bool:
         return note is not None or self._initial is not None
 
-    def _check_columns(self, note: Commit | None, batch: DataFrame) -> None:
-        missing = [key for key in self.keys if key not in batch.columns]
-        if missing:
-            raise RejectedBatchError(f"the batch lacks the key columns {missing}")
-        if self._has_schema(note):
-            known = StructType.fromJson(note["schema"]).names if note else self._initial.columns
-            unknown = [column for column in batch.columns if column not in known]
-            if unknown:
-                raise RejectedBatchError(f"the batch has the unknown columns {unknown}")
+    def _schema(self, note: Commit | None) -> StructType:
+        return StructType.fromJson(note["schema"]) if note else self._initial.schema
+
+    def _conform(self, note: Commit | None, batch: DataFrame) -> DataFrame:
+        """The batch in the stored types. A hash of a key, and so its partition, depends on the key's type."""
+        schema = self._schema(note) if self._has_schema(note) else batch.schema
+        require_columns(batch, self.keys, schema.names)
+        types = {name: schema[name].dataType.simpleString() for name in batch.columns}
+        casts = {name: as_column(name).cast(types[name]) for name, kind in batch.dtypes if kind != types[name]}
+        return batch.withColumns(casts) if casts else batch
 
     def _is_partitioned(self, note: Commit | None) -> bool:
         return bool(note and self._partition_by and note["partition_by"] == self._partition_by)
@@ -196,7 +231,7 @@ class Table:
         if note is None:
             return self._initial
         folders = [folder for name, folder in note["folders"].items() if partitions is None or name in partitions]
-        return self._scan(StructType.fromJson(note["schema"]), folders)
+        return self._scan(self._schema(note), folders)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
@@ -220,18 +255,41 @@ class Table:
         if partition_by:
             # Rebalancing gives each partition few files and splits an oversized one over several tasks.
             rows = rows.withColumn(PARTITION, F.expr(partition_by)).hint("rebalance", PARTITION)
-        # Metrics are taken in the writing stage, where Spark counts a retried task only once.
-        rows, observation = watch(rows, {"row_count": "count(*)", **(metrics or {})})
-        rows.write.parquet(f"{self.path}/{written}", partitionBy=PARTITION if partition_by else None)
+        seen = self._store(rows, written, metrics, PARTITION if partition_by else None)
 
         folders = {"all": written}
         if partition_by:
             names = self._folder.files.names_in(f"{self.path}/{written}")
             folders = {name.partition("=")[2]: f"{written}/{name}" for name in names if name.startswith(PARTITION)}
         if replaced is not None:
-            folders = {name: folder for name, folder in note["folders"].items() if name not in replaced} | folders
-        seen = observation.get
-        self._folder.commit(
-            note, schema=schema.jsonValue(), partition_by=partition_by, folders=folders, written=written, metrics=seen
-        )
+            kept = {name: folder for name, folder in note["folders"].items() if name not in replaced}
+            if unread := sorted(folders.keys() - replaced):
+                raise RuntimeError(f"rows fell into the partitions {unread} of {self.path}, which were not merged")
+            folders = kept | folders
+        self._commit(note, schema, partition_by, folders, {}, written, seen)
         return seen
+
+    def _store(
+        self, rows: DataFrame, subfolder: str, metrics: Mapping[str, str] | None = None, by: str | None = None
+    ) -> dict[str, Any]:
+        # Metrics are taken in the writing stage, where Spark counts a retried task only once.
+        rows, observation = watch(rows, {"row_count": "count(*)", **(metrics or {})})
+        rows.write.parquet(f"{self.path}/{subfolder}", partitionBy=by)
+        return observation.get
+
+    def _commit(
+        self,
+        previous: Commit | None,
+        schema: StructType,
+        partition_by: str | None,
+        folders: dict[str, str],
+        appended: dict[str, str],
+        written: str,
+        metrics: dict[str, Any],
+    ) -> None:
+        layout = {"schema": schema.jsonValue(), "partition_by": partition_by, "folders": folders, "appended": appended}
+        self._folder.commit(previous, **layout, written=written, metrics=metrics)
+
+
+def _appended(note: Commit | None) -> dict[str, str]:
+    return (note or {}).get("appended", {})

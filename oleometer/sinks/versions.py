@@ -32,6 +32,14 @@ class FileSystem:
         status = self._hadoop.getFileStatus(self._path(path))
         return [status.getLen(), status.getModificationTime()]
 
+    def total_bytes(self, path: str) -> int:
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(f"{new_path} was created by another writer")
+
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
@@ -46,14 +54,13 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
-            raise FileExistsError(f"{path} was created by another writer")
+        self.rename(draft, path)
 
 
 class VersionedFolder:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as downloads land.
 
-A revision of any age must apply, so there are no watermarks. Each batch is merged into a stored table by a
-rule that does not care about order or repetition, such as "the greatest download id wins". A batch that
-Spark delivers again after a restart therefore changes nothing.
+A revision of any age must apply, so there are no watermarks. Each batch is reduced to one row per key and appended
+to a stored table. A rule that does not care about order, such as "the greatest download id wins", resolves a key's
+rows when the table is read, and for good when a run ends.
 """

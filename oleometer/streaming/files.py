@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import DataFrame
 
 from oleometer import schemas
 from oleometer.operators.selection import null_non_finite
+from oleometer.sinks.table import Table
 from oleometer.sinks.versions import FileSystem, VersionedFolder
 from oleometer.sources.tables import table_path
 from oleometer.warehouse import Warehouse
@@ -15,20 +15,22 @@ from oleometer.warehouse import Warehouse
 # A batch is split into several files, to be read side by side, only if each gets this many rows.
 ROWS_PER_FILE = 50_000
 
+# From a batch of a stream to the rows that it adds to a table.
+Reduce = Callable[[Warehouse, DataFrame], DataFrame]
+
 
 def read_stream(warehouse: Warehouse, name: str) -> DataFrame:
-    """An input table as a stream with its declared schema, in about `stream_batches` batches.
+    """An input table as a stream with its declared schema, in batches of at most `stream_batch_bytes`.
 
     A folder is read as it is, and files that land in it later are picked up by the next run. A table kept as
     a single file is a finished backfill: it is split once, rows unchanged, because a batch is made of whole files.
     """
-    spark, batches = warehouse.spark, warehouse.settings.stream_batches
-    path, schema = table_path(warehouse.data_dir, name), schemas.ddl(name)
+    spark, settings, path = warehouse.spark, warehouse.settings, table_path(warehouse.data_dir, name)
     if not FileSystem(spark, path).is_folder(path):
         path = _split_once(warehouse, name)
-    file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    files_per_batch = math.ceil(file_count / batches) if file_count >= 2 * batches else 1
-    return null_non_finite(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    share = FileSystem(spark, path).total_bytes(path) // settings.stream_batches
+    reader = spark.readStream.option("maxBytesPerTrigger", max(min(settings.stream_batch_bytes, share), 1))
+    return null_non_finite(reader.schema(schemas.ddl(name)).parquet(path))
 
 
 def _split_once(warehouse: Warehouse, name: str) -> str:
@@ -48,15 +50,17 @@ def _split_once(warehouse: Warehouse, name: str) -> str:
     return f"{folder.path}/{note['written']}"
 
 
-def catch_up(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Warehouse, DataFrame], Any]) -> None:
-    """Call `apply` on each batch that the stream `name` has not finished yet, and return when none is left.
+def catch_up(warehouse: Warehouse, name: str, stream: DataFrame, table: Table, reduce: Reduce) -> None:
+    """Append `reduce` of each batch that the stream `name` has not finished to `table`, and compact it at the end.
 
-    Rows come with their `batch_no`. After a stop, the unfinished batch is delivered again under the same number.
+    A batch thus writes only its own rows. Rows come with their `batch_no`. After a stop, the unfinished batch is
+    delivered again under the same number, and replaces what it may have appended.
     """
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        label = f"{name}/batch-{batch_no:06d}"
         numbered = batch.selectExpr("*", f"{batch_no}L AS batch_no")
-        apply(warehouse.reporting_under(f"{name}/batch-{batch_no:06d}"), numbered)
+        table.append(label, reduce(warehouse.reporting_under(label), numbered))
 
     writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
     query = writer.trigger(availableNow=True).foreachBatch(apply_batch).start()
@@ -64,3 +68,4 @@ def catch_up(warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable
         query.awaitTermination()
     finally:
         query.stop()
+    table.compact()

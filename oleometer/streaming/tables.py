@@ -1,100 +1,115 @@
-"""The live tables, and how one batch of a stream changes each of them."""
+"""The live tables: what one batch of a stream adds to each, and how the rows of several batches become one."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oleometer.operators.deduplicate import keep_latest
-from oleometer.operators.reshape import combine_pivots, version_column
+from oleometer.operators.reshape import combine_pivots
 from oleometer.operators.selection import in_period
 from oleometer.plans import analysis, quotes, supply, trade
-from oleometer.plans.quotes import DELIVERY
 from oleometer.refresh import extract
-from oleometer.runtime import run_together
 from oleometer.schemas import MARKET_MONTH, QUOTED_DAY, QUOTED_MONTH, SUPPLY_YEAR, VOLUMES
 from oleometer.sinks.table import Table
+from oleometer.streaming.files import Reduce, catch_up, read_stream
 from oleometer.warehouse import Warehouse
 
 COMMODITY_FLOW = ["reporter_code", "partner_code", "cmd_code", "trade_year"]
 
-# The keys of each live table, and SQL for the year of a row. A market's history is read whole, so it has no year.
-LIVE_TABLES = {
-    "current_closes": (QUOTED_DAY, "year(quote_date)"),
-    "monthly_quotes": (QUOTED_MONTH, "year(month_date)"),
-    "feed_health": (DELIVERY, "year(delivery_date)"),
-    "annual_supply": (SUPPLY_YEAR, "market_year"),
-    "annual_exports": (COMMODITY_FLOW, "trade_year"),
-    "cycle_alerts": (MARKET_MONTH, "0"),
-    "cycle_alerts_prices": (MARKET_MONTH, "0"),
-}
 
+@dataclass(frozen=True)
+class LiveTable:
+    """The input that feeds a table, the table's keys and SQL for a row's year, and its two rules."""
 
-def live_table(warehouse: Warehouse, name: str) -> Table:
-    keys, year = LIVE_TABLES[name]
-    return warehouse.table("live", name, keys, year=year)
+    source: str
+    keys: Sequence[str]
+    year: str
+    reduce: Reduce
+    resolve: Callable[[DataFrame], DataFrame]
 
 
-def _usable_closes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    return in_period(batch, "quote_date", warehouse.settings.start_date).where("close_price IS NOT NULL")
+def follow(warehouse: Warehouse, name: str) -> DataFrame:
+    """Stream what is new in a live table's input into it, and return the table."""
+    live, table = LIVE_TABLES[name], live_table(warehouse, name)
+    catch_up(warehouse, name, read_stream(warehouse, live.source), table, live.reduce)
+    return table.read()
 
 
-def _latest_closes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return keep_latest(stored.unionByName(arrived), QUOTED_DAY, "fetch_id")
+def live_table(warehouse: Warehouse, name: str) -> Table:
+    """A live table. Reading it while its stream runs gives the state after the latest batch."""
+    live = LIVE_TABLES[name]
+    return warehouse.table("live", name, live.keys, year=live.year, resolve=live.resolve)
 
 
-def update_current_closes(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Keep, per venue, ticker and day, the row of the latest download."""
-    closes = _usable_closes(warehouse, batch)
-    arrived = closes.select(*QUOTED_DAY, "close_price", "traded_lots", "fetch_id", "fetched_at")
-    live_table(warehouse, "current_closes").fold(arrived, _latest_closes)
+def alerted_prices(warehouse: Warehouse) -> Table:
+    """The prices that the alert stream has seen. A market's history is read whole, so it is not stored by year."""
+    resolve = partial(keep_latest, keys=MARKET_MONTH, version="batch_no")
+    return warehouse.table("live", "alerted_prices", MARKET_MONTH, year="0", resolve=resolve)
 
 
-def update_monthly_quotes(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Keep each month's statistics. A revised close cannot be taken out of a maximum, so a month holds its days."""
-    arrived = quotes.days_by_month(_usable_closes(warehouse, batch))
-    live_table(warehouse, "monthly_quotes").fold(arrived, quotes.with_revised_months)
+def _latest_closes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    recent = in_period(batch, "quote_date", warehouse.settings.start_date)
+    return quotes.current_closes(recent.select(*QUOTED_DAY, "close_price", "traded_lots", "fetch_id", "fetched_at"))
 
 
-def update_feed_health(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Add the batch to the running totals. Each total notes its latest batch, so a repeated one is not added twice."""
+def _months_with_days(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """A revised close cannot be taken out of a maximum, so a month keeps its days."""
+    return quotes.month_statistics(quotes.days_by_month(in_period(batch, "quote_date", warehouse.settings.start_date)))
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return quotes.total_health(stored.unionByName(arrived.join(stored, [*DELIVERY, "batch_no"], "left_anti")))
 
-    live_table(warehouse, "feed_health").fold(quotes.batch_health(batch, warehouse.settings), combine)
+def _health(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    return quotes.batch_health(batch, warehouse.settings)
 
 
-def update_annual_supply(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Keep the latest estimate of each volume. Each has its own line id, so an estimate changes only its column."""
+def _latest_volumes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    return supply.latest_volumes(batch, warehouse.settings)
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        latest = combine_pivots(stored.select(arrived.columns), arrived, SUPPLY_YEAR, VOLUMES)
-        return supply.with_biodiesel_share(latest).withColumn("last_line_id", F.greatest(*map(version_column, VOLUMES)))
 
-    live_table(warehouse, "annual_supply").fold(supply.latest_volumes(batch, warehouse.settings), combine)
+def _largest_exports(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The largest record of each export flow. Responses without any are reported."""
+    records = extract.store(warehouse, "streamed_export_records", trade.export_records(batch))
+    extract.report_responses(warehouse, records)
+    dated = trade.with_trade_year(records).select(*COMMODITY_FLOW, "qty_kg", "fob_value", "response_id")
+    return trade.export_volumes(trade.largest_records(dated, COMMODITY_FLOW), warehouse.settings)
 
 
-def update_annual_exports(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Keep the largest record of each export flow, and report the responses that have none."""
+def _alerts_by_market(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """All `alerts` of each market in the batch, perhaps none, since a late month can shift every later score."""
+    prices = alerted_prices(warehouse)
+    # A batch that is delivered again only repeats prices, so it may have a new name.
+    prices.append(f"after-{prices.revision()}", batch.select(*MARKET_MONTH, "cpo_price", "batch_no"))
+    markets = batch.select("market_id", "batch_no").distinct()
+    alerts = analysis.cycle_alerts(prices.read().join(markets, "market_id", "left_semi"), warehouse.settings)
+    listed = alerts.groupBy("market_id").agg(F.collect_list(F.struct(*alerts.columns[1:])).alias("alerts"))
+    return markets.join(listed, "market_id", "left")
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        largest = trade.largest_records(stored.select(arrived.columns).unionByName(arrived), COMMODITY_FLOW)
-        return trade.export_volumes(largest, warehouse.settings)
 
-    records = extract.store(warehouse, "streamed_export_records", trade.export_records(batch))
-    dated = trade.with_trade_year(records).select(*COMMODITY_FLOW, "qty_kg", "fob_value", "response_id")
-    run_together(
-        warehouse.spark,
-        partial(live_table(warehouse, "annual_exports").fold, dated, combine),
-        partial(extract.report_responses, warehouse, records),
-    )
-
-
-def update_cycle_alerts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Replace all alerts of the markets in the batch, since a late month can shift every later score."""
-    prices = live_table(warehouse, "cycle_alerts_prices")
-    prices.upsert_unique(batch.select(*MARKET_MONTH, "cpo_price").dropDuplicates(MARKET_MONTH))
-    markets = batch.select("market_id").distinct()
-    alerts = analysis.cycle_alerts(prices.read_near(markets).join(markets, "market_id"), warehouse.settings)
-    live_table(warehouse, "cycle_alerts").replace_groups(markets, alerts)
+LIVE_TABLES = {
+    "current_closes": LiveTable("quote_feed", QUOTED_DAY, "year(quote_date)", _latest_closes, quotes.current_closes),
+    "monthly_quotes": LiveTable("quote_feed", QUOTED_MONTH, "year(month_date)", _months_with_days, quotes.merge_months),
+    "feed_health": LiveTable("quote_feed", quotes.DELIVERY, "year(delivery_date)", _health, quotes.total_health),
+    "annual_supply": LiveTable(
+        "supply_estimates",
+        SUPPLY_YEAR,
+        "market_year",
+        _latest_volumes,
+        partial(combine_pivots, index=SUPPLY_YEAR, columns=VOLUMES),
+    ),
+    "annual_exports": LiveTable(
+        "trade_responses",
+        COMMODITY_FLOW,
+        "trade_year",
+        _largest_exports,
+        partial(trade.largest_records, flow=COMMODITY_FLOW),
+    ),
+    "cycle_alerts": LiveTable(
+        "raw_prices",
+        ["market_id"],
+        "0",
+        _alerts_by_market,
+        partial(keep_latest, keys=["market_id"], version="batch_no"),
+    ),
+}

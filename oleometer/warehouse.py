@@ -6,6 +6,7 @@
     <warehouse>/mart/        reporting tables, also in the catalog
     <warehouse>/live/        tables that streams keep current
     <warehouse>/streams/     how far each stream has read
+    <warehouse>/built/       what each step last worked from, so that it can be skipped while that stays the same
     <warehouse>/exports/     CSV files
     <warehouse>/reports/     refused files, failed checks and run summaries
 """
@@ -14,7 +15,7 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oleometer import schemas
 from oleometer.functions.columns import named, quoted
+from oleometer.operators.deduplicate import keep_latest
 from oleometer.plans.supply import with_biodiesel_share
 from oleometer.runtime import shared_folder
 from oleometer.settings import DEFAULTS, Settings
@@ -43,6 +45,10 @@ class RawLayout:
     version: str
     year: str
 
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """Per key, the row of the latest download."""
+        return keep_latest(rows, self.keys, self.version)
+
 
 RAW_TABLES = {
     "raw_prices": RawLayout(schemas.MARKET_MONTH, "file_id", "year(month_date)"),
@@ -81,10 +87,25 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """An input table. A raw table comes with the loads that this warehouse has applied to it."""
-        if name in RAW_TABLES and self._may_hold_loads and (loaded := self.table("raw", name)).exists():
+        if loaded := self._loaded(name):
             return loaded.read().select(*schemas.TABLES[name])
         return read_table(self.spark, self.data_dir, name)
 
+    def revision(self, name: str) -> str | None:
+        """A name that changes whenever `read` may give other rows. An input's files are listed, but not opened."""
+        if loaded := self._loaded(name):
+            return loaded.revision()
+        if not self.has_input(name):
+            return None
+        files = self.spark.read.load(table_path(self.data_dir, name), "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+    def _loaded(self, name: str) -> Table | None:
+        if name not in RAW_TABLES or not self._may_hold_loads:
+            return None
+        table = self.table("raw", name, resolve=RAW_TABLES[name].resolve)
+        return table if table.exists() else None
+
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
@@ -101,6 +122,7 @@ class Warehouse:
         *,
         year: str | None = None,
         initial: DataFrame | None = None,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Table:
         """A table of a layer. With SQL for a row's `year`, a large one is partitioned by year and first key.
 
@@ -113,6 +135,7 @@ class Warehouse:
             f"{self.root}/{layer}/{name}",
             keys,
             initial=initial,
+            resolve=resolve,
             partition_by=year and f"{year} * {buckets}L + pmod(xxhash64({quoted(keys[0])}), {buckets})",
             partition_from_rows=self.settings.partition_from_rows,
         )
@@ -128,7 +151,7 @@ class Warehouse:
         if name == "raw_supply":
             stored = with_biodiesel_share(stored)
         initial = stored.selectExpr("*", f"bigint(NULL) AS {layout.version}")
-        return self.table("raw", name, layout.keys, year=layout.year, initial=initial)
+        return self.table("raw", name, layout.keys, year=layout.year, initial=initial, resolve=layout.resolve)
 
     def catalog_name(self, layer: str, name: str) -> str:
         """The name under which SQL finds a published table or view."""
@@ -146,7 +169,8 @@ class Warehouse:
 
     def export(self, name: str, rows: DataFrame) -> str:
         """Replace a CSV export and return the folder with its files."""
-        folder = export_csv(rows, f"{self.root}/exports/{name}")
+        folder = f"{self.root}/exports/{name}"
+        export_csv(rows, folder)
         log.info("exported %s to %s", name, folder)
         return folder
 

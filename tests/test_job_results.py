@@ -2,6 +2,7 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from oleometer import jobs, schemas
 from oleometer.jobs import feeds, layers, signals, sql, streams
 from oleometer.plans.analysis import LABELS
+from oleometer.settings import Settings
 from tests.support import brute_force
 from tests.support.awkward import write_awkward_tables
 from tests.support.brute_force import grouped
@@ -51,6 +53,16 @@ def test_exact_result(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith(("load_", "upsert_"))])
+def test_loads_give_the_same_rows_when_stored_in_partitions(spark, tmp_path, name):
+    write_awkward_tables(tmp_path)
+    in_one_piece = Settings(warehouse_dir=str(tmp_path / "whole"), only_new_downloads=False)
+    partitioned = replace(in_one_piece, warehouse_dir=str(tmp_path / "parts"), partition_from_rows=0, series_buckets=2)
+    for _ in range(2):
+        whole, parts = (JOBS[name](spark, str(tmp_path), settings) for settings in (in_one_piece, partitioned))
+        assert_rows(parts, rows_of(whole))
+
+
 def with_tables_replaced(folder, target, **replacements):
     write_tables(target, **{name: read_rows(folder, name) for name in schemas.TABLES} | replacements)
     return target
@@ -86,6 +98,30 @@ def test_revision_impact_is_the_difference_between_two_master_tables(spark, fold
     assert_rows(signals.revision_impact(spark, str(folder)), changes)
 
 
+def summary_as_of(folder, run_month, target):
+    """The summary mart's rows by market and month, had only the downloads up to a month been loaded."""
+    known = {
+        table: [row for row in read_rows(folder, table) if row[fetched_at].date().replace(day=1) <= run_month]
+        for table, fetched_at in (("price_workbooks", 2), ("quote_feed", 6))
+    }
+    then = with_tables_replaced(folder, target / "landed", **known)
+    prices, closes = brute_force.load_oil_prices(then), run_statement("load_daily_quotes", then)[1]
+    loaded = with_tables_replaced(folder, target / "loaded", raw_prices=prices, raw_closes=closes)
+    columns, rows = run_statement("mart_summary", loaded)
+    return {row[:2]: dict(zip(columns, row)) for row in rows}
+
+
+def test_replayed_runs_equal_separate_runs_on_the_downloads_of_their_time(spark, folder, tmp_path):
+    result = signals.replay_monthly_runs(spark, str(folder))
+    final, expected = summary_as_of(folder, date.max, tmp_path), []
+    for run_month in {row[2].date().replace(day=1) for row in read_rows(folder, "price_workbooks")}:
+        summary = summary_as_of(folder, run_month, tmp_path)
+        for key in dict(sorted(summary)).items():
+            shown, verdict = [summary[key][column] for column in result.columns[1:-2]], final[key]["overall_signal"]
+            expected.append((run_month, *shown, verdict, verdict != shown[-1]))
+    assert_rows(result, expected)
+
+
 def delivered_closes(folder):
     feed = read_rows(folder, "quote_feed")
     usable = (row for row in feed if row[4] is not None and math.isfinite(row[4]))

@@ -1,19 +1,23 @@
 """Models on data with a planted answer."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
 
 from oleometer.jobs import signals
+from oleometer.plans.models import risk_model_quality
 from oleometer.settings import Settings
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_rows, rows_of
 from tests.support.files import month, read_rows, write_tables
+from tests.support.frames import frame
 
 
-def test_mandate_effects_are_recovered_beneath_harvests_and_other_prices(spark, tmp_path):
-    draw, rise = np.random.default_rng(1), 45
+@pytest.mark.parametrize("rise", [45, 48, 49], ids=["October", "January", "February"])
+def test_mandate_effects_are_recovered_beneath_harvests_and_other_prices(spark, tmp_path, rise):
+    draw = np.random.default_rng(1)
     prices, closes, supply = [], [], []
     for market in range(20):
         for no in range(9, 80):
@@ -24,7 +28,8 @@ def test_mandate_effects_are_recovered_beneath_harvests_and_other_prices(spark,
             closes.append((market, month(no), None, None, None, None, crude))
         for year in range(2015, 2022):
             harvest = draw.uniform(500, 900)
-            supply.append((market, year, harvest, 1.0, harvest * 0.6 * (0.9 if year >= 2018 else 1)))
+            exposed = np.mean([(year - 2015) * 12 + 9 + step >= rise for step in range(12)])
+            supply.append((market, year, harvest, 1.0, harvest * 0.6 * (1 - 0.1 * exposed)))
     markets = [(market, None, market) for market in range(20)]
     folder = write_tables(tmp_path, markets=markets, raw_prices=prices, raw_closes=closes, raw_supply=supply)
 
@@ -38,11 +43,20 @@ def test_mandate_effects_are_recovered_beneath_harvests_and_other_prices(spark,
     assert (projected.basis, projected.blend_rise, projected.effect_pct) == ("projected", 20, pytest.approx(-19))
 
 
-def test_mandate_effects_stay_finite_on_awkward_tables_and_are_absent_without_data(spark, tmp_path):
-    assert rows_of(signals.mandate_effect_estimate(spark, write_tables(tmp_path / "empty"))) == []
-    write_awkward_tables(tmp_path)
-    effects = rows_of(signals.mandate_effect_estimate(spark, str(tmp_path)), "effect_pct")
-    assert effects and np.isfinite(effects).all()
+@pytest.mark.parametrize("write", [write_tables, write_awkward_tables])
+def test_every_mandate_has_both_outcomes_with_an_estimate_or_a_reason(spark, tmp_path, write):
+    write(tmp_path)
+    estimates = signals.mandate_effect_estimate(spark, str(tmp_path))
+    effects = rows_of(estimates, "mandate", "outcome", "effect_pct", "reason")
+    assert [row[:2] for row in effects] == list(product(["B20", "B30", "B35", "B40", "B50"], ["cpo_price", "exports"]))
+    assert all(effect is None if reason else np.isfinite(effect) for _, _, effect, reason in effects)
+    assert any(reason is None for *_, reason in effects) == (write is write_awkward_tables)
+
+
+def test_the_reported_area_is_that_of_the_unrounded_scores(spark):
+    scores = [(0.50001, False), (0.50002, True), (0.50003, False), (0.50004, True), (0.50004, False)]
+    quality = risk_model_quality(frame(spark, "probability double, next_high boolean", scores))
+    assert quality.first().area_under_roc == pytest.approx(3.5 / 6)
 
 
 def test_risk_scores_do_not_look_ahead(spark, samples, tmp_path):

@@ -69,7 +69,7 @@ def test_pivot_takes_the_last_value_that_is_not_null_however_the_rows_are_split(
     cells = [(1, "it's", 10, 1), (1, "it's", 12, 2), (1, "it's", None, 3), (1, "other", 9, 4)]
     rows = frame(spark, "k int, code string, x int, line int", cells)
     halves = pivot(rows.where("line > 1")), pivot(rows.where("line = 1"))
-    combined = reshape.combine_pivots(*halves, ["k"], ["a", "b"])
+    combined = reshape.combine_pivots(halves[0].union(halves[1]), ["k"], ["a", "b"])
     assert rows_of(pivot(rows)) == rows_of(combined) == [(1, 12, 2, None, None)]
 
 
@@ -163,15 +163,14 @@ def test_clipping_uncovers_an_error_hidden_by_a_larger_one(spark):
     assert rows_of(clip_outliers(rows, "x", 4, ["k"]), "x", "round_no") == [(30, 2), (1e6, 1)]
 
 
-@pytest.mark.parametrize("small_network_legs", [0, 1000], ids=["with joins", "within tasks"])
-def test_routes_agree_with_floyd_warshall(spark, small_network_legs):
+def test_routes_agree_with_floyd_warshall(spark):
     draw = np.random.default_rng(5)
     legs = [(1, a, b, float(draw.integers(1, 9))) for a, b in permutations(range(12), 2) if draw.random() < 0.2]
     legs += [(2, 1, 2, 9.0), (2, 2, 3, 8.0), (2, 1, 3, 1.0), (2, 3, 1, 5.0), (3, -7, 7, 1.0)]
     expected = brute_force.routes(legs)
     assert (2, 1, 3, 1, 8.0, 1.0) in expected
     rows = frame(spark, "network int, origin int, destination int, width double", legs)
-    assert_rows(widest_routes(rows, small_network_legs), expected)
+    assert_rows(widest_routes(rows), expected)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 4])

@@ -1,6 +1,7 @@
 """The monthly run: a worked month, its modes, repetition, failures and reports."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,12 +12,12 @@ from pyspark.errors import PySparkException
 from oleometer import cli, schemas
 from oleometer.jobs import ingest, layers
 from oleometer.refresh.load import load_all
-from oleometer.refresh.run import Mode, refresh
+from oleometer.refresh.run import Mode, refresh, run_status
 from oleometer.settings import Settings
 from oleometer.warehouse import RAW_TABLES, Warehouse
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_rows, rows_of
-from tests.support.files import NOON, month, price_workbook, read_rows, write_tables
+from tests.support.files import NOON, land, month, price_workbook, read_rows, write_tables
 
 MAY = date(2026, 5, 1)
 WORKED_MONTH = {
@@ -64,6 +65,15 @@ def test_a_price_too_large_for_its_decimal_fails_the_job(spark, tmp_path):
         layers.stg_prices(spark, write_tables(tmp_path, raw_prices=[(1, MAY, 1e8)])).collect()
 
 
+def test_a_value_too_large_for_a_view_alone_fails_the_publishing(spark, tmp_path):
+    folder = write_tables(tmp_path, **WORKED_MONTH | {"raw_closes": [(1, MAY, 0.25, 0.25, 1e-9)]})
+    settings = Settings(warehouse_dir=str(tmp_path / "out"), catalog_prefix="overflow_")
+    with pytest.raises(PySparkException, match="usd_inr does not fit"):
+        layers.publish_marts(spark, folder, settings)
+    report = Warehouse(spark, folder, settings).read_report("runs").where("status != 'ok'")
+    assert rows_of(report, "stage", "status", "run_status") == [("publish", "error", "failed")]
+
+
 @pytest.fixture(scope="module")
 def in_halves(spark, tmp_path_factory):
     """A warehouse after the extract half and then the transform half, and the input files as they were before."""
@@ -84,7 +94,13 @@ def test_a_full_run_after_the_two_halves_changes_no_table_and_no_input(in_halves
     derived = [warehouse.table("clean", "all_spreads"), warehouse.table("mart", "mart_summary")]
     tables = [*map(warehouse.raw_table, RAW_TABLES), *derived]
     before = [rows_of(table.read()) for table in tables]
-    result = refresh(warehouse)
+    revisions = [table.revision() for table in tables]
+    assert not refresh(warehouse).failed
+    assert [table.revision() for table in tables] == revisions
+
+    reloading = replace(warehouse.settings, only_new_downloads=False)
+    result = refresh(Warehouse(warehouse.spark, warehouse.data_dir, reloading))
+    assert not {table.revision() for table in tables} & set(revisions)
     for table, rows in zip(tables, before):
         assert_rows(table.read(), rows)
     assert [line["rows_inserted"] for line in result.summaries["load_summary"]] == [0] * 4
@@ -126,6 +142,8 @@ def test_loading_only_new_downloads_ends_with_the_same_tables(spark, in_halves,
     settings = Settings(warehouse_dir=str(tmp_path / "out"), only_new_downloads=True)
     warehouse = Warehouse(spark, str(tmp_path), settings)
 
+    land(tmp_path, "markets", tables["markets"][1:])
+
     def load(**landed_so_far):
         write_tables(tmp_path, **tables | landed_so_far)
         return [load.table_name for load in load_all(warehouse) if load.rows_inserted or load.rows_replaced]
@@ -134,7 +152,9 @@ def test_loading_only_new_downloads_ends_with_the_same_tables(spark, in_halves,
     early_workbooks = [row for row in tables["price_workbooks"] if row[0] != 12]
     assert load(price_workbooks=early_workbooks, quote_feed=tables["quote_feed"][::2]) == list(RAW_TABLES)
     assert load() == ["raw_prices", "raw_closes"]
-    assert min(rows_of(warehouse.table("extracted", "price_rows").read(), "file_id")) == (12,)
+    assert set(rows_of(warehouse.table("extracted", "price_rows").read(), "file_id")) == {(12,)}
+    land(tmp_path, "markets", tables["markets"][:1])
+    assert load() == ["raw_supply"]
     assert load() == []
     for name in RAW_TABLES:
         assert_rows(warehouse.raw_table(name).read(), rows_of(whole.raw_table(name).read()))
@@ -157,9 +177,39 @@ def test_a_failing_source_blocks_no_other_and_an_absent_raw_table_is_created(spa
     assert rows_of(warehouse.read("raw_closes")) == []
 
 
-def test_command_line_fails_a_run_with_an_empty_transform(spark, tmp_path):
-    without_index = write_tables(tmp_path, **WORKED_MONTH | {"raw_index": []})
-    assert cli.main(["refresh", "--transform-only", "--no-marts", "--data", without_index]) == 1
+def test_an_empty_transform_fails_the_run_for_every_caller(spark, tmp_path):
+    without_closes = write_tables(tmp_path, **WORKED_MONTH | {"raw_closes": []})
+    settings = Settings(warehouse_dir=str(tmp_path / "out"))
+    options = ["--data", without_closes, "--warehouse", settings.warehouse_dir]
+    assert cli.main(["refresh", "--transform-only", "--no-marts", *options]) == 1
+    assert cli.main(["run", "run_transform_only", *options]) == 1
+    assert run_status(layers.run_transform_only(spark, without_closes, settings)) == "failed"
+    report = Warehouse(spark, without_closes, settings).read_report("runs").where("status != 'ok'")
+    expected = [(run_no, "currency_rates", "empty", "failed") for run_no in (1, 2, 3)]
+    assert rows_of(report, "run_no", "step_name", "status", "run_status") == expected
+
+
+def test_a_broken_transform_stops_no_other_and_is_stored_with_the_verdict(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path, **WORKED_MONTH))
+    # A damaged table, made up for the test.
+    (tmp_path / "raw_supply.parquet").write_text("no Parquet in here")
+    assert refresh(warehouse, Mode.TRANSFORM_ONLY).failed
+    assert rows_of(warehouse.read_report("runs"), "step_name", "row_count", "status", "run_status") == [
+        ("all_spreads", 0, "error", "failed"),
+        ("commodity_prices", 2, "ok", "failed"),
+        ("currency_rates", 137, "ok", "failed"),
+        ("monthly_supply", 0, "error", "failed"),
+    ]
+
+
+def test_the_stored_report_has_the_extracted_rows_and_time_of_each_source(in_halves):
+    warehouse = in_halves[0]
+    extracts = warehouse.read_report("runs").where("run_no = 1 AND stage = 'extract'").collect()
+    assert len(extracts) == 4
+    for line in extracts:
+        job = getattr(ingest, f"extract_{line.step_name}")
+        assert line.row_count == job(warehouse.spark, warehouse.data_dir).count()
+        assert 0 < line.step_seconds < line.run_seconds and line.run_status == "succeeded"
 
 
 def test_command_line_runs_a_job_with_settings_from_a_file(spark, tmp_path, capsys):

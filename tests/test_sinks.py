@@ -2,22 +2,26 @@
 
 import csv
 from datetime import date
-from pathlib import Path
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from oleometer.operators.deduplicate import keep_latest
 from oleometer.operators.merge import RejectedBatchError
 from oleometer.operators.selection import MissingColumnsError
+from oleometer.settings import Settings
 from oleometer.sinks import catalog
 from oleometer.sinks.database import Database, embedded_database_url
-from oleometer.sinks.exports import current_export, export_csv
+from oleometer.sinks.exports import export_csv
 from oleometer.sinks.table import Table
 from oleometer.sinks.versions import VersionedFolder
 from oleometer.sources.delimited import read_csv_folder
+from oleometer.warehouse import Warehouse
 from tests.support.compare import rows_of
+from tests.support.files import month, write_tables
 from tests.support.frames import frame, plan_of
 
 STORED = [(1, "a", 10), (2, "b", 20)]
@@ -30,7 +34,8 @@ LAYOUTS = {
 
 @pytest.fixture(params=LAYOUTS)
 def table(request, spark, tmp_path):
-    created = Table(spark, str(tmp_path / "table"), ["k"], **LAYOUTS[request.param])
+    latest = partial(keep_latest, keys=["k"], version="version")
+    created = Table(spark, str(tmp_path / "table"), ["k"], resolve=latest, **LAYOUTS[request.param])
     assert created.upsert_unique(frame(spark, "k int, name string, version int", STORED)).inserted == 2
     return created
 
@@ -78,9 +83,49 @@ def test_a_stopped_write_leaves_the_table_readable_and_can_be_repeated(spark, ta
     assert rows_of(table.read()) == [(7, "x")]
 
 
-def test_a_group_can_be_replaced_by_nothing(spark, table):
-    table.replace_groups(frame(spark, "k int", [(1,)]), table.read().limit(0))
-    assert rows_of(table.read()) == STORED[1:]
+def test_appended_batches_count_at_once_and_compacting_changes_no_row(spark, table):
+    folders, ddl = table.data_folders(), "version bigint, k bigint, name string"
+    table.append("first", frame(spark, ddl, [(99, 2, "delivered again as the next line")]))
+    table.append("first", frame(spark, ddl, [(15, 1, "x"), (15, 2, "y")]))
+    table.append("second", frame(spark, ddl, [(None, 3, "z"), (None, 1, "oldest")]))
+    expected = [(1, "x", 15), (2, "b", 20), (3, "z", None)]
+    assert (rows_of(table.read()), table.data_folders()) == (expected, folders)
+    table.compact()
+    assert rows_of(table.read()) == expected and "Exchange" not in plan_of(table.read())
+
+
+def test_narrower_keys_and_empty_batches_lose_no_row_of_a_table_stored_by_hash(spark, tmp_path):
+    stored = [(market, month(no), 700.0) for market in range(12) for no in range(0, 30, 5)]
+    settings = Settings(partition_from_rows=0, series_buckets=4)
+    table = Warehouse(spark, write_tables(tmp_path, raw_prices=stored), settings).raw_table("raw_prices")
+    ddl = "market_id int, month_date date, cpo_price double"
+    for batch in [[(market, month(0), 2.0)] for market in range(4)] + [[]]:
+        upserted = table.upsert(frame(spark, ddl, batch))
+        assert (upserted.inserted, upserted.updated) == (0, len(batch))
+    expected = [(market, day, 2.0 if market < 4 and day == month(0) else price) for market, day, price in stored]
+    assert len(table.data_folders()) > 4
+    assert rows_of(table.read(), "market_id", "month_date", "cpo_price") == expected
+
+
+def test_a_partition_that_was_not_merged_is_never_replaced(spark, tmp_path):
+    def moving_keys(rows):
+        return rows.selectExpr("id + 1 AS id")
+
+    table = Table(spark, str(tmp_path), ["id"], partition_by="id % 2", resolve=moving_keys)
+    table.replace(spark.range(4))
+    folders = table.data_folders()
+    table.append("batch", spark.range(1))
+    with pytest.raises(RuntimeError, match="not merged"):
+        table.compact()
+    assert table.data_folders() == folders
+
+
+def test_recomputed_rows_replace_their_keys_and_keep_the_others(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ["k"])
+    table.upsert_recomputed(frame(spark, "k int, x int, _note int", [(1, 1, 7), (2, 2, 7)]))
+    assert table.upsert_recomputed(frame(spark, "k int, x int, _note int", [(2, None, 8), (3, 3, 8)]))["row_count"] == 2
+    assert rows_of(table.read(hidden=True)) == [(1, 1, 7), (2, None, 8), (3, 3, 8)]
+    assert table.read().columns == ["k", "x"]
 
 
 def test_a_table_is_partitioned_once_large_and_then_rewrites_only_what_is_touched(spark, tmp_path):
@@ -127,16 +172,24 @@ def test_publishing_never_displaces_a_managed_table(spark, tmp_path):
 def test_csv_round_trip_is_exact_and_a_second_export_replaces_the_first(spark, tmp_path):
     values = [(date(2015, 1, 1), 0.1 + 0.2, ' a,"b"\\ '), (None, None, None), (date(2026, 5, 1), -1e-300, "")]
     rows = frame(spark, "t date, x double, label string", values).repartition(3)
-    export_csv(rows.union(rows), str(tmp_path))
-    folder = export_csv(rows, str(tmp_path))
-    assert current_export(spark, str(tmp_path)) == folder
-    assert rows_of(read_csv_folder(spark, folder, rows.schema)) == rows_of(rows)
-    texts = (file.read_text() for file in Path(folder.removeprefix("file:")).glob("*.csv"))
+    folder = tmp_path / "export"
+    export_csv(rows.union(rows), str(folder))
+    export_csv(rows, str(folder))
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped"):
+        export_csv(rows.selectExpr("string(raise_error('stopped')) AS label"), str(folder))
+    assert rows_of(read_csv_folder(spark, str(folder), rows.schema)) == rows_of(rows)
+    assert spark.read.csv(str(folder), header=True, recursiveFileLookup=True).count() == 3
+    texts = (file.read_text() for file in folder.glob("*.csv"))
     files = [list(csv.reader(text.splitlines())) for text in texts]
     assert all(lines[0] == rows.columns for lines in files)
     assert any(["", "", ""] in lines for lines in files)
 
 
+def test_an_export_never_displaces_another_folder(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="not an export"):
+        export_csv(spark.range(1), str(tmp_path))
+
+
 def test_csv_columns_are_found_by_name_and_a_missing_one_is_named(spark, tmp_path):
     schema = StructType.fromDDL("price double, t date")
     (tmp_path / "a.csv").write_text("t,remark,price\n2015-01-01,the longer of the two files,1.5\n")
@@ -163,8 +216,21 @@ def test_database_upsert_replaces_by_key_and_reads_only_chosen_columns(spark, da
     assert chosen.rdd.getNumPartitions() == 3
 
 
-def test_database_absorbs_copies_but_refuses_conflicting_keys(spark, database):
-    database.upsert(frame(spark, "k int, x int", [(1, 1), (1, 1)]), "copied", ["k"])
+def test_database_absorbs_a_retried_task_but_refuses_conflicting_keys(spark, database):
+    assert database.upsert_unique(frame(spark, "k int, x int", [(1, 1), (1, 1)]), "copied", ["k"]) == 1
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database.upsert(frame(spark, "k int, x int", [(1, 2), (1, 3)]), "copied", ["k"])
+        database.upsert_unique(frame(spark, "k int, x int", [(1, 2), (1, 3)]), "copied", ["k"])
     assert rows_of(database.read("copied", ["k", "x"], split_by="k")) == [(1, 1)]
+
+
+def test_database_keeps_unsupplied_columns_and_rejects_bad_batches(spark, database):
+    def upsert(ddl, rows):
+        return database.upsert(frame(spark, ddl, rows), "partial", ["k"])
+
+    upsert("k int, x int, y int", [(1, 1, 1), (2, 2, 2)])
+    assert upsert("y int, k int", [(None, 2), (3, 3)]) == 2
+    assert upsert("k int", [(4,)]) == 0
+    for ddl, rows in [("k int, x int", [(5, 5)] * 2), ("k int, x int", [(None, 5)]), ("k int, z int", [(5, 5)])]:
+        with pytest.raises(RejectedBatchError):
+            upsert(ddl, rows)
+    assert rows_of(database.read("partial", ["k", "x", "y"], split_by="k")) == [(1, 1, 1), (2, 2, None), (3, None, 3)]

@@ -1,12 +1,16 @@
 """Streams end with the same tables whatever the order of arrival, and wherever they were stopped."""
 
 import random
+from dataclasses import replace
+from types import SimpleNamespace
 
+import pyarrow.dataset
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from oleometer.jobs import streams
 from oleometer.settings import Settings
+from oleometer.streaming import tables
 from oleometer.streaming.files import catch_up, read_stream
 from oleometer.warehouse import Warehouse
 from tests.support import brute_force
@@ -37,14 +41,21 @@ def settings(tmp_path):
     return Settings(warehouse_dir=str(tmp_path / "warehouse"), partition_from_rows=0, series_buckets=2)
 
 
-def stopping_after_the_writes(warehouse, name, stream, apply):
+def stopping_after_the_writes(warehouse, name, stream, table, reduce):
     """`catch_up`, stopped at the worst moment: a batch is stored, but the stream has not noted it."""
 
-    def apply_and_stop(*arguments):
-        apply(*arguments)
+    def append_and_stop(*arguments):
+        table.append(*arguments)
         raise RuntimeError("stopped by the test")
 
-    catch_up(warehouse, name, stream, apply_and_stop)
+    catch_up(warehouse, name, stream, SimpleNamespace(append=append_and_stop), reduce)
+
+
+def batch_sizes(warehouse, name):
+    sizes = []
+    counting = SimpleNamespace(append=lambda _, batch: sizes.append(batch.count()), compact=lambda: None)
+    catch_up(warehouse, "counted", read_stream(warehouse, name), counting, lambda _, batch: batch)
+    return sorted(sizes)
 
 
 @pytest.mark.parametrize("name", SOURCES)
@@ -56,7 +67,7 @@ def test_stream_resumes_after_a_stop_with_rows_in_any_order(spark, awkward, tmp_
 
     land(tmp_path, SOURCES[name], rows[21::2])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(streams, "catch_up", stopping_after_the_writes)
+        patch.setattr(tables, "catch_up", stopping_after_the_writes)
         job(spark, str(tmp_path), settings)
 
     land(tmp_path, SOURCES[name], rows[:20])
@@ -91,9 +102,35 @@ def test_a_late_month_withdraws_an_alert(spark, tmp_path, settings):
 
 def test_a_single_file_is_streamed_in_several_batches_and_must_not_change(spark, tmp_path, settings):
     prices = [(1, month(no), 700.0) for no in range(10)]
-    warehouse, sizes = Warehouse(spark, write_tables(tmp_path, raw_prices=prices), settings), []
-    catch_up(warehouse, "counted", read_stream(warehouse, "raw_prices"), lambda _, batch: sizes.append(batch.count()))
-    assert sorted(sizes) == [2, 4, 4]
+    warehouse = Warehouse(spark, write_tables(tmp_path, raw_prices=prices), settings)
+    assert batch_sizes(warehouse, "raw_prices") == [2, 4, 4]
     write_tables(tmp_path, raw_prices=prices[:1])
     with pytest.raises(ValueError, match="has changed"):
         read_stream(warehouse, "raw_prices")
+
+
+def test_a_batch_is_bounded_in_bytes(spark, tmp_path, settings):
+    for market in range(9):
+        land(tmp_path, "raw_prices", [(market, month(0), 700.0)])
+    file_bytes = (tmp_path / "raw_prices.parquet" / "000.parquet").stat().st_size
+    warehouse = Warehouse(spark, str(tmp_path), replace(settings, stream_batch_bytes=file_bytes * 5 // 2))
+    assert batch_sizes(warehouse, "raw_prices") == [1, 2, 2, 2, 2]
+
+
+@pytest.mark.parametrize("job", [streams.stream_quote_upsert, streams.stream_monthly_quotes])
+def test_a_batch_writes_only_its_own_rows_and_the_table_is_rewritten_once(spark, tmp_path, job):
+    for venue in range(4):
+        land(tmp_path, "quote_feed", [(venue, venue, "BZ=F", month(no), 70.0) for no in range(10)] * 2)
+    job(spark, str(tmp_path), Settings(warehouse_dir=str(tmp_path / "out"), stream_batch_bytes=1))
+    versions = sorted((tmp_path / "out" / "live").glob("*/v*"))
+    assert [pyarrow.dataset.dataset(version).count_rows() for version in versions] == [10, 10, 10, 10, 40]
+
+
+def test_a_streamed_refresh_without_new_files_rewrites_no_table(spark, awkward, tmp_path):
+    def versions():
+        return {path for layer in ("raw", "clean", "mart") for path in (tmp_path / layer).glob("*/v*")}
+
+    settings = Settings(warehouse_dir=str(tmp_path), catalog_prefix="streamed_")
+    first, written = rows_of(streams.stream_incremental_refresh(spark, str(awkward), settings)), versions()
+    assert rows_of(streams.stream_incremental_refresh(spark, str(awkward), settings)) == first
+    assert versions() == written
