@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oleometer.functions.columns import named, quoted
 from oleometer.runtime import materialize, ship_with_tasks

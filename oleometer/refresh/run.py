@@ -56,7 +56,7 @@ class RunResult:
     @property
     def failures(self) -> list[Step]:
         """The steps that fail the run. Extracts and loads never do, since the raw layer stays usable without them."""
-        return [step for step in self.steps if step.stage in ("transform", "publish") and step.status != "ok"]
+        return [step for step in self.steps if step.stage not in ("extract", "load") and step.status != "ok"]
 
     @property
     def failed(self) -> bool:
@@ -84,20 +84,25 @@ def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL, *, marts: bool = True,
     """Bring the warehouse up to date, and add the run to the report `runs`, also if it fails.
 
     Without `marts`, the transform half ends with the clean layer. Failed sources and `tests` are only reported;
-    an empty or broken transform fails the run, and so does a reporting layer that cannot be published.
+    an empty or broken transform fails the run, and so do marts or summaries that cannot be written.
     """
-    started, steps, summaries = time.perf_counter(), [], {}
+    started, steps, summaries, reporting = time.perf_counter(), [], {}, []
+
+    def store(name: str, summary: Callable[..., DataFrame], *arguments: Any) -> int:
+        summaries[name] = warehouse.summarize(name, summary(*arguments))
+        return len(summaries[name])
+
     with in_background(warehouse.spark, raising=False) as start:
 
-        def summarize(name: str, summary: Callable[..., DataFrame], *arguments: Any) -> None:
-            summaries[name] = start(lambda: warehouse.summarize(name, summary(*arguments)))
+        def summarize(name: str, *recipe: Any) -> None:
+            reporting.append(start(run_step, "report", name, partial(store, name, *recipe)))
 
         def publish() -> int:
             published = publish_reporting_layer(warehouse)
-            summarize("publish_summary", publish_summary, published)
             if tests:
                 summarize("mart_tests", run_checks, published, mart_checks(warehouse.settings))
-            return sum(line["row_count"] for line in summaries["publish_summary"].result() if line["layer"] == "mart")
+            store("publish_summary", publish_summary, published)
+            return sum(line["row_count"] for line in summaries["publish_summary"] if line["layer"] == "mart")
 
         if mode != Mode.TRANSFORM_ONLY:
             loads = load_all(warehouse)
@@ -116,8 +121,8 @@ def refresh(warehouse: Warehouse, mode: Mode = Mode.FULL, *, marts: bool = True,
             if marts:
                 steps.append(run_step("publish", "marts", publish))
 
-    finished = {name: lines.result() for name, lines in summaries.items() if not lines.exception()}
-    result = RunResult(steps, time.perf_counter() - started, finished)
+    steps += [report.result() for report in reporting if report.result().error]
+    result = RunResult(steps, time.perf_counter() - started, summaries)
     _record(warehouse, result)
     return result
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from oleometer.functions.columns import as_column
-from oleometer.operators.merge import OUTCOME, RejectedBatchError, merge, require_columns, require_unique_keys
+from oleometer.operators.merge import OUTCOME, merge, require_columns, require_unique_keys
 from oleometer.runtime import materialize, watch
 from oleometer.sinks.versions import VersionedFolder
 
