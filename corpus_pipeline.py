@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter by quality and language, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Models are learned
-from a stage's own input. All stages but the last return the documents' columns unchanged.
+from a stage's own input. All stages but the last return the documents' columns unchanged, extra ones included,
+and an empty table passes through empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
