@@ -12,7 +12,7 @@ corpus each improve a copy, and the copies are averaged after every phase.
 import copy
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +47,7 @@ class Training:
     network_words: int = 4094
     least_count: int = 5
     history: int = 3
-    dimensions: int = 15
+    dimensions: int = 16
     epochs: int = 1
     phases: int = 4
     shard_tokens: int = 1 << 20
@@ -84,10 +84,11 @@ class Head:
         return pc.index_in(words.distinct, self.words).fill_null(len(self.words)).to_numpy()[words.codes]
 
     def examples(self, ranks: np.ndarray, offsets: np.ndarray, history: int) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts, as one row per position, and the ids of the texts' tokens, end marks included."""
+        """The rows of preceding ids, and the ids, of the texts' tokens, end marks included."""
         tokens = np.insert(np.where(ranks < self.n_embedded, ranks + RARE + 1, RARE), offsets[1:], END)
         place = ranges(0, np.diff(offsets) + 1)
-        return np.stack([np.where(place > back, np.roll(tokens, back + 1), END) for back in range(history)]), tokens
+        before = [np.where(place > back, np.roll(tokens, back + 1), END) for back in range(history)]
+        return np.column_stack(before), tokens
 
 
 @dataclass(frozen=True)
@@ -117,8 +118,9 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     head = Head(top["word"].combine_chunks(), top_counts, n_embedded, n_texts, n_tokens, n_distinct)
 
     network = LogBilinear(head.unigrams(), training.history, training.dimensions, training.seed)
+    embedded = replace(head, words=head.words.take(np.arange(n_embedded)), counts=top_counts[:n_embedded])
     for phase in range(training.epochs * training.phases if n_texts else 0):
-        network.weights = _mixed_weights(docs, head, network, training, phase)
+        network.weights = _mixed_weights(docs, embedded, network, training, phase)
     return LanguageModel(counts, head, network)
 
 
@@ -187,9 +189,9 @@ def _mixed_weights(docs: DataFrame, head: Head, network: LogBilinear, training:
     shards = math.ceil(head.n_tokens / training.phases / training.shard_tokens)
     drawn = docs.select("text", F.xxhash64("doc_id", "text", F.lit(epoch), F.lit(training.seed)).alias("draw"))
     own = drawn.where(f"pmod(draw, {training.phases}) = {turn}")
-    sharded = own.withColumn("shard", F.expr(f"pmod(draw div {training.phases}, {shards})"))
-    # The work per byte is high, so the number of tasks must not be left to the shuffle's size.
-    shuffled = sharded.repartition(2 * shards, "shard").sortWithinPartitions("shard", "draw")
+    sharded = own.withColumn("shard", F.expr(f"int(pmod(draw div {training.phases}, {shards}))"))
+    # The work per byte is high, so each shard gets a task of its own.
+    shuffled = sharded.repartitionById(shards, "shard").sortWithinPartitions("shard", "draw")
 
     def train_copy(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([training.seed, phase, key[0].as_py()])
@@ -219,7 +221,7 @@ def _descend(
         words = Words.split(batch["text"])
         contexts, tokens = head.examples(head.ranks(words), words.offsets, network.history)
         for step in np.array_split(random.permutation(len(tokens)), math.ceil(len(tokens) / training.step_tokens)):
-            gradient = network.gradient(contexts[:, step], tokens[step], random)
+            gradient = network.gradient(contexts.take(step, axis=0), tokens.take(step), random)
             squares += gradient * gradient
             network.weights -= rate * gradient / np.sqrt(squares)
         seen += len(tokens)

@@ -1,9 +1,9 @@
 """A log-bilinear network over token ids, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
-The embeddings of the preceding tokens, weighted by position, add up to a predicted vector. A token's score is that
-vector's product with the token's output embedding, on top of its unigram log-probability. The output is factored:
-first a class of tokens is chosen, then a token of that class (Baltescu and Blunsom, 2015). Normalising exactly
-thus takes two products of about the square root of the vocabulary.
+The embeddings of the preceding tokens, each times its position's matrix, add up to a predicted vector. A token's score
+is that vector's product with the token's output embedding, on top of its unigram log-probability. The output is
+factored: first a class of tokens is chosen, then a token of that class (Baltescu and Blunsom, 2015). Normalising
+exactly thus takes two products of about the square root of the vocabulary.
 """
 
 import math
@@ -15,7 +15,8 @@ from oleometer.llm.arrays import offsets_of, ranges
 NOISE_SAMPLES = 10
 # So many choices within one class share their noise samples, which turns the noise's scores into a matrix product.
 CHOICES_PER_DRAW = 16
-_TOKENS_PER_PRODUCT = 8192
+# So many tokens' scores fit the processor's cache.
+_TOKENS_PER_PRODUCT = 2048
 
 
 class LogBilinear:
@@ -33,23 +34,23 @@ class LogBilinear:
         # Group g has the stretch from g to g + 1, so that one binary search draws noise for all groups.
         self._noise_ladder = (np.minimum(self._noise.cumsum(axis=1), 1) + np.arange(len(groups))[:, None]).ravel()
 
-        self.weights = np.zeros((len(unigrams) + history) * dimensions + groups.size * (dimensions + 1), np.float32)
+        # The last coordinate of a predicted vector is always 1, which makes that of an output embedding a bias.
+        self.weights = np.zeros((len(unigrams) + history * dimensions + groups.size) * dimensions, np.float32)
         inputs, by_position, _ = self._unpack(self.weights)
         inputs[:] = np.random.default_rng(seed).normal(0, 0.1, inputs.shape)
-        by_position[:] = 1
+        by_position[:] = np.tile(np.eye(dimensions), (history, 1))
 
-    def _unpack(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the input embeddings, the position weights, and the output embeddings with their biases."""
-        size = self._dimensions
-        inputs, by_position, outputs = np.split(flat, [self._n_tokens * size, (self._n_tokens + self.history) * size])
-        return inputs.reshape(-1, size), by_position.reshape(-1, 1, size), outputs.reshape(-1, size + 1)
+    def _unpack(self, flat: np.ndarray) -> list[np.ndarray]:
+        """Views of the input embeddings, the positions' matrices on top of each other, and the output embeddings."""
+        ends = [self._n_tokens, self._n_tokens + self.history * self._dimensions]
+        return np.split(flat.reshape(-1, self._dimensions), ends)
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embeddings of contexts, given as one row per position, and the predicted vectors with a 1 appended."""
+        """Per row of preceding tokens: their embeddings side by side, and the predicted vector."""
         inputs, by_position, _ = self._unpack(self.weights)
-        embedded = inputs.take(contexts, axis=0)
-        predicted = np.ones((contexts.shape[1], self._dimensions + 1), np.float32)
-        predicted[:, :-1] = (embedded * by_position).sum(axis=0)
+        embedded = inputs.take(contexts, axis=0).reshape(len(contexts), -1)
+        predicted = embedded @ by_position
+        predicted[:, -1] = 1
         return embedded, predicted
 
     def _choices(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,7 +62,8 @@ class LogBilinear:
     def log_probs(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The normalised natural log-probability of each token after its context."""
         outputs = self._unpack(self.weights)[2].reshape(*self._noise.shape, -1)
-        _, predicted = self._predict(contexts)
+        parts = np.array_split(contexts, math.ceil(len(tokens) / _TOKENS_PER_PRODUCT))
+        predicted = np.concatenate([self._predict(part)[1] for part in parts])
         chosen, order, sizes = self._choices(tokens)
         result = np.empty(len(chosen))
         for group, members in enumerate(np.split(order, np.cumsum(sizes)[:-1])):
@@ -88,19 +90,20 @@ class LogBilinear:
         draws = -(-sizes // CHOICES_PER_DRAW)
         slots = np.empty_like(order)
         slots[order] = ranges(offsets_of(draws)[:-1] * CHOICES_PER_DRAW, sizes)
-        by_draw = np.zeros((draws.sum(), CHOICES_PER_DRAW, outputs.shape[1]), np.float32)
-        by_draw.reshape(-1, outputs.shape[1])[slots] = predicted
+        by_draw = np.zeros((draws.sum(), CHOICES_PER_DRAW, self._dimensions), np.float32)
+        by_draw.reshape(-1, self._dimensions)[slots] = predicted
         groups = np.repeat(np.arange(len(draws)), draws)[:, None]
         noise = np.searchsorted(self._noise_ladder[:-1], groups + random.random((len(groups), NOISE_SAMPLES)), "right")
         noise_outputs = outputs.take(noise, axis=0)
         noise_errors = _is_real(by_draw @ noise_outputs.mT)
 
-        by_choice = true_errors * true_outputs + (noise_errors @ noise_outputs).reshape(-1, outputs.shape[1])[slots]
-        by_token = by_choice[: len(tokens), :-1] + by_choice[len(tokens) :, :-1]
+        by_noise = (noise_errors @ noise_outputs).reshape(-1, self._dimensions).take(slots, axis=0)
+        by_token = np.add(*np.split(true_errors * true_outputs + by_noise, 2))
+        by_token[:, -1] = 0
         gradient = np.zeros_like(self.weights)
         of_inputs, of_positions, of_outputs = self._unpack(gradient)
-        _add_rows(of_inputs, contexts, by_token * by_position)
-        of_positions[:, 0] = np.einsum("pij,ij->pj", embedded, by_token)
+        _add_rows(of_inputs, contexts, by_token @ by_position.T)
+        of_positions[:] = embedded.T @ by_token
         _add_rows(of_outputs, chosen, true_errors * predicted)
         _add_rows(of_outputs, noise, noise_errors.mT @ by_draw)
         return gradient
@@ -113,5 +116,6 @@ def _is_real(scores: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add vectors to rows that may repeat. NumPy does this fast only along a single axis."""
-    cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
+    # It is also fast only with its own dtype object, which arrays that have been pickled do not have.
+    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), values.ravel().view(np.float32))

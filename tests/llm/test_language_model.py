@@ -20,7 +20,7 @@ def test_probabilities_add_up_to_one_and_start_as_the_unigrams(size):
     draw = np.random.default_rng(size)
     unigrams = draw.dirichlet(np.ones(size))
     network = LogBilinear(unigrams, history=2, dimensions=5, seed=0)
-    contexts, tokens = np.repeat([[1], [0]], size, axis=1), np.arange(size)
+    contexts, tokens = np.tile([1, 0], (size, 1)), np.arange(size)
     assert np.exp(network.log_probs(contexts, tokens)) == pytest.approx(unigrams, rel=1e-5)
     network.weights = draw.normal(size=len(network.weights)).astype(np.float32)
     assert np.exp(network.log_probs(contexts, tokens)).sum() == pytest.approx(1, rel=1e-5)
@@ -33,9 +33,9 @@ def test_noise_contrastive_descent_recovers_a_planted_chain():
     for _ in range(500):
         before = draw.integers(size, size=500)
         after = np.where(draw.random(500) < 0.7, (before + 1) % size, draw.integers(size, size=500))
-        network.weights -= 0.001 * network.gradient(before[None], after, draw)
+        network.weights -= 0.001 * network.gradient(before[:, None], after, draw)
     before, after = np.divmod(np.arange(size * size), size)
-    assert np.exp(network.log_probs(before[None], after)) == pytest.approx(chain.ravel(), abs=0.05)
+    assert np.exp(network.log_probs(before[:, None], after)) == pytest.approx(chain.ravel(), abs=0.05)
 
 
 def test_counts_and_base_scores_match_brute_force(spark, folder, sample):
