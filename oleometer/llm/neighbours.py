@@ -1,8 +1,8 @@
 """Largest inner products by query-aware locality-sensitive hashing with collision counting (Huang et al., 2015).
 
-Each random projection of the vectors is kept as a sorted array. A vector collides with a query in a projection if
-it lies in a window centred on the query. Widening the windows searches a larger radius without another index
-(virtual rehashing), and a vector is verified once it has collided often enough.
+Each random projection of the vectors is a sorted array, cut into pages. A vector collides with a query in a
+projection if its page is within a window centred on the query. Widening the windows searches a larger radius without
+another index (virtual rehashing), and a vector is verified once it has collided often enough.
 
 The vectors are cut into shards and the queries into blocks, and one task searches one shard for one block. So
 every vector is indexed, and no task's memory grows with the table.
@@ -23,6 +23,8 @@ from oleometer.runtime import materialize, ship_with_tasks
 HALF_WINDOW = 1.36
 # Distances lie between 0 and 2, and the radius doubles from this value.
 FIRST_RADIUS = 1 / 8
+# A page number takes one byte, so that the processor tests dozens of them against a window at once.
+PAGES = 256
 # Beyond this, a task searches several pairs of a shard and a block, one after another.
 MOST_TASKS = 100_000
 
@@ -101,32 +103,32 @@ class CollisionIndex:
         lifted = np.column_stack((self._shrunk, np.sqrt(np.maximum(1 - (self._shrunk**2).sum(axis=1), 0))))
         self._directions = np.random.default_rng(search.seed).standard_normal((search.projections, lifted.shape[1]))
         projected = self._directions @ lifted.T
-        # Each projection is shifted to a stretch of its own, so that one binary search serves them all.
-        spacing = 2 * (np.linalg.norm(self._directions, axis=1).max() + 2 * HALF_WINDOW)
-        self._shifts = spacing * np.arange(search.projections)
         order = projected.argsort(axis=1)
-        self._keys = (np.take_along_axis(projected, order, axis=1) + self._shifts[:, None]).ravel()
-        self._rows = order.ravel().astype(np.min_scalar_type(len(ids)))
+        page_rows = math.ceil(len(ids) / PAGES)
+        self._pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(ids)) // page_rows, axis=1)
+        self._page_breaks = np.take_along_axis(projected, order[:, page_rows::page_rows], axis=1)
+
+    def collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """In how many projections each vector is within the window of this radius around the query's value."""
+        first = (self._page_breaks < centres - HALF_WINDOW * radius).sum(axis=1, dtype=np.uint8, keepdims=True)
+        last = (self._page_breaks <= centres + HALF_WINDOW * radius).sum(axis=1, dtype=np.uint8, keepdims=True)
+        # A page before the first wraps around to beyond the last.
+        inside = self._pages - first <= last - first
+        return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
 
     def nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best vectors, and how many vectors were verified to find them."""
         direction = _shrink(query[None])[0]
-        centres = self._directions[:, :-1] @ direction + self._shifts
-        lows = highs = np.searchsorted(self._keys, centres).tolist()
-        collisions, waiting = np.zeros(len(self._ids), np.int64), self._ids != query_id
+        centres, waiting = self._directions[:, :-1] @ direction[:, None], self._ids != query_id
         best, scores, verified, radius = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_RADIUS
         while True:
-            new_lows = np.searchsorted(self._keys, centres - HALF_WINDOW * radius).tolist()
-            new_highs = np.searchsorted(self._keys, centres + HALF_WINDOW * radius).tolist()
-            entered = [self._rows[start:end] for start, end in zip(new_lows + highs, lows + new_highs)]
-            collisions += np.bincount(np.concatenate(entered), minlength=len(collisions))
-            lows, highs = new_lows, new_highs
-
             # The largest radius holds the whole sphere.
-            due = np.flatnonzero(waiting & ((collisions >= self._needed) | (radius >= 2)))
+            due = np.flatnonzero(waiting & (radius >= 2 or self.collisions(centres, radius) >= self._needed))
             waiting[due], verified = False, verified + len(due)
-            exact = np.einsum("ij,j->i", self._vectors[due], query)
-            best, scores = self._top(np.append(best, due), np.append(scores, exact))
+            exact = np.einsum("ij,j->i", self._vectors.take(due, axis=0), query)
+            rivals = exact >= (scores[-1] if len(best) == self._search.k else -math.inf)
+            best, scores = self._top(np.append(best, due[rivals]), np.append(scores, exact[rivals]))
             is_full = len(best) == self._search.k
             farthest = math.sqrt(max(2 - 2 * self._shrunk[best[-1]] @ direction, 0)) if is_full else 2
             if radius >= min(farthest, 2):
