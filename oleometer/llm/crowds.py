@@ -98,14 +98,16 @@ def _tiles(members: DataFrame) -> DataFrame:
 def _overlaps(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The sets' sizes, and the matrix of how many shingles two different sets share."""
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    _, shingles, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    is_shared = (counts > 1)[shingles]
-    rows, columns = np.repeat(np.arange(len(sets)), sizes)[is_shared], (np.cumsum(counts > 1) - 1)[shingles[is_shared]]
+    shingles = sets.flatten().to_numpy()
+    order = np.argsort(shingles)
+    repeats = np.append(False, np.diff(shingles[order]) == 0)
+    is_shared = repeats | np.roll(repeats, -1)
+    rows, columns = np.repeat(np.arange(len(sets)), sizes)[order[is_shared]], np.cumsum(~repeats[is_shared]) - 1
+    cuts = np.flatnonzero(np.diff(columns // _COLUMNS_PER_PRODUCT)) + 1
     overlaps = np.zeros((len(sets), len(sets)), np.int64)
-    for start in range(0, columns.max(initial=-1) + 1, _COLUMNS_PER_PRODUCT):
-        part = (columns >= start) & (columns < start + _COLUMNS_PER_PRODUCT)
+    for own_rows, own_columns in zip(np.split(rows, cuts), np.split(columns, cuts)):
         holds = np.zeros((len(sets), _COLUMNS_PER_PRODUCT), np.float32)
-        holds[rows[part], columns[part] - start] = 1
+        holds[own_rows, own_columns % _COLUMNS_PER_PRODUCT] = 1
         overlaps += (holds @ holds.T).astype(np.int64)
     return sizes, overlaps
 

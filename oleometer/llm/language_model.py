@@ -33,6 +33,8 @@ END, RARE = 0, 1
 _WEIGHTS_PER_PIECE = 4096
 # The head is chosen among at most so many times its size of the commonest words.
 _HEAD_CANDIDATES = 32
+# Longer words stay out of the head, which bounds its size in bytes. They are joined like any rare word.
+_HEAD_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     counts = materialize(counts, "word_counts").where("word != ''")
     n_texts, n_tokens, n_distinct = (observation.get[name] or 0 for name in totals)
 
-    frequent = counts.where(F.col("count") >= n_tokens / (_HEAD_CANDIDATES * training.head_words))
+    is_frequent = F.col("count") >= n_tokens / (_HEAD_CANDIDATES * training.head_words)
+    frequent = counts.where(is_frequent & (F.octet_length("word") <= _HEAD_WORD_BYTES))
     top = frequent.orderBy(F.desc("count"), "word").limit(max(training.head_words, training.network_words)).toArrow()
     top_counts = top["count"].to_numpy()
     n_embedded = min(training.network_words, int((top_counts >= training.least_count).sum()))

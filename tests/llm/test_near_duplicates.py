@@ -29,6 +29,7 @@ def test_crowded_buckets_chains_and_pairs_on_the_threshold_lose_no_link(spark, t
         *(f"{numbered('passage', 0, 100)} {prose(n, draw.randint(4, 40))}" for n in range(100)),
         *(numbered("chain", 8 * n, 8 * n + 120) for n in range(30)),
         *(numbered(f"pair{n}", 0, words) for n in range(40) for words in (104, 88 + n % 2)),
+        *(numbered("long", 300 * n, 300 * n + 5000) for n in range(6)),
     ]
     draw.shuffle(texts)
     monkeypatch.setattr(crowds, "BLOCK_SETS", 40)
