@@ -1,9 +1,10 @@
 """Adding downloaded files to the data folder. This is the only step that writes there."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oleometer.functions.columns import named
-from oleometer.runtime import watch
+from oleometer.runtime import materialize, watch
 from oleometer.sinks.table import Table
 from oleometer.sinks.versions import FileSystem
 from oleometer.sources.downloads import DOWNLOAD, id_column, list_downloads, number_downloads, read_downloads
@@ -25,7 +26,12 @@ def land(spark: SparkSession, folder: str, data_dir: str, table: str) -> int:
     waiting = register.read()
     if FileSystem(spark, path).exists(path):
         landed = read_table(spark, data_dir, table).selectExpr(f"{id_column(table)} AS download_id")
-        waiting = waiting.join(landed.distinct(), "download_id", "left_anti")
+        waiting = materialize(waiting.join(landed.distinct(), "download_id", "left_anti"), "waiting_downloads")
+        (oldest,) = waiting.agg(F.min("modified_ms")).first()
+        if oldest is None:
+            return 0
+        # The bound lets the scan pass over older files without opening them.
+        files = files.where(F.col("modificationTime") >= F.timestamp_millis(F.lit(oldest)))
     rows, observation = watch(read_downloads(files, waiting, table), {"row_count": "count(*)"})
     rows.write.mode("append").parquet(path)
     return observation.get["row_count"]

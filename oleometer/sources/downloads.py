@@ -37,7 +37,7 @@ def id_column(table: str) -> str:
 def list_downloads(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The files for a landed table at any depth of `folder`. Their content is read only if it is used."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{FILE_TYPES[table]}")
-    return files.selectExpr("path", "unix_millis(modificationTime) AS modified_ms", "content")
+    return files.selectExpr("path", "modificationTime", "unix_millis(modificationTime) AS modified_ms", "content")
 
 
 def number_downloads(files: DataFrame, numbered: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """File formats in the detail that the sample tables do not reach, and landing files from folders."""
 
 import csv
+import hashlib
 import io
 import os
 from datetime import UTC, date
@@ -10,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from oleometer import cli
 from oleometer.jobs import layers
-from oleometer.refresh.land import land
+from oleometer.refresh.land import land, landed_files
 from oleometer.sources.archives import read_zipped_csv
 from oleometer.sources.delimited import read_csv_lines
 from oleometer.sources.responses import read_json_records
@@ -112,6 +113,15 @@ def test_landing_again_adds_only_new_files(spark, tmp_path):
     assert len({row[0] for row in rows}) == 3
 
 
+def test_files_land_unchanged_and_equal_ones_stay_apart(spark, tmp_path):
+    content = "\ufeffDate,Oils \r\n".encode()
+    for market in (3, 4):
+        download(tmp_path / "in", f"market_id={market}/index.csv", content)
+    land(spark, str(tmp_path / "in"), str(tmp_path), "index_files")
+    expected = [("index.csv", market, len(content), hashlib.sha256(content).hexdigest()) for market in (3, 4)]
+    assert rows_of(landed_files(spark, str(tmp_path), "index_files")) == expected
+
+
 def test_quote_files_become_typed_rows_and_a_path_must_name_its_venue(spark, tmp_path):
     download(tmp_path / "in", "venue_id=5/quotes.csv", "date,ticker,close,lots\r\n2015-01-02,ZS=F,1000.5,12\r\n")
     land(spark, str(tmp_path / "in"), str(tmp_path), "quote_feed")
