@@ -77,7 +77,7 @@ def _upsert_supply(warehouse: Warehouse, load: Load, unpacked: DataFrame) -> Non
     run_together(
         warehouse.spark,
         partial(_upsert, warehouse, load, archives.market_batch(annual, markets)),
-        partial(warehouse.report, "unserved_markets", unserved, "markets for which no archive has rows"),
+        partial(warehouse.report, "unserved_markets", unserved, "markets without rows in this load's archives"),
         partial(extract.report_archives, warehouse, unpacked),
     )
 

@@ -166,10 +166,10 @@ class Table:
         self._commit(note, rows.schema, None, {"all": written}, {}, written, seen)
         return seen
 
-    def append(self, name: str, batch: DataFrame) -> None:
+    def append(self, name: str | None, batch: DataFrame) -> None:
         """Add whole rows beside the stored ones, which are neither read nor rewritten. Readers resolve them at once.
 
-        A batch replaces an earlier one of the same name, so one that is delivered again counts once.
+        A named batch replaces an earlier one of that name, so one that is delivered again counts once.
         """
         if self._initial is not None and not self.exists():
             self.replace(self._initial)
@@ -177,8 +177,8 @@ class Table:
         batch, written = self._conform(note, batch), self._folder.new_subfolder(note)
         added = self._store(batch, written)["row_count"]
         layout = (self._schema(note), note["partition_by"], note["folders"]) if note else (batch.schema, None, {})
-        counts = {"appended_rows": added, "row_count": added + self.metrics().get("row_count", 0)}
-        self._commit(note, *layout, _appended(note) | {name: written}, written, counts)
+        size = {"row_count": added + self.metrics().get("row_count", 0)}
+        self._commit(note, *layout, _appended(note) | {name or written: written}, written, size)
 
     def compact(self) -> None:
         """Merge the appended batches into the stored rows, so that readers need not. Without any, do nothing."""
@@ -189,6 +189,8 @@ class Table:
             self._write(note, rows, rows.schema, touched)
 
     def _resolved(self, stored: DataFrame, batches: DataFrame) -> DataFrame:
+        if self._resolve is None:
+            raise ValueError(f"{self.path} has appended batches, and was opened without the rule that resolves them")
         return self._resolve(stored.unionByName(batches)).select(stored.columns)
 
     def _has_schema(self, note: Commit | None) -> bool:

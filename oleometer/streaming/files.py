@@ -35,12 +35,12 @@ def read_stream(warehouse: Warehouse, name: str) -> DataFrame:
 
 def _split_once(warehouse: Warehouse, name: str) -> str:
     """The folder that holds a single-file table as several files, written on first use."""
-    spark, path = warehouse.spark, table_path(warehouse.data_dir, name)
-    folder = VersionedFolder(spark, f"{warehouse.root}/streams/backfill/{name}")
-    source = FileSystem(spark, path).fingerprint(path)
+    spark, settings, path = warehouse.spark, warehouse.settings, table_path(warehouse.data_dir, name)
+    files, folder = FileSystem(spark, path), VersionedFolder(spark, f"{warehouse.root}/streams/backfill/{name}")
+    source = files.fingerprint(path)
     if folder.current() is None:
         rows, written = spark.read.schema(schemas.ddl(name)).parquet(path), folder.new_subfolder(None)
-        batch_rows = rows.count() / warehouse.settings.stream_batches
+        batch_rows = rows.count() / max(settings.stream_batches, files.total_bytes(path) / settings.stream_batch_bytes)
         batch_files = min(max(batch_rows // ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
         rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(f"{folder.path}/{written}")
         folder.commit(None, written=written, source=source)

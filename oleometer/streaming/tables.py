@@ -79,8 +79,8 @@ def _largest_exports(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 def _alerts_by_market(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """All `alerts` of each market in the batch, perhaps none, since a late month can shift every later score."""
     prices = alerted_prices(warehouse)
-    # A batch that is delivered again only repeats prices, so it may have a new name.
-    prices.append(f"after-{prices.revision()}", batch.select(*MARKET_MONTH, "cpo_price", "batch_no"))
+    # A batch that is delivered again only repeats prices, so it needs no name.
+    prices.append(None, batch.select(*MARKET_MONTH, "cpo_price", "batch_no"))
     markets = batch.select("market_id", "batch_no").distinct()
     alerts = analysis.cycle_alerts(prices.read().join(markets, "market_id", "left_semi"), warehouse.settings)
     listed = alerts.groupBy("market_id").agg(F.collect_list(F.struct(*alerts.columns[1:])).alias("alerts"))
