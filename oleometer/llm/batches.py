@@ -12,7 +12,7 @@ from oleometer.llm.frames import unused_name
 from oleometer.runtime import ship_with_tasks
 
 # Working arrays take up to a hundred times the size of their text.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
 
 Columns = dict[str, object]
