@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from oleometer.runtime import ship_with_tasks
 # Working arrays take up to a hundred times the size of their text.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 4096
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, object]
 
@@ -40,7 +41,7 @@ def add_columns(rows: DataFrame, compute: Callable[..., Columns], ddl: str, *inp
         for batch in slices(map(pa.RecordBatch.from_struct_array, structs)):
             yield pa.record_batch(compute(*batch.columns), schema=arrow_schema).to_struct_array()
 
-    ship_with_tasks()
+    _prepare(rows.sparkSession)
     result = unused_name(rows, "computed")
     packed = F.struct(*(column.alias(f"input_{number}") for number, column in enumerate(inputs)))
     fields = {name: F.col(result)[name] for name in schema.names}
@@ -56,5 +57,15 @@ def map_slices(rows: DataFrame, compute: Callable[..., Columns], ddl: str) -> Da
         for batch in slices(batches):
             yield pa.record_batch(compute(*batch.columns), schema=arrow_schema)
 
-    ship_with_tasks()
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(mapped, schema)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code with its tasks, and give a session that has not chosen its Arrow batch size a small one.
+
+    A batch is held several times over outside the heap and in Python, and Spark's default lets it reach 64 MB.
+    """
+    ship_with_tasks()
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, str(3 * SLICE_BYTES))
