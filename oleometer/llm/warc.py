@@ -8,6 +8,8 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -33,6 +35,8 @@ CAPTURES = (
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _ID_FIELDS = {"warc-record-id", "warc-refers-to", "warc-concurrent-to"}
 _URL_MARKS = "%/:?#[]@!$&'()*+,;="
+# Files are dealt to tasks by hash, so spare tasks keep most of them from sharing one.
+_TASKS_PER_FILE = 2
 
 
 def write_pages(
@@ -100,19 +104,21 @@ def deduplicate(
     between records follow the new ids.
     """
     headers = materialize(read_captures(spark, source), "warc_headers")
-    preference = F.struct("page_id", "archive", "position", "record_id", "url", "date")
-    responses = headers.where("record_type = 'response'")
-    originals = responses.groupBy("payload_digest").agg(F.max(preference).alias("original"))
+    is_response = F.col("record_type") == "response"
+    preference = F.when(is_response, F.struct("page_id", "archive", "position", "record_id", "url", "date"))
+    payloads = headers.groupBy("payload_digest").agg(F.max(preference).alias("original"), F.count("*").alias("uses"))
     # Stored first, because Spark splits a hot digest only in a join of plain scans.
-    repeats = (
-        headers.where((F.col("record_type") == "revisit") | (F.col("payload_bytes") >= least_bytes))
-        .join(materialize(originals, "warc_originals"), "payload_digest")
+    originals = materialize(payloads.where("uses > 1 AND original IS NOT NULL"), "warc_originals")
+    revisits = (
+        headers.where(~is_response | (F.col("payload_bytes") >= least_bytes))
+        .join(originals, "payload_digest")
         .where("archive != original.archive OR position != original.position")
+        .select("archive", "position", "payload_digest", "original.record_id", "original.url", "original.date")
     )
-    revisit = F.struct("position", "payload_digest", "original.record_id", "original.url", "original.date")
-    changes = repeats.groupBy("archive").agg(F.collect_list(revisit).alias("revisits"))
+    # A file's own row has no position. It is followed by its revisits, which a task reads in step with the file.
     files, count = _archives(spark, source)
-    _write(files.join(changes, "archive", "left").repartition(count), partial(_rewritten, target), target, file_bytes)
+    work = files.unionByName(revisits, allowMissingColumns=True).repartition(_TASKS_PER_FILE * count, "archive")
+    _write(work.sortWithinPartitions("archive", "position"), partial(_rewritten, target), target, file_bytes)
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -185,16 +191,18 @@ def _captures(archive: str) -> Iterator[dict]:
         }
 
 
-def _rewritten(target: str, files: Iterable[dict]) -> Iterator[Record]:
+def _rewritten(target: str, work: Iterable[dict]) -> Iterator[Record]:
     new_id = partial(record_id, target)
-    for file in files:
-        originals = {revisit["position"]: revisit for revisit in file["revisits"] or ()}
-        for position, record in enumerate(warc_files.read_file(file["archive"])):
+    for archive, rows in groupby(work, itemgetter("archive")):
+        revisits = (row for row in rows if row["position"] is not None)
+        due = next(revisits, None)
+        for position, record in enumerate(warc_files.read_file(archive)):
             kind, block, changes = record.get("WARC-Type"), record.block, {}
             if kind == "warcinfo":
                 continue
-            if position in originals:
-                block, changes = record.split()[0], _revisit_fields(originals[position], new_id)
+            if due and due["position"] == position:
+                block, changes = record.split()[0], _revisit_fields(due, new_id)
+                due = next(revisits, None)
             elif kind == "revisit":
                 # Its response lies in other archives, whose ids stay.
                 changes = {"WARC-Refers-To": record.get("WARC-Refers-To")}
