@@ -10,13 +10,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oleometer.llm.frames import Measured, computed_once, let, measure, positions, text_key, unused_name
+from oleometer.runtime import materialize
 
 # The ratio between the size bounds of a partition.
 PARTITION_RATIO = 2**0.25
+# A shingle that more items than this share is a stock phrase, such as the opening of a multiple-choice question.
+STOCK_ITEMS = 8
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> Measured
     """The `text_key` of each distinct contaminated text, and its `leak`. Copies of a text are verified once."""
     texts = docs.select("text", text_key(F.col("text")).alias("text_key"))
     items = benchmark.select("item_id", "text").distinct().withColumn("item_key", text_key(F.col("text")))
-    candidates = _candidates(texts, items, rule).groupBy("text_key").agg(F.collect_set("item_key").alias("keys"))
+    candidates = candidate_pairs(texts, items, rule).groupBy("text_key").agg(F.collect_set("item_key").alias("keys"))
     # Copies are merged by this number. Merging by the join's own key would keep Spark from splitting a hot text.
     numbered = candidates.withColumn("suspect_no", F.monotonically_increasing_id())
     candidates = measure(numbered, "leak_candidates", "64 + 24 * size(keys)")
@@ -85,8 +88,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> Measured
     return measure(verified.groupBy("text_key").agg(leak.alias("leak")), "leaks", "80 + 16 * size(leak.item_ids)")
 
 
-def _candidates(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
-    """The `text_key` and `item_key` wherever the two sketches share a hash."""
+def candidate_pairs(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+    """The `text_key` of a text and the `item_key` of an item, wherever the sketches of their `text` share a hash."""
     index = measure(_item_sketches(items, rule), "benchmark_index")
     deepest = index.rows.agg(F.max("depth")).first()[0] or 0.0
     sketch = F.slice("hashes", 1, F.ceil(F.col("most") * deepest).cast("int"))
@@ -98,14 +101,25 @@ def _candidates(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFr
 def _item_sketches(items: DataFrame, rule: Containment) -> DataFrame:
     """Each `hash` of an item's sketch, and the `depth`: how much of a document's sorted hashes it must be held to.
 
-    The sketch has one hash more than the partition's largest item may lack, so the smallest shared hash is always
+    The sketch has one hash more than the partition's largest item may lack, so the first shared hash is always
     in it. That hash is the least of `needed` or more uniform values, and so lies beyond the share `depth` of the
     document's hashes with a chance of `(1 - depth) ** needed` at most.
+
+    Stock phrases come last, or each document with one would be a candidate for all the items that share it. They
+    do not count towards `needed`, which deepens the search by as much as it takes to lose no pair for it.
     """
-    sketch = F.slice("hashes", 1, (F.col("most") - rule.shared_needed(F.col("most")) + 1).cast("int"))
-    depth = 1 - F.pow(F.lit(rule.miss_rate), 1 / rule.shared_needed(F.col("least")))
-    sketches = _partitioned(items, rule).select("item_key", depth.alias("depth"), F.explode(sketch).alias("hash"))
-    return sketches.distinct()
+    hashed = _partitioned(items.dropDuplicates(["item_key"]), rule)
+    postings = materialize(hashed.select("item_key", "least", "most", F.explode("hashes").alias("hash")), "item_hashes")
+    uses = postings.groupBy("hash").agg(F.count("*").alias("uses"))
+    stock = measure(uses.where(F.col("uses") > STOCK_ITEMS), "stock_phrases")
+
+    item = Window.partitionBy("item_key")
+    place = F.row_number().over(item.orderBy(F.asc_nulls_first("uses"), "hash"))
+    needed = F.greatest(rule.shared_needed(F.col("least")) - F.count("uses").over(item), F.lit(1))
+    depth = 1 - F.pow(F.lit(rule.miss_rate), 1 / needed)
+    ranked = postings.join(stock.join_side(), "hash", "left").withColumns({"place": place, "depth": depth})
+    may_lack = F.col("most") - rule.shared_needed(F.col("most"))
+    return ranked.where(F.col("place") <= may_lack + 1).select("item_key", "depth", "hash")
 
 
 def _partitioned(rows: DataFrame, rule: Containment) -> DataFrame:

@@ -1,8 +1,8 @@
 """Benchmark items inside documents."""
 
 from oleometer.llm import frames, queries, sql
-from oleometer.llm.decontamination import Containment, drop_contaminated, flag_contamination
-from tests.llm.corpus import TEXTS, assert_matches_sql, prose
+from oleometer.llm.decontamination import Containment, candidate_pairs, drop_contaminated, flag_contamination
+from tests.llm.corpus import TEXTS, assert_matches_sql, prose, write_corpus
 from tests.support.compare import in_order, rows_of
 from tests.support.frames import frame, session_options
 
@@ -37,3 +37,22 @@ def test_dropping_leaves_clean_rows_and_their_columns_alone(spark):
     kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, item)]), Containment(threshold=0.5))
     assert (kept.columns, rows_of(kept)) == (docs.columns, in_order(clean))
     assert drop_contaminated(docs, frame(spark, ITEMS, [])).count() == 6
+
+
+def test_a_phrase_that_many_items_share_makes_no_candidates(spark):
+    opening = prose("opening", 40)
+    items = [(number, f"{opening} {prose(number, 30, 'zu ve ra')}") for number in range(50)]
+    texts = [(number, f"{prose(number, 20)} {opening}") for number in range(50)] + [(50, items[7][1])]
+    texts, items = frame(spark, "text_key int, text string", texts), frame(spark, "item_key int, text string", items)
+    assert set(rows_of(candidate_pairs(texts, items, Containment()))) == {(50, 7)}
+
+
+def test_items_made_mostly_or_wholly_of_shared_phrases_are_still_found(spark, tmp_path):
+    opening = prose("opening", 44)
+    endings = [[f"item{number}word{place}" for place in range(number)] for number in range(30)]
+    items = [(number, " ".join([opening, *ending])) for number, ending in enumerate(endings)]
+    docs = [(number, " ".join([prose(number, 300), opening, *ending[:8]])) for number, ending in enumerate(endings)]
+    folder = write_corpus(tmp_path, documents=docs, benchmark=items)
+    result = queries.benchmark_leaks(spark, str(folder))
+    assert_matches_sql(result, sql.BENCHMARK_LEAKS, folder)
+    assert rows_of(result.where("doc_id IN (20, 21)"), "item_ids") == [([*range(11)],), ([*range(11), 20],)]
