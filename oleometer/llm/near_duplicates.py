@@ -66,17 +66,24 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     This holds for repeated rows and null ids too. Rows without words belong to no group and all stay.
     """
-    grouped = materialize(_components(docs, similarity).where("n_shingles > 0"), "groups")
-    choice = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_key")
-    winners = grouped.groupBy("root").agg(F.min(choice).alias("winner"), F.count("*").alias("rows")).where("rows > 1")
-    key, winner = unused_name(docs, "text_key"), unused_name(docs, "winner")
-    contested = grouped.join(materialize(winners, "winners"), "root").select("text_key", "winner").distinct()
-    contested = measure(contested.toDF(key, winner), "contested_texts", "96").join_side()
+    rows = _components(docs, similarity).where("n_shingles > 0").groupBy("root", "doc_id", "text_key")
+    members = materialize(rows.agg(F.count("*").alias("repeats")), "groups")
+    choice = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_key", "repeats")
+    groups = members.groupBy("root").agg(F.min(choice).alias("winner"), F.sum("repeats").alias("rows"))
+    winners = materialize(groups.where("rows > 1"), "winners")
 
-    keyed = docs.withColumn(key, text_key(F.col("text")))
-    is_winner = F.col("doc_id").eqNullSafe(F.col(winner)["doc_id"]) & (F.col(key) == F.col(winner)["text_key"])
-    chosen = keyed.join(contested, key).where(is_winner).dropDuplicates([key])
-    return keyed.join(contested, key, "left_anti").drop(key).union(chosen.drop(key, winner))
+    key, winner = unused_name(docs, "text_key"), unused_name(docs, "winner")
+    contested = members.join(winners, "root").select("text_key", "winner").distinct()
+    repeated = winners.where("winner.repeats > 1").select("winner.text_key", "winner")
+    contested, repeated = (measure(own.toDF(key, winner), "contested_texts", "104") for own in (contested, repeated))
+
+    keyed, won = docs.withColumn(key, text_key(F.col("text"))), F.col(winner)
+    is_winner = F.col("doc_id").eqNullSafe(won["doc_id"]) & (F.col(key) == won["text_key"])
+    kept = keyed.join(contested.join_side(), key, "left").where(won.isNull() | is_winner & (won["repeats"] == 1))
+    # Only winners that equal another row in both id and text need a second pass, to tell those rows apart.
+    if repeated.count:
+        kept = kept.union(keyed.join(repeated.join_side(), key).where(is_winner).dropDuplicates([key]))
+    return kept.drop(key, winner)
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -11,7 +11,7 @@ from oleometer.llm.minhash import Banding, with_sketch
 from oleometer.llm.near_duplicates import Similarity, drop_near_duplicates
 from tests.llm.corpus import TEXTS, assert_matches_sql, edited, prose, write_corpus
 from tests.support.compare import in_order, rows_of
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 
 
 def numbered(prefix, start, end):
@@ -48,6 +48,13 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(result) == in_order((*row, 1, 2, 3) for row in kept)
 
 
+def test_without_repeated_rows_the_texts_go_through_one_join(spark):
+    base = prose("base", 100)
+    result = drop_near_duplicates(frame(spark, TEXTS, [(1, base), (2, base), (3, "alone")]))
+    assert plan_of(result).count("Join") == 1
+    assert rows_of(result, "doc_id") == [(1,), (3,)]
+
+
 def test_pairs_collide_as_often_as_the_banding_promises(spark):
     banding = Banding(size=4, width=3)
     docs = frame(spark, TEXTS, [(n, numbered(n, 0, words)) for n in range(1500) for words in (54, 34)])
