@@ -51,9 +51,9 @@ def keep_where(docs: DataFrame, annotate: Callable[[DataFrame], DataFrame], cond
     return annotate(packed).where(condition).select("row.*")
 
 
-def in_sample(text: Column, share: Column | float) -> Column:
-    """Whether a text is among the given share of all texts. It depends on the text alone, so a retry agrees."""
-    return F.pmod(F.xxhash64(text), F.lit(_SAMPLE_RESOLUTION)) < F.lit(share) * float(_SAMPLE_RESOLUTION)
+def in_sample(value: Column, share: Column | float) -> Column:
+    """Whether a value is among the given share of all values. It depends on the value alone, so a retry agrees."""
+    return F.pmod(F.xxhash64(value), F.lit(_SAMPLE_RESOLUTION)) < F.lit(share) * float(_SAMPLE_RESOLUTION)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

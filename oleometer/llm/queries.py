@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oleometer.llm import chat, decontamination, language_id, language_model, licences, pieces, quality, warc
-from oleometer.llm.frames import measure
+from oleometer.llm.frames import in_sample, measure
 from oleometer.llm.lattice import Vocabulary
 from oleometer.llm.near_duplicates import Similarity, group_near_duplicates
 from oleometer.llm.neighbours import Search, nearest_neighbours
@@ -105,10 +105,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that have a label with `quality` 1."""
-    good = measure(labels.where("quality = 1").select("doc_id"), "good_ids", "16")
-    return docs.join(good.join_side(), "doc_id", "left_semi")
+def labelled_good(docs: DataFrame, labels: DataFrame, *, most_labels: int = 1_000_000) -> DataFrame:
+    """Training examples: the documents that have a label with `quality` 1.
+
+    About `most_labels` labels are used at most, chosen by a hash of the id. That many can be broadcast, so no text
+    is shuffled to find the examples.
+    """
+    good = labels.where("quality = 1").select("doc_id")
+    chosen = good.where(in_sample(F.col("doc_id"), most_labels / max(good.count(), 1)))
+    return docs.join(measure(chosen, "good_ids", "16").join_side(), "doc_id", "left_semi")
 
 
 def chat_examples(conversations: DataFrame) -> DataFrame:

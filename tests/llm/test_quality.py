@@ -51,3 +51,11 @@ def test_what_counts_as_good_comes_from_the_trusted_texts(spark):
 def test_without_trusted_texts_nothing_is_rejected(spark):
     docs = frame(spark, TEXTS, [(1, "some text"), (2, None)])
     assert rows_of(quality.classify(docs, quality.fit(docs.limit(0), docs)), "score", "predicted") == [(0.5, 1)] * 2
+
+
+def test_the_labels_that_pick_training_examples_are_bounded(spark):
+    docs = spark.range(4000).toDF("doc_id")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+    assert queries.labelled_good(docs, labels).count() == 2000
+    chosen = rows_of(queries.labelled_good(docs, labels, most_labels=200))
+    assert 150 < len(chosen) < 250 and all(doc_id % 2 for (doc_id,) in chosen)
