@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Models are learned
 from a stage's own input. All stages but the last return the documents' columns unchanged, extra ones included,
 and an empty table passes through empty.
+
+    spark-submit --py-files oleometer.zip corpus_pipeline.py --data DATA --output TOKENS
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oleometer.llm import language_id, pieces, quality
@@ -12,7 +17,7 @@ from oleometer.llm.decontamination import drop_contaminated
 from oleometer.llm.lattice import Vocabulary
 from oleometer.llm.near_duplicates import drop_near_duplicates
 from oleometer.llm.queries import labelled_good, read
-from oleometer.runtime import materialize
+from oleometer.runtime import build_session, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the encoded documents as Parquet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
