@@ -29,8 +29,12 @@ from oleometer.runtime import materialize, ship_with_tasks, watch
 PSEUDO_COUNT = 0.1
 # The network's first two ids. The end mark also fills the context before a text's first words.
 END, RARE = 0, 1
-# Weights are averaged in pieces of this size, each in a task of its own.
+# Beyond this number, shards grow instead.
+MOST_SHARDS = 100_000
+# A task averages one piece of the weights over at most so many copies. More copies are averaged in several levels.
+COPIES_PER_AVERAGE = 512
 _WEIGHTS_PER_PIECE = 4096
+_PIECES = "copy int, start bigint, tokens bigint, weights array<float>"
 # The head is chosen among at most so many times its size of the commonest words.
 _HEAD_CANDIDATES = 32
 # Longer words stay out of the head, which bounds its size in bytes. They are joined like any rare word.
@@ -189,7 +193,7 @@ def _mixed_weights(docs: DataFrame, head: Head, network: LogBilinear, training:
     """Train a copy of the network on each shard of one phase's texts, and average the copies by their tokens."""
     epoch, turn = divmod(phase, training.phases)
     rate = training.learning_rate / math.sqrt(1 + phase)
-    shards = math.ceil(head.n_tokens / training.phases / training.shard_tokens)
+    shards = min(math.ceil(head.n_tokens / training.phases / training.shard_tokens), MOST_SHARDS)
     drawn = docs.select("text", F.xxhash64("doc_id", "text", F.lit(epoch), F.lit(training.seed)).alias("draw"))
     own = drawn.where(f"pmod(draw, {training.phases}) = {turn}")
     sharded = own.withColumn("shard", F.expr(f"int(pmod(draw div {training.phases}, {shards}))"))
@@ -200,12 +204,16 @@ def _mixed_weights(docs: DataFrame, head: Head, network: LogBilinear, training:
         random = np.random.default_rng([training.seed, phase, key[0].as_py()])
         weights, tokens = _descend(batches, head, network, training, rate, random)
         cuts = np.append(np.arange(0, len(weights), _WEIGHTS_PER_PIECE), len(weights))
-        counts = np.full(len(cuts) - 1, tokens)
-        yield pa.record_batch({"start": cuts[:-1], "tokens": counts, "weights": to_lists(weights, cuts)})
+        shard, counts = pa.repeat(key[0], len(cuts) - 1), np.full(len(cuts) - 1, tokens)
+        yield pa.record_batch({"copy": shard, "start": cuts[:-1], "tokens": counts, "weights": to_lists(weights, cuts)})
 
     ship_with_tasks()
-    copies = shuffled.groupBy("shard").applyInArrow(train_copy, "start bigint, tokens bigint, weights array<float>")
-    pieces = copies.groupBy("start").applyInArrow(_average, "start bigint, weights array<float>").toArrow()
+    copies, remaining = shuffled.groupBy("shard").applyInArrow(train_copy, _PIECES), shards
+    while remaining > 1:
+        remaining = math.ceil(remaining / COPIES_PER_AVERAGE)
+        merged = copies.withColumn("copy", F.col("copy") % remaining)
+        copies = merged.groupBy("copy", "start").applyInArrow(_average, _PIECES)
+    pieces = copies.toArrow()
     return pieces.sort_by("start")["weights"].combine_chunks().flatten().to_numpy() if len(pieces) else network.weights
 
 
@@ -237,4 +245,5 @@ def _average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> I
         counts = batch["tokens"].to_numpy()
         total += counts @ batch["weights"].flatten().to_numpy().reshape(len(batch), -1)
         tokens += counts.sum()
-    yield pa.record_batch({"start": [key[0].as_py()], "weights": [(total / tokens).astype(np.float32)]})
+    place = {name: pa.repeat(value, 1) for name, value in zip(("copy", "start"), key)}
+    yield pa.record_batch({**place, "tokens": [tokens], "weights": [(total / tokens).astype(np.float32)]})

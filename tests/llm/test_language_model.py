@@ -10,7 +10,7 @@ from oleometer.llm import language_model, queries, sql
 from oleometer.llm.language_model import Training
 from oleometer.llm.log_bilinear import LogBilinear
 from oleometer.runtime import materialize
-from tests.llm.corpus import TEXTS, assert_matches_sql
+from tests.llm.corpus import TEXTS, assert_matches_sql, prose
 from tests.support.compare import rows_of
 from tests.support.frames import frame
 
@@ -64,6 +64,14 @@ def test_word_order_is_learned_whatever_the_partitioning_and_the_size_of_the_hea
     assert whole[2:, 1:3].tolist() == [[3, 2], [3, 2], [1, 1]]
 
 
+def test_averaging_the_copies_in_several_levels_gives_the_same_weights(spark, monkeypatch):
+    docs = frame(spark, TEXTS, [(number, prose(number, 5 + number)) for number in range(80)]).coalesce(1)
+    training = Training(network_words=30, phases=1, shard_tokens=600, step_tokens=64)
+    at_once = language_model.train(docs, training).network.weights
+    monkeypatch.setattr(language_model, "COPIES_PER_AVERAGE", 2)
+    assert language_model.train(docs, training).network.weights == pytest.approx(at_once, abs=1e-6)
+
+
 def test_a_model_of_no_text_scores_zero(spark):
     model = language_model.train(frame(spark, TEXTS, []))
     assert rows_of(language_model.score(frame(spark, TEXTS, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
