@@ -63,6 +63,15 @@ def test_a_file_left_by_a_lost_task_is_not_read(spark, archives):
     assert warc.read_captures(spark, str(archives / "full")).count() == len(awkward_tables()["pages"])
 
 
+def test_a_file_with_more_revisits_than_fit_one_batch(spark, tmp_path):
+    pages = spark.range(0, 7500, 1, 1).selectExpr("id AS page_id", "'' AS url", "if(id % 3 = 0, id, -1) || '' AS html")
+    warc.write_pages(pages, str(tmp_path / "full"))
+    warc.deduplicate(spark, str(tmp_path / "full"), str(tmp_path / "once"), least_bytes=1)
+    captures = warc.resolve_revisits(warc.read_captures(spark, str(tmp_path / "once")))
+    expected = [(page_id, 7499 if page_id % 3 and page_id < 7499 else None) for page_id in range(7500)]
+    assert rows_of(captures, "page_id", "refers_to") == expected
+
+
 def foreign_record(kind, number, block, extra=""):
     head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID:\r\n <urn:{number}>\r\nPage-ID: {number}\r\n{extra}"
     return f"{head}content-length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
