@@ -6,16 +6,18 @@ loading twice, in another order or in several parts ends with the same tables.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oleometer.operators.deduplicate import keep_latest
 from oleometer.plans import archives, batches, quotes
 from oleometer.refresh import extract
 from oleometer.refresh.steps import LastBuild, Step, run_step
 from oleometer.runtime import materialize, run_together
+from oleometer.schemas import VENUE_DAY
 from oleometer.settings import Settings
 from oleometer.warehouse import RAW_TABLES, Warehouse
 
@@ -65,8 +67,13 @@ def _upsert_files(kind: str, warehouse: Warehouse, load: Load, extracted: DataFr
     _upsert(warehouse, load, batch)
 
 
-def _upsert_closes(warehouse: Warehouse, load: Load, feed: DataFrame) -> None:
-    """Upsert quote downloads. A day's latest download replaces its whole row, nulls included."""
+def _upsert_closes(warehouse: Warehouse, load: Load, daily: DataFrame) -> None:
+    """Upsert extracted quotes. A day's latest download replaces its whole row, nulls included."""
+    _upsert(warehouse, load, keep_latest(daily, VENUE_DAY, "fetch_id"))
+
+
+def _upsert_feed(warehouse: Warehouse, load: Load, feed: DataFrame) -> None:
+    """The same straight from the quote feed, in one aggregation."""
     _upsert(warehouse, load, quotes.daily_batch(feed, warehouse.settings))
 
 
@@ -99,20 +106,22 @@ def _kept(decoded: DataFrame, _: Settings) -> DataFrame:
 
 SOURCES = {
     "raw_prices": Source("oil_prices", "price_workbooks", extract.price_rows, _kept, partial(_upsert_files, "price")),
-    "raw_closes": Source("daily_quotes", "quote_feed", lambda _, feed: feed, quotes.daily_rows, _upsert_closes),
+    "raw_closes": Source("daily_quotes", "quote_feed", extract.daily_quotes, lambda daily, _: daily, _upsert_closes),
     "raw_supply": Source(
         "annual_supply", "supply_archives", extract.supply_volumes, archives.annual_rows, _upsert_supply
     ),
     "raw_index": Source("oil_index", "index_files", extract.index_rows, _kept, partial(_upsert_files, "index")),
 }
+# Quotes need no decoding, so a load that does not count the extracted rows need not store them either.
+_UNCOUNTED = SOURCES | {"raw_closes": replace(SOURCES["raw_closes"], decode=lambda _, feed: feed, upsert=_upsert_feed)}
 
 
 class _Loader:
     """Takes the downloads that a raw table has not seen through their two steps."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, source: Source):
         self.load = Load(name)
-        self._warehouse, self._source, self._download_id = warehouse, SOURCES[name], RAW_TABLES[name].version
+        self._warehouse, self._source, self._download_id = warehouse, source, RAW_TABLES[name].version
         self._seen = warehouse.table("raw", f"{name}_downloads")
         self._basis = LastBuild(warehouse, name, ["markets"] if name == "raw_supply" else [], [self._seen])
         self._downloads = self._decoded = None
@@ -153,7 +162,7 @@ class _Loader:
 
 def load_table(warehouse: Warehouse, name: str) -> Load:
     """Apply what has landed for one raw table, or with `only_new_downloads` what is new since last time."""
-    loader = _Loader(warehouse, name)
+    loader = _Loader(warehouse, name, _UNCOUNTED[name])
     loader.decode()
     loader.upsert()
     return loader.load
@@ -163,7 +172,7 @@ def load_all(warehouse: Warehouse) -> list[Load]:
     """Extract and load all sources at the same time. One that fails is reported and blocks no other."""
 
     def load_isolated(name: str) -> Load:
-        loader, step_name = _Loader(warehouse, name), SOURCES[name].name
+        loader, step_name = _Loader(warehouse, name, SOURCES[name]), SOURCES[name].name
         extracted = run_step("extract", step_name, loader.decode_and_count)
         loaded = Step("load", step_name) if extracted.error else run_step("load", step_name, loader.upsert)
         loader.load.steps = [extracted, loaded]

@@ -17,6 +17,7 @@ from oleometer.settings import Settings
 from oleometer.warehouse import RAW_TABLES, Warehouse
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_rows, rows_of
+from tests.support.faults import losing_shuffle_files
 from tests.support.files import NOON, land, month, price_workbook, read_rows, write_tables
 
 MAY = date(2026, 5, 1)
@@ -160,6 +161,17 @@ def test_loading_only_new_downloads_ends_with_the_same_tables(spark, in_halves,
         assert_rows(warehouse.raw_table(name).read(), rows_of(whole.raw_table(name).read()))
 
 
+def test_lost_shuffle_files_change_neither_the_loaded_tables_nor_the_reported_counts(spark, in_halves):
+    whole = in_halves[0]
+    warehouse = Warehouse(spark, whole.data_dir)
+    with losing_shuffle_files(spark):
+        refresh(warehouse, Mode.EXTRACT_ONLY)
+    for name in RAW_TABLES:
+        assert_rows(warehouse.raw_table(name).read(), rows_of(whole.raw_table(name).read()))
+    shaken, calm = (own.read_report("runs").where("run_no = 1") for own in (warehouse, whole))
+    assert rows_of(shaken, "stage", "step_name", "row_count") == rows_of(calm, "stage", "step_name", "row_count")
+
+
 def test_a_failing_source_blocks_no_other_and_an_absent_raw_table_is_created(spark, tmp_path):
     write_tables(tmp_path / "all", price_workbooks=[(1, 1, NOON, "a.xlsx", price_workbook([["2015M01", 700]]))])
     folder = tmp_path / "data"
