@@ -5,18 +5,23 @@ projection if its page is within a window centred on the query. Widening the win
 another index (virtual rehashing), and a vector is verified once it has collided often enough.
 
 The vectors are cut into shards and the queries into blocks, and one task searches one shard for one block. So
-every vector is indexed, and no task's memory grows with the table.
+every vector is indexed, and no task's memory grows with the table. The shards are searched in waves of growing
+size, and a query's k-th best so far is the bar that the next wave must beat. That narrows its windows, and a whole
+wave returns only a few times k rows per query, however many shards it has.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from oleometer.llm.frames import Measured, measure
 from oleometer.runtime import materialize, ship_with_tasks
 
 # Half a window's width in radii: the value that best tells a distance from twice that distance.
@@ -27,6 +32,8 @@ FIRST_RADIUS = 1 / 8
 PAGES = 256
 # Beyond this, a task searches several pairs of a shard and a block, one after another.
 MOST_TASKS = 100_000
+# Each wave multiplies the number of searched shards by this.
+WAVE_GROWTH = 8
 
 _CELL = "length", "shard", "block"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -55,6 +62,13 @@ class Search:
         return min(max(round(counts.inv_cdf(self.miss_rate)), 1), self.projections)
 
 
+class Bar(NamedTuple):
+    """A query's k-th best vector so far. Another one beats it with a larger score, or the same and a smaller id."""
+
+    score: float
+    vec_id: int
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
     """For each query, the `k` vectors of largest inner product found: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -63,31 +77,51 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     if the id is null, or the vector is null, empty, zero or has a null or non-finite component. Rows with the same
     id count as one, by their best score.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(1, math.ceil(vectors.count() / search.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / search.block_queries))
+    vectors, shards = _dealt(_usable(vectors), "shard", search.shard_rows)
+    queries, blocks = _dealt(_usable(queries), "block", search.block_queries)
+    best = vectors.limit(0).selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score")
+    for wave in _waves(shards):
+        last = best.where(F.col("rank") == search.k)
+        bars = last.select(F.col("query_id").alias("vec_id"), F.struct(*Bar._fields).alias("bar"))
+        found = _search_wave(vectors, wave, queries.join(bars, "vec_id", "left"), range(blocks), search)
+        best = materialize(_ranked(found.unionByName(best.drop("rank")), search.k), "neighbours")
+    return best
+
+
+def _waves(shards: int) -> Iterator[range]:
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, shards))
+
+
+def _search_wave(vectors: DataFrame, shards: range, queries: DataFrame, blocks: range, search: Search) -> DataFrame:
+    """The best vectors of each of these shards that beat a query's `bar`."""
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int"))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+    def copied(rows: DataFrame, column: str, numbers: range) -> GroupedData:
+        copies = rows.withColumn(column, F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1]))))
         # The work per byte is high, so the number of tasks must not be left to the shuffle's size.
-        return copied.repartition(min(4 * shards * blocks, MOST_TASKS), *_CELL).groupBy(*_CELL)
+        return copies.repartition(min(4 * len(shards) * len(blocks), MOST_TASKS), *_CELL).groupBy(*_CELL)
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [_FOUND.empty_table()]
-        if len(shard) and len(block):
-            index = CollisionIndex(shard["vec_id"].to_numpy(), _matrix(shard), search)
-            for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block)):
-                ids, scores, _ = index.nearest(query_id, query)
-                found.append(pa.table([np.full(len(ids), query_id), ids, scores], schema=_FOUND))
-        return pa.concat_tables(found).combine_chunks()
+        if not len(shard) or not len(block):
+            return _FOUND.empty_table()
+        index = CollisionIndex(shard["vec_id"].to_numpy(), _matrix(shard), search)
+        query_ids, bars = block["vec_id"].to_numpy(), [bar and Bar(**bar) for bar in block["bar"].to_pylist()]
+        ids, scores, _ = zip(*map(index.nearest, query_ids, _matrix(block), bars))
+        return pa.table([query_ids.repeat([*map(len, ids)]), np.concatenate(ids), np.concatenate(scores)], _FOUND)
 
     ship_with_tasks()
-    cells = dealt(vectors, "shard", shards, "block", blocks).cogroup(dealt(queries, "block", blocks, "shard", shards))
-    found = cells.applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    own = vectors.where(F.col("shard").between(shards[0], shards[-1]))
+    cells = copied(own, "block", blocks).cogroup(copied(queries, "shard", shards))
+    return cells.applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` best ids. One shuffle serves both steps."""
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= search.k)
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class CollisionIndex:
@@ -99,8 +133,8 @@ class CollisionIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: Search):
         self._ids, self._vectors, self._search, self._needed = ids, vectors, search, search.collisions_needed
-        self._shrunk = _shrink(vectors)
-        lifted = np.column_stack((self._shrunk, np.sqrt(np.maximum(1 - (self._shrunk**2).sum(axis=1), 0))))
+        shrunk, self._longest = _shrink(vectors)
+        lifted = np.column_stack((shrunk, np.sqrt(np.maximum(1 - (shrunk**2).sum(axis=1), 0))))
         self._directions = np.random.default_rng(search.seed).standard_normal((search.projections, lifted.shape[1]))
         projected = self._directions @ lifted.T
         order = projected.argsort(axis=1)
@@ -117,23 +151,32 @@ class CollisionIndex:
         inside = self._pages - first <= last - first
         return inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(inside)))
 
-    def nearest(self, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best vectors, and how many vectors were verified to find them."""
-        direction = _shrink(query[None])[0]
+    def nearest(self, query_id: int, query: np.ndarray, bar: Bar | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the best vectors that beat the bar, and how many were verified to find them."""
+        (direction,), length = _shrink(query[None])
+
+        def reach(bar: Bar | None) -> float:
+            """The distance within which vectors beat a bar. The largest holds the whole sphere."""
+            cosine = bar.score / self._longest / length if bar else -1
+            return math.sqrt(2 - 2 * min(cosine, 1)) if cosine > -1 else 2
+
         centres, waiting = self._directions[:, :-1] @ direction[:, None], self._ids != query_id
-        best, scores, verified, radius = np.zeros(0, np.int64), np.zeros(0), 0, FIRST_RADIUS
+        best, scores, verified = np.zeros(0, np.int64), np.zeros(0), 0
+        # Shards are alike, so the windows start as wide as the shards before had to make them.
+        radius = max(reach(bar), FIRST_RADIUS) if bar else FIRST_RADIUS
         while True:
-            # The largest radius holds the whole sphere.
             due = np.flatnonzero(waiting & (radius >= 2 or self.collisions(centres, radius) >= self._needed))
             waiting[due], verified = False, verified + len(due)
             exact = np.einsum("ij,j->i", self._vectors.take(due, axis=0), query)
-            rivals = exact >= (scores[-1] if len(best) == self._search.k else -math.inf)
-            best, scores = self._top(np.append(best, due[rivals]), np.append(scores, exact[rivals]))
-            is_full = len(best) == self._search.k
-            farthest = math.sqrt(max(2 - 2 * self._shrunk[best[-1]] @ direction, 0)) if is_full else 2
-            if radius >= min(farthest, 2):
+            if bar:
+                beats = (exact > bar.score) | (exact == bar.score) & (self._ids[due] < bar.vec_id)
+                due, exact = due[beats], exact[beats]
+            best, scores = self._top(np.append(best, due), np.append(scores, exact))
+            if len(best) == self._search.k:
+                bar = Bar(scores[-1], self._ids[best[-1]])
+            if radius >= reach(bar):
                 return self._ids[best], scores, verified
-            radius = min(2 * radius, farthest, 2)
+            radius = min(2 * radius, reach(bar))
 
     def _top(self, rows: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The `k` best rows with different ids, best first."""
@@ -143,18 +186,26 @@ class CollisionIndex:
         return rows[chosen], scores[chosen]
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame) -> Measured:
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
     distinct = usable.select(F.col("vec_id").cast("bigint"), "embedding").distinct()
-    return materialize(distinct.withColumn("length", F.size("embedding")), "vectors")
+    return measure(distinct.withColumn("length", F.size("embedding")), "vectors")
+
+
+def _dealt(vectors: Measured, column: str, lot_rows: int) -> tuple[DataFrame, int]:
+    """The vectors with the number of their lot in `column`, and how many lots of about `lot_rows` there are."""
+    lots = max(1, math.ceil(vectors.count / lot_rows))
+    return vectors.rows.withColumn(column, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(lots)).cast("int")), lots
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _shrink(vectors: np.ndarray) -> np.ndarray:
-    """The vectors scaled so that the longest has length 1, in two steps so that no square overflows."""
-    vectors = vectors / np.abs(vectors).max()
-    return vectors / np.linalg.norm(vectors, axis=1).max()
+def _shrink(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    """The vectors divided by the longest one's length, in two steps so that no square overflows, and that length."""
+    largest = np.abs(vectors).max()
+    vectors = vectors / largest
+    longest = np.linalg.norm(vectors, axis=1).max()
+    return vectors / longest, largest * longest

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from oleometer.llm import queries
-from oleometer.llm.neighbours import CollisionIndex, Search, nearest_neighbours
+from oleometer.llm.neighbours import Bar, CollisionIndex, Search, nearest_neighbours
 from tests.llm.corpus import table_rows
 from tests.support.compare import rows_of
 from tests.support.frames import frame
@@ -60,3 +60,23 @@ def test_on_clustered_vectors_only_a_small_part_is_verified():
     for query_id in range(0, 5000, 500):
         ids, _, verified = index.nearest(query_id, points[query_id])
         assert set(ids // 50) == {query_id // 50} and verified < 100
+
+
+def test_three_waves_keep_the_recall_and_the_order_of_ties(spark):
+    points = np.random.default_rng(2).normal(size=(1200, 24))
+    points[::4] = 3 * points[0]
+    vectors = frame(spark, VECTORS, enumerate(points.tolist()))
+    found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), Search(k=10, shard_rows=100)))
+    assert recall(found, dict(enumerate(points)), 10) >= 0.95
+    assert [row[2] for row in found if row[0] == 0] == list(range(4, 44, 4))
+
+
+def test_a_shard_returns_only_what_beats_the_bar_and_verifies_less_for_it():
+    points = np.random.default_rng(3).normal(size=(4000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    index = CollisionIndex(np.arange(4000), points, Search())
+    ids, scores, verified = index.nearest(0, points[0])
+    above, _, verified_above = index.nearest(0, points[0], Bar(scores[2], ids[2]))
+    assert above.tolist() == ids[:2].tolist() and verified_above < verified
+    assert index.nearest(0, points[0], Bar(scores[2], ids[2] + 1))[0].tolist() == ids[:3].tolist()
+    assert index.nearest(0, points[0], Bar(5.0, 0))[0].tolist() == []
