@@ -38,3 +38,8 @@ def test_awkward_and_empty_tables_pass_through(spark, awkward, empty):
     result = rows_of(corpus_pipeline.run(spark, str(awkward)), "doc_id", "n_pieces", "lossless")
     assert result and len(set(result)) == len(result) and all(count and lossless for _, count, lossless in result)
     assert rows_of(corpus_pipeline.run(spark, str(empty))) == []
+
+
+def test_command_line_writes_the_last_stage(spark, empty, tmp_path):
+    corpus_pipeline.main(["--data", str(empty), "--output", str(tmp_path / "tokens")])
+    assert spark.read.parquet(str(tmp_path / "tokens")).columns[-3:] == ["piece_ids", "n_pieces", "lossless"]
