@@ -7,7 +7,14 @@ from oleometer.functions.columns import named
 from oleometer.runtime import materialize, watch
 from oleometer.sinks.table import Table
 from oleometer.sinks.versions import FileSystem
-from oleometer.sources.downloads import DOWNLOAD, id_column, list_downloads, number_downloads, read_downloads
+from oleometer.sources.downloads import (
+    DOWNLOAD,
+    id_column,
+    list_downloads,
+    never_broadcast,
+    number_downloads,
+    read_downloads,
+)
 from oleometer.sources.tables import read_table, table_path
 
 
@@ -52,7 +59,7 @@ def landed_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
             content_sha256=f"sha2({rows.columns[-1]}, 256)",
         ),
     )
-    listed = described.join(paths, id_column(table))
+    listed = described.join(never_broadcast(paths), id_column(table))
     return listed.selectExpr("substring_index(path, '/', -1) AS file_name", *described.columns[1:])
 
 

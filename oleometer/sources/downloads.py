@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from oleometer import schemas
 from oleometer.functions.columns import named
 from oleometer.functions.numbers import parse_number
+from oleometer.sinks.versions import FileSystem
 from oleometer.sources.delimited import read_csv_lines
+from oleometer.sources.folders import MOUNTED, list_files, with_content
 
 # The file name ending of the downloads behind each landed table.
 FILE_TYPES = {
@@ -34,8 +36,21 @@ def id_column(table: str) -> str:
     return next(iter(schemas.TABLES[table]))
 
 
+def never_broadcast(paths: DataFrame) -> DataFrame:
+    """Have a join shuffle a table of paths. They compress so well that Spark takes a large one for small."""
+    return paths.hint("merge")
+
+
 def list_downloads(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The files for a landed table at any depth of `folder`. Their content is read only if it is used."""
+    """The files for a landed table at any depth of `folder`. Their content is read only if it is used.
+
+    Executors list a local or mounted folder. A pattern, or a store that only Spark can open, is listed by Spark's
+    reader, which holds the list in the session's memory.
+    """
+    system = FileSystem(spark, folder)
+    if system.absolute(folder).startswith(MOUNTED) and system.is_folder(folder):
+        files = list_files(spark, system.absolute(folder), f".{FILE_TYPES[table]}")
+        return files.withColumn("modificationTime", F.timestamp_millis("modified_ms"))
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*.{FILE_TYPES[table]}")
     return files.selectExpr("path", "modificationTime", "unix_millis(modificationTime) AS modified_ms", "content")
 
@@ -44,7 +59,8 @@ def number_downloads(files: DataFrame, numbered: DataFrame) -> DataFrame:
     """A `download_id` for each file, or new version of one, that is not `numbered` yet; greater for later ones."""
     used = f"(max(download_id) - modified_ms * {IDS_PER_MILLISECOND}) div {ID_LANES}"
     taken = numbered.groupBy("modified_ms").agg(*named(taken=used))
-    new = files.select(DOWNLOAD).join(numbered, DOWNLOAD, "left_anti").join(taken, "modified_ms", "left")
+    new = files.select(DOWNLOAD).join(never_broadcast(numbered), DOWNLOAD, "left_anti")
+    new = new.join(taken, "modified_ms", "left")
     lane = F.pmod(F.xxhash64("path"), F.lit(ID_LANES))
     place = F.row_number().over(Window.partitionBy("modified_ms", lane).orderBy("path")) + F.expr("coalesce(taken, 0)")
     crowded = F.raise_error(F.format_string("too many files share the modification time of %s", "path"))
@@ -56,7 +72,11 @@ def read_downloads(files: DataFrame, numbered: DataFrame, table: str) -> DataFra
     """The `numbered` files as rows of a landed table. A path that lacks a needed `name=value` fails the job."""
     types = schemas.TABLES[table]
     text = "make_valid_utf8(string(content))"
-    rows = files.join(numbered, DOWNLOAD).select(
+    if "content" in files.columns:
+        downloads = files.join(numbered, DOWNLOAD)
+    else:
+        downloads = with_content(files.select(*DOWNLOAD, "length").join(never_broadcast(numbered), DOWNLOAD))
+    rows = downloads.select(
         "path",
         F.col("download_id").alias(id_column(table)),
         *named(

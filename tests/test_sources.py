@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from oleometer import cli
 from oleometer.jobs import layers
 from oleometer.refresh.land import land, landed_files
+from oleometer.sources import folders
 from oleometer.sources.archives import read_zipped_csv
 from oleometer.sources.delimited import read_csv_lines
 from oleometer.sources.responses import read_json_records
@@ -122,6 +123,44 @@ def test_files_land_unchanged_and_equal_ones_stay_apart(spark, tmp_path):
     assert rows_of(landed_files(spark, str(tmp_path), "index_files")) == expected
 
 
+def test_landing_keeps_no_list_of_the_files_in_the_session(spark, tmp_path):
+    for no in range(600):
+        download(tmp_path / "in", f"market_id={no % 20}/{no}.csv", str(no))
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    assert [land(spark, str(tmp_path / "in"), str(tmp_path), "index_files") for _ in range(2)] == [600, 0]
+    assert listed.getCount() - before < 100
+    stored = {(row[1], *row[3:]) for row in files.read_rows(tmp_path, "index_files")}
+    assert stored == {(no % 20, f"{no}.csv", str(no)) for no in range(600)}
+
+
+def test_executors_find_the_same_files_as_sparks_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_WALK", 1)
+    shown = ["a.csv", "x/y/z/b.csv", "x/50% of+ c#.csv", "_id=1/d.csv", "e.csv/f.csv"]
+    for name in [*shown, ".g.csv", "_h.csv", "_drafts/i.csv", ".cache/j.csv", "k.txt", "l.CSV"]:
+        download(tmp_path, name, name, seconds=0.1239)
+    download(tmp_path, "empty.csv", "")
+    native = spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    expected = rows_of(native.selectExpr("path", "unix_millis(modificationTime) AS ms", "length", "content"))
+    assert len(expected) == len(shown)
+    assert rows_of(folders.with_content(folders.list_files(spark, f"file:{tmp_path}", ".csv"))) == expected
+
+
+def test_a_file_that_changes_after_the_listing_is_not_read_as_its_old_version(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        download(tmp_path, name, name)
+    listed = folders.list_files(spark, f"file:{tmp_path}", ".csv")
+    download(tmp_path, "a.csv", "newer", seconds=1)
+    assert rows_of(folders.with_content(listed), "content") == [(b"b.csv",)]
+
+
+def test_files_landed_through_a_pattern_do_not_land_again_with_their_folder(spark, tmp_path):
+    for market in (1, 2, 3):
+        download(tmp_path / "in", f"market_id={market}/index.csv", "Date,Oils")
+    places = [tmp_path / "in" / "market_id=[12]", tmp_path / "in"]
+    assert [land(spark, str(place), str(tmp_path), "index_files") for place in places] == [2, 1]
+
+
 def test_quote_files_become_typed_rows_and_a_path_must_name_its_venue(spark, tmp_path):
     download(tmp_path / "in", "venue_id=5/quotes.csv", "date,ticker,close,lots\r\n2015-01-02,ZS=F,1000.5,12\r\n")
     land(spark, str(tmp_path / "in"), str(tmp_path), "quote_feed")
