@@ -1,10 +1,11 @@
-"""Small DataFrames, session options and query plans."""
+"""Small DataFrames, session options, query plans and task counts."""
 
 import io
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,3 +35,14 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def task_counts(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The number of tasks that each stage of an action ran, largest first."""
+    context = spark.sparkContext
+    marker = context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId())
+    first = marker.first()
+    action()
+    stages = map(context.statusTracker().getStageInfo, range(first + 1, marker.first()))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return sorted((stage.numCompletedTasks for stage in stages if stage), reverse=True)

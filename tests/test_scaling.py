@@ -9,9 +9,12 @@ from oleometer import jobs, runtime
 from oleometer.operators.joins import join_shared
 from oleometer.plans import marts, quotes
 from oleometer.refresh.transform import market_months
+from oleometer.settings import Settings
 from oleometer.sinks.database import embedded_database_url
 from oleometer.warehouse import Warehouse
-from tests.support.frames import plan_of, session_options
+from tests.support.compare import rows_of
+from tests.support.files import NOON, month, price_workbook, write_tables
+from tests.support.frames import plan_of, session_options, task_counts
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -92,6 +95,34 @@ def test_a_key_shared_by_a_third_of_the_rows_is_split_over_tasks(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_task_counts_hold_within_a_block_and_overlapping_blocks_leave_the_session_as_it_was(spark):
+    tasks, before = spark.sparkContext.defaultParallelism + 3, spark.conf.getAll
+    first, second = runtime.in_tasks(spark, tasks + 1), runtime.in_tasks(spark, tasks)
+    first.__enter__()
+    with pytest.raises(ZeroDivisionError), second:
+        first.__exit__(None, None, None)
+        assert spark.range(100).selectExpr("id % 7").distinct().rdd.getNumPartitions() == tasks
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before
+
+
+def test_a_replay_gets_tasks_for_the_months_of_every_run(spark, tmp_path):
+    markets, runs = spark.sparkContext.defaultParallelism, 3
+    workbooks = [
+        (run, 0, NOON.replace(month=run + 1), "prices.xlsx", price_workbook([["2018M01", 700 + run, 800]]))
+        for run in range(runs)
+    ]
+    prices = [(market, month(no), 700.0 + no % 5) for market in range(markets) for no in range(36)]
+    folder, results = write_tables(tmp_path, price_workbooks=workbooks, raw_prices=prices), []
+
+    def replay(**settings):
+        results.append(rows_of(jobs.signals.replay_monthly_runs(spark, folder, Settings(**settings))))
+
+    replay()
+    assert task_counts(spark, lambda: replay(task_rows=36))[0] >= markets * runs
+    assert results[0] == results[1] and len(results[0]) == markets * runs
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in runtime.materialize(spark.range(3), "numbers").inputFiles())
