@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from oleometer import schemas
 from oleometer.operators.selection import null_non_finite
+from oleometer.runtime import in_tasks
 from oleometer.sinks.table import Table
 from oleometer.sinks.versions import FileSystem, VersionedFolder
-from oleometer.sources.tables import table_path
+from oleometer.sources.tables import read_table, table_path
 from oleometer.warehouse import Warehouse
 
 # A batch is split into several files, to be read side by side, only if each gets this many rows.
@@ -33,6 +34,13 @@ def read_stream(warehouse: Warehouse, name: str) -> DataFrame:
     return null_non_finite(reader.schema(schemas.ddl(name)).parquet(path))
 
 
+def full_batch_rows(warehouse: Warehouse, name: str) -> float:
+    """About how many rows a full batch of `read_stream` has, going by the files' footers."""
+    spark, settings, path = warehouse.spark, warehouse.settings, table_path(warehouse.data_dir, name)
+    batches = max(settings.stream_batches, FileSystem(spark, path).total_bytes(path) / settings.stream_batch_bytes)
+    return read_table(spark, warehouse.data_dir, name).count() / batches
+
+
 def _split_once(warehouse: Warehouse, name: str) -> str:
     """The folder that holds a single-file table as several files, written on first use."""
     spark, settings, path = warehouse.spark, warehouse.settings, table_path(warehouse.data_dir, name)
@@ -40,9 +48,10 @@ def _split_once(warehouse: Warehouse, name: str) -> str:
     source = files.fingerprint(path)
     if folder.current() is None:
         rows, written = spark.read.schema(schemas.ddl(name)).parquet(path), folder.new_subfolder(None)
-        batch_rows = rows.count() / max(settings.stream_batches, files.total_bytes(path) / settings.stream_batch_bytes)
+        batch_rows = full_batch_rows(warehouse, name)
         batch_files = min(max(batch_rows // ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
-        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(f"{folder.path}/{written}")
+        file_rows = min(math.ceil(batch_rows / batch_files), settings.task_rows)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(f"{folder.path}/{written}")
         folder.commit(None, written=written, source=source)
     note = folder.current()
     if note["source"] != source:
@@ -60,7 +69,8 @@ def catch_up(warehouse: Warehouse, name: str, stream: DataFrame, table: Table, r
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         label = f"{name}/batch-{batch_no:06d}"
         numbered = batch.selectExpr("*", f"{batch_no}L AS batch_no")
-        table.append(label, reduce(warehouse.reporting_under(label), numbered))
+        with in_tasks(batch.sparkSession, batch.rdd.getNumPartitions()):
+            table.append(label, reduce(warehouse.reporting_under(label), numbered))
 
     writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/streams/{name}")
     query = writer.trigger(availableNow=True).foreachBatch(apply_batch).start()

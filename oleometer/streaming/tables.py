@@ -12,9 +12,10 @@ from oleometer.operators.reshape import combine_pivots
 from oleometer.operators.selection import in_period
 from oleometer.plans import analysis, quotes, supply, trade
 from oleometer.refresh import extract
+from oleometer.runtime import in_tasks
 from oleometer.schemas import MARKET_MONTH, QUOTED_DAY, QUOTED_MONTH, SUPPLY_YEAR, VOLUMES
 from oleometer.sinks.table import Table
-from oleometer.streaming.files import Reduce, catch_up, read_stream
+from oleometer.streaming.files import Reduce, catch_up, full_batch_rows, read_stream
 from oleometer.warehouse import Warehouse
 
 COMMODITY_FLOW = ["reporter_code", "partner_code", "cmd_code", "trade_year"]
@@ -22,26 +23,37 @@ COMMODITY_FLOW = ["reporter_code", "partner_code", "cmd_code", "trade_year"]
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The input that feeds a table, the table's keys and SQL for a row's year, and its two rules."""
+    """The input that feeds a table, the table's keys and SQL for a row's year, its two rules and how it is compacted."""
 
     source: str
     keys: Sequence[str]
     year: str
     reduce: Reduce
-    resolve: Callable[[DataFrame], DataFrame]
+    resolve: Callable[..., DataFrame]
+    in_key_ranges: bool = False
 
 
 def follow(warehouse: Warehouse, name: str) -> DataFrame:
     """Stream what is new in a live table's input into it, and return the table."""
     live, table = LIVE_TABLES[name], live_table(warehouse, name)
-    catch_up(warehouse, name, read_stream(warehouse, live.source), table, live.reduce)
+    stream = read_stream(warehouse, live.source)
+    tasks = full_batch_rows(warehouse, live.source) / warehouse.settings.task_rows
+    with in_tasks(warehouse.spark, tasks, shuffles=False):
+        catch_up(warehouse, name, stream, table, live.reduce)
     return table.read()
 
 
 def live_table(warehouse: Warehouse, name: str) -> Table:
     """A live table. Reading it while its stream runs gives the state after the latest batch."""
     live = LIVE_TABLES[name]
-    return warehouse.table("live", name, live.keys, year=live.year, resolve=live.resolve)
+    return warehouse.table(
+        "live",
+        name,
+        live.keys,
+        year=live.year,
+        resolve=live.resolve,
+        in_key_ranges=live.in_key_ranges,
+    )
 
 
 def alerted_prices(warehouse: Warehouse) -> Table:
@@ -52,7 +64,8 @@ def alerted_prices(warehouse: Warehouse) -> Table:
 
 def _latest_closes(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     recent = in_period(batch, "quote_date", warehouse.settings.start_date)
-    return quotes.current_closes(recent.select(*QUOTED_DAY, "close_price", "traded_lots", "fetch_id", "fetched_at"))
+    closes = quotes.closes_by_month(recent.select(*QUOTED_DAY, "close_price", "traded_lots", "fetch_id", "fetched_at"))
+    return closes.drop("month_date")
 
 
 def _months_with_days(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
@@ -88,7 +101,9 @@ def _alerts_by_market(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 LIVE_TABLES = {
-    "current_closes": LiveTable("quote_feed", QUOTED_DAY, "year(quote_date)", _latest_closes, quotes.current_closes),
+    "current_closes": LiveTable(
+        "quote_feed", QUOTED_DAY, "year(quote_date)", _latest_closes, quotes.current_closes, in_key_ranges=True
+    ),
     "monthly_quotes": LiveTable("quote_feed", QUOTED_MONTH, "year(month_date)", _months_with_days, quotes.merge_months),
     "feed_health": LiveTable("quote_feed", quotes.DELIVERY, "year(delivery_date)", _health, quotes.total_health),
     "annual_supply": LiveTable(

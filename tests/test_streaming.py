@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from oleometer.jobs import streams
 from oleometer.settings import Settings
+from oleometer.sinks.table import Table
 from oleometer.streaming import tables
 from oleometer.streaming.files import catch_up, read_stream
 from oleometer.warehouse import Warehouse
@@ -17,6 +18,7 @@ from tests.support import brute_force
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_statement, assert_rows, rows_of
 from tests.support.files import land, month, read_rows, write_tables
+from tests.support.frames import plan_of
 
 SOURCES = {
     "stream_quote_upsert": "quote_feed",
@@ -134,3 +136,33 @@ def test_a_streamed_refresh_without_new_files_rewrites_no_table(spark, awkward,
     first, written = rows_of(streams.stream_incremental_refresh(spark, str(awkward), settings)), versions()
     assert rows_of(streams.stream_incremental_refresh(spark, str(awkward), settings)) == first
     assert versions() == written
+
+
+@pytest.fixture
+def shuffles_per_write(monkeypatch):
+    counts, store = [], Table._store
+
+    def counting(table, rows, *arguments):
+        counts.append(plan_of(rows).count("Exchange "))
+        return store(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_store", counting)
+    return counts
+
+
+def land_revised_quotes(folder, months):
+    """Two downloads of two venues; the second revises half of the first one's days in every month."""
+    for fetch, days in enumerate([range(1, 21), range(11, 29)]):
+        dates = [month(no).replace(day=day) for no in range(months) for day in days]
+        quotes = [(2 * fetch + venue, venue, "BZ=F", day, 70.0 + fetch + day.day) for venue in (0, 1) for day in dates]
+        land(folder, "quote_feed", quotes)
+    return write_tables(folder)
+
+
+def test_closes_are_shuffled_once_per_batch_and_once_into_their_partitions(
+    spark, tmp_path, settings, shuffles_per_write
+):
+    closes = streams.stream_quote_upsert(spark, land_revised_quotes(tmp_path, 14), settings)
+    assert_matches_statement(closes, "stream_quote_upsert", tmp_path)
+    assert all("partition_no=" in file for file in closes.inputFiles())
+    assert shuffles_per_write == [1, 1, 1]
