@@ -31,6 +31,7 @@ class LiveTable:
     reduce: Reduce
     resolve: Callable[..., DataFrame]
     in_key_ranges: bool = False
+    packed_rows: int = 1
 
 
 def follow(warehouse: Warehouse, name: str) -> DataFrame:
@@ -53,6 +54,7 @@ def live_table(warehouse: Warehouse, name: str) -> Table:
         year=live.year,
         resolve=live.resolve,
         in_key_ranges=live.in_key_ranges,
+        packed_rows=live.packed_rows,
     )
 
 
@@ -104,7 +106,15 @@ LIVE_TABLES = {
     "current_closes": LiveTable(
         "quote_feed", QUOTED_DAY, "year(quote_date)", _latest_closes, quotes.current_closes, in_key_ranges=True
     ),
-    "monthly_quotes": LiveTable("quote_feed", QUOTED_MONTH, "year(month_date)", _months_with_days, quotes.merge_months),
+    "monthly_quotes": LiveTable(
+        "quote_feed",
+        QUOTED_MONTH,
+        "year(month_date)",
+        _months_with_days,
+        quotes.merge_months,
+        in_key_ranges=True,
+        packed_rows=31,
+    ),
     "feed_health": LiveTable("quote_feed", quotes.DELIVERY, "year(delivery_date)", _health, quotes.total_health),
     "annual_supply": LiveTable(
         "supply_estimates",

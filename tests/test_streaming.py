@@ -18,7 +18,7 @@ from tests.support import brute_force
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_statement, assert_rows, rows_of
 from tests.support.files import land, month, read_rows, write_tables
-from tests.support.frames import plan_of
+from tests.support.frames import plan_of, task_counts
 
 SOURCES = {
     "stream_quote_upsert": "quote_feed",
@@ -166,3 +166,14 @@ def test_closes_are_shuffled_once_per_batch_and_once_into_their_partitions(
     assert_matches_statement(closes, "stream_quote_upsert", tmp_path)
     assert all("partition_no=" in file for file in closes.inputFiles())
     assert shuffles_per_write == [1, 1, 1]
+
+
+def test_months_are_shuffled_once_per_write_and_compacted_in_tasks_sized_by_their_days(
+    spark, tmp_path, settings, shuffles_per_write
+):
+    months, results = spark.sparkContext.defaultParallelism + 1, []
+    folder, settings = land_revised_quotes(tmp_path, months), replace(settings, task_rows=62)
+    tasks = task_counts(spark, lambda: results.append(streams.stream_monthly_quotes(spark, folder, settings)))
+    assert_matches_statement(results[0], "stream_monthly_quotes", tmp_path)
+    assert tasks[0] >= len(read_rows(tmp_path, "quote_feed")) / settings.task_rows
+    assert shuffles_per_write == [1, 1, 1]
