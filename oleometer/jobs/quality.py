@@ -8,7 +8,7 @@ from oleometer.operators.quality import run_checks
 from oleometer.plans import audits, clean, supply, workbooks
 from oleometer.refresh import transform
 from oleometer.refresh.publish import MARTS, publish_mart
-from oleometer.runtime import materialize, run_together
+from oleometer.runtime import in_tasks, materialize, run_together
 from oleometer.settings import DEFAULTS, Settings
 from oleometer.warehouse import RAW_TABLES, Warehouse, read_inputs
 
@@ -67,7 +67,9 @@ def raw_table_profile(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many natural keys of the quote and supply feeds are repeated, and how many with conflicting values."""
-    return audits.duplicate_keys(*read_inputs(spark, data_dir, settings, "quote_feed", "supply_estimates"))
+    feeds = read_inputs(spark, data_dir, settings, "quote_feed", "supply_estimates")
+    with in_tasks(spark, max(feed.count() for feed in feeds) / settings.task_rows):
+        return materialize(audits.duplicate_keys(*feeds), "duplicate_keys")
 
 
 def workbook_layout_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,7 +13,7 @@ from oleometer.settings import Settings
 from oleometer.sinks.database import embedded_database_url
 from oleometer.warehouse import Warehouse
 from tests.support.compare import rows_of
-from tests.support.files import NOON, month, price_workbook, write_tables
+from tests.support.files import NOON, land, month, price_workbook, write_tables
 from tests.support.frames import plan_of, session_options, task_counts
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -123,6 +123,20 @@ def test_a_replay_gets_tasks_for_the_months_of_every_run(spark, tmp_path):
     assert results[0] == results[1] and len(results[0]) == markets * runs
 
 
+def test_the_key_audit_gets_tasks_by_rows_on_both_sides_of_its_shuffle(spark, tmp_path):
+    venues, results = 3 * spark.sparkContext.defaultParallelism, []
+    for venue in range(venues):
+        land(tmp_path, "quote_feed", [(fetch, venue, "BZ=F", month(fetch // 2), 70.0 + fetch) for fetch in range(10)])
+    folder = write_tables(tmp_path)
+
+    def audit():
+        results.extend(rows_of(jobs.quality.duplicate_key_audit(spark, folder, Settings(task_rows=10))))
+
+    assert task_counts(spark, audit)[:2] == [venues, venues]
+    keys = 5 * venues
+    assert results == [("quote_feed", 2 * keys, 0, keys, keys, keys, 2, False), ("supply_estimates", *[0] * 6, True)]
+
+
 def test_scratch_space_is_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in runtime.materialize(spark.range(3), "numbers").inputFiles())
