@@ -23,7 +23,7 @@ COMMODITY_FLOW = ["reporter_code", "partner_code", "cmd_code", "trade_year"]
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The input that feeds a table, the table's keys and SQL for a row's year, its two rules and how it is compacted."""
+    """The input that feeds a table, its keys and SQL for a row's year, its two rules and how it is compacted."""
 
     source: str
     keys: Sequence[str]
